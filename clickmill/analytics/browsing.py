@@ -23,10 +23,10 @@ def _with_previous_step(events: DataFrame) -> DataFrame:
     return with_preceding(steps, SESSION_KEY, hour, order, previous=Fold(F.max, F.struct(*order)))
 
 
-def product_moves(events: DataFrame) -> DataFrame:
-    """How often (``weight``) a view of ``source`` was followed by one of another, ``target``."""
+def neighbouring_products(events: DataFrame) -> DataFrame:
+    """How often (``weight``) a session went straight from ``source`` to another, ``target``."""
     return (
-        _with_previous_step(events.where(is_view()))
+        _with_previous_step(events)
         .select(F.col("previous.product_id").alias("source"), F.col("product_id").alias("target"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
@@ -52,13 +52,13 @@ def _move_counts(moves: DataFrame) -> DataFrame:
 
 def browse_rank(events: DataFrame) -> DataFrame:
     """Each product's moves in and out, and its PageRank in the graph of moves."""
-    moves = materialize(product_moves(events))
+    moves = materialize(neighbouring_products(events.where(is_view())))
     return _move_counts(moves).join(pagerank(moves), "node").withColumnRenamed("node", "product_id")
 
 
 def browse_communities(events: DataFrame) -> DataFrame:
     """Groups of products that users move between, each named after its lowest product."""
-    moves = materialize(product_moves(events))
+    moves = materialize(neighbouring_products(events.where(is_view())))
     members = communities(both_directions(moves))
     groups = members.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")

@@ -11,6 +11,13 @@ from clickmill.scaling.scans import with_run_number
 from clickmill.session import materialize
 
 
+def most_frequent(events: DataFrame, column: str) -> DataFrame:
+    """Each product's most frequent non-null value of ``column``, the lowest on a tie."""
+    counts = events.where(F.col(column).isNotNull()).groupBy("product_id", column).count()
+    usual = F.min_by(column, F.struct(-F.col("count"), column)).alias(column)
+    return counts.groupBy("product_id").agg(usual)
+
+
 def price_history(events: DataFrame) -> DataFrame:
     """Each product's periods of one price. Of several prices at an instant the highest counts."""
     instants = (

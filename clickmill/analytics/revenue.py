@@ -1,6 +1,6 @@
 """Where the revenue comes from: categories, brands, products and orders."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions import funnel
@@ -69,19 +69,24 @@ def top_products(events: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def category_trend(events: DataFrame, period: Period = REPORTING_MONTH) -> DataFrame:
-    """Each category's revenue on every day of the period, cumulated and against the last week."""
-    days = (
+def on_every_day(events: DataFrame, period: Period, name: str, measure: Column) -> DataFrame:
+    """An aggregate for each category seen in ``period`` and each of its days; 0 on silent days."""
+    value = F.coalesce(F.try_element_at("by_day", "event_date"), F.lit(0)).alias(name)
+    return (
         categorised(events)
         .where(period.has_date(F.col("event_date")))
         .groupBy("category_l1", "event_date")
-        .agg(funnel.revenue())
+        .agg(measure.alias(name))
         .groupBy("category_l1")
-        .agg(F.map_from_entries(F.collect_list(F.struct("event_date", "revenue"))).alias("by_day"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("event_date", name))).alias("by_day"))
         .withColumn("event_date", F.explode(F.sequence(F.lit(period.first), F.lit(period.last))))
-        .withColumn("revenue", F.coalesce(F.try_element_at("by_day", "event_date"), F.lit(0.0)))
-        .drop("by_day")
+        .select("category_l1", "event_date", value)
     )
+
+
+def category_trend(events: DataFrame, period: Period = REPORTING_MONTH) -> DataFrame:
+    """Each category's revenue on every day of the period, cumulated and against the last week."""
+    days = on_every_day(events, period, "revenue", funnel.revenue())
     so_far = Window.partitionBy("category_l1").orderBy("event_date")
     return days.withColumns(
         {

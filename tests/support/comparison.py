@@ -12,9 +12,11 @@ from clickmill.sources.tables import TABLES, table_path
 _TOLERANCE = 1e-9
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, **more_tables: pa.Table) -> pa.Table:
     """The result of ``sql`` over the tables of a data folder."""
     with duckdb.connect() as connection:
+        for name, table in more_tables.items():
+            connection.register(name, table)
         for name in TABLES:
             path = Path(table_path(data_dir, name))
             if path.exists():
