@@ -5,26 +5,24 @@ and for clarity, with no regard for scale, and the tests hold the Spark jobs to
 includes another by writing ``${its_name}``.
 """
 
+import functools
 from importlib import resources
+from importlib.resources.abc import Traversable
 from string import Template
 
 
-def sql_names() -> list[str]:
-    return sorted(_sql_files())
-
-
-def _sql_files() -> dict:
+@functools.cache
+def _sql_files() -> dict[str, Traversable]:
     folders = (package / "sql" for package in resources.files(__package__).iterdir())
     files = (file for folder in folders if folder.is_dir() for file in folder.iterdir())
     return {file.name.removesuffix(".sql"): file for file in files}
 
 
+def sql_names() -> list[str]:
+    return sorted(_sql_files())
+
+
 def load_sql(name: str) -> str:
     """The statement called ``name``, with everything that it includes."""
     template = Template(_sql_files()[name].read_text(encoding="utf-8"))
     return template.safe_substitute({part: load_sql(part) for part in template.get_identifiers()})
-
-
-def single_check_sql(check_name: str) -> str:
-    """One row of the quality report."""
-    return f"SELECT * FROM ({load_sql('quality_report')}) WHERE check_name = '{check_name}'"
