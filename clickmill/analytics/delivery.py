@@ -9,13 +9,10 @@ from clickmill.functions.times import HOUR, midnight, parse_iso_instant, seconds
 from clickmill.functions.validity import is_valid
 from clickmill.scaling.joins import join_null_safe
 from clickmill.scaling.quantiles import histogram_percentiles
-from clickmill.scaling.scans import Fold, with_preceding
+from clickmill.scaling.scans import Fold, serial_block, with_preceding
 from clickmill.schemas import EVENT_KEY, LOG_POSITION
 from clickmill.session import materialize
 
-# The log has only a few partitions, so it is scanned in stretches of 2^17 offsets.
-_STRETCH_BITS = 17
-
 
 def _set_bits(word: Column) -> Column:
     return F.filter(F.lit(list(range(64))), lambda bit: F.bit_get(word, bit) == 1)
@@ -42,7 +39,7 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
     runs = with_preceding(
         words.select("kafka_partition", F.inline(F.zip_with(opens, closes, run))),
         keys=["kafka_partition"],
-        block=F.shiftright("first", _STRETCH_BITS),
+        block=serial_block("first"),
         order=["first"],
         reached=Fold(F.max, F.col("last")),
     )
@@ -59,7 +56,7 @@ def disordered_users(bronze: DataFrame) -> DataFrame:
     rows = with_preceding(
         bronze.where(F.col("user_id").isNotNull()).select("user_id", *LOG_POSITION, "event_ts"),
         keys=["user_id", "kafka_partition"],
-        block=F.shiftright("kafka_offset", _STRETCH_BITS),
+        block=serial_block("kafka_offset"),
         order=["kafka_offset"],
         latest_ts=Fold(F.max, F.col("event_ts")),
     )

@@ -15,6 +15,7 @@ from clickmill.analytics import (
     users,
     visits,
 )
+from clickmill.operators import metrics
 from clickmill.session import work_folder
 from clickmill.sources.tables import read_bronze, read_silver
 
@@ -49,6 +50,12 @@ def suspect_bot_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.suspect_bots(read_silver(spark, data_dir))
 
 
+def daily_metrics_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the daily metrics of people alone, since robots' views depress the conversion rates."""
+    events = read_silver(spark, data_dir).select("user_id", "event_ts", "event_date", "event_type", "price")
+    return metrics.daily_metrics(traffic.without_bots(events))
+
+
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most sessions open at once on each day, for capacity planning."""
     return traffic.concurrent_sessions(read_silver(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickmill.functions import funnel
 from clickmill.functions.numbers import exact_sum, percent
 from clickmill.functions.times import REPORTING_MONTH, Period, utc_date
-from clickmill.operators.metrics import categorised
+from clickmill.operators.metrics import categorised, category_totals
 from clickmill.scaling.scans import Fold, with_preceding, with_range_block
 from clickmill.schemas import CATEGORY_LEVELS, SESSION_KEY
 
@@ -47,8 +47,7 @@ def brand_funnel(events: DataFrame) -> DataFrame:
     """Each brand's funnel within a top-level category, and its share of that one's revenue."""
     category_revenue = exact_sum("revenue", Window.partitionBy("category_l1"))
     share = percent("revenue", category_revenue).alias("share_pct")
-    brands = categorised(events).groupBy("category_l1", "brand").agg(*funnel.funnel_totals())
-    return brands.select("*", *funnel.conversion_rates(), share)
+    return category_totals(events, "brand").select("*", *funnel.conversion_rates(), share)
 
 
 def top_products(events: DataFrame, n: int = 10) -> DataFrame:

@@ -21,6 +21,8 @@ from clickmill.scaling.joins import lookup_join
 from clickmill.scaling.scans import Fold, with_preceding
 from clickmill.schemas import SESSION_KEY
 
+MIN_BURST = 10
+
 
 def _ticks(events: DataFrame, period: Period, seconds: int, name: str) -> DataFrame:
     """One instant every ``seconds`` through the period, so that silent stretches get a row."""
@@ -50,19 +52,19 @@ def hourly_anomalies(
     return hours.withColumn("usual_events", median).withColumn("status", status.otherwise("normal"))
 
 
-def suspect_bots(events: DataFrame, seconds: int = MINUTE, min_burst: int = 10) -> DataFrame:
-    """The users who once made ``min_burst`` events in less than ``seconds``.
+def _bursting_users(events: DataFrame, seconds: int, min_burst: int) -> DataFrame:
+    """The users who once made ``min_burst`` events in less than ``seconds``, with their peak.
 
     Bursts are counted in blocks of time. Each block also gets a copy of the end of the block
     before it, so no burst is cut and no user's events have to meet in one task.
     """
-    timed = events.where(F.col("event_ts").isNotNull())
     span = seconds * MICROS
     micros = F.unix_micros("event_ts")
     home, reach = (F.floor((micros + ahead) / (100 * span)) for ahead in (0, span))
     recent = Window.partitionBy("user_id", "block").orderBy(micros).rangeBetween(1 - span, 0)
-    suspects = (
-        timed.groupBy("user_id", "event_ts")
+    return (
+        events.where(F.col("event_ts").isNotNull())
+        .groupBy("user_id", "event_ts")
         .count()
         .withColumn("block", F.explode(F.sequence(home, reach)))
         .withColumn("burst", F.sum("count").over(recent))
@@ -73,7 +75,12 @@ def suspect_bots(events: DataFrame, seconds: int = MINUTE, min_burst: int = 10)
             F.min_by("event_ts", F.struct(-F.col("burst"), "event_ts")).alias("peak_ts"),
         )
     )
-    activity = timed.select("user_id", "product_id", "event_type", "event_ts")
+
+
+def suspect_bots(events: DataFrame, seconds: int = MINUTE, min_burst: int = MIN_BURST) -> DataFrame:
+    """The users who act faster than a person can, with their greatest burst and their activity."""
+    suspects = _bursting_users(events, seconds, min_burst)
+    activity = events.select("user_id", "product_id", "event_type", "event_ts").dropna(subset="event_ts")
     return (
         lookup_join(activity, suspects, ["user_id"])
         .groupBy(*suspects.columns)
@@ -85,6 +92,12 @@ def suspect_bots(events: DataFrame, seconds: int = MINUTE, min_burst: int = 10)
     )
 
 
+def without_bots(events: DataFrame, seconds: int = MINUTE, min_burst: int = MIN_BURST) -> DataFrame:
+    """The events of everyone who is not among the :func:`suspect_bots`."""
+    suspects = _bursting_users(events, seconds, min_burst).select("user_id")
+    return lookup_join(events, suspects, ["user_id"], "anti")
+
+
 def concurrent_sessions(events: DataFrame, period: Period = REPORTING_MONTH) -> DataFrame:
     """For each day, the sessions open during it and the most that were open at once.
 

@@ -48,12 +48,20 @@ def parse_payload(payload: Column) -> Column:
 
 def json_integer(value: Column) -> Column:
     """A variant's value if it was written as a 64-bit integer, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("long"))
+    # Casting a variant is several times slower than printing it and casting the text.
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("long"))
 
 
 def json_number(value: Column) -> Column:
     """A variant's value if it was written as an unquoted number or NaN, else null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    # NaN is printed in quotes, like the strings that must not pass as numbers.
+    floating = F.when(F.schema_of_variant(value) == "DOUBLE", value.try_cast("double"))
+    return F.coalesce(F.to_json(value).try_cast("double"), floating)
+
+
+def json_text(value: Column) -> Column:
+    """A variant's value if it was written in quotes, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def is_given(value: Column) -> Column:

@@ -48,7 +48,7 @@ REPORTING_MONTH = Period(date(2019, 10, 1), date(2019, 10, 31))
 def parse_event_time(text: Column) -> Column:
     """The instant written as ``yyyy-MM-dd HH:mm:ss`` with an optional `` UTC``, else null."""
     zoned = F.concat(F.substring(text, 1, 19), F.lit("Z"))
-    return F.when(text.rlike(_EVENT_TIME), F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd HH:mm:ssX")))
+    return F.when(text.rlike(_EVENT_TIME), zoned.try_cast("timestamp"))
 
 
 def parse_iso_instant(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmill.graphs.edges import Edges
 from clickmill.scaling.joins import salted_join
-from clickmill.session import materialize
+from clickmill.session import snapshot
 
 # If all nodes moved at once, neighbours would swap communities for ever.
 _MOVING_PERCENT = 65
@@ -52,7 +52,7 @@ def _cluster(edges: DataFrame, total_degree: int, seeds: range) -> DataFrame:
         F.col("source").alias("community"),
     )
     for seed in seeds:
-        labels = materialize(_move(graph, labels, total_degree, seed))
+        labels = snapshot(_move(graph, labels, total_degree, seed))
     return labels.select("node", "community")
 
 
@@ -66,13 +66,13 @@ def communities(edges: DataFrame, levels: int = 3, moves_per_level: int = 4) ->
 
     ``edges`` are ``(source, target, weight)`` with whole weights, each given in both directions.
     """
-    edges = materialize(_with_loops(edges))
+    edges = snapshot(_with_loops(edges))
     total_degree = edges.agg(F.sum("weight")).first()[0] or 1
     labels = membership = _cluster(edges, total_degree, range(moves_per_level))
     for level in range(1, levels):
         merged = _relabel(_relabel(edges, "source", labels), "target", labels)
-        edges = materialize(_with_loops(merged))
+        edges = snapshot(_with_loops(merged))
         seeds = range(level * moves_per_level, (level + 1) * moves_per_level)
         labels = _cluster(edges, total_degree, seeds)
-        membership = materialize(_relabel(membership, "community", labels))
+        membership = snapshot(_relabel(membership, "community", labels))
     return membership

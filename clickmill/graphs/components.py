@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.scaling.joins import salted_join
-from clickmill.session import materialize
+from clickmill.session import snapshot
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` are ``(node, parent)`` rows with ``parent < node``. Lowest nodes get no row.
     """
-    links = materialize(links.distinct())
+    links = snapshot(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = snapshot(_small_star(snapshot(_large_star(links))))
     return links

@@ -9,7 +9,7 @@ from clickmill.functions.times import parse_event_time
 from clickmill.scaling.joins import lookup_join
 from clickmill.schemas import EVENT_FIELDS, ID_FIELDS
 
-_NUMBER_PARSERS = {**dict.fromkeys(ID_FIELDS, parse_id), "price": parse_price}
+NUMBER_PARSERS = {**dict.fromkeys(ID_FIELDS, parse_id), "price": parse_price}
 
 
 class FaultyExport(ValueError):
@@ -49,7 +49,7 @@ def export_records(lines: DataFrame) -> DataFrame:
 def typed_events(records: DataFrame) -> DataFrame:
     """Give the nine text fields their types. Empty text and unreadable numbers become null."""
     return records.withColumns(
-        {name: _NUMBER_PARSERS.get(name, null_if_empty)(F.col(name)) for name in EVENT_FIELDS}
+        {name: NUMBER_PARSERS.get(name, null_if_empty)(F.col(name)) for name in EVENT_FIELDS}
     )
 
 
@@ -65,7 +65,7 @@ def type_errors(records: DataFrame) -> DataFrame:
         )
 
     findings = [finding("event_time", parse_event_time(F.col("event_time")).isNull())]
-    for name, parse in _NUMBER_PARSERS.items():
+    for name, parse in NUMBER_PARSERS.items():
         findings.append(finding(name, (F.col(name) != "") & parse(F.col(name)).isNull()))
     return records.select("row_no", F.inline(F.array(*findings))).where("faulty").drop("faulty")
 

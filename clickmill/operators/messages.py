@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import payloads
 from clickmill.functions.times import format_iso_instant, parse_event_time, utc_date
-from clickmill.operators.exports import typed_events
+from clickmill.operators.exports import NUMBER_PARSERS, typed_events
 from clickmill.scaling.scans import with_row_number
-from clickmill.schemas import BRONZE, ID_FIELDS, PAYLOAD
+from clickmill.schemas import BRONZE, EVENT_FIELDS, ID_FIELDS, PAYLOAD
 
 TRIAL_ROWS = 10_000
 
@@ -95,6 +95,28 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     )
 
 
+def repairable_records(letters: DataFrame) -> DataFrame:
+    """The dead letters that only quoted their numbers, as text records with their log position.
+
+    A letter qualifies if every number that it gives can be read by the rules for exports.
+    """
+
+    def as_text(name: str) -> Column:
+        value = F.col("payload")[name]
+        return F.coalesce(F.col(name).cast("string"), payloads.json_text(value))
+
+    is_readable = [
+        ~payloads.is_given(F.col("payload")[name]) | parse(F.col(name)).isNotNull()
+        for name, parse in NUMBER_PARSERS.items()
+    ]
+    return (
+        _with_parsed_payload(letters.where(F.col("reason") == "bad_field"))
+        .withColumns({name: as_text(name) for name in NUMBER_PARSERS})
+        .where(F.least(*is_readable))
+        .select("msg_partition", "msg_offset", *EVENT_FIELDS)
+    )
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Which top-level fields senders use, with which JSON types, how often and since when."""
     fields = F.col("fields")

@@ -34,10 +34,14 @@ def categorised(events: DataFrame) -> DataFrame:
     return events.where(F.col("category_l1").isNotNull())
 
 
+def category_totals(events: DataFrame, *also_by: str) -> DataFrame:
+    """Stage counts and revenue for each top-level category, split further by ``also_by``."""
+    return categorised(events).groupBy("category_l1", *also_by).agg(*funnel.funnel_totals())
+
+
 def category_funnel(events: DataFrame) -> DataFrame:
     """The category gold table. Uncategorised events count in the daily table but not here."""
-    totals = categorised(events).groupBy("category_l1").agg(*funnel.funnel_totals())
-    return totals.select("*", *funnel.conversion_rates())
+    return category_totals(events).select("*", *funnel.conversion_rates())
 
 
 def date_order() -> list[Column]:

@@ -50,23 +50,25 @@ class DailyChain:
     def lake(self) -> Lake:
         return Lake(self.root)
 
-    def _silver(self) -> DataFrame:
+    def bronze(self) -> DataFrame:
+        return read_parquet(self.spark, self.lake.bronze.table, BRONZE)
+
+    def silver(self) -> DataFrame:
         return read_parquet(self.spark, self.lake.silver, SILVER)
 
     def land(self) -> None:
         drain(land_messages(self.source.stream(self.spark), self.lake.bronze))
 
     def clean(self) -> None:
-        bronze = read_parquet(self.spark, self.lake.bronze.table, BRONZE)
-        layers.build_silver(bronze, self.lake.silver)
+        layers.build_silver(self.bronze(), self.lake.silver)
 
     def summarise(self) -> None:
-        silver = self._silver()
+        silver = self.silver()
         layers.publish_daily_metrics(silver, self.lake.daily)
         layers.publish_category_funnel(silver, self.lake.funnel)
 
     def check(self) -> None:
-        gates.enforce(gates.check_lake(self._silver(), self.lake, self.checks))
+        gates.enforce(gates.check_lake(self.silver(), self.lake, self.checks))
 
     def run(self, stages: Sequence[str] = STAGES) -> RunOutcome:
         """Run the chosen stages in chain order, and none after one that fails."""

@@ -30,12 +30,14 @@ class Drill:
     rehearsal has three runs and returns what was stored after each, by ``run_no``.
     """
 
-    def __init__(self, messages: DataFrame, root: str, second_from: date):
+    def __init__(
+        self, messages: DataFrame, root: str, second_from: date, chain: type[DailyChain] = DailyChain
+    ):
         self._spark: SparkSession = messages.sparkSession
         early = F.col("msg_timestamp") < midnight(second_from)
         self._deliveries = {1: messages.where(early), 2: messages.where(~early)}
         self._log = FolderLog(f"{root}/log")
-        self._chain = DailyChain(self._spark, self._log, root)
+        self._chain = chain(self._spark, self._log, root)
         self._snapshots: list[DataFrame] = []
 
     def _deliver(self, number: int) -> None:

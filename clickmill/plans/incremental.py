@@ -1,13 +1,16 @@
 """Updating the silver table in place, at a cost that follows the change instead of the table."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 
-from clickmill.functions.times import Period, parse_event_time, utc_date
+from clickmill.functions.times import parse_event_time, utc_date
 from clickmill.functions.validity import is_valid
 from clickmill.operators.cleaning import clean_events
-from clickmill.scaling.joins import join_null_safe
+from clickmill.scaling.joins import fits_broadcast, join_null_safe
 from clickmill.schemas import EVENT_KEY, LOG_POSITION, SILVER, extend
 from clickmill.session import materialize
 from clickmill.sources import filesystem, parquet
@@ -39,12 +42,18 @@ def _possible_copies(events: DataFrame, path: str) -> DataFrame:
     """The stored rows that could share a key with ``events``.
 
     Copies state the same time, so only the stated dates are read. The other dates are searched
-    for misdated rows alone, which Parquet's statistics answer from the footers.
+    for misdated rows alone, which Parquet's statistics answer from the footers. If there are few
+    events, the hashes of their keys weed out the other stored rows before any shuffle.
     """
     stored = parquet.read_or_empty(events.sparkSession, path, TRACKED_SILVER)
     stated = parquet.is_among("event_date", parquet.partition_values(events, _stated_date()))
     elsewhere = ~F.coalesce(stated, F.lit(False))
-    return stored.where(stated).unionByName(stored.where(elsewhere & F.col("misdated")))
+    suspects = stored.where(stated).unionByName(stored.where(elsewhere & F.col("misdated")))
+    key_hash = F.xxhash64(*EVENT_KEY)
+    wanted = events.select(key_hash.alias("wanted_hash"))
+    if not fits_broadcast(wanted):
+        return suspects
+    return suspects.join(F.broadcast(wanted), key_hash == F.col("wanted_hash"), "semi")
 
 
 def start_tracked_silver(bronze: DataFrame, path: str) -> None:
@@ -55,7 +64,8 @@ def start_tracked_silver(bronze: DataFrame, path: str) -> None:
 def merge_events(bronze: DataFrame, path: str) -> None:
     """Merge newly landed rows, leaving the events that a full rebuild would give.
 
-    A copy from earlier in the log displaces the stored one. Only dates that change are rewritten.
+    New events are appended. A date is rewritten only if a copy from earlier in the log displaces
+    one of its rows.
     """
     incoming = materialize(_tracked_events(bronze, "inserted"))
     stored = _possible_copies(incoming, path).select(
@@ -67,11 +77,10 @@ def merge_events(bronze: DataFrame, path: str) -> None:
         .where(is_new | (F.struct(*LOG_POSITION) < F.col("old_position")))
         .withColumn("outcome", F.when(is_new, "inserted").otherwise("replaced"))
     )
-    displaced = winners.where(~is_new).withColumn("event_date", F.col("old_date"))
-    changes = winners.withColumn(REMOVED, F.lit(False)).unionByName(
-        displaced.withColumn(REMOVED, F.lit(True))
-    )
-    upsert(changes.select(*TRACKED_SILVER.names, REMOVED), path, EVENT_KEY)
+    replacements = winners.where(~is_new).withColumn(REMOVED, F.lit(False))
+    displaced = replacements.withColumns({"event_date": F.col("old_date"), REMOVED: F.lit(True)})
+    upsert(replacements.union(displaced).select(*TRACKED_SILVER.names, REMOVED), path, EVENT_KEY)
+    parquet.append_rows(winners.where(is_new).select(*TRACKED_SILVER.names), path)
 
 
 def append_new_events(bronze: DataFrame, path: str) -> None:
@@ -84,13 +93,13 @@ def append_new_events(bronze: DataFrame, path: str) -> None:
     parquet.append_rows(events, path)
 
 
-def backfill_dates(bronze: DataFrame, path: str, period: Period) -> None:
-    """Replace the dates of ``period`` with freshly cleaned rows and touch no other date.
+def backfill_dates(bronze: DataFrame, path: str, dates: Collection[date | None]) -> None:
+    """Replace the given dates with freshly cleaned rows and touch no other date.
 
-    A date of the period for which no valid row has landed ends up empty.
+    A date for which no valid row has landed ends up empty.
     """
-    landed = bronze.where(period.has_date(F.col("event_date")))
+    landed = bronze.where(parquet.is_among("event_date", dates))
     events = clean_events(landed)
-    barren = set(period.days()) - parquet.partition_values(landed.where(is_valid()))
+    barren = set(dates) - parquet.partition_values(landed.where(is_valid()))
     parquet.replace_partitions(events, path)
     parquet.replace_with_nothing(events, path, barren)

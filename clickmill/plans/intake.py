@@ -1,4 +1,4 @@
-"""Jobs that take in CSV exports: sampling, publishing and loading history in bulk."""
+"""Jobs that bring events in: sampling, publishing, replaying and loading history in bulk."""
 
 import logging
 from dataclasses import dataclass
@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from clickmill.functions.numbers import parse_id
 from clickmill.functions.times import parse_event_time
 from clickmill.operators import exports, messages, sampling
+from clickmill.scaling.scans import with_row_number
 from clickmill.schemas import EVENT_FIELDS
 from clickmill.session import materialize
 from clickmill.sources import parquet
@@ -83,6 +85,15 @@ def publish(
     return report
 
 
+def replay_dead_letters(letters: DataFrame, target: MessageLog) -> PublishReport:
+    """Send the dead letters that only quoted their numbers again, properly typed and in log order.
+
+    Replaying a letter twice is harmless, as cleaning drops the copy.
+    """
+    records = with_row_number(messages.repairable_records(letters), "row_no", ["msg_partition", "msg_offset"])
+    return publish(records, target, key=parse_id(F.col("user_id")))
+
+
 def bulk_load(lines: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with all records of the exports, typed and partitioned by date."""
     events = messages.with_event_time(exports.typed_events(exports.export_records(lines)))

@@ -30,3 +30,12 @@ class Lake:
     @property
     def quality_report(self) -> str:
         return f"{self.root}/quality_report"
+
+    @property
+    def day_totals(self) -> str:
+        """The sums per date from which incremental runs assemble both gold tables."""
+        return f"{self.root}/incremental/day_totals"
+
+    def progress(self, stage: str) -> str:
+        """The landed rows per date that a stage of the incremental runs has caught up with."""
+        return f"{self.root}/incremental/{stage}"

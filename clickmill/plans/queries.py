@@ -10,10 +10,11 @@ from clickmill.functions.numbers import parse_id
 from clickmill.functions.times import Period
 from clickmill.operators import quality
 from clickmill.operators.exports import export_records
-from clickmill.operators.messages import TRIAL_ROWS, with_payload_fields
+from clickmill.operators.messages import TRIAL_ROWS, dead_letters, with_payload_fields
 from clickmill.plans import catalog, compaction, gates, incremental, intake, layers
 from clickmill.plans.daily import DailyChain
 from clickmill.plans.drills import Drill
+from clickmill.plans.restatement import IncrementalChain
 from clickmill.scaling.joins import join_null_safe
 from clickmill.scaling.scans import with_row_number
 from clickmill.schemas import BRONZE, DAILY_METRICS, EVENT_FIELDS, EVENT_KEY, LOG_POSITION, SILVER
@@ -90,6 +91,13 @@ def publish_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.publish_summary(read_table(spark, data_dir, "export_rows"))
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the messages that quoted their numbers, send them again and decode what arrives."""
+    log = FolderLog(work_folder(spark, "log"))
+    intake.replay_dead_letters(materialize(dead_letters(read_table(spark, data_dir, "event_messages"))), log)
+    return with_payload_fields(log.read(spark)).select("row_no", *EVENT_FIELDS)
+
+
 def export_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load whole CSV exports into a typed table, for history that never was in the log."""
     lines = read_table(spark, data_dir, "export_lines")
@@ -177,6 +185,12 @@ def daily_run_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return Drill(messages, work_folder(spark, "drill"), LAST_WEEK).refresh_reports()
 
 
+def daily_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show that redoing only the dates with new rows gives the same days as rebuilding all."""
+    messages = read_table(spark, data_dir, "event_messages")
+    return Drill(messages, work_folder(spark, "drill"), LAST_WEEK, IncrementalChain).refresh_reports()
+
+
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that a failed run leaves the reports intact, and that its retry catches up."""
     messages = read_table(spark, data_dir, "event_messages")
@@ -198,7 +212,7 @@ def silver_backfill_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair ten days of the staged layer from the landed rows, and measure each date."""
     path = work_folder(spark, "silver")
     parquet.replace_table(read_table(spark, data_dir, "silver_staged"), path)
-    incremental.backfill_dates(read_bronze(spark, data_dir), path, BACKFILL_PERIOD)
+    incremental.backfill_dates(read_bronze(spark, data_dir), path, BACKFILL_PERIOD.days())
     rebuilt = F.coalesce(BACKFILL_PERIOD.has_date(F.col("event_date")), F.lit(False))
     return (
         parquet.read_parquet(spark, path, SILVER)

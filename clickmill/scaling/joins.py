@@ -28,6 +28,11 @@ def measured_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(width)).collect()[0][0] or 0
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether ``frame`` is small enough to be sent to every executor. This reads it once."""
+    return measured_bytes(frame) <= BROADCAST_BYTES
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -87,6 +92,6 @@ def lookup_join(
     The lookup is computed and measured at once, and broadcast only within ``BROADCAST_BYTES``.
     """
     lookup = materialize(lookup)
-    if measured_bytes(lookup) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return join_null_safe(facts, F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, keys, how, hot)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from clickmill.session import materialize
 
+_SERIAL_BLOCK_BITS = 17
+
 
 class Fold(NamedTuple):
     """A value and an aggregate that can also merge its own results: sum, min or max."""
@@ -21,6 +23,11 @@ class Fold(NamedTuple):
     value: Column
 
 
+def serial_block(serial: str) -> Column:
+    """The block of a row number or log offset: at most 2^17 of them share one."""
+    return F.shiftright(serial, _SERIAL_BLOCK_BITS)
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],

@@ -84,6 +84,8 @@ SILVER = extend(
     **dict.fromkeys(CATEGORY_LEVELS, StringType()),
 )
 
+DAILY_VOLUME = _schema(event_date=DateType(), n_events=LongType())
+
 DAILY_METRICS = _schema(
     event_date=DateType(),
     unique_users=LongType(),

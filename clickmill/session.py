@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# No result depends on these settings. They keep streaming state off the heap, let Spark remove
-# checkpoints that are no longer used, and split skewed joins even where that costs a shuffle.
+# No result depends on these settings. They split skewed joins even where that costs a shuffle,
+# keep streaming state off the heap, let Spark remove checkpoints that are no longer used, and
+# turn off the aids that an unattended job has no use for.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
@@ -53,3 +56,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return frame.checkpoint()
+
+
+def snapshot(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table. Use this for the state of a loop.
+
+    A checkpoint inherits the size that Spark guessed for its plan, and the guess for a join is
+    the product of its sides. Where a loop joins its state with itself, planning soon spends hours
+    on numbers with millions of digits. A table's size is simply that of its files.
+    """
+    path = work_folder(frame.sparkSession, "snapshot")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

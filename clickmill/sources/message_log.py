@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from clickmill.functions.numbers import floor_div
-from clickmill.scaling.scans import with_row_number
+from clickmill.scaling.scans import Fold, serial_block, with_preceding, with_row_number
 from clickmill.schemas import MESSAGES, extend
 from clickmill.session import work_folder
 from clickmill.sources import parquet
@@ -48,14 +48,19 @@ class FolderLog:
 
     def append(self, messages: DataFrame) -> None:
         partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).cast("int")
-        placed = messages.withColumn("msg_partition", partition)
-        numbered = with_row_number(placed, "place", ["row_no"], keys=["msg_partition"])
+        numbered = with_preceding(
+            messages.withColumn("msg_partition", partition),
+            keys=["msg_partition"],
+            block=serial_block("row_no"),
+            order=["row_no"],
+            sent_before=Fold(F.sum, F.lit(1)),
+        ).fillna(0, ["sent_before"])
         first_offset = F.get(F.lit(self.next_offsets(messages.sparkSession)), "msg_partition")
         numbered.select(
             "msg_key",
             "msg_value",
             "msg_partition",
-            (first_offset + F.col("place") - 1).alias("msg_offset"),
+            (first_offset + F.col("sent_before")).alias("msg_offset"),
             F.current_timestamp().alias("msg_timestamp"),
             "row_no",
         ).write.parquet(self.path, mode="append")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.scaling.joins import join_null_safe
+from clickmill.scaling.joins import fits_broadcast, join_null_safe
 from clickmill.sources import filesystem, parquet
 
 REMOVED = "removed"
@@ -30,7 +30,10 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], by: str = "event_
         return
     stored = parquet.read_parquet(spark, path, additions.schema).where(parquet.is_among(by, touched))
     identity = list(dict.fromkeys([*keys, by]))
-    survivors = join_null_safe(stored, changes.select(*identity), identity, "anti")
+    displaced = changes.select(*identity)
+    if fits_broadcast(displaced):
+        displaced = F.broadcast(displaced)
+    survivors = join_null_safe(stored, displaced, identity, "anti")
 
     emptied = touched - parquet.partition_values(additions, by) if has_removals else set()
     if emptied:

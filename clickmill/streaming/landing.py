@@ -44,7 +44,7 @@ def profile_batches(spark: SparkSession, messages: DataFrame) -> DataFrame:
         rows, failures = stored.agg(F.sum("n_events"), F.sum("n_time_failures")).fillna(0).first()
         log.info("Batch %d: %d rows, %d unreadable times", batch_id, rows, failures)
         events.printSchema()
-        profiling.preview(events).show()
+        events.show(profiling.PREVIEW_ROWS)
         stored.orderBy(F.desc("n_events"), "event_type").show(truncate=False)
 
     drain(batch_sink(decode_messages(messages), target, profile))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from clickmill.analytics import visits
 from clickmill.functions import funnel
@@ -24,6 +25,8 @@ CONVERSIONS = (
 )
 OPEN_CARTS = "user_id bigint, open_products bigint, cart_value double, last_cart_ts timestamp"
 
+_VISIT_CHANGES = f"{VISITS}, end_date date, {REMOVED} boolean"
+
 
 def _visit_changes(events: DataFrame, table: str, pause: int) -> DataFrame:
     """The visits that ``events`` create or alter, and removals for the ones they supersede."""
@@ -61,12 +64,14 @@ def keep_visits(
     it can reach. Visits add up counts, so a batch's changes are written down before they are
     applied, and a replay applies that record instead of adding the batch again.
     """
+    journal = f"{target.root}/last_changes"
 
     def stitch(batch: DataFrame, batch_id: int) -> None:
-        record = f"{target.root}/changes/{batch_id}"
-        if not filesystem.exists(batch.sparkSession, f"{record}/_SUCCESS"):
-            _visit_changes(batch, target.table, pause).write.parquet(record, mode="overwrite")
-        changes = batch.sparkSession.read.parquet(record)
+        spark, record = batch.sparkSession, f"{journal}/batch_id={batch_id}"
+        if not (filesystem.exists(spark, record) and filesystem.exists(spark, f"{journal}/_SUCCESS")):
+            found = _visit_changes(batch, target.table, pause)
+            parquet.replace_table(found.withColumn("batch_id", F.lit(batch_id)), journal, by="batch_id")
+        changes = parquet.read_or_empty(spark, record, StructType.fromDDL(_VISIT_CHANGES))
         upsert(changes, target.table, ["user_id", "started_at"], by="end_date")
 
     return batch_sink(events.select("user_id", "event_ts", "event_type", "price"), target, stitch)

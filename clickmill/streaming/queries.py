@@ -32,6 +32,14 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(spark, data_dir, "event_messages", landing.land_messages, BRONZE)
 
 
+def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the landing job twice on one checkpoint; the table holds each message once."""
+    target = StreamTarget(work_folder(spark, "resume"))
+    for _ in range(2):
+        drain(landing.land_messages(stream_table(spark, data_dir, "event_messages"), target))
+    return target.read(spark, BRONZE)
+
+
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that cannot be fully decoded, for repair and replay."""
     job = landing.keep_dead_letters
