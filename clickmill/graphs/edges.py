@@ -11,12 +11,12 @@ class Edges:
 
     def __init__(self, edges: DataFrame):
         self.table = materialize(edges)
-        hubs = materialize(hot_keys(self.table, ["source"]))
-        self._hubs = None if hubs.isEmpty() else hubs
+        self._hubs = hot_keys(self.table, ["source"])
 
     def carry(self, values: DataFrame) -> DataFrame:
         """Each edge with the columns of the row of ``values`` whose ``node`` is its source."""
         at_source = values.withColumnRenamed("node", "source")
-        if self._hubs is None:
+        if not self._hubs:
+            # Unlike a null-safe join, this one reuses the partitioning that the values come with.
             return self.table.join(at_source, "source")
         return salted_join(self.table, at_source, ["source"], hot=self._hubs)

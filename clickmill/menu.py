@@ -3,6 +3,7 @@
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +12,23 @@ Query = Callable[[SparkSession, str], DataFrame]
 PACKAGES = ("plans", "streaming", "analytics", "models", "operators", "sources")
 
 
-def package_queries(package: str) -> dict[str, Query]:
-    """The public functions of a package's ``queries`` module."""
-    module = importlib.import_module(f"{__package__}.{package}.queries")
-    functions = inspect.getmembers(module, inspect.isfunction)
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module itself offers, in the order of its source."""
     return {
-        name: function
-        for name, function in functions
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
 
 
+def summary(function: Callable) -> str:
+    """The first line of a function's docstring."""
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def package_queries(package: str) -> dict[str, Query]:
+    return public_functions(importlib.import_module(f"{__package__}.{package}.queries"))
+
+
 def all_queries() -> dict[str, Query]:
     return {name: query for package in PACKAGES for name, query in package_queries(package).items()}

@@ -51,8 +51,8 @@ def compact_table(
     """Put a compacted copy in the table's place, and return where the old files now lie.
 
     The copy takes over only if every date has as many rows as before. The old files are kept
-    for a rollback. No job may write to the table meanwhile, and a stream that landed it will
-    refuse to go on with it, as its commit log stays with the old files.
+    for a rollback. No job may write to the table meanwhile. Landing can go on afterwards, but a
+    stream that reads the table would take the new files for new rows.
     """
     path = path.rstrip("/")
     run = uuid.uuid4().hex

@@ -31,8 +31,11 @@ def failed_checks(report: DataFrame) -> list[str]:
 
 
 def enforce(report: DataFrame) -> None:
-    """Raise :class:`QualityFailure`, naming every failed check, unless all passed."""
-    if failed := failed_checks(report):
+    """Log every check, and raise :class:`QualityFailure` with the failed ones if there are any."""
+    checks = report.collect()
+    for name, layer, observed, passed in checks:
+        log.info("%s %s (%s): observed %s", "Passed" if passed else "Failed", name, layer, observed)
+    if failed := sorted(check["check_name"] for check in checks if not check["passed"]):
         raise QualityFailure(failed)
 
 

@@ -1,6 +1,6 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,15 +42,22 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys that are too heavy for one task, and how many salts each needs."""
-    return (
-        facts.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key_hash")
+    heaviest = (
+        facts.groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+        .where(F.col("salts") > 1)
+        .orderBy(F.desc("salts"), "key_hash")
         .limit(MAX_HOT_KEYS)
     )
+    return dict(heaviest.collect())
+
+
+def _salt_count(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+    key_hash = F.xxhash64(*keys)
+    counts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key_hash.isin(list(hot)), counts[key_hash]).otherwise(1)
 
 
 def salted_join(
@@ -58,25 +65,24 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: DataFrame | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Shuffle-join ``lookup`` onto ``facts``, spreading each hot key over many tasks.
 
     Facts are spread by their other columns, so aggregate identical rows first. Only the lookup
-    rows of hot keys are copied. Null keys match each other, and ``how`` is ``inner``, ``left``,
-    ``semi`` or ``anti``. A stream cannot be counted ahead, so it passes the :func:`hot_keys` of
-    its history as ``hot``.
-    """
-    salt_counts = F.broadcast(hot_keys(facts, keys) if hot is None else hot)
-    n_salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*keys))
-        return marked.join(salt_counts, "_key_hash", "left").select(*side.columns, salt)
+    rows of hot keys are copied. Keys must have the same types on both sides, null keys match each
+    other, and ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
+    The keys of ``facts`` are counted at once unless their :func:`hot_keys` are given as ``hot``.
+    A loop passes those that it found before it began, and a stream those of its history.
+    """
+    hot = hot_keys(facts, keys) if hot is None else hot
+    if not hot:
+        return join_null_safe(facts, lookup, keys, how)
+    n_salts = _salt_count(keys, hot)
     # The salt follows from the row's content, so a retried task sends it to the same place.
-    spread = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), n_salts).alias("_salt"))
-    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt"))
+    spread = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), n_salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_null_safe(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -85,7 +91,7 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: DataFrame | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Like :func:`salted_join`, but ``facts`` is not shuffled at all if ``lookup`` is small.
 

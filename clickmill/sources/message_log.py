@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +108,17 @@ class KafkaTopic:
             wave.write.format("kafka").options(**self.writer_options()).save()
 
 
+def open_log(address: str) -> MessageLog:
+    """The topic at ``kafka://HOST:PORT[,HOST:PORT]/TOPIC[?OPTION=VALUE]``, or else a folder."""
+    parts = urlsplit(address)
+    if parts.scheme != "kafka":
+        return FolderLog(address)
+    topic = parts.path.strip("/")
+    if not (parts.netloc and topic):
+        raise ValueError(f"{address} must name both the servers and the topic")
+    return KafkaTopic(parts.netloc, topic, dict(parse_qsl(parts.query)))
+
+
 def ordered_waves(messages: DataFrame, wave_rows: int) -> Iterator[DataFrame]:
     """Cut messages into ``(key, value)`` frames that keep each key's order if sent in turn.
 

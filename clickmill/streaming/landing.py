@@ -8,7 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickmill.operators import profiling
 from clickmill.operators.messages import dead_letters, decode_messages
+from clickmill.schemas import BRONZE, LOG_POSITION
 from clickmill.session import work_folder
+from clickmill.sources import filesystem, parquet
 from clickmill.streaming.sinks import StreamTarget, append_sink, batch_sink, drain
 
 log = logging.getLogger(__name__)
@@ -19,8 +21,25 @@ DEAD_LETTERS = (
 BATCH_PROFILES = "batch_id bigint, event_type string, n_events bigint, n_time_failures bigint"
 
 
+def _append_unseen(messages: DataFrame, table: str) -> None:
+    """Append the messages whose position the table lacks. Older files are skipped by offset."""
+    starts = messages.groupBy("msg_partition").agg(F.min("msg_offset")).collect()
+    is_recent = F.lit(False)
+    for partition, offset in starts:
+        is_recent |= (F.col("kafka_partition") == partition) & (F.col("kafka_offset") >= offset)
+    stored = parquet.read_parquet(messages.sparkSession, table, BRONZE).where(is_recent)
+    parquet.append_rows(decode_messages(messages).join(stored, list(LOG_POSITION), "anti"), table)
+
+
 def land_messages(messages: DataFrame, target: StreamTarget) -> DataStreamWriter:
-    """Append every message to the bronze table, under the date that its event states."""
+    """Append every message once to the bronze table, under the date that its event states.
+
+    Compaction leaves a table without the commit log that Spark's file sink relies on. From then
+    on a replayed batch is recognised by the positions of its messages instead.
+    """
+    spark = messages.sparkSession
+    if filesystem.has_entries(spark, target.table) and not target.has_commit_log(spark):
+        return batch_sink(messages, target, lambda batch, _: _append_unseen(batch, target.table))
     return append_sink(decode_messages(messages), target, "event_date")
 
 

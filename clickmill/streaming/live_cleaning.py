@@ -9,7 +9,6 @@ from clickmill.plans.incremental import append_new_events
 from clickmill.scaling.joins import hot_keys, lookup_join
 from clickmill.scaling.quantiles import exact_percentiles
 from clickmill.schemas import LOG_POSITION
-from clickmill.session import materialize
 from clickmill.streaming.sinks import StreamTarget, append_sink, batch_sink
 
 PRICE_ALERTS = (
@@ -36,7 +35,7 @@ def flag_unusual_prices(
     The usual price is the product's lower median in ``history``, computed once at the start.
     """
     usual = exact_percentiles(history, ["product_id"], "price", {"usual_price": 50})
-    best_sellers = materialize(hot_keys(history, ["product_id"]))
+    best_sellers = hot_keys(history, ["product_id"])
     priced = bronze.where(has_usable_price() & F.col("product_id").isNotNull())
     priced = priced.select(*LOG_POSITION, "product_id", "price")
     price, usual_price = F.col("price"), F.col("usual_price")

@@ -16,7 +16,7 @@ from clickmill.operators.metrics import categorised, with_daily_quotients
 from clickmill.session import materialize
 from clickmill.sources import parquet
 from clickmill.sources.upsert import upsert
-from clickmill.streaming.sinks import StreamTarget, batch_sink, upsert_sink
+from clickmill.streaming.sinks import StreamTarget, aggregate_sink, upsert_sink
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +89,7 @@ def keep_trending_products(
         ranked = rows.withColumn("place", F.row_number().over(ranking))
         return _with_week(ranked.where(F.col("place") <= top), "window_start")
 
-    def rerank(changed: DataFrame, _batch_id: int) -> None:
+    def rerank(changed: DataFrame) -> None:
         challengers = materialize(leaders(changed))
         weeks = parquet.partition_values(challengers, "week")
         stored = parquet.read_or_empty(changed.sparkSession, target.table, challengers.schema)
@@ -101,7 +101,7 @@ def keep_trending_products(
         )
         parquet.replace_partitions(leaders(contenders), target.table, by="week")
 
-    return batch_sink(counts, target, rerank)
+    return aggregate_sink(counts, target, rerank)
 
 
 def monitor_quality(
@@ -121,10 +121,9 @@ def monitor_quality(
         .withColumn("alert", F.col("invalid_rows") * 100 > F.col("n_rows") * max_invalid_pct)
     )
 
-    def store_and_warn(changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed)
+    def store_and_warn(changed: DataFrame) -> None:
         upsert(changed, target.table, ["hour_start"], by="week")
         if alerts := changed.where("alert").count():
-            log.warning("Batch %d: %d hours are over %d%% invalid", batch_id, alerts, max_invalid_pct)
+            log.warning("%d hours are over %d%% invalid", alerts, max_invalid_pct)
 
-    return batch_sink(_with_week(hours, "hour_start"), target, store_and_warn)
+    return aggregate_sink(_with_week(hours, "hour_start"), target, store_and_warn)

@@ -13,7 +13,7 @@ from clickmill.schemas import SESSION_KEY
 from clickmill.session import materialize
 from clickmill.sources import filesystem, parquet
 from clickmill.sources.upsert import REMOVED, upsert
-from clickmill.streaming.sinks import StreamTarget, append_sink, batch_sink
+from clickmill.streaming.sinks import StreamTarget, aggregate_sink, append_sink, batch_sink
 
 VISITS = (
     "user_id bigint, started_at timestamp, ended_at timestamp, "
@@ -64,7 +64,7 @@ def keep_visits(
     it can reach. Visits add up counts, so a batch's changes are written down before they are
     applied, and a replay applies that record instead of adding the batch again.
     """
-    journal = f"{target.root}/last_changes"
+    journal = target.last_changes
 
     def stitch(batch: DataFrame, batch_id: int) -> None:
         spark, record = batch.sparkSession, f"{journal}/batch_id={batch_id}"
@@ -136,8 +136,7 @@ def keep_open_carts(events: DataFrame, target: StreamTarget, buckets: int = 8) -
         )
     )
 
-    def refresh(changed: DataFrame, _batch_id: int) -> None:
-        changed = materialize(changed)
+    def refresh(changed: DataFrame) -> None:
         upsert(changed, lines_table, ["user_id", "product_id"], by="bucket")
         stored = parquet.read_parquet(changed.sparkSession, lines_table, changed.drop(REMOVED).schema)
         carts = (
@@ -154,4 +153,4 @@ def keep_open_carts(events: DataFrame, target: StreamTarget, buckets: int = 8) -
         )
         upsert(materialize(carts), target.table, ["user_id"], by="bucket")
 
-    return batch_sink(lines, target, refresh)
+    return aggregate_sink(lines, target, refresh)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from clickmill.session import materialize
 from clickmill.sources import filesystem, parquet
 from clickmill.sources.upsert import upsert
 
@@ -30,10 +29,18 @@ class StreamTarget:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    @property
+    def last_changes(self) -> str:
+        return f"{self.root}/last_changes"
+
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return parquet.read_or_empty(spark, self.table, declared)
 
+    def has_commit_log(self, spark: SparkSession) -> bool:
+        """Whether the table carries the list of files that Spark's file sink keeps."""
+        return filesystem.exists(spark, f"{self.table}/_spark_metadata")
+
     def require_checkpoint(self, spark: SparkSession) -> None:
         """Refuse a table without its checkpoint: batch numbers would start again at 0."""
         started = filesystem.exists(spark, f"{self.checkpoint}/metadata")
@@ -50,8 +57,7 @@ def append_sink(stream: DataFrame, target: StreamTarget, *partition_by: str) ->
     """Append each row exactly once; the table's commit log hides the files of failed attempts."""
     spark = stream.sparkSession
     target.require_checkpoint(spark)
-    has_commit_log = filesystem.exists(spark, f"{target.table}/_spark_metadata")
-    if not has_commit_log and filesystem.has_entries(spark, f"{target.checkpoint}/commits"):
+    if filesystem.has_entries(spark, f"{target.checkpoint}/commits") and not target.has_commit_log(spark):
         raise CheckpointMismatch(f"{target.table} is not the table that this checkpoint wrote")
     writer = stream.writeStream.format("parquet")
     writer = writer.options(path=target.table, checkpointLocation=target.checkpoint)
@@ -63,14 +69,30 @@ def batch_sink(
 ) -> DataStreamWriter:
     """Call ``handle(rows, batch_id)`` with the new or changed rows of each micro-batch.
 
-    After a failure the same batch comes again, so ``handle`` must be safe to repeat. The rows
-    of an aggregate update its state when they are computed, so checkpoint them before reuse.
+    After a failure the same batch comes again, so ``handle`` must be safe to repeat.
     """
     target.require_checkpoint(stream.sparkSession)
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     return writer.option("checkpointLocation", target.checkpoint)
 
 
+def aggregate_sink(
+    totals: DataFrame, target: StreamTarget, handle: Callable[[DataFrame], None]
+) -> DataStreamWriter:
+    """Call ``handle`` with the rows of a streaming aggregate that each micro-batch changed.
+
+    Computing these rows updates the aggregate's state, so they are stored once and handed over as
+    a table. It is read outside the stream's own session, in which Spark turns off the adaptive
+    execution that keeps the files of a partitioned table few.
+    """
+
+    def hand_over(changed: DataFrame, _batch_id: int) -> None:
+        changed.write.parquet(target.last_changes, mode="overwrite")
+        handle(parquet.read_parquet(totals.sparkSession, target.last_changes, totals.schema))
+
+    return batch_sink(totals, target, hand_over)
+
+
 def upsert_sink(
     totals: DataFrame, target: StreamTarget, keys: Sequence[str], by: str
 ) -> DataStreamWriter:
@@ -78,8 +100,4 @@ def upsert_sink(
 
     The aggregate sends whole totals, never increments, so a replayed batch counts nothing twice.
     """
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        upsert(materialize(changed), target.table, keys, by)
-
-    return batch_sink(totals, target, store)
+    return aggregate_sink(totals, target, lambda changed: upsert(changed, target.table, keys, by))

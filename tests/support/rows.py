@@ -96,3 +96,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     chosen = rows.select(*columns) if columns else rows
     table = chosen.orderBy(*chosen.columns).toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def data_files(table: Path | str) -> set[str]:
+    """The Parquet files of a table, relative to it. Spark never uses a file name twice."""
+    return {str(file.relative_to(table)) for file in Path(table).rglob("*.parquet")}
