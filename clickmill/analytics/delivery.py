@@ -7,7 +7,7 @@ from clickmill.functions.funnel import is_purchase
 from clickmill.functions.numbers import exact_sum
 from clickmill.functions.times import HOUR, midnight, parse_iso_instant, seconds_between
 from clickmill.functions.validity import is_valid
-from clickmill.scaling.joins import join_null_safe
+from clickmill.scaling.joins import join_null_safe, may_be_hot
 from clickmill.scaling.quantiles import histogram_percentiles
 from clickmill.scaling.scans import Fold, serial_block, with_preceding
 from clickmill.schemas import EVENT_KEY, LOG_POSITION
@@ -53,10 +53,11 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
 
 def disordered_users(bronze: DataFrame) -> DataFrame:
     """The users whose events went back in time within a partition, or to several partitions."""
+    known = bronze.where(F.col("user_id").isNotNull()).select("user_id", *LOG_POSITION, "event_ts")
     rows = with_preceding(
-        bronze.where(F.col("user_id").isNotNull()).select("user_id", *LOG_POSITION, "event_ts"),
+        known,
         keys=["user_id", "kafka_partition"],
-        block=serial_block("kafka_offset"),
+        block=F.when(may_be_hot(known, ["user_id"]), serial_block("kafka_offset")),
         order=["kafka_offset"],
         latest_ts=Fold(F.max, F.col("event_ts")),
     )

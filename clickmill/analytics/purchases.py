@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from clickmill.analytics.sessions import session_events
 from clickmill.functions.funnel import is_cart, is_purchase, is_view, revenue
 from clickmill.functions.numbers import exact_sum, percent
-from clickmill.functions.times import DAY, MICROS, seconds_between, time_slot
+from clickmill.functions.times import DAY, MICROS, seconds_between
 from clickmill.scaling.joins import join_null_safe, lookup_join
 from clickmill.scaling.quantiles import histogram_percentiles
-from clickmill.scaling.scans import Fold, with_preceding
+from clickmill.scaling.scans import Fold, time_block, with_preceding
 from clickmill.schemas import SESSION_KEY
-from clickmill.session import materialize
+from clickmill.session import materialize, snapshot
 
 _SESSION_PRODUCT = (*SESSION_KEY, "product_id")
+_USER_PRODUCT = ["user_id", "product_id"]
 
 
 def direct_purchases(events: DataFrame) -> DataFrame:
@@ -55,13 +56,13 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
         .where(F.col("bought_ts").isNull() | (F.col("bought_ts") < F.col("cart.event_ts")))
         .select(*_SESSION_PRODUCT, "cart.*", "n_carts")
     )
-    purchases = rows.where(is_purchase()).select("user_id", "product_id", "event_ts")
+    purchases = rows.where(is_purchase()).select(*_USER_PRODUCT, "event_ts")
     is_abandoned = F.col("n_carts").isNotNull()
     # Going back in time, a cart has passed exactly the purchases made at or after it.
     timeline = with_preceding(
         left_behind.unionByName(purchases, allowMissingColumns=True),
-        keys=["user_id", "product_id"],
-        block=-time_slot("event_ts", DAY),
+        keys=_USER_PRODUCT,
+        block=-time_block(rows, _USER_PRODUCT, "event_ts"),
         order=[F.desc("event_ts"), is_abandoned],
         recovered_ts=Fold(F.min, F.when(~is_abandoned, F.col("event_ts"))),
     )
@@ -73,13 +74,12 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
 def time_to_purchase(events: DataFrame) -> DataFrame:
     """By category, the seconds from a user's first view of a product to their first purchase."""
     timed = events.where(F.col("event_ts").isNotNull())
-    pair = ["user_id", "product_id"]
     known_first = F.struct("event_ts", F.col("category_l1").isNull(), "category_l1")
-    bought = timed.where(is_purchase()).groupBy(*pair).agg(F.min(known_first).alias("purchase"))
-    seen = timed.where(is_view()).groupBy(*pair).agg(F.min("event_ts").alias("seen_ts"))
+    bought = timed.where(is_purchase()).groupBy(*_USER_PRODUCT).agg(F.min(known_first).alias("purchase"))
+    seen = timed.where(is_view()).groupBy(*_USER_PRODUCT).agg(F.min("event_ts").alias("seen_ts"))
     delay = seconds_between("seen_ts", "purchase.event_ts").alias("delay")
     histogram = materialize(
-        bought.join(seen, pair)
+        bought.join(seen, _USER_PRODUCT)
         .where(F.col("seen_ts") <= F.col("purchase.event_ts"))
         .groupBy("purchase.category_l1", delay)
         .count()
@@ -106,7 +106,7 @@ def _attribution_timeline(events: DataFrame, purchase: Column, seconds: int) ->
     views = timed.where(is_view()).select("user_id", "product_id", "event_ts")
     buyers = timed.where(is_purchase()).select("user_id").distinct()
     buyer_views = lookup_join(views, buyers, ["user_id"], "semi")
-    return materialize(marks.unionByName(buyer_views, allowMissingColumns=True))
+    return snapshot(marks.unionByName(buyer_views, allowMissingColumns=True))
 
 
 def purchase_attribution(events: DataFrame, seconds: int = 7 * DAY) -> DataFrame:
@@ -118,13 +118,14 @@ def purchase_attribution(events: DataFrame, seconds: int = 7 * DAY) -> DataFrame
     """
     purchase = F.struct(*_SESSION_PRODUCT, "event_time", "price").alias("purchase")
     timeline = _attribution_timeline(events, purchase, seconds)
+    block = time_block(timeline, ["user_id"], "event_ts")
     is_mark = F.col("side").isNotNull()
     views_so_far = Fold(F.sum, F.when(~is_mark, 1))
 
     def scan(rows: DataFrame, *keys: str, **folds: Fold) -> DataFrame:
         # At one instant marks come first, and the lowest product comes last, as it wins the tie.
         order = ["event_ts", ~is_mark, F.desc("product_id")]
-        return with_preceding(rows, keys, time_slot("event_ts", DAY), order, **folds)
+        return with_preceding(rows, keys, block, order, **folds)
 
     view = F.when(~is_mark, F.struct("event_ts", F.bitwise_not("product_id"), "product_id"))
     differs = F.col("last_view.product_id") != F.col("product_id")

@@ -2,18 +2,18 @@
 
 Left to itself ``from_json`` accepts single quotes and trailing garbage, takes the text "NaN" for
 a number, and keeps an earlier value when a repeated field has the wrong type. These expressions
-close those gaps, and can tell a wrongly typed field from a missing one, in a single parse.
+close those gaps, and can tell a wrongly typed field from a missing one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickmill.functions.numbers import is_finite
 from clickmill.schemas import ID_FIELDS, PAYLOAD
 
-NUMBER_FIELDS = (*ID_FIELDS, "price")
-
-_OPTIONS = {"allowSingleQuotes": "false"}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 
 # The parser stops at the end of the first value. Each payload is therefore read as the first
 # item of an array, and counts only if this closing item is found right behind it.
@@ -21,42 +21,42 @@ _CLOSING_FIELD = "event_type"
 _CLOSING_VALUE = "end of payload"
 _CLOSING_ITEM = f'{{"{_CLOSING_FIELD}":"{_CLOSING_VALUE}"}}'
 
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
+# A field's value where it is plainly well-formed. The groups are what is needed to tell its type.
+_PLAIN_TEXT = r'(: ?")[^"\\\x00-\x1f]*+(")'
+_PLAIN_NUMBER = r"(: ?[1-9])\d*+(?:\.\d++)?(?=[,}])"
+
 
 def _text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def _parse_whole(text: Column, item_type: str) -> Column:
-    """An array that holds the parsed object, or nothing if the text is not exactly one object."""
-    framed = F.concat(F.lit("["), text, F.lit(f",{_CLOSING_ITEM}]"))
-    parsed = F.from_json(framed, f"array<{item_type}>", _OPTIONS)
-
-    def is_complete(items: Column) -> Column:
-        return (F.size(items) == 2) & (F.get(items, 1)[_CLOSING_FIELD] == _CLOSING_VALUE)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-    return F.slice(F.flatten(F.filter(F.array(parsed), is_complete)), 1, 1)
 
+def _parse_object(payload: Column, object_type: str) -> Column:
+    """Null unless the payload is exactly one UTF-8 JSON object whose values fit ``object_type``."""
+    framed = F.concat(F.lit('{"items":['), _text(payload), F.lit(f",{_CLOSING_ITEM}]}}"))
 
-def parse_payload(payload: Column) -> Column:
-    """The declared fields of a UTF-8 JSON object, as an array of at most one struct.
+    def only_item(frame: Column) -> Column:
+        items = frame["items"]
+        is_complete = (F.size(items) == 2) & (F.get(items, 1)[_CLOSING_FIELD] == _CLOSING_VALUE)
+        return F.when(frame["fault"].isNull() & is_complete, F.get(items, 0))
 
-    Number fields are left as variants for :func:`json_integer` and :func:`json_number`.
-    """
-    fields = (f"{n}:{'variant' if n in NUMBER_FIELDS else 'string'}" for n in PAYLOAD.names)
-    return _parse_whole(_text(payload), f"struct<{','.join(fields)}>")
+    return _once(F.from_json(framed, f"items array<{object_type}>, fault string", _OPTIONS), only_item)
 
 
 def json_integer(value: Column) -> Column:
     """A variant's value if it was written as a 64-bit integer, else null."""
-    # Casting a variant is several times slower than printing it and casting the text.
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("long"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
 
 def json_number(value: Column) -> Column:
     """A variant's value if it was written as an unquoted number or NaN, else null."""
-    # NaN is printed in quotes, like the strings that must not pass as numbers.
-    floating = F.when(F.schema_of_variant(value) == "DOUBLE", value.try_cast("double"))
-    return F.coalesce(F.to_json(value).try_cast("double"), floating)
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
 
 
 def json_text(value: Column) -> Column:
@@ -69,11 +69,51 @@ def is_given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+NUMBER_READERS = {**dict.fromkeys(ID_FIELDS, json_integer), "price": json_number}
+
+
+def as_sent(payload: Column) -> Column:
+    """The declared fields of a JSON object, with the numbers as variants of whatever was sent."""
+    fields = (f"{name}:{'variant' if name in NUMBER_READERS else 'string'}" for name in PAYLOAD.names)
+    return _parse_object(payload, f"struct<{','.join(fields)}>")
+
+
+def _retyped(sent: Column) -> Column:
+    numbers = {name: read(sent[name]) for name, read in NUMBER_READERS.items()}
+    fields = (numbers.get(name, sent[name]).alias(name) for name in PAYLOAD.names)
+    losses = (is_given(sent[name]) & number.isNull() for name, number in numbers.items())
+    return F.when(sent.isNotNull(), F.struct(*fields, F.greatest(*losses).alias("lost_number")))
+
+
+def decode_payload(payload: Column) -> Column:
+    """A struct of the declared fields; null unless the payload is a UTF-8 JSON object.
+
+    A number of the wrong type becomes null and sets the further field ``lost_number``. A sound
+    payload is parsed once. Only the others get a second, slower look at what was really sent.
+    """
+
+    def decoded(event: Column) -> Column:
+        is_sound = event.isNotNull() & (event["price"].isNull() | is_finite(event["price"]))
+        second_look = _once(as_sent(payload), _retyped)
+        return F.when(is_sound, event.withField("lost_number", F.lit(False))).otherwise(second_look)
+
+    return _once(_parse_object(payload, PAYLOAD.simpleString()), decoded)
+
+
+def skeleton(payload: Column) -> Column:
+    """A payload with its plain texts emptied and its plain numbers cut to one digit.
+
+    It has the same fields and types, and is well-formed only if the payload is. Millions of
+    payloads share one skeleton.
+    """
+    field = rf'(?s)("{_STRING_CONTENT}")(?:{_PLAIN_TEXT}|{_PLAIN_NUMBER})?'
+    return F.regexp_replace(_text(payload), field, "$1$2$3$4")
+
+
 def field_types(payload: Column) -> Column:
-    """Every top-level field of a payload as ``(field_name, json_type)``, repeats included."""
+    """Each top-level field of a payload as ``(field_name, json_type)``; of repeats the last."""
     # Strings get a leading apostrophe so that they stay recognisable when all values are text.
-    marked = F.regexp_replace(_text(payload), _JSON_STRING, "\"'$1\"")
-    entries = F.map_entries(F.get(_parse_whole(marked, "map<string,string>"), 0))
+    marked = F.regexp_replace(_text(payload), f'"({_STRING_CONTENT})"', "\"'$1\"")
 
     def describe(entry: Column) -> Column:
         value = entry["value"]
@@ -88,4 +128,11 @@ def field_types(payload: Column) -> Column:
         name = F.substr(entry["key"], F.lit(2))
         return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
-    return F.transform(entries, describe)
+    def last_entries(fields: Column) -> Column:
+        def is_last(entry: Column, index: Column) -> Column:
+            later_names = F.slice(F.map_keys(fields), index + 2, F.size(fields))
+            return ~F.array_contains(later_names, entry["key"])
+
+        return F.filter(F.map_entries(fields), is_last)
+
+    return F.transform(_once(_parse_object(marked, "map<string,string>"), last_entries), describe)

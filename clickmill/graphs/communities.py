@@ -8,57 +8,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.graphs.edges import Edges
-from clickmill.scaling.joins import salted_join
 from clickmill.session import snapshot
 
 # If all nodes moved at once, neighbours would swap communities for ever.
 _MOVING_PERCENT = 65
 
 
-def _with_loops(edges: DataFrame) -> DataFrame:
+def _with_loops(edges: DataFrame) -> Edges:
     """Sum parallel edges, and give each node a loop so that it always sees its own community."""
     loop = F.struct(F.col("source").alias("target"), F.lit(0).cast("long").alias("weight"))
     both = edges.select("source", F.inline(F.array(F.struct("target", "weight"), loop)))
-    return both.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    return Edges(both.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
 def _move(graph: Edges, labels: DataFrame, total_degree: int, seed: int) -> DataFrame:
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+    offers = graph.attach(labels.select("node", "community"), volumes, "community")
     is_loop = F.col("source") == F.col("target")
+    may_move = F.pmod(F.xxhash64("target", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT
     options = (
-        graph.carry(salted_join(labels, volumes, ["community"]))
+        graph.carry(offers)
+        .where(may_move | is_loop)
         .groupBy(F.col("target").alias("node"), "community", "volume")
         .agg(
             F.sum(F.when(~is_loop, F.col("weight")).otherwise(0)).alias("ties"),
-            F.max(F.when(is_loop, F.col("degree"))).alias("own_degree"),
-            F.max("target_degree").alias("degree"),
+            F.bool_or(is_loop).alias("is_own"),
         )
     )
-    is_own = F.col("own_degree").isNotNull()
-    others = F.col("volume") - F.coalesce("own_degree", F.lit(0))
+    others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("ties") - F.col("degree") * (others / total_degree)
-    may_move = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT
-    best = F.max(F.struct(gain, is_own, "community"))["community"]
-    return options.where(may_move | is_own).groupBy("node", "degree").agg(best.alias("community"))
+    best = F.max(F.struct(gain, "is_own", "community"))["community"]
+    weighed = graph.attach(options, labels.select("node", "degree"), "node")
+    return weighed.groupBy("node", "degree").agg(best.alias("community"))
 
 
-def _cluster(edges: DataFrame, total_degree: int, seeds: range) -> DataFrame:
+def _cluster(graph: Edges, total_degree: int, seeds: range) -> DataFrame:
     """One level: start with every node alone and let nodes move once per seed."""
-    degrees = edges.groupBy("target").agg(F.sum("weight").alias("target_degree"))
-    graph = Edges(salted_join(edges, degrees, ["target"]))
-    labels = graph.table.where(F.col("source") == F.col("target")).select(
-        F.col("source").alias("node"),
-        F.col("target_degree").alias("degree"),
-        F.col("source").alias("community"),
-    )
+    degrees = graph.table.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("degree"))
+    labels = degrees.withColumn("community", F.col("node"))
     for seed in seeds:
         labels = snapshot(_move(graph, labels, total_degree, seed))
     return labels.select("node", "community")
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = salted_join(rows, labels.toDF(column, "_label"), [column])
-    return joined.withColumn(column, F.col("_label")).drop("_label")
+def _relabel(graph: Edges, labels: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    for column in columns:
+        joined = graph.attach(rows, labels.toDF(column, "_label"), column)
+        rows = joined.withColumn(column, F.col("_label")).drop("_label")
+    return rows
 
 
 def communities(edges: DataFrame, levels: int = 3, moves_per_level: int = 4) -> DataFrame:
@@ -66,13 +63,12 @@ def communities(edges: DataFrame, levels: int = 3, moves_per_level: int = 4) ->
 
     ``edges`` are ``(source, target, weight)`` with whole weights, each given in both directions.
     """
-    edges = snapshot(_with_loops(edges))
-    total_degree = edges.agg(F.sum("weight")).first()[0] or 1
-    labels = membership = _cluster(edges, total_degree, range(moves_per_level))
+    graph = _with_loops(edges)
+    total_degree = graph.table.agg(F.sum("weight")).first()[0] or 1
+    labels = membership = _cluster(graph, total_degree, range(moves_per_level))
     for level in range(1, levels):
-        merged = _relabel(_relabel(edges, "source", labels), "target", labels)
-        edges = snapshot(_with_loops(merged))
+        graph = _with_loops(_relabel(graph, labels, graph.table, "source", "target"))
         seeds = range(level * moves_per_level, (level + 1) * moves_per_level)
-        labels = _cluster(edges, total_degree, seeds)
-        membership = snapshot(_relabel(membership, "community", labels))
+        labels = _cluster(graph, total_degree, seeds)
+        membership = snapshot(_relabel(graph, labels, membership, "community"))
     return membership

@@ -1,22 +1,42 @@
 """An edge table that is joined with changing node values again and again."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clickmill.scaling.joins import hot_keys, salted_join
-from clickmill.session import materialize
+from clickmill.scaling.joins import hot_keys, numbers_fit_broadcast, salted_join
+from clickmill.session import snapshot
 
 
 class Edges:
-    """Checkpointed edges with a ``source`` column. Hubs are found once and salted in each join."""
+    """Stored edges from ``source`` to ``target``.
+
+    While the nodes are few enough, their values are broadcast and the edges never move. Edges lie
+    together by target, so what arrives at a node is then added up within one task. Beyond that
+    size both sides are shuffled, and hubs are found once and salted in each join.
+    """
 
     def __init__(self, edges: DataFrame):
-        self.table = materialize(edges)
-        self._hubs = hot_keys(self.table, ["source"])
+        self.table = snapshot(edges.hint("rebalance", "target").sortWithinPartitions("target"))
+        self._n_nodes = self.table.select(F.explode(F.array("source", "target"))).distinct().count()
+
+    @cached_property
+    def _hubs(self) -> dict[int, int]:
+        return hot_keys(self.table, ["source"])
+
+    def attach(self, rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+        """``rows`` joined with ``values``, a table that has no more rows than there are nodes."""
+        if numbers_fit_broadcast(values, self._n_nodes):
+            return rows.join(F.broadcast(values), key)
+        return salted_join(rows, values, [key])
 
     def carry(self, values: DataFrame) -> DataFrame:
         """Each edge with the columns of the row of ``values`` whose ``node`` is its source."""
         at_source = values.withColumnRenamed("node", "source")
-        if not self._hubs:
-            # Unlike a null-safe join, this one reuses the partitioning that the values come with.
-            return self.table.join(at_source, "source")
-        return salted_join(self.table, at_source, ["source"], hot=self._hubs)
+        if numbers_fit_broadcast(values, self._n_nodes):
+            return self.table.join(F.broadcast(at_source), "source")
+        if self._hubs:
+            return salted_join(self.table, at_source, ["source"], hot=self._hubs)
+        # Unlike a null-safe join, this one reuses the partitioning that the values come with.
+        return self.table.join(at_source, "source")

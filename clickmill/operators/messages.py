@@ -1,5 +1,7 @@
 """Events to keyed JSON messages and back. Decoding works alike on batches and streams."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from clickmill.functions import payloads
 from clickmill.functions.times import format_iso_instant, parse_event_time, utc_date
 from clickmill.operators.exports import NUMBER_PARSERS, typed_events
 from clickmill.scaling.scans import with_row_number
-from clickmill.schemas import BRONZE, EVENT_FIELDS, ID_FIELDS, PAYLOAD
+from clickmill.schemas import BRONZE, EVENT_FIELDS, PAYLOAD
 
 TRIAL_ROWS = 10_000
 
@@ -46,13 +48,9 @@ def encode_messages(records: DataFrame, key: Column | None = None) -> DataFrame:
     return events.select("row_no", "msg_key", value.cast("binary").alias("msg_value"))
 
 
-def _with_parsed_payload(messages: DataFrame) -> DataFrame:
+def _with_payload(messages: DataFrame, parse: Callable[[Column], Column]) -> DataFrame:
     # Behind a generator each message is parsed once, however many columns and filters use it.
-    parsed = F.explode_outer(payloads.parse_payload(F.col("msg_value")))
-    fields = {name: F.col("payload")[name] for name in PAYLOAD.names}
-    fields |= {name: payloads.json_integer(fields[name]) for name in ID_FIELDS}
-    fields["price"] = payloads.json_number(fields["price"])
-    return messages.withColumn("payload", parsed).withColumns(fields)
+    return messages.select("*", F.inline_outer(F.array(parse(F.col("msg_value")))))
 
 
 def with_payload_fields(messages: DataFrame) -> DataFrame:
@@ -60,7 +58,7 @@ def with_payload_fields(messages: DataFrame) -> DataFrame:
 
     A field of the wrong type is null. All ten are null unless the value is a UTF-8 JSON object.
     """
-    return _with_parsed_payload(messages).drop("payload")
+    return _with_payload(messages, payloads.decode_payload).drop("lost_number")
 
 
 def with_event_time(events: DataFrame) -> DataFrame:
@@ -78,18 +76,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The messages that lose something in decoding, with their bytes and the first reason."""
-    lost_numbers = [
-        payloads.is_given(F.col("payload")[name]) & F.col(name).isNull()
-        for name in payloads.NUMBER_FIELDS
-    ]
     reason = (
         F.when(F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0, "empty")
-        .when(F.col("payload").isNull(), "malformed")
-        .when(F.greatest(*lost_numbers), "bad_field")
+        .when(F.col("lost_number").isNull(), "malformed")
+        .when(F.col("lost_number"), "bad_field")
         .when(parse_event_time(F.col("event_time")).isNull(), "bad_time")
     )
     return (
-        _with_parsed_payload(messages)
+        _with_payload(messages, payloads.decode_payload)
         .select("msg_partition", "msg_offset", "msg_key", "msg_value", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -100,42 +94,36 @@ def repairable_records(letters: DataFrame) -> DataFrame:
 
     A letter qualifies if every number that it gives can be read by the rules for exports.
     """
-
-    def as_text(name: str) -> Column:
-        value = F.col("payload")[name]
-        return F.coalesce(F.col(name).cast("string"), payloads.json_text(value))
-
-    is_readable = [
-        ~payloads.is_given(F.col("payload")[name]) | parse(F.col(name)).isNotNull()
+    texts = {
+        name: F.coalesce(read(F.col(name)).cast("string"), payloads.json_text(F.col(name)))
+        for name, read in payloads.NUMBER_READERS.items()
+    }
+    is_readable = (
+        ~payloads.is_given(F.col(name)) | parse(texts[name]).isNotNull()
         for name, parse in NUMBER_PARSERS.items()
-    ]
+    )
     return (
-        _with_parsed_payload(letters.where(F.col("reason") == "bad_field"))
-        .withColumns({name: as_text(name) for name in NUMBER_PARSERS})
+        _with_payload(letters.where(F.col("reason") == "bad_field"), payloads.as_sent)
         .where(F.least(*is_readable))
+        .withColumns(texts)
         .select("msg_partition", "msg_offset", *EVENT_FIELDS)
     )
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """Which top-level fields senders use, with which JSON types, how often and since when."""
-    fields = F.col("fields")
-    names = F.col("names")
+    """Which top-level fields senders use, with which JSON types, how often and since when.
+
+    Messages are counted by the skeleton of their payload, and only the skeletons are parsed.
+    """
 
-    def is_last_of_its_name(field: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), field["field_name"])
+    def usage(count: Column, first: str, last: str) -> list[Column]:
+        return [count.alias("n_messages"), F.min(first).alias("first_seen"), F.max(last).alias("last_seen")]
 
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    counted = F.when(has_repeats, F.filter(fields, is_last_of_its_name)).otherwise(fields)
     return (
-        messages.withColumn("fields", payloads.field_types(F.col("msg_value")))
-        .withColumn("names", fields["field_name"])
-        .select("msg_timestamp", F.inline(counted))
+        messages.groupBy(payloads.skeleton(F.col("msg_value")).alias("skeleton"))
+        .agg(*usage(F.count("*"), "msg_timestamp", "msg_timestamp"))
+        .select("*", F.inline(payloads.field_types(F.col("skeleton"))))
         .groupBy("field_name", "json_type")
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.min("msg_timestamp").alias("first_seen"),
-            F.max("msg_timestamp").alias("last_seen"),
-        )
+        .agg(*usage(F.sum("n_messages"), "first_seen", "last_seen"))
         .withColumn("declared", F.col("field_name").isin(PAYLOAD.names))
     )

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType
 
 from clickmill.session import materialize
 
@@ -14,12 +14,19 @@ ROWS_PER_SALT = 250_000
 # Any key outside the heaviest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
+# More salts than this would only copy a lookup row to tasks that have it already.
+_MAX_SALTS = 100_000
+
 _BYTES_PER_FIELD = 16
 
 
+def _fixed_bytes(frame: DataFrame) -> int:
+    return _BYTES_PER_FIELD * (len(frame.columns) + 1)
+
+
 def measured_bytes(frame: DataFrame) -> int:
     """An upper estimate of a flat frame's size in memory, measured on all of its rows."""
-    width = F.lit(_BYTES_PER_FIELD * (len(frame.columns) + 1))
+    width = F.lit(_fixed_bytes(frame))
     for field in frame.schema:
         if not isinstance(field.dataType, AtomicType):
             raise TypeError(f"Cannot measure the nested column {field.name}")
@@ -33,6 +40,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return measured_bytes(frame) <= BROADCAST_BYTES
 
 
+def numbers_fit_broadcast(frame: DataFrame, max_rows: int) -> bool:
+    """Like :func:`fits_broadcast`, without reading a frame of numbers whose rows were counted."""
+    all_numbers = all(isinstance(field.dataType, NumericType) for field in frame.schema)
+    return all_numbers and max_rows * _fixed_bytes(frame) <= BROADCAST_BYTES
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -51,7 +64,15 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .orderBy(F.desc("salts"), "key_hash")
         .limit(MAX_HOT_KEYS)
     )
-    return dict(heaviest.collect())
+    return {key_hash: min(salts, _MAX_SALTS) for key_hash, salts in heaviest.collect()}
+
+
+def may_be_hot(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """True for every key that is too heavy for one task; for all if there are too many to list."""
+    hot = hot_keys(facts, keys)
+    if len(hot) == MAX_HOT_KEYS:
+        return F.lit(True)
+    return F.xxhash64(*keys).isin(list(hot))
 
 
 def _salt_count(keys: Sequence[str], hot: Mapping[int, int]) -> Column:

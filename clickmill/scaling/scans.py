@@ -1,7 +1,7 @@
 """Running totals, previous rows and row numbers without sorting a whole key in one task.
 
-A window partitioned by user sends all of a robot's rows to one task. Here each key's rows are cut
-into blocks along the order, such as days. Windows run within a block, and only one summary row
+A window partitioned by user sends all of a robot's rows to one task. Here a key's rows are cut
+into blocks along the order, such as minutes. Windows run within a block, and only one summary row
 per block is carried forward to the key's later blocks.
 """
 
@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions.times import MINUTE, time_slot
+from clickmill.scaling.joins import may_be_hot
 from clickmill.session import materialize
 
 _SERIAL_BLOCK_BITS = 17
@@ -28,6 +30,11 @@ def serial_block(serial: str) -> Column:
     return F.shiftright(serial, _SERIAL_BLOCK_BITS)
 
 
+def time_block(rows: DataFrame, keys: Sequence[str], instant: str) -> Column:
+    """The minute of ``instant`` for keys that are hot in ``rows``; other keys stay whole."""
+    return F.when(may_be_hot(rows, keys), time_slot(instant, MINUTE))
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -37,8 +44,8 @@ def with_preceding(
 ) -> DataFrame:
     """Add each fold over all earlier rows of the same key; null where there are none.
 
-    ``block`` must be non-null and never fall along ``order``. To get the previous row's value,
-    fold ``max`` over a struct that starts with the order columns.
+    ``block`` must never fall along ``order``, or be null for all rows of a key that need not be
+    cut. To get the previous row's value, fold ``max`` over a struct that starts with the order.
     """
     rows = rows.withColumns({"_block": block, **{n: fold.value for n, fold in folds.items()}})
 
@@ -47,7 +54,8 @@ def with_preceding(
         return {name: fold.aggregate(name).over(frame) for name, fold in folds.items()}
 
     carried = (
-        rows.groupBy(*keys, "_block")
+        rows.where(F.col("_block").isNotNull())
+        .groupBy(*keys, "_block")
         .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
         .withColumns(folded_before(Window.partitionBy(*keys).orderBy("_block")))
         .dropna(how="all", subset=list(folds))

@@ -59,11 +59,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def snapshot(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as a Parquet table. Use this for the state of a loop.
+    """Like :func:`materialize`, but as a Parquet table: for large results and the state of loops.
 
-    A checkpoint inherits the size that Spark guessed for its plan, and the guess for a join is
-    the product of its sides. Where a loop joins its state with itself, planning soon spends hours
-    on numbers with millions of digits. A table's size is simply that of its files.
+    A table is smaller than a checkpoint, and its readers skip the columns that they don't need.
+    Besides, a checkpoint inherits the size that Spark guessed for its plan, and the guess for a
+    join is the product of its sides. Where a loop joins its state with itself, planning soon
+    spends hours on numbers with millions of digits. A table's size is simply that of its files.
     """
     path = work_folder(frame.sparkSession, "snapshot")
     frame.write.parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.scaling.joins import lookup_join
+from clickmill.session import snapshot
 
 # Quotes are doubled, and spaces around values are kept.
 _DIALECT = {
@@ -28,11 +29,15 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     table of one row per split says how many lines come before it.
     """
     split = ["file", "split_start"]
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
-        "value",
+    # Spark cuts files by the number of cores it has at the time. A second scan could cut them
+    # elsewhere after an executor was lost or added, so the files are read just once.
+    lines = snapshot(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("serial"),
+            "value",
+        )
     )
     overall = Window.orderBy(*split)
     in_file = Window.partitionBy("file").orderBy("split_start")

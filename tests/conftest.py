@@ -2,19 +2,21 @@ import os
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 
 from tests.support.sessions import local_session
 
 pytest.register_assert_rewrite("tests.support.comparison", "tests.support.standards")
 
-# Each example is a Spark job over a long list of values, so a few examples go a long way.
+# Each example is a Spark job over a long list of values, so a few examples go a long way, and
+# shrinking a failed one would take minutes.
 settings.register_profile(
     "spark",
     max_examples=6,
     deadline=None,
     database=None,
     derandomize=True,
+    phases=[Phase.generate],
     suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")

@@ -1,8 +1,10 @@
 """The column expressions against Python's own parsers and exact arithmetic."""
 
+import contextlib
 import csv
 import json
 import math
+import random
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -110,3 +112,44 @@ def test_field_types_match_what_was_encoded(spark, objects):
     values = [json.dumps({name: value for name, (_, value) in o.items()}).encode() for o in objects]
     expected = [[{"field_name": name, "json_type": kind} for name, (kind, _) in o.items()] for o in objects]
     assert evaluate(spark, payloads.field_types, values) == expected
+
+
+@pytest.fixture(scope="module")
+def corrupted():
+    """Payloads of a made-up event in which a few characters are swapped on purpose."""
+    rng = random.Random(1)
+
+    def corrupt(text):
+        for _ in range(rng.choice([1, 1, 2])):
+            place = rng.randrange(len(text) + 1)
+            inserted = "".join(rng.choices('"\\{}[]:, 0.e\n', k=rng.randrange(3)))
+            text = text[:place] + inserted + text[place + rng.randrange(2) :]
+        return text.encode()
+
+    sound = json.dumps({"brand": 'a"b', "user_id": 107, "price": 12.5, "tags": [1, "c"], "user_session": "d"})
+    return sorted({corrupt(sound) for _ in range(8_000)})
+
+
+def json_object(payload):
+    with contextlib.suppress(ValueError):
+        parsed = json.loads(payload)
+        return parsed if isinstance(parsed, dict) else None
+
+
+def test_corrupted_payloads_decode_like_pythons_json_reader(spark, corrupted):
+    def numbers_of(event):
+        kinds = {"user_id": int, "price": int | float}
+        return event and {name: event[name] for name in kinds if isinstance(event.get(name), kinds[name])}
+
+    def decode(payload):
+        return F.replace(F.to_json(payloads.decode_payload(payload)), F.lit('"Infinity"'), F.lit("Infinity"))
+
+    for payload, decoded in zip(corrupted, evaluate(spark, decode, corrupted)):
+        assert numbers_of(decoded and json.loads(decoded)) == numbers_of(json_object(payload)), payload
+
+
+def test_a_skeleton_has_the_fields_and_faults_of_its_payload(spark, corrupted):
+    of_skeletons = evaluate(spark, lambda value: payloads.field_types(payloads.skeleton(value)), corrupted)
+    of_payloads = evaluate(spark, payloads.field_types, corrupted)
+    for payload, found, expected in zip(corrupted, of_skeletons, of_payloads):
+        assert found == expected and (found is None) == (json_object(payload) is None), payload

@@ -34,9 +34,13 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     (tmp_path / "long.csv").write_text("".join(f"{n}\n" for n in range(1, 3_001)))
+    expected = [(n, str(n)) for n in range(1, 3_001)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        found = tuples(read_export_lines(spark, str(tmp_path)), "line_no", "line_text")
-    assert found == [(n, str(n)) for n in range(1, 3_001)]
+        lines = read_export_lines(spark, str(tmp_path))
+        assert tuples(lines, "line_no", "line_text") == expected
+    # Splits change size in the same way when the cluster loses an executor.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        assert tuples(lines, "line_no", "line_text") == expected
 
 
 def test_a_sample_holds_whole_users_with_their_text_unchanged(spark, tmp_path):
