@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from clickmill.functions import funnel
 from clickmill.functions.csv_text import null_if_empty
 from clickmill.functions.numbers import exact_sum
-from clickmill.functions.times import DAY, time_slot
-from clickmill.scaling.scans import with_run_number
+from clickmill.scaling.scans import time_block, with_run_number
 from clickmill.session import materialize
 
 
@@ -20,14 +19,13 @@ def most_frequent(events: DataFrame, column: str) -> DataFrame:
 
 def price_history(events: DataFrame) -> DataFrame:
     """Each product's periods of one price. Of several prices at an instant the highest counts."""
-    instants = (
-        events.where(F.col("event_ts").isNotNull())
-        .groupBy("product_id", "event_ts")
-        .agg(F.max("price").alias("price"), F.count("*").alias("n_events"))
+    timed = events.where(F.col("event_ts").isNotNull())
+    instants = timed.groupBy("product_id", "event_ts").agg(
+        F.max("price").alias("price"), F.count("*").alias("n_events")
     )
-    day = time_slot("event_ts", DAY)
+    block = time_block(timed, ["product_id"], "event_ts")
     periods = (
-        with_run_number(instants, "run", ["product_id"], day, order="event_ts", value="price")
+        with_run_number(instants, "run", ["product_id"], block, order="event_ts", value="price")
         .groupBy("product_id", "run", "price")
         .agg(F.min("event_ts").alias("start"), F.sum("n_events").alias("n_events"))
     )

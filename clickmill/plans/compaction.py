@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,16 +33,23 @@ def file_inventory(spark: SparkSession, path: str, schema: StructType) -> DataFr
     )
 
 
-def _write_large_files(table: DataFrame, path: str, rows_per_file: int) -> None:
-    files_so_far = F.sum("_files").over(Window.orderBy("event_date"))
+def write_large_files(
+    table: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, apart: Sequence[str] = ()
+) -> None:
+    """Write a new table by date in as few files as hold about ``rows_per_file`` at most.
+
+    Rows that differ in the ``apart`` columns never share a file. Each file has a task of its own.
+    """
+    group = ["event_date", *apart]
+    files_so_far = F.sum("_files").over(Window.orderBy(*group))
     layout = materialize(
-        daily_volume(table)
-        .select("event_date", F.ceil(F.col("n_events") / rows_per_file).alias("_files"))
+        table.groupBy(*group)
+        .agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
         .withColumn("_first_file", files_so_far - F.col("_files"))
     )
     n_files = layout.agg(F.sum("_files")).first()[0] or 1
     file_no = F.col("_first_file") + F.pmod(F.xxhash64(*table.columns), "_files")
-    placed = lookup_join(table, layout, ["event_date"]).repartitionById(n_files, file_no.cast("int"))
+    placed = lookup_join(table, layout, group).repartitionById(n_files, file_no.cast("int"))
     placed.select(*table.columns).write.partitionBy("event_date").parquet(path)
 
 
@@ -57,7 +65,7 @@ def compact_table(
     path = path.rstrip("/")
     run = uuid.uuid4().hex
     copy, retired = f"{path}.compacting-{run}", f"{path}.retired-{run}"
-    _write_large_files(read_parquet(spark, path, schema), copy, rows_per_file)
+    write_large_files(read_parquet(spark, path, schema), copy, rows_per_file)
 
     before, after = (dict(daily_volume(read_parquet(spark, p, schema)).collect()) for p in (path, copy))
     if before != after:

@@ -10,9 +10,9 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 from clickmill.functions.times import parse_event_time, utc_date
 from clickmill.functions.validity import is_valid
 from clickmill.operators.cleaning import clean_events
-from clickmill.scaling.joins import fits_broadcast, join_null_safe
+from clickmill.scaling.joins import join_null_safe, narrowed_to
 from clickmill.schemas import EVENT_KEY, LOG_POSITION, SILVER, extend
-from clickmill.session import materialize
+from clickmill.session import snapshot
 from clickmill.sources import filesystem, parquet
 from clickmill.sources.upsert import REMOVED, upsert
 
@@ -42,18 +42,13 @@ def _possible_copies(events: DataFrame, path: str) -> DataFrame:
     """The stored rows that could share a key with ``events``.
 
     Copies state the same time, so only the stated dates are read. The other dates are searched
-    for misdated rows alone, which Parquet's statistics answer from the footers. If there are few
-    events, the hashes of their keys weed out the other stored rows before any shuffle.
+    for misdated rows alone, which Parquet's statistics answer from the footers.
     """
     stored = parquet.read_or_empty(events.sparkSession, path, TRACKED_SILVER)
     stated = parquet.is_among("event_date", parquet.partition_values(events, _stated_date()))
     elsewhere = ~F.coalesce(stated, F.lit(False))
     suspects = stored.where(stated).unionByName(stored.where(elsewhere & F.col("misdated")))
-    key_hash = F.xxhash64(*EVENT_KEY)
-    wanted = events.select(key_hash.alias("wanted_hash"))
-    if not fits_broadcast(wanted):
-        return suspects
-    return suspects.join(F.broadcast(wanted), key_hash == F.col("wanted_hash"), "semi")
+    return narrowed_to(suspects, events, EVENT_KEY)
 
 
 def start_tracked_silver(bronze: DataFrame, path: str) -> None:
@@ -67,12 +62,12 @@ def merge_events(bronze: DataFrame, path: str) -> None:
     New events are appended. A date is rewritten only if a copy from earlier in the log displaces
     one of its rows.
     """
-    incoming = materialize(_tracked_events(bronze, "inserted"))
+    incoming = snapshot(_tracked_events(bronze, "inserted"))
     stored = _possible_copies(incoming, path).select(
         *EVENT_KEY, F.struct(*LOG_POSITION).alias("old_position"), F.col("event_date").alias("old_date")
     )
     is_new = F.col("old_position").isNull()
-    winners = materialize(
+    winners = snapshot(
         join_null_safe(incoming, stored, EVENT_KEY, "left")
         .where(is_new | (F.struct(*LOG_POSITION) < F.col("old_position")))
         .withColumn("outcome", F.when(is_new, "inserted").otherwise("replaced"))
@@ -87,7 +82,7 @@ def append_new_events(bronze: DataFrame, path: str) -> None:
     """Append the events that the table lacks. Nothing is rewritten: the first to arrive stays."""
     events = _tracked_events(bronze, "inserted")
     if filesystem.exists(bronze.sparkSession, path):
-        events = materialize(events)
+        events = snapshot(events)
         stored_keys = _possible_copies(events, path).select(*EVENT_KEY)
         events = join_null_safe(events, stored_keys, EVENT_KEY, "anti")
     parquet.append_rows(events, path)
@@ -99,7 +94,5 @@ def backfill_dates(bronze: DataFrame, path: str, dates: Collection[date | None])
     A date for which no valid row has landed ends up empty.
     """
     landed = bronze.where(parquet.is_among("event_date", dates))
-    events = clean_events(landed)
     barren = set(dates) - parquet.partition_values(landed.where(is_valid()))
-    parquet.replace_partitions(events, path)
-    parquet.replace_with_nothing(events, path, barren)
+    parquet.replace_partitions(clean_events(landed), path, emptied=barren)

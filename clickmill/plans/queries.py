@@ -236,9 +236,7 @@ def product_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed rows with files per log partition, compact them and measure each date."""
     path = f"{work_folder(spark, 'compaction')}/bronze"
-    bronze = read_bronze(spark, data_dir)
-    for partition in parquet.partition_values(bronze, "kafka_partition") or {0}:
-        parquet.append_rows(bronze.where(F.col("kafka_partition") == partition), path)
+    compaction.write_large_files(read_bronze(spark, data_dir), path, apart=["kafka_partition"])
     before = materialize(compaction.file_inventory(spark, path, BRONZE))
     compaction.compact_table(spark, path, BRONZE)
     after = compaction.file_inventory(spark, path, BRONZE)

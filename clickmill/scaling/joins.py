@@ -55,6 +55,19 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` that share a key with ``wanted``, and perhaps others, without a shuffle.
+
+    Use it on a large table before joining a batch to it. A batch too large to broadcast the
+    hashes of its keys leaves ``rows`` as they are.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = wanted.select(key_hash.alias("_wanted_hash"))
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted_hash"), "semi")
+
+
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys that are too heavy for one task, and how many salts each needs."""
     heaviest = (

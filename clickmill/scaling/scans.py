@@ -93,7 +93,8 @@ def with_run_number(
 ) -> DataFrame:
     """Number each key's runs of equal ``value`` from 1 along ``order``.
 
-    Keys and values must be non-null, and ``order`` unique within a key.
+    Keys and values must be non-null, and ``order`` unique within a key. ``block`` is as for
+    :func:`with_preceding`.
     """
     cell = [*keys, "_block"]
     in_block = Window.partitionBy(*cell).orderBy(order)
@@ -107,7 +108,8 @@ def with_run_number(
     across = Window.partitionBy(*keys).orderBy("_block")
     continues = F.col("_opening").eqNullSafe(F.lag("_closing").over(across)).cast("long")
     offsets = (
-        local.groupBy(*cell)
+        local.where(F.col("_block").isNotNull())
+        .groupBy(*cell)
         .agg(
             F.min_by(value, order).alias("_opening"),
             F.max_by(value, order).alias("_closing"),
@@ -116,5 +118,5 @@ def with_run_number(
         .withColumn("_new_runs", F.col("_runs") - continues)
         .select(*cell, (F.sum("_new_runs").over(across) - F.col("_runs")).alias("_offset"))
     )
-    numbered = local.join(offsets, cell)
+    numbered = local.join(offsets, cell, "left").fillna(0, ["_offset"])
     return numbered.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))

@@ -69,24 +69,20 @@ def append_rows(rows: DataFrame, path: str, by: str = "event_date") -> None:
     _partitioned_writer(rows, by).parquet(path, mode="append")
 
 
-def replace_partitions(rows: DataFrame, path: str, by: str = "event_date") -> None:
-    """Replace the partitions that occur in ``rows`` and leave all others untouched.
+def replace_partitions(
+    rows: DataFrame, path: str, by: str = "event_date", emptied: Collection[date | int | None] = ()
+) -> None:
+    """Replace the partitions that occur in ``rows``, and those in ``emptied`` with empty ones.
 
-    Spark swaps the new files in only after every task has succeeded, so ``rows`` may be computed
-    from the same table.
+    All others stay untouched. Spark swaps the new files in only after every task has succeeded,
+    so ``rows`` may be computed from the same table.
     """
     writer = _partitioned_writer(rows, by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite")
-
-
-def replace_with_nothing(
-    like: DataFrame, path: str, values: Collection[date | int | None], by: str = "event_date"
-) -> None:
-    """Replace stored partitions with empty ones that have the columns of ``like``."""
-    for value in values:
+    for value in emptied:
         partition = f"{path}/{by}={_NULL_PARTITION if value is None else value}"
-        if filesystem.exists(like.sparkSession, partition):
-            like.drop(by).limit(0).write.parquet(partition, mode="overwrite")
+        if filesystem.exists(rows.sparkSession, partition):
+            rows.drop(by).limit(0).write.parquet(partition, mode="overwrite")
 
 
 def replace_report(report: DataFrame, path: str, *order: Column) -> None:

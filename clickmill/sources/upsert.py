@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.scaling.joins import fits_broadcast, join_null_safe
+from clickmill.scaling.joins import fits_broadcast, join_null_safe, narrowed_to
 from clickmill.sources import filesystem, parquet
 
 REMOVED = "removed"
@@ -38,5 +38,14 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], by: str = "event_
     emptied = touched - parquet.partition_values(additions, by) if has_removals else set()
     if emptied:
         emptied -= parquet.partition_values(survivors.where(parquet.is_among(by, emptied)), by)
-    parquet.replace_partitions(survivors.unionByName(additions), path, by)
-    parquet.replace_with_nothing(additions, path, emptied, by)
+    parquet.replace_partitions(survivors.unionByName(additions), path, by, emptied)
+
+
+def insert_missing(rows: DataFrame, path: str, by: str = "event_date") -> None:
+    """Append those of the distinct ``rows`` that the table lacks; nothing is rewritten."""
+    spark = rows.sparkSession
+    if filesystem.exists(spark, path):
+        touched = parquet.is_among(by, parquet.partition_values(rows, by))
+        stored = parquet.read_parquet(spark, path, rows.schema).where(touched)
+        rows = join_null_safe(rows, narrowed_to(stored, rows, rows.columns), rows.columns, "anti")
+    parquet.append_rows(rows, path, by)

@@ -1,7 +1,6 @@
 """Report tables that stay current as events arrive.
 
-Each is a streaming aggregate: rows are combined before the shuffle, the state holds one entry per
-group, and only the groups that changed are written.
+Rows are combined before any shuffle, and only the groups that a batch changed are written.
 """
 
 import logging
@@ -9,14 +8,16 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DateType, LongType
 
 from clickmill.functions import funnel, validity
 from clickmill.functions.times import hour_start, utc_date, week_start
 from clickmill.operators.metrics import categorised, with_daily_quotients
+from clickmill.schemas import DAILY_METRICS, extend
 from clickmill.session import materialize
 from clickmill.sources import parquet
-from clickmill.sources.upsert import upsert
-from clickmill.streaming.sinks import StreamTarget, aggregate_sink, upsert_sink
+from clickmill.sources.upsert import insert_missing, upsert
+from clickmill.streaming.sinks import StreamTarget, aggregate_sink, batch_sink, upsert_sink
 
 log = logging.getLogger(__name__)
 
@@ -30,27 +31,45 @@ HOURLY_QUALITY = (
     "bad_types bigint, bad_prices bigint, invalid_rows bigint, alert boolean"
 )
 
+# A live day also records the last batch that it includes.
+_LIVE_DAYS = extend(DAILY_METRICS, batch_id=LongType(), month=DateType())
+
 
 def _with_week(rows: DataFrame, instant: str) -> DataFrame:
     """Hourly reports have a few rows per hour, so a week makes a partition of sensible size."""
     return rows.withColumn("week", week_start(utc_date(instant)))
 
 
-def keep_daily_metrics(events: DataFrame, target: StreamTarget) -> DataStreamWriter:
-    """Maintain the daily gold table, restating the days that receive late events.
+def _restate_days(events: DataFrame, batch_id: int, target: StreamTarget) -> None:
+    spark, visitors_table = events.sparkSession, f"{target.root}/visitors"
+    activity = materialize(events.groupBy("user_id", "event_date").agg(*funnel.funnel_totals()))
+    visitors = activity.select("user_id", "event_date")
+    insert_missing(visitors, visitors_table)
 
-    Streams cannot count distinct values, so each user's first event of a day also sends a marker
-    row, and the markers are counted.
-    """
-    first_visits = events.select("event_date", "user_id").dropDuplicates()
+    stored = target.read(spark, _LIVE_DAYS)
+    done = parquet.partition_values(stored.where(F.col("batch_id") == batch_id))
     totals = (
-        events.select("event_date", "event_type", "price")
-        .unionByName(first_visits, allowMissingColumns=True)
+        stored.unionByName(activity.drop("user_id"), allowMissingColumns=True)
+        .unionByName(parquet.read_parquet(spark, visitors_table, visitors.schema), allowMissingColumns=True)
+        .where(parquet.is_among("event_date", parquet.partition_values(activity) - done))
         .groupBy("event_date")
-        .agg(F.count("user_id").alias("unique_users"), *funnel.funnel_totals())
+        .agg(F.count("user_id").alias("unique_users"), *funnel.summed_funnel_totals())
+    )
+    days = with_daily_quotients(totals).withColumns(
+        {"batch_id": F.lit(batch_id).cast("long"), "month": F.trunc("event_date", "month")}
     )
-    days = with_daily_quotients(totals).withColumn("month", F.trunc("event_date", "month"))
-    return upsert_sink(days, target, ["event_date"], by="month")
+    upsert(materialize(days), target.table, ["event_date"], by="month")
+
+
+def keep_daily_metrics(events: DataFrame, target: StreamTarget) -> DataStreamWriter:
+    """Maintain the daily gold table, restating the days that receive late events.
+
+    Spark's streaming ``dropDuplicates`` would send all of a robot's events to one task and hold
+    every user of every day in its state. Instead each day's users are kept in a table, of which
+    a batch reads only its own dates. Days that already include a replayed batch are left alone.
+    """
+    needed = events.select("event_date", "user_id", "event_type", "price")
+    return batch_sink(needed, target, lambda batch, batch_id: _restate_days(batch, batch_id, target))
 
 
 def keep_hourly_funnel(events: DataFrame, target: StreamTarget) -> DataStreamWriter:

@@ -10,7 +10,6 @@ from clickmill.functions import funnel
 from clickmill.functions.numbers import exact_sum
 from clickmill.functions.times import DAY, HOUR, MICROS, seconds_between, time_slot, utc_date
 from clickmill.schemas import SESSION_KEY
-from clickmill.session import materialize
 from clickmill.sources import filesystem, parquet
 from clickmill.sources.upsert import REMOVED, upsert
 from clickmill.streaming.sinks import StreamTarget, aggregate_sink, append_sink, batch_sink
@@ -115,8 +114,8 @@ def keep_open_carts(events: DataFrame, target: StreamTarget, buckets: int = 8) -
     """Maintain one row per user who has carted something and not bought it since.
 
     The state holds the last cart and purchase per user and product, so no entry grows with a
-    user's activity. Open products go to a table of their own, from which the carts of the users
-    in a batch are added up again. ``buckets`` must not change once the table exists.
+    user's activity. Open products go to a table of their own, from which the carts in the buckets
+    that a batch touches are added up again. ``buckets`` must not change once the table exists.
     """
     lines_table = f"{target.root}/open_products"
     last_cart = F.max(F.when(funnel.is_cart(), F.struct("event_ts", "price")))
@@ -138,19 +137,15 @@ def keep_open_carts(events: DataFrame, target: StreamTarget, buckets: int = 8) -
 
     def refresh(changed: DataFrame) -> None:
         upsert(changed, lines_table, ["user_id", "product_id"], by="bucket")
+        touched = parquet.partition_values(changed, "bucket")
         stored = parquet.read_parquet(changed.sparkSession, lines_table, changed.drop(REMOVED).schema)
-        carts = (
-            changed.select("user_id", "bucket")
-            .distinct()
-            .join(stored, ["user_id", "bucket"], "left")
-            .groupBy("user_id", "bucket")
-            .agg(
-                F.count("product_id").alias("open_products"),
-                exact_sum("price").alias("cart_value"),
-                F.max("event_ts").alias("last_cart_ts"),
-            )
-            .withColumn(REMOVED, F.col("open_products") == 0)
+        still_open = stored.where(parquet.is_among("bucket", touched))
+        carts = still_open.groupBy("user_id", "bucket").agg(
+            F.count("*").alias("open_products"),
+            exact_sum("price").alias("cart_value"),
+            F.max("event_ts").alias("last_cart_ts"),
         )
-        upsert(materialize(carts), target.table, ["user_id"], by="bucket")
+        emptied = touched - parquet.partition_values(still_open, "bucket")
+        parquet.replace_partitions(carts, target.table, "bucket", emptied)
 
     return aggregate_sink(lines, target, refresh)

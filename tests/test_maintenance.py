@@ -98,7 +98,7 @@ def test_a_copy_that_lost_rows_never_replaces_the_table(spark, scattered_table,
     def lossy_write(table, path, _rows_per_file):
         parquet.replace_table(table.where("kafka_offset > 0"), path)
 
-    monkeypatch.setattr(compaction, "_write_large_files", lossy_write)
+    monkeypatch.setattr(compaction, "write_large_files", lossy_write)
     before = data_files(scattered_table)
     with pytest.raises(compaction.CompactionMismatch):
         compaction.compact_table(spark, scattered_table, BRONZE)

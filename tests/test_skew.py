@@ -68,10 +68,22 @@ def test_only_a_lookup_measured_as_small_is_broadcast(spark, monkeypatch):
     assert not joins.fits_broadcast(spark.range(1).select(F.lit("x" * 1_000).alias("text")))
 
 
-def test_blockwise_folds_equal_one_window(skewed):
+@pytest.mark.parametrize(("max_hot_keys", "expected"), [(2, [0]), (1, [None, 0, 1, 2])])
+def test_no_hot_key_is_overlooked_when_the_list_is_full(skewed, monkeypatch, max_hot_keys, expected):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
+    suspects = skewed.where(joins.may_be_hot(skewed, ["key"])).select("key").distinct()
+    assert [key for (key,) in tuples(suspects)] == expected
+
+
+cut_keys = pytest.mark.parametrize("is_cut", ["true", "key = 0", "false"])
+
+
+@cut_keys
+def test_blockwise_folds_equal_one_window(skewed, is_cut):
     before = Window.partitionBy("key").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
     folds = {name: scans.Fold(getattr(F, name), F.col("value")) for name in ("sum", "min", "max")}
-    found = scans.with_preceding(skewed, ["key"], F.floor(F.col("n") / 7), ["n"], **folds)
+    found = scans.with_preceding(skewed, ["key"], F.expr(f"if({is_cut}, n div 7, NULL)"), ["n"], **folds)
     expected = {name: fold.aggregate("value").over(before) for name, fold in folds.items()}
     assert_same_rows(found, skewed.withColumns(expected))
 
@@ -83,11 +95,12 @@ def test_blockwise_row_numbers_equal_one_window(skewed, keys):
     assert_same_rows(scans.with_row_number(skewed, "place", order, keys), skewed.withColumn("place", place))
 
 
-def test_runs_are_numbered_across_blocks(skewed):
+@cut_keys
+def test_runs_are_numbered_across_blocks(skewed, is_cut):
     rows, in_order = skewed.dropna(), Window.partitionBy("key").orderBy("n")
     starts = ~F.col("value").eqNullSafe(F.lag("value").over(in_order))
     expected = rows.withColumn("run", starts).withColumn("run", F.count_if("run").over(in_order))
-    found = scans.with_run_number(rows, "run", ["key"], F.floor(F.col("n") / 5), "n", "value")
+    found = scans.with_run_number(rows, "run", ["key"], F.expr(f"if({is_cut}, n div 5, NULL)"), "n", "value")
     assert_same_rows(found, expected)
 
 
@@ -102,18 +115,21 @@ def test_blockwise_percentiles_equal_sparks_own(skewed):
 @pytest.mark.parametrize(
     "name",
     [
+        "abandoned_carts",
         "csv_scan",
         "daily_metrics_without_bots",
         "duplicate_event_groups",
         "inactivity_visits",
         "linked_user_groups",
         "ordered_session_funnel",
+        "product_price_history",
         "product_recommendations",
         "purchase_attribution",
         "purchase_chain_probability",
         "silver_rejects_quarantine",
         "stream_price_check",
         "suspect_bot_users",
+        "user_order_audit",
     ],
 )
 def test_results_are_the_same_with_salted_joins(spark, awkward, name):
