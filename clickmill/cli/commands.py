@@ -15,7 +15,7 @@ from clickmill.plans.daily import DailyChain
 from clickmill.plans.restatement import IncrementalChain
 from clickmill.schemas import BRONZE, SILVER
 from clickmill.session import work_folder
-from clickmill.sources.csv_files import read_export_lines
+from clickmill.sources.csv_files import read_export_lines, skim_exports
 from clickmill.sources.message_log import MessageLog
 from clickmill.sources.parquet import read_parquet, stream_parquet
 from clickmill.streaming import landing, live_cleaning, live_reports, live_shoppers
@@ -49,7 +49,7 @@ def _follow(writer: DataStreamWriter, every: int | None) -> None:
 
 def sample(spark: SparkSession, export: str, target: str, modulus: int) -> None:
     """Cut CSV exports down to the whole history of some users."""
-    intake.write_sample(read_export_lines(spark, export), target, modulus)
+    intake.write_sample(exports.with_layout(*skim_exports(spark, export)), target, modulus)
 
 
 def validate(spark: SparkSession, export: str) -> None:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _DECIMAL_NUMBER = r"\A *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
 
-_AMOUNT = "decimal(28,15)"
+# Amounts below this size, with at most nine decimal places, are added exactly.
 _LARGEST_AMOUNT = 1e12
+_PARTS_PER_CENT = 1e7
+_PARTS_PER_UNIT = 100 * _PARTS_PER_CENT
 
 
 def is_finite(number: Column) -> Column:
@@ -30,17 +32,24 @@ def exact_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
     """Add amounts as the decimals they stand for and return a double, 0 if there are none.
 
     A plain sum of doubles depends on the order of the rows, so that equal revenues would rank
-    differently from run to run. Values that no decimal can hold (NaN, infinite or absurdly
-    large) are added as doubles, so they show in the result and never fail the job.
+    differently from run to run. Doubles add whole numbers exactly, and much faster than Spark's
+    decimals, so each amount is split into whole cents and whole parts of a cent. Other values
+    (finer, absurdly large, infinite or NaN) are added as they are and never fail the job.
     """
     value = F.col(amount) if isinstance(amount, str) else amount
-    fits = F.abs(value) < _LARGEST_AMOUNT
+    cents = F.rint(value * 100)
+    rest = value - cents / 100
+    is_short = (rest == 0) | (F.rint(value * _PARTS_PER_UNIT) / _PARTS_PER_UNIT == value)
+    fits = (F.abs(value) < _LARGEST_AMOUNT) & is_short
 
     def total(part: Column) -> Column:
         summed = F.sum(part) if over is None else F.sum(part).over(over)
-        return F.coalesce(summed.cast("double"), F.lit(0.0))
+        return F.coalesce(summed, F.lit(0.0))
 
-    return total(F.when(fits, value.try_cast(_AMOUNT))) + total(F.when(~fits, value))
+    parts = total(F.when(fits, F.rint(rest * _PARTS_PER_UNIT)))
+    odd_parts = F.pmod(parts, F.lit(_PARTS_PER_CENT))
+    whole_cents = total(F.when(fits, cents)) + (parts - odd_parts) / _PARTS_PER_CENT
+    return (whole_cents + odd_parts / _PARTS_PER_CENT) / 100 + total(F.when(~fits, value))
 
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:

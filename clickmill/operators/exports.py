@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.csv_text import null_if_empty, split_fields
+from clickmill.functions.csv_text import field_at, null_if_empty, split_fields
 from clickmill.functions.numbers import parse_id, parse_price
 from clickmill.functions.times import parse_event_time
 from clickmill.scaling.joins import lookup_join
@@ -16,36 +16,49 @@ class FaultyExport(ValueError):
     """An export holds values that a strict job does not accept."""
 
 
-def export_records(lines: DataFrame) -> DataFrame:
-    """Split export lines into the nine event fields, as text, and count their ``n_fields``.
+def with_layout(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines that are records, each with the ``layout`` that its file's header gives it.
 
-    Line 1 of each file names its columns. Blank lines and repeats of the header are no records.
-    Empty and missing fields become null, as do all fields of a file without a header. Columns
-    of ``lines`` other than ``line_text`` are passed on.
+    The layout holds the index of each event field. Blank lines and repeats of the header are no
+    records. Both frames have the columns ``file_id`` and ``line_text``.
     """
     text = F.col("line_text")
-    names = lines.where(F.col("line_no") == 1).select(
-        "file_id", text.alias("header"), split_fields(text).alias("names")
-    )
-    layouts = names.select(
-        "file_id",
-        "header",
-        *((F.array_position("names", f) - 1).cast("int").alias(f"{f}_at") for f in EVENT_FIELDS),
-    )
-    body = lines.where((F.col("line_no") > 1) & (text != ""))
+    named = headers.select("file_id", text.alias("header"), split_fields(text).alias("names"))
+    indexes = ((F.array_position("names", name) - 1).cast("int").alias(name) for name in EVENT_FIELDS)
     return (
-        lookup_join(body, layouts, ["file_id"], "left")
+        lookup_join(lines.where(text != ""), named.select("file_id", "header", *indexes), ["file_id"], "left")
         .where(~text.eqNullSafe(F.col("header")))
-        # Behind a generator the line is split once; later filters are not pushed through it.
-        .withColumn("fields", F.explode_outer(F.array(split_fields(text))))
-        .select(
-            *lines.drop("line_text").columns,
-            *(null_if_empty(F.get("fields", f"{f}_at")).alias(f) for f in EVENT_FIELDS),
-            F.size("fields").alias("n_fields"),
-        )
+        .select(*lines.columns, F.struct(*EVENT_FIELDS).alias("layout"))
     )
 
 
+def record_lines(lines: DataFrame) -> DataFrame:
+    """:func:`with_layout` for numbered lines, of which each file's first names its columns."""
+    return with_layout(lines.where(F.col("line_no") > 1), lines.where(F.col("line_no") == 1))
+
+
+def record_field(name: str) -> Column:
+    """The text of one event field of a record line, for filtering before lines are split."""
+    return field_at(F.col("line_text"), F.col("layout")[name])
+
+
+def split_records(lines: DataFrame) -> DataFrame:
+    """Split record lines into the nine event fields, as text, and count their ``n_fields``.
+
+    Empty and missing fields become null, as do all fields of a file without a header.
+    """
+    fields = (null_if_empty(F.get("fields", F.col("layout")[name])).alias(name) for name in EVENT_FIELDS)
+    # Behind a generator the line is split once; later filters are not pushed through it.
+    split = lines.withColumn("fields", F.explode_outer(F.array(split_fields(F.col("line_text")))))
+    position = lines.drop("line_text", "layout").columns
+    return split.select(*position, *fields, F.size("fields").alias("n_fields"))
+
+
+def export_records(lines: DataFrame) -> DataFrame:
+    """The text records of numbered export lines, with the numbers of their lines."""
+    return split_records(record_lines(lines))
+
+
 def typed_events(records: DataFrame) -> DataFrame:
     """Give the nine text fields their types. Empty text and unreadable numbers become null."""
     return records.withColumns(

@@ -4,8 +4,6 @@ A sample of rows would tear sessions apart, and the head of a file covers only i
 Choosing users by the remainder of their id keeps whole histories and needs no seed.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,31 +20,33 @@ def sample_bucket(user_id: Column, modulus: int) -> Column:
     return F.pmod(user_id, F.lit(modulus))
 
 
-def with_sample_mark(records: DataFrame, modulus: int) -> DataFrame:
-    """Add ``in_sample`` to text records. An unreadable user id is never chosen."""
-    return records.withColumn("in_sample", sample_bucket(parse_id(F.col("user_id")), modulus) == 0)
+def is_sampled(user_id: Column, modulus: int) -> Column:
+    """Whether a user id, given as text, is in the sample. An unreadable one never is."""
+    return sample_bucket(parse_id(user_id), modulus) == 0
 
 
 def user_sample(records: DataFrame, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """All text records of one user in ``modulus``."""
-    return with_sample_mark(records, modulus).where("in_sample").drop("in_sample")
+    return records.where(is_sampled(F.col("user_id"), modulus))
 
 
-def sample_measures(modulus: int, order: Sequence[str]) -> list[Column]:
-    """Aggregates of marked records: the sample's size and its first and last time in ``order``."""
-    kept_record = F.when(F.col("in_sample"), F.struct(*order, "event_time"))
+def time_range(position: Column) -> list[Column]:
+    """Aggregates for the time texts of the records with the lowest and the highest position."""
     return [
-        F.lit(modulus).alias("sample_mod"),
-        F.count("*").alias("rows_read"),
-        F.count(F.when(F.col("in_sample"), 1)).alias("rows_kept"),
-        F.min(kept_record)["event_time"].alias("first_time"),
-        F.max(kept_record)["event_time"].alias("last_time"),
+        F.min_by("event_time", position).alias("first_time"),
+        F.max_by("event_time", position).alias("last_time"),
     ]
 
 
 def sample_summary(records: DataFrame, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """One row that describes the sample of an export without writing it."""
-    return with_sample_mark(records, modulus).agg(*sample_measures(modulus, ["row_no"]))
+    kept_row = F.when(is_sampled(F.col("user_id"), modulus), F.col("row_no"))
+    return records.withColumn("kept_row", kept_row).agg(
+        F.lit(modulus).alias("sample_mod"),
+        F.count("*").alias("rows_read"),
+        F.count("kept_row").alias("rows_kept"),
+        *time_range(F.col("kept_row")),
+    )
 
 
 def bucket_balance(events: DataFrame, modulus: int = DEFAULT_MODULUS) -> DataFrame:

@@ -41,14 +41,16 @@ def write_sample(
 ) -> SampleReport:
     """Replace ``path`` with a CSV sample of one user in ``modulus``, in the order of the source.
 
-    The exports are split once; only the sample is kept for sorting.
+    ``lines`` are record lines with their layout. They are read once, and only the sample is split
+    into fields and sorted.
     """
     seen = Observation()
-    measures = sampling.sample_measures(modulus, _FILE_ORDER)
-    records = sampling.with_sample_mark(exports.export_records(lines), modulus)
-    kept = materialize(records.observe(seen, *measures).where("in_sample"))
+    is_wanted = sampling.is_sampled(exports.record_field("user_id"), modulus)
+    counted = lines.observe(seen, F.count("*").alias("rows_read"))
+    kept = materialize(exports.split_records(counted.where(is_wanted)))
     replace_csv(kept.orderBy(*_FILE_ORDER).select(*EVENT_FIELDS), path)
-    report = SampleReport(**seen.get)
+    extent = kept.agg(F.count("*"), *sampling.time_range(F.struct(*_FILE_ORDER))).first()
+    report = SampleReport(modulus, seen.get["rows_read"], *extent)
     log.info("Wrote %s: %s", path, report)
     return report
 

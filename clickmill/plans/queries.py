@@ -9,7 +9,7 @@ from clickmill.functions.funnel import is_purchase
 from clickmill.functions.numbers import parse_id
 from clickmill.functions.times import Period
 from clickmill.operators import quality
-from clickmill.operators.exports import export_records
+from clickmill.operators.exports import export_records, record_lines
 from clickmill.operators.messages import TRIAL_ROWS, dead_letters, with_payload_fields
 from clickmill.plans import catalog, compaction, gates, incremental, intake, layers
 from clickmill.plans.daily import DailyChain
@@ -52,7 +52,7 @@ def _checked(spark: SparkSession, data_dir: str, candidate: str) -> DataFrame:
 def sample_export_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the CSV exports down to a CSV sample with the whole history of one user in 70."""
     path = work_folder(spark, "sample")
-    intake.write_sample(read_table(spark, data_dir, "export_lines"), path)
+    intake.write_sample(record_lines(read_table(spark, data_dir, "export_lines")), path)
     return export_records(read_export_lines(spark, path)).select(*EVENT_FIELDS)
 
 
@@ -108,7 +108,8 @@ def export_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample the CSV exports, publish the sample, run the daily chain and read the days."""
     root = work_folder(spark, "end-to-end")
     sample, log = f"{root}/sample", FolderLog(f"{root}/log")
-    intake.write_sample(read_table(spark, data_dir, "export_lines"), sample, END_TO_END_MODULUS)
+    lines = record_lines(read_table(spark, data_dir, "export_lines"))
+    intake.write_sample(lines, sample, END_TO_END_MODULUS)
     # Keyed by value, a user stays in one partition however the id is padded or signed.
     user = parse_id(F.col("user_id"))
     intake.publish(export_records(read_export_lines(spark, sample)), log, key=user)

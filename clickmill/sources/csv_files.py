@@ -1,8 +1,8 @@
 """UTF-8 CSV export files.
 
 Spark's CSV reader applies one file's header to all files and forgets the order of the rows.
-Exports differ in their columns, and publishing depends on their order, so they are read as
-numbered lines and split by :func:`clickmill.operators.exports.export_records`.
+Exports differ in their columns, and publishing depends on their order, so they are read as lines
+and split by :mod:`clickmill.operators.exports`.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,24 +21,41 @@ _DIALECT = {
 }
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its file, the split that it was read in, and a serial that rises within that.
+
+    Spark cuts files by the number of cores that it has at the time. A second scan may cut them
+    elsewhere after an executor was lost or added, so positions from two scans never go together.
+    """
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.rtrim("value", F.lit("\r")).alias("line_text"),
+    )
+
+
+def skim_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The lines and the headers of a file, folder or pattern, for a job that reads the lines once.
+
+    This saves the copy that numbering needs: ``file_id`` is the file's path, and ``line_no`` only
+    tells the order within the file.
+    """
+    scanned = _scan(spark, path).withColumnRenamed("file", "file_id")
+    lines = scanned.select("file_id", F.struct("split_start", "serial").alias("line_no"), "line_text")
+    openings = scanned.where(F.col("split_start") == 0).groupBy("file_id")
+    return lines, openings.agg(F.min_by("line_text", "serial").alias("line_text"))
+
+
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or pattern as ``(file_id, line_no, row_no, line_text)``.
 
     Files are numbered from 1 in name order. ``line_no`` counts within a file and ``row_no``
-    through all files. Large files are read in parallel: each split numbers its own lines, and a
+    through all files. The lines are copied to the shared folder, large files in parallel, and a
     table of one row per split says how many lines come before it.
     """
     split = ["file", "split_start"]
-    # Spark cuts files by the number of cores it has at the time. A second scan could cut them
-    # elsewhere after an executor was lost or added, so the files are read just once.
-    lines = snapshot(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            "value",
-        )
-    )
+    lines = snapshot(_scan(spark, path))
     overall = Window.orderBy(*split)
     in_file = Window.partitionBy("file").orderBy("split_start")
     splits = (
@@ -55,7 +72,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         "file_id",
         (F.col("serial") + F.col("to_line_no")).alias("line_no"),
         (F.col("serial") + F.col("to_row_no")).alias("row_no"),
-        F.rtrim("value", F.lit("\r")).alias("line_text"),
+        "line_text",
     )
 
 

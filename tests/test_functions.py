@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickmill.functions import numbers, payloads, times
-from clickmill.functions.csv_text import split_fields
+from clickmill.functions.csv_text import field_at, split_fields
 from tests.support.rows import at
 
 
@@ -56,8 +56,14 @@ def test_money_adds_up_without_drift(spark, cents):
     assert evaluate(spark, numbers.exact_sum, [c / 100 for c in cents]) == [sum(cents) / 100]
 
 
+def test_equal_totals_of_fractions_of_a_cent_are_equal_doubles(spark):
+    ways = [[0.006], [0.003, 0.003], [0.001] * 6, [12.345, -12.339], [0.005999999, 1e-9]]
+    assert {total for amounts in ways for total in evaluate(spark, numbers.exact_sum, amounts)} == {0.006}
+
+
 def test_amounts_beyond_decimals_show_in_the_sum(spark):
     assert evaluate(spark, numbers.exact_sum, [1.0, 1e300]) == [1e300]
+    assert evaluate(spark, numbers.exact_sum, [1e-20, 1e-20]) == [2e-20]
     assert math.isnan(*evaluate(spark, numbers.exact_sum, [1.0, math.nan]))
 
 
@@ -93,6 +99,13 @@ def test_lines_split_like_pythons_csv_reader(spark, lines):
     assert evaluate(spark, split_fields, lines) == [next(csv.reader([line])) for line in lines]
 
 
+@given(st.lists(st.tuples(st.text('aé,,,"', min_size=1), st.integers(-1, 4)), min_size=200))
+def test_a_single_field_is_found_without_splitting_the_line(spark, cases):
+    expected = [dict(enumerate(next(csv.reader([line])))).get(index, "") for line, index in cases]
+    lines, indexes = zip(*cases)
+    assert evaluate(spark, field_at, lines, pa.array(indexes, pa.int32())) == expected
+
+
 def test_a_very_long_quoted_field_is_kept_whole(spark):
     assert evaluate(spark, split_fields, ['"' + 'a,""' * 200_000 + '",b']) == [['a,"' * 200_000, "b"]]
 

@@ -10,7 +10,7 @@ import pytest
 from clickmill.operators import exports, messages, sampling
 from clickmill.plans import intake
 from clickmill.schemas import EVENT_FIELDS, EXPORT_ROWS, MESSAGES
-from clickmill.sources.csv_files import read_export_lines
+from clickmill.sources.csv_files import read_export_lines, skim_exports
 from clickmill.sources.message_log import FolderLog, KafkaTopic, open_log, ordered_waves
 from tests.support import rows
 from tests.support.rows import frame, tuples
@@ -30,6 +30,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         (5, 1, 5, "2", None, 1),
         (7, 2, 2, "3", " z ", 4),
     ]
+    in_one_pass = exports.split_records(skimmed(spark, str(tmp_path)))
+    assert tuples(in_one_pass, *EVENT_FIELDS) == tuples(records, *EVENT_FIELDS)
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
@@ -43,14 +45,24 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
         assert tuples(lines, "line_no", "line_text") == expected
 
 
-def test_a_sample_holds_whole_users_with_their_text_unchanged(spark, tmp_path):
+def numbered(spark, path):
+    return exports.record_lines(read_export_lines(spark, path))
+
+
+def skimmed(spark, path):
+    return exports.with_layout(*skim_exports(spark, path))
+
+
+@pytest.mark.parametrize("read", [numbered, skimmed])
+def test_a_sample_holds_whole_users_with_their_text_unchanged(spark, tmp_path, read):
     brands = [" padded ", 'the "z"', "x, y", "back\\slash", "null", "#1", "ö🧭", "tab\t"]
     source = [(f"t{n}", f" {n % 5:03}", brand) for n, brand in enumerate(brands * 5)]
     with (tmp_path / "export.csv").open("w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([("event_time", "user_id", "brand"), *source])
 
-    lines = read_export_lines(spark, str(tmp_path / "export.csv"))
-    report = intake.write_sample(lines, str(tmp_path / "sample"), modulus=3)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        lines = read(spark, str(tmp_path / "export.csv"))
+        report = intake.write_sample(lines, str(tmp_path / "sample"), modulus=3)
 
     expected = [record for record in source if int(record[1]) % 3 == 0]
     parts = sorted((tmp_path / "sample").glob("*.csv"))
