@@ -30,14 +30,6 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def field_at(line: Column, index: Column) -> Column:
-    """One of :func:`split_fields`, counted from 0, at a fraction of the cost; empty if missing."""
-    comma = F.lit(",")
-    padded = F.concat(line, F.repeat(comma, index))
-    plain = F.substring_index(F.call_function("substring_index", padded, comma, index + 1), ",", -1)
-    return F.coalesce(F.when(line.contains('"'), F.get(split_fields(line), index)).otherwise(plain), F.lit(""))
-
-
 def null_if_empty(text: Column) -> Column:
     """Exports write a missing value as empty text."""
     return F.nullif(text, F.lit(""))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.csv_text import field_at, null_if_empty, split_fields
+from clickmill.functions.csv_text import null_if_empty, split_fields
 from clickmill.functions.numbers import parse_id, parse_price
 from clickmill.functions.times import parse_event_time
 from clickmill.scaling.joins import lookup_join
@@ -38,8 +38,8 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
 
 def record_field(name: str) -> Column:
-    """The text of one event field of a record line, for filtering before lines are split."""
-    return field_at(F.col("line_text"), F.col("layout")[name])
+    """The text of one event field of a record line, for a filter that discards most lines."""
+    return F.get(split_fields(F.col("line_text")), F.col("layout")[name])
 
 
 def split_records(lines: DataFrame) -> DataFrame:

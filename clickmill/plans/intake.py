@@ -41,8 +41,8 @@ def write_sample(
 ) -> SampleReport:
     """Replace ``path`` with a CSV sample of one user in ``modulus``, in the order of the source.
 
-    ``lines`` are record lines with their layout. They are read once, and only the sample is split
-    into fields and sorted.
+    ``lines`` are record lines with their layout. They are read once, and only the sample is kept
+    and sorted.
     """
     seen = Observation()
     is_wanted = sampling.is_sampled(exports.record_field("user_id"), modulus)

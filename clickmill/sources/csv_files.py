@@ -27,11 +27,12 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     Spark cuts files by the number of cores that it has at the time. A second scan may cut them
     elsewhere after an executor was lost or added, so positions from two scans never go together.
     """
+    text = F.col("value")
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
-        F.rtrim("value", F.lit("\r")).alias("line_text"),
+        F.when(text.endswith("\r"), F.rtrim(text, F.lit("\r"))).otherwise(text).alias("line_text"),
     )
 
 

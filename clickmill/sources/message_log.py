@@ -15,6 +15,8 @@ from clickmill.schemas import MESSAGES, extend
 from clickmill.session import work_folder
 from clickmill.sources import parquet
 
+KAFKA_FORMAT = "kafka"
+
 
 class MessageLog(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -100,12 +102,12 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = self.reader_options(spark.sparkContext.defaultParallelism)
-        records = spark.readStream.format("kafka").options(**options).load()
+        records = spark.readStream.format(KAFKA_FORMAT).options(**options).load()
         return records.select([F.col(n.removeprefix("msg_")).alias(n) for n in MESSAGES.names])
 
     def append(self, messages: DataFrame) -> None:
         for wave in ordered_waves(messages, self.wave_rows):
-            wave.write.format("kafka").options(**self.writer_options()).save()
+            wave.write.format(KAFKA_FORMAT).options(**self.writer_options()).save(mode="append")
 
 
 def open_log(address: str) -> MessageLog:
