@@ -35,7 +35,7 @@ class FolderLog:
 
     path: str
     partitions: int = 3
-    batch_bytes: int = parquet.MICRO_BATCH_BYTES
+    batch_bytes: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return parquet.stream_parquet(spark, self.path, MESSAGES, self.batch_bytes)

@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 
 from clickmill.sources import filesystem
 
-# A backlog is worked off in micro-batches of this much input, each committed on its own.
-MICRO_BATCH_BYTES = 64 << 30
+# A backlog is worked off in micro-batches, each committed on its own. They are large enough to
+# keep every core busy for several tasks, and to be worth the stored rows that a batch must read.
+_MIN_BATCH_BYTES = 64 << 30
+_BATCH_BYTES_PER_CORE = 1 << 30
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -33,9 +35,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = MICRO_BATCH_BYTES
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None
 ) -> DataFrame:
-    """Read a folder, or a single file, as a stream."""
+    """Read a folder, or a single file, as a stream. By default batches grow with the cluster."""
+    if batch_bytes is None:
+        batch_bytes = max(_MIN_BATCH_BYTES, spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
     if filesystem.is_file(spark, path):
         # The stream reader takes folders and patterns only, so the name becomes a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)

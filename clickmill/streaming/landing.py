@@ -11,7 +11,7 @@ from clickmill.operators.messages import dead_letters, decode_messages
 from clickmill.schemas import BRONZE, LOG_POSITION
 from clickmill.session import work_folder
 from clickmill.sources import filesystem, parquet
-from clickmill.streaming.sinks import StreamTarget, append_sink, batch_sink, drain
+from clickmill.streaming.sinks import StreamTarget, append_by_date, append_sink, batch_sink, drain
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def land_messages(messages: DataFrame, target: StreamTarget) -> DataStreamWriter
     spark = messages.sparkSession
     if filesystem.has_entries(spark, target.table) and not target.has_commit_log(spark):
         return batch_sink(messages, target, lambda batch, _: _append_unseen(batch, target.table))
-    return append_sink(decode_messages(messages), target, "event_date")
+    return append_by_date(decode_messages(messages), target)
 
 
 def keep_dead_letters(messages: DataFrame, target: StreamTarget) -> DataStreamWriter:

@@ -12,7 +12,7 @@ from clickmill.schemas import BRONZE, DAILY_METRICS, MESSAGES, SILVER
 from clickmill.session import work_folder
 from clickmill.sources.tables import read_silver, stream_table
 from clickmill.streaming import landing, live_cleaning, live_reports, live_shoppers
-from clickmill.streaming.sinks import StreamTarget, append_sink, batch_sink, drain
+from clickmill.streaming.sinks import StreamTarget, append_by_date, append_sink, batch_sink, drain
 
 
 def _drained(
@@ -53,10 +53,6 @@ def message_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a stream of already decoded rows to a table partitioned by date."""
-
-    def append_by_date(rows: DataFrame, target: StreamTarget) -> DataStreamWriter:
-        return append_sink(rows, target, "event_date")
-
     return _drained(spark, data_dir, "bronze_events", append_by_date, BRONZE)
 
 

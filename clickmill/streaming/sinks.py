@@ -53,15 +53,25 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def append_sink(stream: DataFrame, target: StreamTarget, *partition_by: str) -> DataStreamWriter:
+def append_sink(stream: DataFrame, target: StreamTarget) -> DataStreamWriter:
     """Append each row exactly once; the table's commit log hides the files of failed attempts."""
     spark = stream.sparkSession
     target.require_checkpoint(spark)
     if filesystem.has_entries(spark, f"{target.checkpoint}/commits") and not target.has_commit_log(spark):
         raise CheckpointMismatch(f"{target.table} is not the table that this checkpoint wrote")
     writer = stream.writeStream.format("parquet")
-    writer = writer.options(path=target.table, checkpointLocation=target.checkpoint)
-    return writer.partitionBy(*partition_by) if partition_by else writer
+    return writer.options(path=target.table, checkpointLocation=target.checkpoint)
+
+
+def append_by_date(rows: DataFrame, target: StreamTarget) -> DataStreamWriter:
+    """:func:`append_sink` for a stream without state, into a table partitioned by date.
+
+    A few late events would make every task write a tiny file for each of many dates. Rebalancing
+    gathers them, but needs adaptive execution to split the current date over many tasks.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.streaming.stateless.enabled") == "true":
+        rows = rows.hint("rebalance", "event_date")
+    return append_sink(rows, target).partitionBy("event_date")
 
 
 def batch_sink(

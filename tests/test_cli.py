@@ -83,7 +83,9 @@ def test_jobs_write_their_tables(call, stored, line, table, n_rows):
     assert len(stored(table)) == n_rows
 
 
-@pytest.mark.parametrize(("line", "text"), [("smoke ~/log", "purchase"), ("volume ~/lake/bronze/table", "2019-10-02")])
+@pytest.mark.parametrize(
+    ("line", "text"), [("smoke ~/log", "purchase"), ("volume ~/lake/bronze/table", "2019-10-02")]
+)
 def test_reports_are_shown(call, capsys, line, text):
     assert call(line) == 0
     assert text in capsys.readouterr().out

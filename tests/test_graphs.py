@@ -8,12 +8,28 @@ import pytest
 
 from clickmill.graphs.communities import communities
 from clickmill.graphs.components import connected_components
+from clickmill.graphs.edges import Edges
 from clickmill.graphs.pagerank import pagerank
+from clickmill.scaling import joins
+from tests.support.rows import tuples
 from tests.support.standards import power_iteration
 
 EDGES = "source long, target long, weight long"
 
 
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"BROADCAST_BYTES": 0}, {"BROADCAST_BYTES": 0, "ROWS_PER_SALT": 1}],
+    ids=["broadcast", "shuffled", "salted"],
+)
+def test_edges_carry_the_values_of_their_sources(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(joins, name, limit)
+    graph = Edges(spark.createDataFrame([(0, 1, 1), (0, 2, 1), (2, 0, 1)], EDGES))
+    values = spark.range(3).selectExpr("id AS node", "10 + id AS value")
+    assert tuples(graph.carry(values), "target", "value") == [(0, 12), (1, 10), (2, 10)]
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(1, 20_000).selectExpr("id AS node", "id - 1 AS parent")
     assert connected_components(chain).groupBy("parent").count().collect() == [(0, 19_999)]
@@ -23,7 +39,7 @@ def test_components_of_a_random_forest(spark):
     rng = random.Random(1)
     nodes = rng.sample(range(-500, 500), 300)
     trees = [nodes[:2], nodes[2:30], nodes[30:]]
-    links = [(node, rng.choice(tree[max(n - 3, 0) : n])) for tree in trees for n, node in enumerate(tree) if n]
+    links = [(tree[n], rng.choice(tree[max(n - 3, 0) : n])) for tree in trees for n in range(1, len(tree))]
     downward = spark.createDataFrame([(max(link), min(link)) for link in links], "node long, parent long")
     expected = {node: min(tree) for tree in trees for node in tree if node != min(tree)}
     assert dict(connected_components(downward).collect()) == expected

@@ -21,7 +21,8 @@ def export(spark, *records):
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbfuser_id,brand\r\n1,"x, ""y"""\r\n\r\nuser_id,brand\r\n2\r\n')
+    from_windows = b'\xef\xbb\xbfuser_id,brand\r\n1,"x, ""y"""\r\n\r\nuser_id,brand\r\n2\r\n'
+    (tmp_path / "a.csv").write_bytes(from_windows)
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"brand,channel,user_id\n z ,web,3,surplus\n"))
     records = exports.export_records(read_export_lines(spark, str(tmp_path)))
     assert tuples(records, "row_no", "file_id", "line_no", "user_id", "brand", "n_fields") == [

@@ -58,7 +58,12 @@ def test_the_lowest_partition_wins_before_the_lowest_offset(spark):
 
 @pytest.mark.parametrize(
     ("code", "levels"),
-    [(None, (None, None, None)), ("", ("", None, None)), ("a.b", ("a", "b", None)), ("a..c.d", ("a", "", "c"))],
+    [
+        (None, (None, None, None)),
+        ("", ("", None, None)),
+        ("a.b", ("a", "b", None)),
+        ("a..c.d", ("a", "", "c")),
+    ],
 )
 def test_category_levels(spark, code, levels):
     paths = spark.createDataFrame([(code,)], "category_code string")

@@ -19,7 +19,11 @@ def events(spark, data_root):
 
 @pytest.mark.parametrize(
     ("model", "hindsight"),
-    [(recommend, []), (propensity.return_propensity, ["returned"]), (forecast.forecast_views, ["actual_views"])],
+    [
+        (recommend, []),
+        (propensity.return_propensity, ["returned"]),
+        (forecast.forecast_views, ["actual_views"]),
+    ],
 )
 def test_events_after_the_cutoff_change_no_prediction(events, model, hindsight):
     history = events.where(F.col("event_date") < DEFAULT_CUTOFF)

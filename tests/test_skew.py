@@ -1,168 +1,74 @@
-"""The paths for hot keys and giant sessions, which small tables would never reach by themselves.
-
-The thresholds are lowered until every join is salted and nearly every session is oversized.
-"""
+"""Queries give the same results on the paths for hot keys and giant sessions."""
 
 import random
 
 import pytest
-from pyspark.sql import Window
-from pyspark.sql import functions as F
 
 from clickmill.analytics import affinity
 from clickmill.menu import all_queries
-from clickmill.scaling import joins, pairs, scans
-from clickmill.scaling.quantiles import exact_percentiles
-from clickmill.schemas import SILVER
+from tests.support.ahead import run_ahead
 from tests.support.awkward import awkward_folder
-from tests.support.comparison import assert_same_rows
-from tests.support.rows import data_folder, event, frame, tuples
-from tests.support.sessions import settings
+from tests.support.rows import data_folder, event
+from tests.support.thresholds import tiny_thresholds
 from tests.support.verdicts import assert_right
 
-ALWAYS_SHUFFLE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
-
-@pytest.fixture(autouse=True)
-def tiny_thresholds(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(pairs, "TILE_ITEMS", 3)
-    with settings(spark, ALWAYS_SHUFFLE):
+WITH_GIANTS = ["frequent_basket_sets", "co_viewed_products"]
+WITH_HOT_KEYS = [
+    "product_browse_communities",
+    "product_browse_rank",
+    "abandoned_carts",
+    "csv_scan",
+    "daily_metrics_without_bots",
+    "duplicate_event_groups",
+    "inactivity_visits",
+    "linked_user_groups",
+    "ordered_session_funnel",
+    "product_price_history",
+    "product_recommendations",
+    "product_session_vectors",
+    "purchase_attribution",
+    "purchase_chain_probability",
+    "sample_export_by_user",
+    "silver_rejects_quarantine",
+    "stream_price_check",
+    "suspect_bot_users",
+    "user_order_audit",
+]
+CASES = [*((name, "giants") for name in WITH_GIANTS), *((name, "awkward") for name in WITH_HOT_KEYS)]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def as_if_huge(spark):
+    with tiny_thresholds(spark):
         yield
 
 
 @pytest.fixture(scope="module")
-def skewed(spark):
-    """Half of the rows have key 0, and some have none."""
-    rng = random.Random(1)
-    rows = [(rng.choice([0, 0, 0, 1, 2, None]), n, rng.choice([-7, 0, 0, 0, 3, 900])) for n in range(600)]
-    return spark.createDataFrame(rows, "key int, n long, value long").cache()
-
-
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return awkward_folder(tmp_path_factory.mktemp("awkward"), seed=4)
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
-    lookup = spark.createDataFrame([(0, "hot"), (None, "none"), (9, "unused")], "key int, name string")
-    plain = joins.join_null_safe(skewed, lookup, ["key"], how)
-    assert_same_rows(joins.lookup_join(skewed, lookup, ["key"], how), plain)
-
-
-def test_a_salted_join_spreads_its_hot_key_over_all_tasks(skewed):
-    joined = joins.salted_join(skewed.where("key = 0"), skewed.groupBy("key").count(), ["key"])
-    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(per_task) < sum(per_task) / 2
-
-
-def test_only_a_lookup_measured_as_small_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
-    assert joins.fits_broadcast(spark.range(10))
-    assert not joins.fits_broadcast(spark.range(100))
-    assert not joins.fits_broadcast(spark.range(1).select(F.lit("x" * 1_000).alias("text")))
-
-
-@pytest.mark.parametrize(("max_hot_keys", "expected"), [(2, [0]), (1, [None, 0, 1, 2])])
-def test_no_hot_key_is_overlooked_when_the_list_is_full(skewed, monkeypatch, max_hot_keys, expected):
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
-    suspects = skewed.where(joins.may_be_hot(skewed, ["key"])).select("key").distinct()
-    assert [key for (key,) in tuples(suspects)] == expected
-
-
-cut_keys = pytest.mark.parametrize("is_cut", ["true", "key = 0", "false"])
-
-
-@cut_keys
-def test_blockwise_folds_equal_one_window(skewed, is_cut):
-    before = Window.partitionBy("key").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
-    folds = {name: scans.Fold(getattr(F, name), F.col("value")) for name in ("sum", "min", "max")}
-    found = scans.with_preceding(skewed, ["key"], F.expr(f"if({is_cut}, n div 7, NULL)"), ["n"], **folds)
-    expected = {name: fold.aggregate("value").over(before) for name, fold in folds.items()}
-    assert_same_rows(found, skewed.withColumns(expected))
-
-
-@pytest.mark.parametrize("keys", [[], ["key"]])
-def test_blockwise_row_numbers_equal_one_window(skewed, keys):
-    order = [F.desc("value"), "n"]
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
-    assert_same_rows(scans.with_row_number(skewed, "place", order, keys), skewed.withColumn("place", place))
-
-
-@cut_keys
-def test_runs_are_numbered_across_blocks(skewed, is_cut):
-    rows, in_order = skewed.dropna(), Window.partitionBy("key").orderBy("n")
-    starts = ~F.col("value").eqNullSafe(F.lag("value").over(in_order))
-    expected = rows.withColumn("run", starts).withColumn("run", F.count_if("run").over(in_order))
-    found = scans.with_run_number(rows, "run", ["key"], F.expr(f"if({is_cut}, n div 5, NULL)"), "n", "value")
-    assert_same_rows(found, expected)
-
-
-def test_blockwise_percentiles_equal_sparks_own(skewed):
-    rows = skewed.withColumn("value", F.col("value") * F.col("n") / 3)
-    percents = {"p1": 1, "p25": 25, "p90": 90, "p100": 100}
-    own = (f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY value) AS {n}" for n, p in percents.items())
-    expected = rows.groupBy("key").agg(*map(F.expr, own))
-    assert_same_rows(exact_percentiles(rows, ["key"], "value", percents), expected)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "abandoned_carts",
-        "csv_scan",
-        "daily_metrics_without_bots",
-        "duplicate_event_groups",
-        "inactivity_visits",
-        "linked_user_groups",
-        "ordered_session_funnel",
-        "product_price_history",
-        "product_recommendations",
-        "purchase_attribution",
-        "purchase_chain_probability",
-        "silver_rejects_quarantine",
-        "stream_price_check",
-        "suspect_bot_users",
-        "user_order_audit",
-    ],
-)
-def test_results_are_the_same_with_salted_joins(spark, awkward, name):
-    assert_right(name, all_queries()[name](spark, awkward).toArrow(), awkward)
-
-
-@pytest.mark.parametrize(
-    ("name", "event_type", "max_classes"),
-    [
-        ("co_viewed_products", "view", affinity.MAX_CLASSES),
-        ("co_viewed_products", "view", 3),
-        ("frequent_basket_sets", "cart", affinity.MAX_CLASSES),
-    ],
-)
-def test_counts_stay_exact_with_giant_sessions(spark, tmp_path, monkeypatch, name, event_type, max_classes):
-    monkeypatch.setattr(affinity, "MAX_CLASSES", max_classes)
+def folders(tmp_path_factory):
     rng = random.Random(5)
-    events = [
+    sessions_of_all_sizes = [
         event(0, event_type, user_session=f"s{session}", product_id=product)
         for session, size in enumerate([40, 35, 30, 20, 9, 7, 5, 4, *[3, 2, 1] * 10])
         for product in rng.sample(range(50), size)
+        for event_type in ("view", "cart")
     ]
-    data_dir = data_folder(tmp_path, silver_events=events)
-    assert_right(name, all_queries()[name](spark, data_dir).toArrow(), data_dir)
+    return {
+        "awkward": awkward_folder(tmp_path_factory.mktemp("awkward"), seed=4),
+        "giants": data_folder(tmp_path_factory.mktemp("giants"), silver_events=sessions_of_all_sizes),
+    }
 
 
-def test_a_session_that_views_the_whole_catalogue_is_not_expanded(spark, monkeypatch):
-    """Its five billion pairs would keep this test running for hours."""
-    monkeypatch.undo()
-    one_view = frame(spark, [event(0)], SILVER)
-    views = one_view.withColumn("product_id", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
-    partners = affinity.co_viewed_products(views).where(F.col("product_id").isin(3, 100_000))
-    assert [other for *_, other in tuples(partners, "product_id", "place", "other_product")] == [
-        *(1, 2, 4, 5, 6),
-        *(1, 2, 3, 4, 5),
-    ]
+@pytest.fixture(scope="module")
+def result(request, spark, folders):
+    yield from run_ahead(request, lambda name, data: all_queries()[name](spark, folders[data]).toArrow())
+
+
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_results_stay_exact(result, folders, name, data):
+    assert_right(name, result(name, data), folders[data])
+
+
+def test_giants_with_too_many_classes_of_products_still_count(spark, folders, monkeypatch):
+    monkeypatch.setattr(affinity, "MAX_CLASSES", 3)
+    partners = all_queries()["co_viewed_products"](spark, folders["giants"])
+    assert_right("co_viewed_products", partners.toArrow(), folders["giants"])

@@ -4,12 +4,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clickmill.schemas import BRONZE, DAILY_METRICS, MESSAGES, SILVER
 from clickmill.sources.parquet import stream_parquet
 from clickmill.sources.tables import TABLES, read_silver, table_path
 from clickmill.streaming import landing, live_cleaning, live_reports, live_shoppers
 from clickmill.streaming.sinks import CheckpointMismatch, StreamTarget, drain
+from tests.support.ahead import run_ahead
 from tests.support.awkward import awkward_folder
 from tests.support.rows import add_file, at, data_files, event, in_log_order, messages, tuples
 from tests.support.streams import forget_last_commit
@@ -72,12 +74,40 @@ def rows_of(data_dir, table):
     return pq.read_table(table_path(data_dir, table)).to_pylist()
 
 
+@pytest.fixture(scope="module")
+def table_after_a_crash(request, spark, tmp_path_factory, awkward):
+    folder = tmp_path_factory.mktemp("crashes")
+
+    def run(name):
+        table, job, columns = JOBS[name]
+        feed = Feed(spark, folder / name, TABLES[table], job)
+        feed.deliver_with_a_crash(rows_of(awkward, table))
+        return feed.stored(columns).toArrow()
+
+    yield from run_ahead(request, run)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_batch_boundaries_and_replays_do_not_matter(spark, tmp_path, awkward, name):
-    table, job, columns = JOBS[name]
-    feed = Feed(spark, tmp_path, TABLES[table], job)
-    feed.deliver_with_a_crash(rows_of(awkward, table))
-    assert_right(name, feed.stored(columns).toArrow(), awkward)
+def test_batch_boundaries_and_replays_do_not_matter(table_after_a_crash, awkward, name):
+    assert_right(name, table_after_a_crash(name), awkward)
+
+
+def test_a_crash_between_noting_visitors_and_restating_days_loses_nothing(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, SILVER, live_reports.keep_daily_metrics)
+    feed.deliver(event(0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(live_reports, "upsert", None)
+        feed.deliver(event(1), event(2, "purchase", user_id=2))
+    feed.run()
+    assert tuples(feed.stored(DAILY_METRICS), "unique_users", "views", "purchases") == [(2, 2, 1)]
+
+
+def test_landing_gathers_a_small_date_in_one_file(spark, tmp_path):
+    feed = Feed(spark, tmp_path, MESSAGES, landing.land_messages)
+    for part in range(4):
+        add_file(feed.source, messages([event(0), event(86_400)], first_offset=2 * part), MESSAGES)
+    feed.run()
+    assert len(data_files(feed.target.table)) == 2
 
 
 def test_price_alerts_are_appended_once(spark, tmp_path, awkward):
