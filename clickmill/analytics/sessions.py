@@ -34,34 +34,39 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 
 def ordered_funnel(events: DataFrame) -> DataFrame:
-    """By day, how often a product viewed in a session was then carted, and then bought, in it."""
+    """By day, how often a product viewed in a session was then carted, and then bought, in it.
+
+    The first view, last cart and last purchase settle nearly every journey. Only where the last
+    cart follows the last purchase are the other carts searched for one in between.
+    """
     journey = [*SESSION_KEY, "product_id"]
     rows = session_events(events)
-    at = F.col("event_ts")
+    at, start, last_cart, last_purchase = map(F.col, ("event_ts", "start", "last_cart", "last_purchase"))
     journeys = (
-        rows.where(~funnel.is_cart())
-        .groupBy(*journey)
+        rows.groupBy(*journey)
         .agg(
             F.min(F.when(funnel.is_view(), at)).alias("start"),
+            F.max(F.when(funnel.is_cart(), at)).alias("last_cart"),
             F.max(F.when(funnel.is_purchase(), at)).alias("last_purchase"),
         )
-        .where(F.col("start").isNotNull())
+        .where(start.isNotNull())
+    )
+    settled = journeys.select(
+        start,
+        F.lit(True).alias("viewed"),
+        (last_cart >= start).alias("carted"),
+        last_cart.between(start, last_purchase).alias("bought"),
     )
-    carts = rows.where(funnel.is_cart()).select(*journey, "event_ts")
-    carted = (
-        salted_join(carts, journeys, journey)
-        .where(at >= F.col("start"))
-        .groupBy(*journey, "start")
-        .agg(F.lit(True).alias("carted"), F.bool_or(at <= F.col("last_purchase")).alias("bought"))
+    carts = rows.where(funnel.is_cart()).select(*journey, at)
+    bought_from_earlier_cart = (
+        salted_join(carts, journeys.where(last_purchase < last_cart), journey)
+        .groupBy(*journey, start)
+        .agg(F.bool_or(at.between(start, last_purchase)).alias("bought"))
     )
     days = (
-        journeys.unionByName(carted, allowMissingColumns=True)
-        .groupBy(utc_date("start").alias("start_date"))
-        .agg(
-            F.count_if(F.col("carted").isNull()).alias("viewed"),
-            F.count_if("carted").alias("carted"),
-            F.count_if("bought").alias("bought"),
-        )
+        settled.unionByName(bought_from_earlier_cart, allowMissingColumns=True)
+        .groupBy(utc_date(start).alias("start_date"))
+        .agg(*(F.count_if(stage).alias(stage) for stage in ("viewed", "carted", "bought")))
     )
     return days.withColumns(
         {"cart_pct": percent("carted", "viewed"), "buy_pct": percent("bought", "carted")}

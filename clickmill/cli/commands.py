@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickmill.functions.times import Period
 from clickmill.menu import all_queries
 from clickmill.operators import exports
-from clickmill.operators.quality import standard_checks
+from clickmill.operators.quality import reconcile_layers, standard_checks
 from clickmill.plans import catalog, compaction, gates, incremental, intake, layers
 from clickmill.plans.daily import DailyChain
+from clickmill.plans.lake import Lake
 from clickmill.plans.restatement import IncrementalChain
-from clickmill.schemas import BRONZE, SILVER
+from clickmill.schemas import BRONZE, DAILY_METRICS, SILVER
 from clickmill.session import work_folder
 from clickmill.sources.csv_files import read_export_lines, skim_exports
 from clickmill.sources.message_log import MessageLog
@@ -105,6 +106,13 @@ def run(
         raise outcome.error
 
 
+def reconcile(spark: SparkSession, root: str) -> None:
+    """Fail if a lake's silver or gold layer is out of step with its landed rows on any date."""
+    lake = Lake(root)
+    stored = {lake.bronze.table: BRONZE, lake.silver: SILVER, lake.daily: DAILY_METRICS}
+    gates.enforce_balance(reconcile_layers(*(read_parquet(spark, *table) for table in stored.items())))
+
+
 def volume(spark: SparkSession, bronze: str) -> None:
     """Show how many rows have landed for each date."""
     layers.report_volume(read_parquet(spark, bronze, BRONZE))

@@ -1,5 +1,7 @@
 """The rules that a landed row must meet to count as an event. None of them is ever null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ def has_required_keys() -> Column:
     return F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
 
 
-def has_allowed_type() -> Column:
-    return F.col("event_type").isNotNull() & F.col("event_type").isin(*EVENT_TYPES)
+def has_allowed_type(allowed: Sequence[str] = EVENT_TYPES) -> Column:
+    """Spelt exactly like one of ``allowed``; case and padding matter."""
+    return F.col("event_type").isNotNull() & F.col("event_type").isin(*allowed)
 
 
 def has_usable_price() -> Column:

@@ -34,10 +34,11 @@ class _Gaussian:
     @classmethod
     def fit(cls, sessions: DataFrame) -> "_Gaussian":
         means = F.array(*(F.avg(trait) for trait in TRAITS))
-        covariances = F.array(*(F.covar_pop(one, other) for one in TRAITS for other in TRAITS))
-        moments = sessions.dropna(subset=TRAITS).agg(means, covariances).first()
-        mean, flat = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
-        return cls(mean, flat.reshape(len(TRAITS), -1) + _MIN_VARIANCE * np.eye(len(TRAITS)))
+        products = F.array(*(F.avg(F.col(one) * F.col(other)) for one in TRAITS for other in TRAITS))
+        moments = sessions.dropna(subset=TRAITS).agg(means, products).first()
+        mean, mean_products = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
+        covariance = mean_products.reshape(len(TRAITS), -1) - np.outer(mean, mean)
+        return cls(mean, covariance + _MIN_VARIANCE * np.eye(len(TRAITS)))
 
     def _offsets(self) -> list[Column]:
         return [F.coalesce(F.col(t) - mean, F.lit(0.0)) for t, mean in zip(TRAITS, self.mean.tolist())]

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions.funnel import is_purchase
+from clickmill.functions.numbers import exact_sum
 from clickmill.functions.validity import first_fault, is_valid
 from clickmill.scaling.joins import lookup_join
-from clickmill.schemas import CATEGORY_LEVELS, EVENT_KEY, LOG_POSITION
+from clickmill.schemas import CATEGORY_LEVELS, EVENT_KEY, LOG_POSITION, SESSION_KEY
 
 
 def first_copies(
@@ -96,3 +98,21 @@ def resent_events(bronze: DataFrame) -> DataFrame:
         F.count_distinct("kafka_partition").alias("n_partitions"),
         F.count_distinct("price").alias("n_prices"),
     )
+
+
+def respelt_events(events: DataFrame) -> DataFrame:
+    """By date, what the reports count twice because copies spell their instant differently.
+
+    Cleaning compares times as text and so keeps such copies. All but the dearest are surplus.
+    """
+    groups = (
+        events.where(F.col("event_ts").isNotNull())
+        .groupBy("event_date", *SESSION_KEY, "product_id", "event_ts", "event_type")
+        .agg((F.count("*") - 1).alias("surplus"), (exact_sum("price") - F.max("price")).alias("value"))
+        .where(F.col("surplus") > 0)
+    )
+    return groups.groupBy("event_date").agg(
+        F.sum("surplus").alias("surplus_events"),
+        F.sum(F.when(is_purchase(), F.col("surplus")).otherwise(0)).alias("surplus_purchases"),
+        exact_sum(F.when(is_purchase(), F.col("value"))).alias("surplus_revenue"),
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import funnel
 from clickmill.functions.numbers import exact_sum, percent
+from clickmill.schemas import CATEGORY_LEVELS
 
 DAYS_SHOWN = 35
 CATEGORIES_SHOWN = 30
@@ -39,9 +40,14 @@ def category_totals(events: DataFrame, *also_by: str) -> DataFrame:
     return categorised(events).groupBy("category_l1", *also_by).agg(*funnel.funnel_totals())
 
 
-def category_funnel(events: DataFrame) -> DataFrame:
-    """The category gold table. Uncategorised events count in the daily table but not here."""
-    return category_totals(events).select("*", *funnel.conversion_rates())
+def category_funnel(events: DataFrame, level: int = 1) -> DataFrame:
+    """The category gold table. Uncategorised events count in the daily table but not here.
+
+    A ``level`` of 2 or 3 splits each category by that many levels of its path.
+    """
+    if not 1 <= level <= len(CATEGORY_LEVELS):
+        raise ValueError(f"The category level must be 1 to {len(CATEGORY_LEVELS)}, not {level}")
+    return category_totals(events, *CATEGORY_LEVELS[1:level]).select("*", *funnel.conversion_rates())
 
 
 def date_order() -> list[Column]:

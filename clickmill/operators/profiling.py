@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions.times import REPORTING_MONTH, Period
 from clickmill.functions.validity import has_allowed_type
 from clickmill.schemas import EVENT, EVENT_FIELDS, LOG_POSITION
 
@@ -38,6 +39,29 @@ def type_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def time_faults(rows: DataFrame, period: Period = REPORTING_MONTH) -> DataFrame:
+    """The rows without a date in ``period``, by their fault and the pattern of their time text.
+
+    A pattern writes every digit as 9, so each format that senders use is one row.
+    """
+    day = F.col("event_date")
+    fault = (
+        F.when(day < period.first, "too_early")
+        .when(day > period.last, "too_late")
+        .when(F.col("event_time").isNull(), "missing")
+        .otherwise("unreadable")
+    )
+    return (
+        rows.where(day.isNull() | ~period.has_date(day))
+        .groupBy(fault.alias("fault"), F.regexp_replace("event_time", r"\d", "9").alias("pattern"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.min("event_time").alias("example"),
+        )
+    )
+
+
 def preview(bronze: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``n`` rows by their position in the log."""
     return bronze.orderBy(*LOG_POSITION).limit(n)

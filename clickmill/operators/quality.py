@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.funnel import is_purchase
+from clickmill.functions.funnel import STAGE_COUNTS, is_purchase
 from clickmill.functions.times import REPORTING_MONTH, Period
 from clickmill.functions.validity import has_required_keys
-from clickmill.operators.cleaning import duplicate_groups
+from clickmill.operators.cleaning import clean_events, duplicate_groups
 from clickmill.schemas import EVENT_KEY, EVENT_TYPES
 
 
@@ -136,3 +136,24 @@ def check_dates(staged: DataFrame, period: Period = REPORTING_MONTH) -> DataFram
     faultless = F.greatest(*faults, "duplicate_groups") == 0
     in_period = F.coalesce(period.has_date(F.col("event_date")), F.lit(False))
     return by_date.withColumn("sound", faultless & in_period)
+
+
+def reconcile_layers(bronze: DataFrame, silver: DataFrame, daily: DataFrame) -> DataFrame:
+    """For each date, whether silver and gold count as many events as cleaning ``bronze`` gives.
+
+    A date that is not ``balanced`` is stale or half written, and needs a rerun or a backfill.
+    """
+    ledger = {
+        "landed_rows": (bronze, F.lit(1)),
+        "clean_events": (clean_events(bronze), F.lit(1)),
+        "silver_rows": (silver, F.lit(1)),
+        "gold_events": (daily, sum(map(F.col, STAGE_COUNTS))),
+    }
+    entries = (
+        table.select("event_date", F.lit(account).alias("account"), amount.alias("amount"))
+        for account, (table, amount) in ledger.items()
+    )
+    totals = (F.sum(F.when(F.col("account") == a, F.col("amount")).otherwise(0)).alias(a) for a in ledger)
+    dates = reduce(DataFrame.unionByName, entries).groupBy("event_date").agg(*totals)
+    due = F.col("clean_events")
+    return dates.withColumn("balanced", (F.col("silver_rows") == due) & (F.col("gold_events") == due))

@@ -139,6 +139,11 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.duplicate_groups(read_table(spark, data_dir, "silver_staged"))
 
 
+def respelt_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the events that survive cleaning twice because their time is spelt in two ways."""
+    return cleaning.respelt_events(read_silver(spark, data_dir))
+
+
 # Profiles
 
 
@@ -162,6 +167,11 @@ def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.event_type_counts(read_bronze(spark, data_dir))
 
 
+def event_time_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain failed date checks by the wrong clocks and time formats that senders use."""
+    return profiling.time_faults(read_bronze(spark, data_dir))
+
+
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each event field of the landed layer: missing values, distinct values and skew."""
     return profiling.column_profile(read_bronze(spark, data_dir))

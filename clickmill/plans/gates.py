@@ -39,6 +39,15 @@ def enforce(report: DataFrame) -> None:
         raise QualityFailure(failed)
 
 
+def enforce_balance(dates: DataFrame) -> None:
+    """Log each date on which the layers disagree, and raise :class:`QualityFailure` if there is one."""
+    unbalanced = dates.where(~F.col("balanced")).drop("balanced").orderBy("event_date").collect()
+    for row in unbalanced:
+        log.error("Out of step on %s: %d landed, %d clean, %d in silver, %d in gold", *row)
+    if unbalanced:
+        raise QualityFailure(["layers_balance"])
+
+
 def check_lake(silver: DataFrame, lake: Lake, checks: Sequence[quality.Check]) -> DataFrame:
     """Check ``silver`` and the lake's stored gold tables; store the report and return it."""
     spark = silver.sparkSession

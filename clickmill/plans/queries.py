@@ -14,6 +14,7 @@ from clickmill.operators.messages import TRIAL_ROWS, dead_letters, with_payload_
 from clickmill.plans import catalog, compaction, gates, incremental, intake, layers
 from clickmill.plans.daily import DailyChain
 from clickmill.plans.drills import Drill
+from clickmill.plans.lake import Lake
 from clickmill.plans.restatement import IncrementalChain
 from clickmill.scaling.joins import join_null_safe
 from clickmill.scaling.scans import with_row_number
@@ -159,6 +160,13 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.unionByName(current)
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and the daily table, then check date by date that they hold every clean event."""
+    lake, bronze = Lake(work_folder(spark, "lake")), read_bronze(spark, data_dir)
+    silver = layers.build_silver(bronze, lake.silver)
+    return quality.reconcile_layers(bronze, silver, layers.publish_daily_metrics(silver, lake.daily))
+
+
 def gated_date_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the staged layer date by date; publish the sound dates and hold back the rest."""
     root = work_folder(spark, "gate")

@@ -1,6 +1,6 @@
 """What each shopper is doing now: visits, open carts and carts that turn into purchases."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -24,32 +24,35 @@ CONVERSIONS = (
 )
 OPEN_CARTS = "user_id bigint, open_products bigint, cart_value double, last_cart_ts timestamp"
 
-_VISIT_CHANGES = f"{VISITS}, end_date date, {REMOVED} boolean"
+_STORED_VISITS = f"{VISITS}, end_date date"
+_VISIT_CHANGES = f"{_STORED_VISITS}, {REMOVED} boolean"
 
 
-def _visit_changes(events: DataFrame, table: str, pause: int) -> DataFrame:
-    """The visits that ``events`` create or alter, and removals for the ones they supersede."""
-    pieces = visits.visit_pieces(events, pause, *funnel.funnel_totals()).drop("slot")
-    pieces = pieces.withColumn("end_date", utc_date("ended_at"))
-    since = F.date_sub(utc_date(F.min("started_at")), pause // DAY + 1).alias("since")
-    stored = parquet.read_or_empty(events.sparkSession, table, pieces.schema)
-    nearby = (
-        stored.where(F.col("end_date") >= F.lit(pieces.agg(since).first()["since"]))
-        .join(pieces.groupBy("user_id").agg(since), "user_id")
+def _visits_within_reach(events: DataFrame, stored: DataFrame, pause: int) -> DataFrame:
+    """The stored visits of a batch's users that did not end long before those users' events."""
+    since = F.date_sub(utc_date(F.min("event_ts")), pause // DAY + 1).alias("since")
+    return (
+        stored.where(F.col("end_date") >= F.lit(events.agg(since).first()["since"]))
+        .join(events.groupBy("user_id").agg(since), "user_id")
         .where(F.col("end_date") >= F.col("since"))
-        .select(*stored.columns, F.lit(True).alias("is_stored"))
     )
-    parts = nearby.unionByName(pieces.withColumn("is_stored", F.lit(False)))
-    parts = visits.with_visit_no(parts, pause)
-    joined = (
-        parts.groupBy("user_id", "visit_no")
-        .agg(*visits.span(), *funnel.summed_funnel_totals(), F.every("is_stored").alias("as_before"))
-        .where(~F.col("as_before"))
+
+
+def _visit_changes(events: DataFrame, stored: DataFrame, pause: int) -> DataFrame:
+    """The visits that ``events`` create or alter, and removals for the ones they supersede."""
+    pieces = visits.visit_pieces(events, pause, *funnel.funnel_totals())
+    nearby = _visits_within_reach(events, stored, pause).withColumn("stored_as", F.col("started_at"))
+    is_altered = F.bool_or(F.col("stored_as").isNull()).over(Window.partitionBy("user_id", "visit_no"))
+    return (
+        visits.with_visit_no(pieces.unionByName(nearby, allowMissingColumns=True), pause)
+        .withColumn("is_altered", is_altered)
+        .where("is_altered")
+        # A stored visit counts towards its successor, and once more on its own as a removal.
+        .withColumn("removes", F.explode(F.array_distinct(F.array(F.lit(None), "stored_as"))))
+        .groupBy("user_id", "visit_no", "removes")
+        .agg(*visits.span(), *funnel.summed_funnel_totals())
         .withColumn("end_date", utc_date("ended_at"))
-    )
-    superseded = parts.where("is_stored").join(joined, ["user_id", "visit_no"], "semi")
-    return joined.select(*stored.columns, F.lit(False).alias(REMOVED)).unionByName(
-        superseded.select(*stored.columns, F.lit(True).alias(REMOVED))
+        .select(*stored.columns, F.col("removes").isNotNull().alias(REMOVED))
     )
 
 
@@ -68,8 +71,9 @@ def keep_visits(
     def stitch(batch: DataFrame, batch_id: int) -> None:
         spark, record = batch.sparkSession, f"{journal}/batch_id={batch_id}"
         if not (filesystem.exists(spark, record) and filesystem.exists(spark, f"{journal}/_SUCCESS")):
-            found = _visit_changes(batch, target.table, pause)
-            parquet.replace_table(found.withColumn("batch_id", F.lit(batch_id)), journal, by="batch_id")
+            found = _visit_changes(batch, target.read(spark, _STORED_VISITS), pause)
+            writer = found.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
+            writer.option("partitionOverwriteMode", "static").parquet(journal, mode="overwrite")
         changes = parquet.read_or_empty(spark, record, StructType.fromDDL(_VISIT_CHANGES))
         upsert(changes, target.table, ["user_id", "started_at"], by="end_date")
 

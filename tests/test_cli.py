@@ -91,6 +91,17 @@ def test_reports_are_shown(call, capsys, line, text):
     assert text in capsys.readouterr().out
 
 
+def test_reconciling_names_the_dates_that_cleaning_has_not_caught_up_with(call, caplog):
+    assert call("reconcile ~/lake") == 0
+    assert call("publish ~/sample ~/growing --limit 3") == 0
+    assert call("run ~/growing ~/stale --stages land clean summarise") == 0
+    assert call("publish ~/sample ~/growing") == 0
+    assert call("run ~/growing ~/stale --stages land") == 0
+    assert call("reconcile ~/stale") == 1
+    complaints = [message for message in caplog.messages if message.startswith("Out of step")]
+    assert complaints == ["Out of step on 2019-10-02: 1 landed, 1 clean, 0 in silver, 0 in gold"]
+
+
 def test_a_sound_log_leaves_nothing_to_replay(call, stored):
     assert call("dead-letters ~/log ~/letters") == 0
     assert call("replay ~/letters/table ~/replayed") == 0

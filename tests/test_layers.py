@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickmill.functions.times import DAY
+from clickmill.functions.validity import has_allowed_type
 from clickmill.operators import cleaning, metrics
 from clickmill.plans import layers
 from clickmill.schemas import BRONZE, LOG_POSITION
@@ -102,6 +103,22 @@ def test_funnel_table_is_one_file_in_revenue_order(bronze, tmp_path):
     ]
 
 
+def test_a_deeper_funnel_keeps_the_paths_that_end_above_it(bronze):
+    funnel = metrics.category_funnel(cleaning.clean_events(bronze), level=2)
+    expected = [("home", "kitchen", 2), ("sport", "bike", 0), ("toys", None, 2)]
+    assert tuples(funnel, "category_l1", "category_l2", "views") == expected
+    with pytest.raises(ValueError, match="level"):
+        metrics.category_funnel(bronze, level=4)
+
+
+def test_other_event_types_can_be_allowed(bronze):
+    assert tuples(bronze.where(has_allowed_type(["VIEW", "cart"])), "kafka_offset") == [(1,), (12,)]
+
+
+def test_a_copy_with_its_time_spelt_differently_is_reported_as_surplus(bronze):
+    assert tuples(cleaning.respelt_events(cleaning.clean_events(bronze))) == [(date(2019, 10, 2), 1, 0, 0.0)]
+
+
 def plan_of(rows, capsys):
     rows.explain("formatted")
     return capsys.readouterr().out
