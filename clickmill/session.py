@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # No result depends on these settings. They split skewed joins even where that costs a shuffle,
-# keep streaming state off the heap, let Spark remove checkpoints that are no longer used, and
-# turn off the aids that an unattended job has no use for.
+# spare loops and streams from compiling the same code again, keep streaming state off the heap,
+# let Spark remove checkpoints that are no longer used, and turn off the aids that an unattended
+# job has no use for.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

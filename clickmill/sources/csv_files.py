@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickmill.scaling.joins import lookup_join
 from clickmill.session import snapshot
+from clickmill.sources import filesystem
 
 # Quotes are doubled, and spaces around values are kept.
 _DIALECT = {
@@ -79,4 +80,5 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def replace_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` with a folder of CSV files, each with a header, all values unchanged."""
+    filesystem.require_replaceable(rows.sparkSession, path)
     rows.write.options(**_DIALECT).csv(path, mode="overwrite")

@@ -1,7 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# What a batch write leaves in its folder: data files, partitions, markers, checksums and staging.
+_BATCH_OUTPUT = re.compile(r"part-.*|\w+=.*|_(?!spark_metadata).*|\..*\.crc|\.spark-staging-.*")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,6 +29,15 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location) and filesystem.listStatusIterator(location).hasNext()
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds more than an earlier result: overwriting would remove that too."""
+    filesystem, location = _locate(spark, path)
+    for entry in filesystem.listStatus(location) if filesystem.exists(location) else ():
+        name = entry.getPath().getName()
+        if not _BATCH_OUTPUT.fullmatch(name):
+            raise FileExistsError(f"{path} is not replaced, because no batch job wrote its {name}")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, which must not exist."""
     filesystem, origin = _locate(spark, source)

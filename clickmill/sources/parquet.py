@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickmill.session import materialize
 from clickmill.sources import filesystem
 
 # A backlog is worked off in micro-batches, each committed on its own. They are large enough to
@@ -64,6 +65,7 @@ def _partitioned_writer(rows: DataFrame, by: str) -> DataFrameWriter:
 
 def replace_table(rows: DataFrame, path: str, by: str = "event_date") -> None:
     """Replace a whole partitioned table."""
+    filesystem.require_replaceable(rows.sparkSession, path)
     writer = _partitioned_writer(rows, by).option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite")
 
@@ -90,6 +92,9 @@ def replace_partitions(
 
 
 def replace_report(report: DataFrame, path: str, *order: Column) -> None:
-    """Replace an aggregate of a few rows, such as one per day, with a single ordered file."""
-    writer = report.repartition(1).sortWithinPartitions(*order).write
-    writer.parquet(path, mode="overwrite")
+    """Replace an aggregate of a few rows, such as one per day, with a single ordered file.
+
+    The old file stays until the new rows have been computed, so a failed job leaves it intact.
+    """
+    filesystem.require_replaceable(report.sparkSession, path)
+    materialize(report).coalesce(1).sortWithinPartitions(*order).write.parquet(path, mode="overwrite")

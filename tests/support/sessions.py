@@ -18,7 +18,6 @@ def local_session(shared_folder: Path) -> SparkSession:
         "spark.checkpoint.dir": str(shared_folder),
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",

@@ -11,6 +11,7 @@ from clickmill.plans import catalog, compaction, incremental
 from clickmill.scaling import joins
 from clickmill.schemas import BRONZE, SILVER
 from clickmill.sources import parquet
+from clickmill.sources.csv_files import replace_csv
 from clickmill.sources.upsert import upsert
 from tests.support.awkward import bronze_rows
 from tests.support.comparison import assert_same_rows
@@ -59,6 +60,18 @@ def test_a_backfill_replaces_its_dates_even_with_nothing(spark, tmp_path):
     assert dates_of(before & data_files(tmp_path)) == ["2019-10-03"]
 
 
+@pytest.mark.parametrize("replace", [parquet.replace_table, parquet.replace_report, replace_csv])
+def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path, replace):
+    rows, export = frame(spark, [event(0)], SILVER), tmp_path / "export.csv"
+    for _ in range(2):
+        replace(rows, str(tmp_path))
+    export.write_text("user_id")
+    for mistaken in (tmp_path, export):
+        with pytest.raises(FileExistsError, match="export.csv"):
+            replace(rows, str(mistaken))
+    assert export.read_text() == "user_id"
+
+
 def test_an_upsert_can_empty_the_null_partition(spark, tmp_path):
     path, schema = str(tmp_path / "table"), "id int, value int, part int, removed boolean"
     first = spark.createDataFrame([(None, 1, None, False), (1, 1, 1, False), (2, 1, 1, False)], schema)
