@@ -12,8 +12,8 @@ from clickmill.functions.times import (
     MINUTE,
     REPORTING_MONTH,
     Period,
-    hour_start,
     midnight,
+    slot_start,
     time_slot,
     utc_date,
 )
@@ -37,7 +37,7 @@ def hourly_anomalies(
     """Each hour's events against the median of the same hour of the day over the period."""
     counts = (
         events.where(period.has_instant(F.col("event_ts")))
-        .groupBy(hour_start("event_ts").alias("hour_start"))
+        .groupBy(slot_start("event_ts", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("n_events"))
     )
     hours = _ticks(events, period, HOUR, "hour_start").join(counts, "hour_start", "left").fillna(0)

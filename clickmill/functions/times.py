@@ -1,5 +1,6 @@
 """Reading and bucketing times. Everything is UTC, whatever the session's time zone."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -45,6 +46,12 @@ class Period:
 REPORTING_MONTH = Period(date(2019, 10, 1), date(2019, 10, 31))
 
 
+def with_adjacent_days(days: Collection[date]) -> set[date]:
+    """The given days, and the day before and after each as far as the calendar goes."""
+    ordinals = {day.toordinal() + shift for day in days for shift in (-1, 0, 1)}
+    return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}
+
+
 def parse_event_time(text: Column) -> Column:
     """The instant written as ``yyyy-MM-dd HH:mm:ss`` with an optional `` UTC``, else null."""
     zoned = F.concat(F.substring(text, 1, 19), F.lit("Z"))
@@ -74,9 +81,9 @@ def time_slot(instant: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(instant) / seconds)
 
 
-def hour_start(instant: Column | str) -> Column:
-    """The beginning of an instant's clock hour."""
-    return F.timestamp_seconds(time_slot(instant, HOUR) * HOUR)
+def slot_start(instant: Column | str, seconds: int) -> Column:
+    """The beginning of an instant's :func:`time_slot`."""
+    return F.timestamp_seconds(time_slot(instant, seconds) * seconds)
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -1,11 +1,14 @@
-"""Inserting, replacing and removing rows by key in a partitioned Parquet table."""
+"""Changing some rows of a partitioned Parquet table, in ways that are safe to repeat."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from clickmill.scaling.joins import fits_broadcast, join_null_safe, narrowed_to
+from clickmill.schemas import extend
 from clickmill.sources import filesystem, parquet
 
 REMOVED = "removed"
@@ -49,3 +52,20 @@ def insert_missing(rows: DataFrame, path: str, by: str = "event_date") -> None:
         stored = parquet.read_parquet(spark, path, rows.schema).where(touched)
         rows = join_null_safe(rows, narrowed_to(stored, rows, rows.columns), rows.columns, "anti")
     parquet.append_rows(rows, path, by)
+
+
+def fold_in(
+    rows: DataFrame, batch_id: int, path: str, keys: Sequence[str], by: str, *totals: Column
+) -> set[date | int | None]:
+    """Merge a batch into a table of ``totals`` by key, and return the partitions that it falls in.
+
+    Each total must also merge its own results, like a sum or a maximum. Partitions record the
+    last batch that they include, so a replayed batch is not added again.
+    """
+    stored = parquet.read_or_empty(rows.sparkSession, path, extend(rows.schema, batch_id=LongType()))
+    touched = parquet.partition_values(rows, by)
+    replayed = stored.where(parquet.is_among(by, touched) & (F.col("batch_id") == batch_id))
+    due = parquet.is_among(by, touched - parquet.partition_values(replayed, by))
+    merged = stored.drop("batch_id").unionByName(rows).where(due).groupBy(*keys, by).agg(*totals)
+    parquet.replace_partitions(merged.withColumn("batch_id", F.lit(batch_id).cast("long")), path, by)
+    return touched

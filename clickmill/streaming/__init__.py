@@ -4,4 +4,7 @@ Each job returns a configured ``DataStreamWriter``. Pass it to :func:`sinks.drai
 has arrived and stop, or give it a trigger and start it to keep it running. No job sets a
 watermark: resent events arrive weeks late, and one wrong clock would push a watermark years
 ahead and silence everything else.
+
+Without a watermark Spark's state never shrinks, so it is used only for hourly totals. Whatever
+grows with users or products is kept in partitioned tables, where a batch reads what it touches.
 """

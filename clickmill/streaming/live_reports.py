@@ -1,9 +1,10 @@
 """Report tables that stay current as events arrive.
 
-Rows are combined before any shuffle, and only the groups that a batch changed are written.
+Rows are combined before any shuffle, and only the partitions that a batch changes are written.
 """
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,12 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType
 
 from clickmill.functions import funnel, validity
-from clickmill.functions.times import hour_start, utc_date, week_start
+from clickmill.functions.times import DAY, HOUR, MINUTE, slot_start, utc_date, week_start, with_adjacent_days
 from clickmill.operators.metrics import categorised, with_daily_quotients
 from clickmill.schemas import DAILY_METRICS, extend
 from clickmill.session import materialize
 from clickmill.sources import parquet
-from clickmill.sources.upsert import insert_missing, upsert
+from clickmill.sources.upsert import fold_in, insert_missing, upsert
 from clickmill.streaming.sinks import StreamTarget, aggregate_sink, batch_sink, upsert_sink
 
 log = logging.getLogger(__name__)
@@ -85,42 +86,49 @@ def keep_hourly_funnel(events: DataFrame, target: StreamTarget) -> DataStreamWri
     return upsert_sink(_with_week(hours, "window_start"), target, keys, by="week")
 
 
+def _window_leaders(slots: DataFrame, dates: set[date], top: int, length: int, slide: int) -> DataFrame:
+    """The ``top`` products of each window that begins or ends on one of ``dates``."""
+    window = F.window("slot_start", f"{length} seconds", f"{slide} seconds")
+    ranking = Window.partitionBy("window_start").orderBy(F.desc("views"), "product_id")
+    return (
+        slots.where(parquet.is_among("day", with_adjacent_days(dates)))
+        .select(window, "product_id", "views")
+        .withColumns({"first_day": utc_date("window.start"), "last_day": utc_date("window.end")})
+        .where(parquet.is_among("first_day", dates) | parquet.is_among("last_day", dates))
+        .groupBy(F.col("window.start").alias("window_start"), "product_id")
+        .agg(F.sum("views").alias("views"))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= top)
+    )
+
+
 def keep_trending_products(
-    events: DataFrame,
-    target: StreamTarget,
-    top: int = 5,
-    length: str = "60 minutes",
-    slide: str = "15 minutes",
+    events: DataFrame, target: StreamTarget, top: int = 5, length: int = HOUR, slide: int = 15 * MINUTE
 ) -> DataStreamWriter:
-    """Maintain the most viewed products of each sliding window.
+    """Maintain the most viewed products of windows of ``length`` seconds, one every ``slide``.
 
-    Counts only grow, so a window's new leaders are among its old ones and the products that
-    just changed. The table therefore holds the leaders only; all counts live in the state.
+    A streaming aggregate would hold every product of every window in its state for ever. Instead
+    views are counted once per slide in a table, and the windows of a batch's dates ranked again.
     """
-    counts = (
-        events.where(funnel.is_view())
-        .groupBy(F.window("event_ts", length, slide)["start"].alias("window_start"), "product_id")
-        .agg(F.count("*").alias("views"))
+    if length % slide or length > DAY:
+        raise ValueError("A window must last a whole number of slides, and a day at most")
+    slots_table = f"{target.root}/views"
+    slot = slot_start("event_ts", slide)
+    views = events.where(funnel.is_view() & F.col("event_ts").isNotNull()).select(
+        slot.alias("slot_start"),
+        "product_id",
+        F.lit(1).cast("long").alias("views"),
+        utc_date(slot).alias("day"),
     )
-    ranking = Window.partitionBy("window_start").orderBy(F.desc("views"), "product_id")
-
-    def leaders(rows: DataFrame) -> DataFrame:
-        ranked = rows.withColumn("place", F.row_number().over(ranking))
-        return _with_week(ranked.where(F.col("place") <= top), "window_start")
 
-    def rerank(changed: DataFrame) -> None:
-        challengers = materialize(leaders(changed))
-        weeks = parquet.partition_values(challengers, "week")
-        stored = parquet.read_or_empty(changed.sparkSession, target.table, challengers.schema)
-        contenders = (
-            stored.where(parquet.is_among("week", weeks))
-            .unionByName(challengers)
-            .groupBy("window_start", "product_id")
-            .agg(F.max("views").alias("views"))
-        )
-        parquet.replace_partitions(leaders(contenders), target.table, by="week")
+    def rerank(batch: DataFrame, batch_id: int) -> None:
+        total = F.sum("views").alias("views")
+        dates = fold_in(batch, batch_id, slots_table, ["slot_start", "product_id"], "day", total)
+        slots = parquet.read_or_empty(batch.sparkSession, slots_table, batch.schema)
+        leaders = _with_week(_window_leaders(slots, dates, top, length, slide), "window_start")
+        upsert(materialize(leaders), target.table, ["window_start", "place"], by="week")
 
-    return aggregate_sink(counts, target, rerank)
+    return batch_sink(views, target, rerank)
 
 
 def monitor_quality(
@@ -135,7 +143,7 @@ def monitor_quality(
         "invalid_rows": ~validity.is_valid(),
     }
     hours = (
-        bronze.groupBy(hour_start("event_ts").alias("hour_start"))
+        bronze.groupBy(slot_start("event_ts", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("n_rows"), *(F.count_if(f).alias(n) for n, f in faults.items()))
         .withColumn("alert", F.col("invalid_rows") * 100 > F.col("n_rows") * max_invalid_pct)
     )

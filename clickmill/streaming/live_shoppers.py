@@ -6,13 +6,24 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from clickmill.analytics import visits
+from clickmill.analytics.sessions import session_events
 from clickmill.functions import funnel
 from clickmill.functions.numbers import exact_sum
-from clickmill.functions.times import DAY, HOUR, MICROS, seconds_between, time_slot, utc_date
+from clickmill.functions.times import (
+    DAY,
+    HOUR,
+    MICROS,
+    seconds_between,
+    time_slot,
+    utc_date,
+    with_adjacent_days,
+)
+from clickmill.scaling.joins import narrowed_to
 from clickmill.schemas import SESSION_KEY
+from clickmill.session import materialize
 from clickmill.sources import filesystem, parquet
-from clickmill.sources.upsert import REMOVED, upsert
-from clickmill.streaming.sinks import StreamTarget, aggregate_sink, append_sink, batch_sink
+from clickmill.sources.upsert import REMOVED, fold_in, insert_missing, upsert
+from clickmill.streaming.sinks import StreamTarget, batch_sink
 
 VISITS = (
     "user_id bigint, started_at timestamp, ended_at timestamp, "
@@ -24,6 +35,7 @@ CONVERSIONS = (
 )
 OPEN_CARTS = "user_id bigint, open_products bigint, cart_value double, last_cart_ts timestamp"
 
+_ITEM = (*SESSION_KEY, "product_id")
 _STORED_VISITS = f"{VISITS}, end_date date"
 _VISIT_CHANGES = f"{_STORED_VISITS}, {REMOVED} boolean"
 
@@ -80,76 +92,83 @@ def keep_visits(
     return batch_sink(events.select("user_id", "event_ts", "event_type", "price"), target, stitch)
 
 
-def match_conversions(
-    events: DataFrame, target: StreamTarget, within_seconds: int = HOUR
-) -> DataStreamWriter:
-    """Append each pair of a cart and a purchase of that product soon after it in one session.
-
-    Both sides stay in the state, so either may arrive first. The join key includes a time slot,
-    so an event in an endless robot session meets only its neighbours in time.
-    """
-    item = [*SESSION_KEY, "product_id"]
-    timed = events.dropna(subset=["user_session", "event_ts"])
+def _conversions(steps: DataFrame, within_seconds: int) -> DataFrame:
+    # The join key includes a time slot, so a step of an endless session meets only its neighbours.
     slot = time_slot("event_ts", within_seconds)
-    carts = timed.where(funnel.is_cart()).select(
-        *item,
+    carts = steps.where(funnel.is_cart()).select(
+        *_ITEM,
         slot.alias("slot"),
         F.col("event_time").alias("cart_time"),
         F.col("event_ts").alias("cart_ts"),
     )
-    purchases = timed.where(funnel.is_purchase()).select(
-        *item,
-        F.explode(F.array(slot - 1, slot)).alias("slot"),
-        F.col("event_time").alias("purchase_time"),
-        F.col("event_ts").alias("purchase_ts"),
-        "price",
-    )
-    delay = F.unix_micros("purchase_ts") - F.unix_micros("cart_ts")
-    pairs = (
-        carts.join(purchases, [*item, "slot"])
+    purchases = steps.where(funnel.is_purchase()).withColumn("slot", F.explode(F.array(slot - 1, slot)))
+    delay = F.unix_micros("event_ts") - F.unix_micros("cart_ts")
+    return (
+        carts.join(purchases, [*_ITEM, "slot"])
         .where(delay.between(0, within_seconds * MICROS))
-        .withColumn("delay_seconds", seconds_between("cart_ts", "purchase_ts"))
-        .select(*item, "cart_time", "purchase_time", "delay_seconds", "price")
+        .withColumn("delay_seconds", seconds_between("cart_ts", "event_ts"))
+        .withColumnRenamed("event_time", "purchase_time")
+        .select(*_ITEM, "cart_time", "purchase_time", "delay_seconds", "price", "day")
     )
-    return append_sink(pairs, target)
+
+
+def _carts_and_purchases(events: DataFrame) -> DataFrame:
+    return events.where((funnel.is_cart() | funnel.is_purchase()) & F.col("event_ts").isNotNull())
+
+
+def match_conversions(
+    events: DataFrame, target: StreamTarget, within_seconds: int = HOUR
+) -> DataStreamWriter:
+    """Append each pair of a cart and a purchase of that product soon after it in one session.
+
+    Either may arrive first, however late, so a join of two streams could never drop anything from
+    its state. Instead both go to a table, of which a batch searches only the days around its own.
+    """
+    if not 0 < within_seconds <= DAY:
+        raise ValueError(f"A purchase must follow within 1 to {DAY} seconds, not {within_seconds}")
+    steps_table = f"{target.root}/steps"
+    steps = _carts_and_purchases(session_events(events)).select(
+        *_ITEM, "event_type", "event_time", "event_ts", "price", utc_date("event_ts").alias("day")
+    )
+
+    def match(batch: DataFrame, _batch_id: int) -> None:
+        insert_missing(batch, steps_table, by="day")
+        days = with_adjacent_days(parquet.partition_values(batch, "day"))
+        stored = parquet.read_parquet(batch.sparkSession, steps_table, batch.schema)
+        nearby = narrowed_to(stored.where(parquet.is_among("day", days)), batch, _ITEM)
+        insert_missing(materialize(_conversions(nearby, within_seconds)), target.table, by="day")
+
+    return batch_sink(steps, target, match)
 
 
 def keep_open_carts(events: DataFrame, target: StreamTarget, buckets: int = 8) -> DataStreamWriter:
     """Maintain one row per user who has carted something and not bought it since.
 
-    The state holds the last cart and purchase per user and product, so no entry grows with a
-    user's activity. Open products go to a table of their own, from which the carts in the buckets
-    that a batch touches are added up again. ``buckets`` must not change once the table exists.
+    A table holds the last cart and purchase per user and product, so no row grows with a user's
+    activity. From it the carts in the buckets that a batch touches are added up again.
+    ``buckets`` must not change once the table exists.
     """
-    lines_table = f"{target.root}/open_products"
-    last_cart = F.max(F.when(funnel.is_cart(), F.struct("event_ts", "price")))
-    last_purchase = F.max(F.when(funnel.is_purchase(), F.col("event_ts")))
-    lines = (
-        events.where((funnel.is_cart() | funnel.is_purchase()) & F.col("event_ts").isNotNull())
-        .groupBy("user_id", "product_id")
-        .agg(last_cart.alias("cart"), last_purchase.alias("bought_ts"))
-        .where(F.col("cart").isNotNull())
-        .select(
-            "user_id",
-            "product_id",
-            "cart.event_ts",
-            "cart.price",
-            F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket"),
-            F.coalesce(F.col("bought_ts") >= F.col("cart.event_ts"), F.lit(False)).alias(REMOVED),
-        )
+    lines_table = f"{target.root}/lines"
+    lines = _carts_and_purchases(events).select(
+        "user_id",
+        "product_id",
+        F.when(funnel.is_cart(), F.struct("event_ts", "price")).alias("cart"),
+        F.when(funnel.is_purchase(), F.col("event_ts")).alias("bought_ts"),
+        F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket"),
     )
+    latest = [F.max(name).alias(name) for name in ("cart", "bought_ts")]
+    is_open = F.coalesce(F.col("bought_ts") < F.col("cart.event_ts"), F.col("cart").isNotNull())
 
-    def refresh(changed: DataFrame) -> None:
-        upsert(changed, lines_table, ["user_id", "product_id"], by="bucket")
-        touched = parquet.partition_values(changed, "bucket")
-        stored = parquet.read_parquet(changed.sparkSession, lines_table, changed.drop(REMOVED).schema)
-        still_open = stored.where(parquet.is_among("bucket", touched))
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        touched = fold_in(batch, batch_id, lines_table, ["user_id", "product_id"], "bucket", *latest)
+        stored = parquet.read_or_empty(batch.sparkSession, lines_table, batch.schema)
+        still_open = stored.where(parquet.is_among("bucket", touched) & is_open)
         carts = still_open.groupBy("user_id", "bucket").agg(
             F.count("*").alias("open_products"),
-            exact_sum("price").alias("cart_value"),
-            F.max("event_ts").alias("last_cart_ts"),
+            exact_sum("cart.price").alias("cart_value"),
+            F.max("cart.event_ts").alias("last_cart_ts"),
         )
         emptied = touched - parquet.partition_values(still_open, "bucket")
         parquet.replace_partitions(carts, target.table, "bucket", emptied)
 
-    return aggregate_sink(lines, target, refresh)
+    return batch_sink(lines, target, refresh)

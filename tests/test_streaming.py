@@ -1,5 +1,6 @@
 """The streaming jobs across micro-batches, restarts and replayed batches."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -127,6 +128,21 @@ def test_a_late_event_joins_two_visits_across_midnight(spark, tmp_path):
     assert tuples(feed.stored(live_shoppers.VISITS)) == [(1, at(-900), at(900), 1, 1, 1, 1.0)]
 
 
+def test_a_late_cart_meets_a_purchase_of_the_next_day(spark, tmp_path):
+    feed = Feed(spark, tmp_path, SILVER, live_shoppers.match_conversions)
+    feed.deliver(event(600, "purchase"))
+    feed.deliver(event(-3_000, "cart"), event(-3_001, "cart"))
+    assert tuples(feed.stored(live_shoppers.CONVERSIONS), "delay_seconds") == [(3_600,)]
+
+
+def test_late_views_change_the_leader_of_a_window_that_began_the_day_before(spark, tmp_path):
+    feed = Feed(spark, tmp_path, SILVER, partial(live_reports.keep_trending_products, top=1, length=1_800))
+    feed.deliver(event(-1, product_id=1), event(-2, product_id=2))
+    feed.deliver(event(0, product_id=2))
+    leaders = tuples(feed.stored(live_reports.TRENDING_PRODUCTS), "window_start", "product_id", "views")
+    assert leaders == [(at(-1_800), 1, 1), (at(-900), 2, 2), (at(0), 2, 1)]
+
+
 def test_buying_everything_removes_the_cart(spark, tmp_path):
     feed = Feed(spark, tmp_path, SILVER, live_shoppers.keep_open_carts)
     feed.deliver(event(10, "cart", price=3.0))
