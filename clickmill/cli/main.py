@@ -55,6 +55,7 @@ _OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for each public function of :mod:`commands`, with its parameters as arguments."""
     parser = argparse.ArgumentParser("clickmill", description="Clickstream jobs on Apache Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     subparsers.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)

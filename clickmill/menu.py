@@ -27,6 +27,7 @@ def summary(function: Callable) -> str:
 
 
 def package_queries(package: str) -> dict[str, Query]:
+    """The functions of one package's ``queries`` module, by name."""
     return public_functions(importlib.import_module(f"{__package__}.{package}.queries"))
 
 

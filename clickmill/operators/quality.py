@@ -29,10 +29,12 @@ class Check:
 
 
 def has_rows(name: str, layer: str, table: str) -> Check:
+    """The table must not be empty."""
     return Check(name, layer, {table: F.count("*")}, lambda rows: rows > 0)
 
 
 def row_count_is(name: str, layer: str, table: str, expected: int) -> Check:
+    """The table must have exactly ``expected`` rows."""
     return Check(name, layer, {table: F.count("*")}, lambda rows: rows == expected)
 
 

@@ -27,6 +27,7 @@ class QualityFailure(RuntimeError):
 
 
 def failed_checks(report: DataFrame) -> list[str]:
+    """The names of the checks that did not pass, in alphabetical order."""
     return sorted(row["check_name"] for row in report.where(~F.col("passed")).collect())
 
 

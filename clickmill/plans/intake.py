@@ -23,6 +23,8 @@ _FILE_ORDER = ("file_id", "line_no")
 
 @dataclass(frozen=True)
 class SampleReport:
+    """A sample's size, and the time texts of its first and last record in file order."""
+
     sample_mod: int
     rows_read: int
     rows_kept: int
@@ -32,6 +34,8 @@ class SampleReport:
 
 @dataclass(frozen=True)
 class PublishReport:
+    """How many messages were sent, and the last readable event time among them."""
+
     sent: int
     last_event_time: str | None
 

@@ -32,6 +32,7 @@ def giant_sets(oversized: DataFrame, group: Sequence[str], at_most: int = MAX_GI
 
 
 def giant_bit(giant_no: Column) -> Column:
+    """The 64-bit word in which only the bit of one giant is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), giant_no)
 
 

@@ -53,8 +53,6 @@ EVENT = _schema(
 
 EVENT_FIELDS = tuple(EVENT.names)
 
-EVENT_TEXT = _schema(**dict.fromkeys(EVENT_FIELDS, StringType()))
-
 EXPORT_LINES = _schema(file_id=LongType(), line_no=LongType(), line_text=StringType())
 
 EXPORT_ROWS = _schema(row_no=LongType(), **dict.fromkeys(EVENT_FIELDS, StringType()))

@@ -29,11 +29,16 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location) and filesystem.listStatusIterator(location).hasNext()
 
 
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly below a folder, or a file's own; none if ``path`` does not exist."""
+    filesystem, location = _locate(spark, path)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds more than an earlier result: overwriting would remove that too."""
-    filesystem, location = _locate(spark, path)
-    for entry in filesystem.listStatus(location) if filesystem.exists(location) else ():
-        name = entry.getPath().getName()
+    for name in entry_names(spark, path):
         if not _BATCH_OUTPUT.fullmatch(name):
             raise FileExistsError(f"{path} is not replaced, because no batch job wrote its {name}")
 

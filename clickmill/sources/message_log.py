@@ -19,6 +19,8 @@ KAFKA_FORMAT = "kafka"
 
 
 class MessageLog(Protocol):
+    """What the jobs need of a log, wherever it is kept."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on, as a stream with the ``MESSAGES`` schema."""
 

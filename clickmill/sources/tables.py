@@ -20,10 +20,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``TABLES`` with its declared schema."""
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``TABLES`` as a stream of its files."""
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 

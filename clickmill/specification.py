@@ -19,6 +19,7 @@ def _sql_files() -> dict[str, Traversable]:
 
 
 def sql_names() -> list[str]:
+    """The names of all statements, including the fragments that others share."""
     return sorted(_sql_files())
 
 

@@ -49,9 +49,11 @@ def _restate_days(events: DataFrame, batch_id: int, target: StreamTarget) -> Non
 
     stored = target.read(spark, _LIVE_DAYS)
     done = parquet.partition_values(stored.where(F.col("batch_id") == batch_id))
+    all_visitors = parquet.read_parquet(spark, visitors_table, visitors.schema)
+    # Stored days and the batch bring the funnel totals, and only the visitors bring a user id.
     totals = (
         stored.unionByName(activity.drop("user_id"), allowMissingColumns=True)
-        .unionByName(parquet.read_parquet(spark, visitors_table, visitors.schema), allowMissingColumns=True)
+        .unionByName(all_visitors, allowMissingColumns=True)
         .where(parquet.is_among("event_date", parquet.partition_values(activity) - done))
         .groupBy("event_date")
         .agg(F.count("user_id").alias("unique_users"), *funnel.summed_funnel_totals())

@@ -17,7 +17,7 @@ class CheckpointMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class StreamTarget:
-    """The folder in which one stream keeps its table and its progress."""
+    """The folder in which one stream keeps its table, its progress and any tables that help it."""
 
     root: str
 
@@ -42,10 +42,10 @@ class StreamTarget:
         return filesystem.exists(spark, f"{self.table}/_spark_metadata")
 
     def require_checkpoint(self, spark: SparkSession) -> None:
-        """Refuse a table without its checkpoint: batch numbers would start again at 0."""
+        """Refuse tables without their checkpoint: batch numbers would start again at 0."""
         started = filesystem.exists(spark, f"{self.checkpoint}/metadata")
-        if not started and filesystem.has_entries(spark, self.table):
-            raise CheckpointMismatch(f"{self.table} holds data but {self.checkpoint} is missing")
+        if not started and set(filesystem.entry_names(spark, self.root)) - {"checkpoint"}:
+            raise CheckpointMismatch(f"{self.root} holds data but {self.checkpoint} is missing")
 
 
 def drain(writer: DataStreamWriter) -> None:
