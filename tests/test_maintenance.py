@@ -60,7 +60,11 @@ def test_a_backfill_replaces_its_dates_even_with_nothing(spark, tmp_path):
     assert dates_of(before & data_files(tmp_path)) == ["2019-10-03"]
 
 
-@pytest.mark.parametrize("replace", [parquet.replace_table, parquet.replace_report, replace_csv])
+def replace_report(rows, path):
+    parquet.replace_report(rows, path, rows["event_date"])
+
+
+@pytest.mark.parametrize("replace", [parquet.replace_table, replace_report, replace_csv])
 def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path, replace):
     rows, export = frame(spark, [event(0)], SILVER), tmp_path / "export.csv"
     for _ in range(2):
