@@ -71,4 +71,4 @@ def communities(edges: DataFrame, levels: int = 3, moves_per_level: int = 4) ->
         seeds = range(level * moves_per_level, (level + 1) * moves_per_level)
         labels = _cluster(graph, total_degree, seeds)
         membership = snapshot(_relabel(graph, labels, membership, "community"))
-    return membership
+    return membership.select("node", "community")
