@@ -1,0 +1,79 @@
+"""Gibbs steps for the seating of Pitman-Yor restaurants.
+
+Predictions depend on a seating only through each dish's number of tables, so the sampler keeps
+those and sums over who sits where (Chen, Du and Buntine, 2011). One auxiliary Gamma variable per
+restaurant makes its dishes independent, so all dishes of all restaurants can be drawn at once.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from clickmill.llm.common.arrays import runs
+
+# Up to this many customers a dish is drawn exactly, and beyond by a saddle-point approximation.
+EXACT_CUSTOMERS = 256
+
+
+class Prior(NamedTuple):
+    """The parameters of the restaurants at one level: ``0 < discount < 1`` and ``strength > 0``."""
+
+    discount: float
+    strength: float
+
+    def probability(self, at_dish, dish_tables, customers, tables, parent):
+        """The chance that the next customer orders a dish to which the parent gives ``parent``."""
+        own = at_dish - self.discount * dish_tables
+        return (own + (self.strength + self.discount * tables) * parent) / (self.strength + customers)
+
+    def draw_appetite(self, tables, random: np.random.Generator):
+        """The auxiliary variable of restaurants with so many tables: the weight of one more."""
+        return self.discount * random.gamma(self.strength / self.discount + tables)
+
+    def draw_tables(self, customers: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Each dish's number of tables; its weight is the appetite times its chance in the parent."""
+        tables = np.minimum(customers, 1)
+        log_weights = np.log(np.maximum(weights, np.finfo(float).tiny))
+        few = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
+        few = few[np.argsort(customers[few].astype(np.int16), kind="stable")]
+        arrangements = log_stirling(self.discount, customers[few].max(initial=1))
+        for start, size in zip(*runs(customers[few])):
+            dishes = few[start : start + size]
+            choices = np.arange(1, customers[dishes[0]] + 1)
+            odds = arrangements[len(choices), choices, None] + choices[:, None] * log_weights[dishes]
+            reached = np.exp(odds - odds.max(axis=0)).cumsum(axis=0)
+            tables[dishes] += (reached < random.random(size) * reached[-1]).sum(axis=0)
+        many = customers > EXACT_CUSTOMERS
+        tables[many] += _draw_further_tables(self.discount, customers[many], np.exp(log_weights[many]), random)
+        return tables
+
+
+def log_stirling(discount: float, most: int) -> np.ndarray:
+    """At ``[c, t]``, the log of the total weight of all ways to seat ``c`` customers at ``t`` tables."""
+    table = np.full((most + 1, most + 1), -np.inf)
+    np.fill_diagonal(table, 0.0)
+    for seated in range(1, most):
+        tables = np.arange(1, seated + 1)
+        joins = table[seated, tables] + np.log(seated - discount * tables)
+        table[seated + 1, tables] = np.logaddexp(joins, table[seated, tables - 1])
+    return table
+
+
+def _draw_further_tables(
+    discount: float, customers: np.ndarray, weights: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """A binomial draw with the mean and variance that the saddle point gives the tables after the first.
+
+    The seatings have the generating function ``exp(weight * (1 - (1 - x) ** discount) / discount)``.
+    """
+    low, high = np.full((2, len(customers)), [[-80.0], [80.0]])
+    for _ in range(50):
+        middle = (low + high) / 2
+        odds = np.exp(middle)
+        seated = weights * odds * (1 + odds) ** -discount
+        too_few = 1 + (1 - discount) * odds + seated < customers
+        low, high = np.where(too_few, middle, low), np.where(too_few, high, middle)
+    mean = -weights * np.expm1(-discount * np.log1p(odds)) / discount
+    spread = seated * (1 + (1 - discount) * odds) + (1 - discount) * odds * (1 + odds)
+    trials = np.clip(np.ceil((mean / seated) ** 2 * spread), 1, customers - 1)
+    return random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
