@@ -7,7 +7,6 @@ Senders first reduce their records to one per key, so that no key is hot.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +64,11 @@ def _wrap(records: np.ndarray, span: int, origin: int) -> pa.Table:
     return pa.table({"address": addresses, "records": pa.array(parcels, pa.binary())})
 
 
-def _relay(span: int, key: tuple, parcels: pa.Table) -> pa.Table:
-    return _wrap(np.hstack([unpack(parcel) for parcel in parcels["records"]]), span, key[0].as_py())
+def _relay(span: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    def rewrap(key: tuple, parcels: pa.Table) -> pa.Table:
+        return _wrap(np.hstack([unpack(parcel) for parcel in parcels["records"]]), span, key[0].as_py())
+
+    return rewrap
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ class Receivers:
     def relayed(self, parcels: DataFrame) -> DataFrame:
         """What :meth:`send` made, in parcels that each have a single receiver."""
         for span in self._spans()[1:]:
-            parcels = self.holding(parcels).applyInArrow(partial(_relay, span), PARCELS)
+            parcels = self.holding(parcels).applyInArrow(_relay(span), PARCELS)
         return parcels
 
     def holding(self, rows: DataFrame) -> GroupedData:
