@@ -61,8 +61,8 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 
     Words are runs of anything but ASCII white space, compared exactly. Earlier means in a document
     with a smaller id, or further up in the same one; windows are judged on the input. Each row gives
-    ``doc_id``, the remaining ``text`` with its white space, ``n_words``, ``n_removed``, and the
-    ``removed`` spans in code points of the input.
+    ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed``, and the ``removed`` spans in code
+    points of the input. A word goes together with the white space after it.
 
     Null ids come after all others. Different texts under one id are ordered by their hash. Rows equal
     in id and text are one document, and each gets its result. A null text has no words.
@@ -256,10 +256,10 @@ def _without(texts: pa.Array, repeats: pa.ListArray) -> pa.StructArray:
     dropped = covered(cut_from, cut_to, len(words.data))
     dropped[text_ends] = True
     kept_bytes = text_ends - words.text_starts[:-1] - sums(owners, cut_to - cut_from, len(texts))
-    start, end = words.character_spans(firsts, stops)
+    origin, start, end = map(words.characters_before, (words.text_starts[owners], cut_from, cut_to))
     return struct_of(
         text=binary_array(words.data[~dropped], offsets_of(kept_bytes)).cast(pa.string()),
         n_words=words.counts,
         n_removed=sums(owners, sizes, len(texts)),
-        removed=lists_of(owners, struct_of(start=start, end=end), len(texts)),
+        removed=lists_of(owners, struct_of(start=start - origin, end=end - origin), len(texts)),
     )
