@@ -62,7 +62,7 @@ def log_stirling(discount: float, most: int) -> np.ndarray:
 def _draw_further_tables(
     discount: float, customers: np.ndarray, weights: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
-    """A binomial draw with the mean and variance that the saddle point gives the tables after the first.
+    """The tables after the first: a binomial draw with the mean and variance that the saddle point gives.
 
     The seatings have the generating function ``exp(weight * (1 - (1 - x) ** discount) / discount)``.
     """
@@ -75,5 +75,5 @@ def _draw_further_tables(
         low, high = np.where(too_few, middle, low), np.where(too_few, high, middle)
     mean = -weights * np.expm1(-discount * np.log1p(odds)) / discount
     spread = seated * (1 + (1 - discount) * odds) + (1 - discount) * odds * (1 + odds)
-    trials = np.clip(np.ceil((mean / seated) ** 2 * spread), 1, customers - 1)
-    return random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    trials = np.clip(np.ceil((mean / seated) ** 2 * spread), 1, 1e15)
+    return np.minimum(random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1)), customers - 1)
