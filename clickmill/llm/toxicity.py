@@ -144,8 +144,11 @@ def fit_lexicon(
 
     It is fitted on a fixed random sample of at most ``max_examples`` labelled texts, in which copies and
     near copies count once. It gains at most ``max_terms`` terms, and ``max_harmless`` words that resemble
-    a term but are common in clean texts. Labels that are null or name no document are ignored, and
-    a text is toxic if any of its labels says so. Without labels the weights stay as they are.
+    a term but are common in clean texts. Labels can be wrong, so a new term never weighs enough to
+    condemn a text by one plain mention.
+
+    Labels that are null or name no document are ignored, and a text is toxic if any of its labels says
+    so. Without labels the weights stay as they are.
     """
     examples = _examples(documents, labels, max_examples)
     found = _telling_words(examples, max_terms)
@@ -172,7 +175,9 @@ def fit_lexicon(
         .groupBy("toxic", F.when(F.col("toxic"), F.col("example")).otherwise(0).alias("example"), "feature")
         .agg(F.round(F.sum("context"), 6).alias("amount"))
     )
-    weights = _fit_weights(exposures.toArrow(), np.append(prior, start.background))
+    ceilings = np.full(prior.size + 1, np.inf)
+    ceilings[start.weights.size : prior.size] = _PRIOR_WEIGHT
+    weights = _fit_weights(exposures.toArrow(), np.append(prior, start.background), ceilings)
     words = sorted({*start.harmless, *harmless.toArrow()["word"].to_pylist()})
     return Lexicon(terms, weights[:-1].reshape(-1, 2), words, float(weights[-1]))
 
@@ -262,7 +267,7 @@ def _innocent_neighbours(hits: DataFrame, at_most: int) -> DataFrame:
     )
 
 
-def _fit_weights(exposures: pa.Table, prior: np.ndarray) -> np.ndarray:
+def _fit_weights(exposures: pa.Table, prior: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
     """The most probable weights under Gamma priors that peak at ``prior``; the problem is concave."""
     exposures = exposures.sort_by([("example", "ascending"), ("feature", "ascending")])
     toxic, examples, features, amounts = (column.to_numpy() for column in exposures.columns)
@@ -279,7 +284,7 @@ def _fit_weights(exposures: pa.Table, prior: np.ndarray) -> np.ndarray:
     while pace > 1e-4:
         missed = np.exp(-totals(weights))
         pull = prior / weights + np.bincount(features, amounts * (missed / (1 - missed))[rows], len(prior))
-        trial = np.maximum(weights * (pull / resistance) ** pace, 1e-9)
+        trial = np.clip(weights * (pull / resistance) ** pace, 1e-9, ceilings)
         if log_posterior(trial) > log_posterior(weights) + 1e-7:
             weights = trial
         else:
