@@ -25,7 +25,7 @@ from clickmill.llm.common.batches import map_chunks, per_text, whole_text
 from clickmill.llm.common.scratch import stored
 from clickmill.llm.common.words import Words, hash_strings, least_shingles, unpunctuated
 from clickmill.llm.identifiers import FORMS, find
-from clickmill.scaling.joins import lookup_join, measured_bytes, narrowed_to
+from clickmill.scaling.joins import lookup_join, measured_bytes, salted_join
 
 # Revealing terms within this size are broadcast; more of them are joined to the texts by shuffle.
 BROADCAST_TERM_BYTES = 16 << 20
@@ -82,12 +82,12 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     entities = together.where(F.col("term").isNull()).select("entity", F.col("witnesses").alias("with_entity"))
     pairs = together.where(F.col("term").isNotNull())
     counts = map_chunks(texts, partial(_document_counts, policy), "term string, count long")
-    terms = narrowed_to(counts, pairs, ["term"]).groupBy("term").agg(F.sum("count").alias("with_term"))
+    terms = counts.groupBy("term").agg(F.sum("count").alias("with_term"))
 
     prior = F.col("with_entity") / max(texts.count(), 1)
     posterior = F.col("witnesses") / (F.col("with_term") - F.col("documents") + F.col("witnesses"))
     return (
-        lookup_join(lookup_join(pairs, entities, ["entity"]), terms, ["term"])
+        lookup_join(salted_join(pairs, terms, ["term"]), entities, ["entity"])
         .groupBy("term")
         .agg(F.max(F.try_divide(F.log(posterior / prior), -F.log(prior))).alias("disclosure"))
         .where(F.round("disclosure", 12) >= policy.max_disclosure)
