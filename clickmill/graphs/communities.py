@@ -4,6 +4,9 @@ Nodes move to the neighbouring community that suits them best. Then each communi
 node and the moves start again on the smaller graph.
 """
 
+import itertools
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,18 @@ from clickmill.graphs.edges import Edges
 from clickmill.session import snapshot
 
 # If all nodes moved at once, neighbours would swap communities for ever.
-_MOVING_PERCENT = 65
+_MOVING_SHARE = 0.65
+
+# Modularity that rises by less than this has stopped rising on its level.
+_TOLERANCE = 1e-3
+
+
+class _Labelling(NamedTuple):
+    """Each node's ``community`` and the one it would ``rather`` be in, and who has most to gain."""
+
+    nodes: DataFrame
+    modularity: float
+    keenest: int | None
 
 
 def _with_loops(edges: DataFrame) -> Edges:
@@ -21,34 +35,59 @@ def _with_loops(edges: DataFrame) -> Edges:
     return Edges(both.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
-def _move(graph: Edges, labels: DataFrame, total_degree: int, seed: int) -> DataFrame:
+def _weigh(graph: Edges, labels: DataFrame, total_degree: int) -> _Labelling:
+    """Let every node compare its community with those of its neighbours."""
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
     offers = graph.attach(labels.select("node", "community"), volumes, "community")
     is_loop = F.col("source") == F.col("target")
-    may_move = F.pmod(F.xxhash64("target", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT
     options = (
         graph.carry(offers)
-        .where(may_move | is_loop)
         .groupBy(F.col("target").alias("node"), "community", "volume")
         .agg(
             F.sum(F.when(~is_loop, F.col("weight")).otherwise(0)).alias("ties"),
-            F.bool_or(is_loop).alias("is_own"),
+            F.sum(F.when(is_loop, F.col("weight"))).alias("loop"),
+        )
+    )
+    is_own, share = F.col("loop").isNotNull(), F.col("degree") / total_degree
+    appeal = F.col("ties") - share * (F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0))
+    nodes = snapshot(
+        graph.attach(options, labels.select("node", "degree"), "node")
+        .groupBy("node", "degree")
+        .agg(
+            F.max(F.when(is_own, F.col("community"))).alias("community"),
+            F.max(F.struct(appeal, is_own, "community"))["community"].alias("rather"),
+            (F.max(appeal) - F.max(F.when(is_own, appeal))).alias("gain"),
+            F.max(F.when(is_own, F.col("ties") + F.col("loop") - share * F.col("volume"))).alias("surplus"),
         )
     )
-    others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
-    gain = F.col("ties") - F.col("degree") * (others / total_degree)
-    best = F.max(F.struct(gain, "is_own", "community"))["community"]
-    weighed = graph.attach(options, labels.select("node", "degree"), "node")
-    return weighed.groupBy("node", "degree").agg(best.alias("community"))
+    keenest = F.max(F.when(F.col("gain") > 1e-9 * total_degree, F.struct("gain", "node")))["node"]
+    surplus, keenest = nodes.agg(F.sum("surplus"), keenest).first()
+    return _Labelling(nodes, (surplus or 0) / total_degree, keenest)
+
 
+def _cluster(graph: Edges, total_degree: int) -> DataFrame | None:
+    """One level: start with every node alone and move until modularity stops rising.
 
-def _cluster(graph: Edges, total_degree: int, seeds: range) -> DataFrame:
-    """One level: start with every node alone and let nodes move once per seed."""
+    Moves that together do harm are undone and tried again with fewer nodes. The keenest node always
+    moves, and on its own it is sure to help. Returns None if no node wants to move at all.
+    """
     degrees = graph.table.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("degree"))
-    labels = degrees.withColumn("community", F.col("node"))
-    for seed in seeds:
-        labels = snapshot(_move(graph, labels, total_degree, seed))
-    return labels.select("node", "community")
+    best = _weigh(graph, degrees.withColumn("community", F.col("node")), total_degree)
+    if best.keenest is None:
+        return None
+    share = _MOVING_SHARE
+    for attempt in itertools.count():
+        draw = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(1 << 50)) + 1
+        moves = (draw <= share * (1 << 50)) | (F.col("node") == best.keenest)
+        moved = best.nodes.withColumn("community", F.when(moves, F.col("rather")).otherwise(F.col("community")))
+        trial = _weigh(graph, moved, total_degree)
+        rise = trial.modularity - best.modularity
+        if rise <= 1e-12:
+            share /= 2
+        elif rise < _TOLERANCE or trial.keenest is None:
+            return trial.nodes.select("node", "community")
+        else:
+            best = trial
 
 
 def _relabel(graph: Edges, labels: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
@@ -58,17 +97,16 @@ def _relabel(graph: Edges, labels: DataFrame, rows: DataFrame, *columns: str) ->
     return rows
 
 
-def communities(edges: DataFrame, levels: int = 3, moves_per_level: int = 4) -> DataFrame:
-    """The ``community`` of each ``node``. The outcome depends on the graph alone.
+def communities(edges: DataFrame) -> DataFrame:
+    """The ``community`` of each ``node``. Levels are added until nothing merges any more.
 
     ``edges`` are ``(source, target, weight)`` with whole weights, each given in both directions.
+    The outcome depends on the graph alone.
     """
     graph = _with_loops(edges)
     total_degree = graph.table.agg(F.sum("weight")).first()[0] or 1
-    labels = membership = _cluster(graph, total_degree, range(moves_per_level))
-    for level in range(1, levels):
-        graph = _with_loops(_relabel(graph, labels, graph.table, "source", "target"))
-        seeds = range(level * moves_per_level, (level + 1) * moves_per_level)
-        labels = _cluster(graph, total_degree, seeds)
+    membership = graph.table.where("source = target").select("source", "target").toDF("node", "community")
+    while (labels := _cluster(graph, total_degree)) is not None:
         membership = snapshot(_relabel(graph, labels, membership, "community"))
+        graph = _with_loops(_relabel(graph, labels, graph.table, "source", "target"))
     return membership.select("node", "community")

@@ -9,3 +9,6 @@ from datetime import date
 
 # The last week of the reporting month is held back from training.
 DEFAULT_CUTOFF = date(2019, 10, 25)
+
+# MLlib insists on a limit to the iterations. With this one, only the tolerance ends a fit.
+UNTIL_CONVERGED = 2**31 - 1

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.models import UNTIL_CONVERGED
 from clickmill.session import materialize
 
 _RIDGE = 1e-3
@@ -22,7 +23,7 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Co
     total, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
-    learner = LogisticRegression(regParam=_RIDGE, tol=1e-5, maxIter=50, family="binomial")
+    learner = LogisticRegression(regParam=_RIDGE, tol=1e-5, maxIter=UNTIL_CONVERGED, family="binomial")
     model = learner.fit(training.withColumn("features", array_to_vector("x")))
     weighted = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))

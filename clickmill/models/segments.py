@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.funnel import STAGE_COUNTS, stage_counts
+from clickmill.models import UNTIL_CONVERGED
 from clickmill.session import materialize
 
 MEASURES = (*STAGE_COUNTS, "active_days")
@@ -27,7 +28,7 @@ def _centres(points: DataFrame, k: int, attempts: int) -> list[list[float]]:
     if len(few) <= k:
         return sorted((row["point"] for row in few), key=sum)
     vectors = points.withColumn("features", array_to_vector("point"))
-    learner = KMeans(k=k, weightCol="users", maxIter=60, tol=5e-3)
+    learner = KMeans(k=k, weightCol="users", maxIter=UNTIL_CONVERGED, tol=5e-3)
     models = (learner.setSeed(seed).fit(vectors) for seed in range(attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)

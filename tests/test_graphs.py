@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickmill.graphs.communities import communities
@@ -64,3 +65,19 @@ def test_loosely_joined_cliques_are_the_communities(spark):
     labels = dict(communities(spark.createDataFrame(edges, EDGES)).collect())
     groups = {frozenset(node for node in labels if labels[node] == label) for label in labels.values()}
     assert groups == set(map(frozenset, cliques))
+
+
+def test_a_sparse_long_tail_is_clustered_nearly_as_well_as_by_its_categories(spark):
+    rng = np.random.default_rng(0)
+    moves = rng.integers(2_000, size=(2, 52_000)) + np.arange(52_000) % 13 * 2_000
+    moves = moves[:, moves[0] != moves[1]]
+    sources, targets = np.hstack([moves, moves[::-1]])
+
+    def modularity(labels):
+        volumes = np.bincount(labels[sources]) / len(sources)
+        return (labels[sources] == labels[targets]).mean() - volumes @ volumes
+
+    edges = pa.table({"source": sources, "target": targets, "weight": np.ones_like(sources)})
+    found, labels = communities(spark.createDataFrame(edges)).toArrow(), np.arange(26_000)
+    labels[found["node"].to_numpy()] = found["community"].to_numpy()
+    assert modularity(labels) >= 0.9 * modularity(np.arange(26_000) // 2_000)
