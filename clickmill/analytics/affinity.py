@@ -1,83 +1,46 @@
 """Products that are viewed or bought together. Every session counts, however long."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.funnel import is_cart, is_purchase, is_view
 from clickmill.scaling import pairs
-from clickmill.scaling.joins import lookup_join
+from clickmill.scaling.joins import lookup_join, narrowed_to
 from clickmill.schemas import SESSION_KEY
 from clickmill.session import materialize
 
-# Products that are in the same giant sessions form a class. Classes are compared with each
-# other, so only as many sessions are treated as giants as keep their number within this bound.
-MAX_CLASSES = 2_048
-
 
 def _session_products(events: DataFrame) -> DataFrame:
     rows = events.where(F.col("user_session").isNotNull())
     return materialize(rows.select(*SESSION_KEY, "product_id").distinct())
 
 
-def _best(rows: DataFrame, keys: list[str], order: list, n: int) -> DataFrame:
-    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col("place") <= n)
-
-
-def _giant_classes(members: DataFrame, oversized: DataFrame) -> DataFrame:
-    """The giants' members, each with its ``class``: its flags for that giant and all larger."""
-    in_giants = lookup_join(members, pairs.giant_sets(oversized, SESSION_KEY), SESSION_KEY)
-    larger_first = Window.partitionBy("product_id").orderBy("giant_no")
-    flags_so_far = F.bit_or(pairs.giant_bit(F.col("giant_no"))).over(larger_first)
-    classed = materialize(in_giants.withColumn("class", flags_so_far))
-    n_classes = classed.groupBy("giant_no").agg(F.count_distinct("class")).collect()
-    n_giants = min((no for no, n in n_classes if n > MAX_CLASSES), default=pairs.MAX_GIANTS)
-    return classed.where(F.col("giant_no") < n_giants)
-
-
-def _partners_in_giants(classed: DataFrame, n: int) -> DataFrame:
-    """For each product, some partners that include its ``n`` best by shared giants alone.
+def _shared_sessions(members: DataFrame, n: int) -> DataFrame:
+    """Exact counts for all pairs of products that can be among a product's best ``n``.
 
-    Take such a partner and the smallest giant that the two share. Whoever beats the partner
-    within that giant, counting only it and larger ones, also beats it overall. So the leaders
-    of each giant suffice; they are the same for a whole class, and come from the lowest ids of
-    each class. One more than ``n`` is kept because a product is not its own partner.
+    Such a partner either shares an ordinary session with the product, or is among its best by giant
+    sessions alone. One more of those is taken, because a product is not its own partner.
     """
-    cell = ["giant_no", "class"]
-    delegates = _best(classed, cell, ["product_id"], n + 1).select(
-        "giant_no", F.col("class").alias("other_class"), F.col("product_id").alias("other_product")
-    )
-    shared = F.bit_count(F.col("class").bitwiseAND(F.col("other_class")))
-    contest = classed.select(*cell).distinct().join(delegates, "giant_no")
-    leaders = _best(contest, cell, [shared.desc(), "other_product"], n + 1)
-    return (
-        lookup_join(classed, leaders.select(*cell, "other_product"), cell)
-        .where(F.col("product_id") != F.col("other_product"))
-        .select(
-            F.least("product_id", "other_product").alias("low"),
-            F.greatest("product_id", "other_product").alias("high"),
-        )
-    )
-
-
-def _shared_sessions(members: DataFrame, n: int) -> DataFrame:
-    """Exact counts for all pairs of products that can be among a product's best ``n``."""
     oversized = pairs.oversized_sets(members, SESSION_KEY)
     shared = F.count("user_session").alias("shared_sessions")
-    if oversized.isEmpty():
+    n_giants = pairs.cheapest_giant_count(members, oversized, SESSION_KEY, "product_id")
+    if not n_giants:
         together = pairs.tiled_pairs(members, oversized, SESSION_KEY, "product_id")
         return together.groupBy("low", "high").agg(shared)
 
-    classed = _giant_classes(members, oversized)
-    ordinary = lookup_join(members, classed.select(*SESSION_KEY).distinct(), SESSION_KEY, "anti")
+    giants = pairs.Giants(members, oversized, SESSION_KEY, "product_id", n_giants)
+    in_giants = (
+        giants.leading_partners(n + 1)
+        .where("item != partner")
+        .select(F.least("item", "partner").alias("low"), F.greatest("item", "partner").alias("high"))
+    )
     counts = (
-        pairs.tiled_pairs(ordinary, oversized, SESSION_KEY, "product_id")
-        .unionByName(_partners_in_giants(classed, n), allowMissingColumns=True)
+        pairs.tiled_pairs(giants.other_members, oversized, SESSION_KEY, "product_id")
+        .unionByName(in_giants, allowMissingColumns=True)
         .groupBy("low", "high")
         .agg(shared)
     )
-    flags = pairs.giant_flags(classed, "product_id")
-    return pairs.add_shared_giants(counts, flags, ["low", "high"], "shared_sessions")
+    return giants.added_to(materialize(counts), ["low", "high"], "shared_sessions")
 
 
 def co_viewed_products(events: DataFrame, n: int = 5) -> DataFrame:
@@ -85,7 +48,7 @@ def co_viewed_products(events: DataFrame, n: int = 5) -> DataFrame:
     members = _session_products(events.where(is_view()))
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("product_id", "other_product")
     partners = _shared_sessions(members, n).select(both_ways, "shared_sessions")
-    best = _best(partners, ["product_id"], [F.desc("shared_sessions"), "other_product"], n)
+    best = pairs.best_rows(partners, ["product_id"], [F.desc("shared_sessions"), "other_product"], n)
     confidence = (F.col("shared_sessions") / F.col("count")).alias("confidence")
     with_totals = best.join(members.groupBy("product_id").count(), "product_id")
     return with_totals.select("product_id", "place", "other_product", "shared_sessions", confidence)
@@ -98,28 +61,29 @@ def _frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     basket. So giants propose no sets; they only add to the counts of those that others propose.
     """
     oversized = pairs.oversized_sets(members, SESSION_KEY)
-    flags = None
-    if not oversized.isEmpty():
-        giants = pairs.giant_sets(oversized, SESSION_KEY, at_most=min_baskets - 1)
-        marked = lookup_join(members, giants, SESSION_KEY, "left")
-        flags = materialize(pairs.giant_flags(marked.dropna(subset="giant_no"), "product_id"))
-        members = marked.where(F.col("giant_no").isNull()).drop("giant_no")
+    giants = None
+    if n_giants := min(oversized.count(), min_baskets - 1):
+        giants = pairs.Giants(members, oversized, SESSION_KEY, "product_id", n_giants)
+        members = giants.other_members
 
     def frequent(occurrences: DataFrame, *items: str) -> DataFrame:
         counts = occurrences.groupBy(*items).agg(F.count("*").alias("n_baskets"))
-        if flags is not None:
-            counts = pairs.add_shared_giants(counts, flags, items, "n_baskets")
+        if giants:
+            counts = giants.added_to(counts, items, "n_baskets")
         return counts.where(F.col("n_baskets") >= min_baskets)
 
     pair = ["product_a", "product_b"]
     twos = pairs.tiled_pairs(members, oversized, SESSION_KEY, "product_id").toDF(*SESSION_KEY, *pair)
     frequent_pairs = materialize(frequent(twos, *pair))
 
-    # A triple joins two frequent pairs of one basket that start with the same product.
+    # A triple joins two frequent pairs of one basket that start with the same product. Their ends
+    # must be a frequent pair too.
     stem = [*SESSION_KEY, "product_a"]
     branches = materialize(lookup_join(twos, frequent_pairs.select(*pair), pair, "semi"))
     threes = pairs.tiled_pairs(branches, pairs.oversized_sets(branches, stem), stem, "product_b")
-    frequent_triples = frequent(threes.toDF(*stem, "product_b", "product_c"), *pair, "product_c")
+    ends = ["product_b", "product_c"]
+    threes = narrowed_to(threes.toDF(*stem, *ends), frequent_pairs.select(*pair).toDF(*ends), ends)
+    frequent_triples = frequent(threes, *pair, "product_c")
     return frequent_pairs.unionByName(frequent_triples, allowMissingColumns=True)
 
 

@@ -9,7 +9,7 @@ from clickmill.graphs.communities import communities
 from clickmill.graphs.edges import Edges
 from clickmill.graphs.pagerank import pagerank
 from clickmill.scaling.joins import lookup_join
-from clickmill.scaling.scans import Fold, time_block, with_preceding
+from clickmill.scaling.scans import Fold, with_hot_block, with_preceding
 from clickmill.schemas import SESSION_KEY
 from clickmill.session import materialize
 
@@ -18,8 +18,8 @@ def _with_previous_step(events: DataFrame) -> DataFrame:
     """Session events, each with the ``previous`` one. At one instant views precede purchases."""
     order = ["event_ts", "buys", "product_id"]
     steps = session_events(events).withColumn("buys", is_purchase()).select(*SESSION_KEY, *order)
-    block = time_block(steps, SESSION_KEY, "event_ts")
-    return with_preceding(steps, SESSION_KEY, block, order, previous=Fold(F.max, F.struct(*order)))
+    steps = with_hot_block(steps, SESSION_KEY, order, "block")
+    return with_preceding(steps, SESSION_KEY, F.col("block"), order, previous=Fold(F.max, F.struct(*order)))
 
 
 def neighbouring_products(events: DataFrame) -> DataFrame:

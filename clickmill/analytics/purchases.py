@@ -9,7 +9,7 @@ from clickmill.functions.numbers import exact_sum, percent
 from clickmill.functions.times import DAY, MICROS, seconds_between
 from clickmill.scaling.joins import join_null_safe, lookup_join
 from clickmill.scaling.quantiles import histogram_percentiles
-from clickmill.scaling.scans import Fold, time_block, with_preceding
+from clickmill.scaling.scans import Fold, with_hot_block, with_preceding
 from clickmill.schemas import SESSION_KEY
 from clickmill.session import materialize, snapshot
 
@@ -56,14 +56,16 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
         .where(F.col("bought_ts").isNull() | (F.col("bought_ts") < F.col("cart.event_ts")))
         .select(*_SESSION_PRODUCT, "cart.*", "n_carts")
     )
-    purchases = rows.where(is_purchase()).select(*_USER_PRODUCT, "event_ts")
+    purchases = rows.where(is_purchase()).select(*_SESSION_PRODUCT, "event_ts")
     is_abandoned = F.col("n_carts").isNotNull()
     # Going back in time, a cart has passed exactly the purchases made at or after it.
+    order = [F.desc("event_ts"), is_abandoned]
+    steps = snapshot(left_behind.unionByName(purchases, allowMissingColumns=True))
     timeline = with_preceding(
-        left_behind.unionByName(purchases, allowMissingColumns=True),
+        with_hot_block(steps, _USER_PRODUCT, order, "block"),
         keys=_USER_PRODUCT,
-        block=-time_block(rows, _USER_PRODUCT, "event_ts"),
-        order=[F.desc("event_ts"), is_abandoned],
+        block=F.col("block"),
+        order=order,
         recovered_ts=Fold(F.min, F.when(~is_abandoned, F.col("event_ts"))),
     )
     last_cart_ts = F.col("event_ts").alias("last_cart_ts")
@@ -103,7 +105,9 @@ def _attribution_timeline(events: DataFrame, purchase: Column, seconds: int) ->
         purchase,
         F.stack(F.lit(2), opens, F.lit(-1), "event_ts", F.lit(1)).alias("event_ts", "side"),
     )
-    views = timed.where(is_view()).select("user_id", "product_id", "event_ts")
+    # Views that differ only in their session must still be able to fall into different blocks.
+    tie_breaker = F.hash("user_session").alias("tie_breaker")
+    views = timed.where(is_view()).select("user_id", "product_id", "event_ts", tie_breaker)
     buyers = timed.where(is_purchase()).select("user_id").distinct()
     buyer_views = lookup_join(views, buyers, ["user_id"], "semi")
     return snapshot(marks.unionByName(buyer_views, allowMissingColumns=True))
@@ -118,14 +122,14 @@ def purchase_attribution(events: DataFrame, seconds: int = 7 * DAY) -> DataFrame
     """
     purchase = F.struct(*_SESSION_PRODUCT, "event_time", "price").alias("purchase")
     timeline = _attribution_timeline(events, purchase, seconds)
-    block = time_block(timeline, ["user_id"], "event_ts")
     is_mark = F.col("side").isNotNull()
+    # At one instant marks come first, and the lowest product comes last, as it wins the tie.
+    order = ["event_ts", ~is_mark, F.desc("product_id")]
+    timeline = with_hot_block(timeline, ["user_id"], order, "block")
     views_so_far = Fold(F.sum, F.when(~is_mark, 1))
 
     def scan(rows: DataFrame, *keys: str, **folds: Fold) -> DataFrame:
-        # At one instant marks come first, and the lowest product comes last, as it wins the tie.
-        order = ["event_ts", ~is_mark, F.desc("product_id")]
-        return with_preceding(rows, keys, block, order, **folds)
+        return with_preceding(rows, keys, F.col("block"), order, **folds)
 
     view = F.when(~is_mark, F.struct("event_ts", F.bitwise_not("product_id"), "product_id"))
     differs = F.col("last_view.product_id") != F.col("product_id")

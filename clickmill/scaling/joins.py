@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from clickmill.session import materialize
 
@@ -25,13 +25,15 @@ def _fixed_bytes(frame: DataFrame) -> int:
 
 
 def measured_bytes(frame: DataFrame) -> int:
-    """An upper estimate of a flat frame's size in memory, measured on all of its rows."""
+    """An upper estimate of a frame's size in memory, measured on all of its rows."""
     width = F.lit(_fixed_bytes(frame))
     for field in frame.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Cannot measure the nested column {field.name}")
         if isinstance(field.dataType, StringType | BinaryType):
             width += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            width += F.coalesce(F.array_size(field.name), F.lit(0)) * _BYTES_PER_FIELD
+        elif not isinstance(field.dataType, AtomicType):
+            raise TypeError(f"Cannot measure the nested column {field.name}")
     return frame.agg(F.sum(width)).collect()[0][0] or 0
 
 
@@ -62,7 +64,7 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     hashes of its keys leaves ``rows`` as they are.
     """
     key_hash = F.xxhash64(*keys)
-    hashes = wanted.select(key_hash.alias("_wanted_hash"))
+    hashes = wanted.select(key_hash.alias("_wanted_hash")).distinct()
     if not fits_broadcast(hashes):
         return rows
     return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted_hash"), "semi")
@@ -80,12 +82,14 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key_hash: min(salts, _MAX_SALTS) for key_hash, salts in heaviest.collect()}
 
 
+def is_listed_hot(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+    """True for the given :func:`hot_keys`; for all keys if there were too many to list."""
+    return F.lit(True) if len(hot) == MAX_HOT_KEYS else F.xxhash64(*keys).isin(list(hot))
+
+
 def may_be_hot(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """True for every key that is too heavy for one task; for all if there are too many to list."""
-    hot = hot_keys(facts, keys)
-    if len(hot) == MAX_HOT_KEYS:
-        return F.lit(True)
-    return F.xxhash64(*keys).isin(list(hot))
+    """True for every key that is too heavy for one task, and perhaps for others."""
+    return is_listed_hot(keys, hot_keys(facts, keys))
 
 
 def _salt_count(keys: Sequence[str], hot: Mapping[int, int]) -> Column:

@@ -1,4 +1,4 @@
-"""Counting which items occur together when a few sets are huge.
+"""Counting which items occur together when some sets are huge.
 
 The pairs of a set grow with the square of its size, and a scraper's session can hold the whole
 catalogue. Such giant sets are never expanded. Each gets one bit, each item the bits of its
@@ -6,16 +6,24 @@ giants, and the giants that two items share are a bitwise AND. The remaining set
 tiles of bounded size.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions.numbers import floor_div
 from clickmill.scaling.joins import lookup_join
-from clickmill.session import materialize
+from clickmill.scaling.scans import with_row_number
+from clickmill.session import materialize, snapshot
 
 TILE_ITEMS = 256
-MAX_GIANTS = 62
+
+_WORD_BITS = 64
+_UNROLLED_WORDS = 16
+
+# Counting one expanded pair costs about as much as comparing so many words of flags.
+_WORDS_PER_PAIR = 20
 
 
 def oversized_sets(members: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -24,33 +32,139 @@ def oversized_sets(members: DataFrame, group: Sequence[str]) -> DataFrame:
     return materialize(sizes.where(F.col("size") > TILE_ITEMS))
 
 
-def giant_sets(oversized: DataFrame, group: Sequence[str], at_most: int = MAX_GIANTS) -> DataFrame:
-    """The largest of the oversized sets, with a ``giant_no`` from 0 by falling size."""
-    order = [F.desc("size"), *group]
-    largest = oversized.orderBy(*order).limit(min(at_most, MAX_GIANTS))
-    return largest.select(*group, (F.row_number().over(Window.orderBy(*order)) - 1).alias("giant_no"))
-
+def best_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+    """The first ``n`` rows of each key, with their ``place``. Tasks apply the limit before the shuffle."""
+    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("place") <= n)
 
-def giant_bit(giant_no: Column) -> Column:
-    """The 64-bit word in which only the bit of one giant is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), giant_no)
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """For rows that are few bytes but much work, whose partitions Spark must not merge."""
+    spark = rows.sparkSession
+    return rows.repartition(spark.sparkContext.defaultParallelism * 4, *keys)
 
-def giant_flags(giant_members: DataFrame, item: str) -> DataFrame:
-    """For each item in a giant, ``flags`` with the bit of every giant that holds it."""
-    return giant_members.groupBy(item).agg(F.bit_or(giant_bit(F.col("giant_no"))).alias("flags"))
 
+def cheapest_giant_count(members: DataFrame, oversized: DataFrame, group: Sequence[str], item: str) -> int:
+    """How many of the largest sets are cheaper to compare by their bits than to expand.
 
-def add_shared_giants(
-    counts: DataFrame, flags: DataFrame, items: Sequence[str], count: str
-) -> DataFrame:
-    """Raise ``count`` by the number of giants that hold all of a row's ``items``."""
-    shared = F.lit(-1)
-    flagged = counts
-    for item in items:
-        flagged = lookup_join(flagged, flags.toDF(item, f"_{item}_flags"), [item], "left")
-        shared = shared.bitwiseAND(F.coalesce(f"_{item}_flags", F.lit(0)))
-    return flagged.withColumn(count, F.col(count) + F.bit_count(shared)).select(*counts.columns)
+    Each doubling of size is tried as the dividing line. Any answer gives the same counts.
+    """
+    tiered = oversized.withColumn("tier", F.floor(F.log2("size")))
+    tiers = sorted(tiered.groupBy("tier").agg(F.count("*"), F.sum(F.pow("size", 2) / 2)).collect(), reverse=True)
+    if not tiers:
+        return 0
+    signatures = (F.bit_xor(F.when(F.col("tier") >= tier, F.xxhash64(*group))).alias(f"_{tier}") for tier, *_ in tiers)
+    by_item = lookup_join(members, tiered, group).groupBy(item).agg(*signatures).drop(item)
+    n_giants, spared, savings = 0, 0.0, {0: 0.0}
+    class_counts = by_item.agg(*map(F.approx_count_distinct, by_item.columns)).first()
+    for (_, n_sets, n_pairs), n_classes in zip(tiers, class_counts):
+        n_giants, spared = n_giants + n_sets, spared + n_pairs
+        savings[n_giants] = spared * _WORDS_PER_PAIR - n_classes**2 * math.ceil(n_giants / _WORD_BITS)
+    return max(savings, key=savings.get)
+
+
+class Giants:
+    """The ``count`` largest of the oversized sets, kept as an array of flag words for each of their items."""
+
+    def __init__(self, members: DataFrame, oversized: DataFrame, group: Sequence[str], item: str, count: int):
+        self._words = math.ceil(count / _WORD_BITS)
+        ranked = with_row_number(oversized, "giant_no", [F.desc("size"), *group])
+        marked = lookup_join(members, ranked.where(F.col("giant_no") <= count).drop("size"), group, "left")
+        self.other_members = marked.where(F.col("giant_no").isNull()).drop("giant_no")
+
+        number = (F.col("giant_no") - 1).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % _WORD_BITS)
+        by_word = (
+            marked.dropna(subset="giant_no")
+            .groupBy(F.col(item).alias("item"), floor_div(number, _WORD_BITS).alias("word"))
+            .agg(F.bit_or(bit).alias("bits"))
+            .groupBy("item")
+            .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bits"))
+        )
+        words = F.sequence(F.lit(0), F.lit(self._words - 1))
+        flags = F.transform(words, lambda word: F.coalesce(F.col("bits")[word], F.lit(0)))
+        self._flags = snapshot(by_word.select("item", flags.alias("flags")))
+
+    def _shared(self, *flags: str) -> Column:
+        """How many giants are set in all the given columns; null if one of them is."""
+
+        def in_word(word: Column | int) -> Column:
+            common = F.col(flags[0])[word]
+            for name in flags[1:]:
+                common = common.bitwiseAND(F.col(name)[word])
+            return F.bit_count(common)
+
+        # Spark compiles a written-out sum, but interprets a lambda.
+        if self._words <= _UNROLLED_WORDS:
+            return sum(map(in_word, range(self._words)))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(self._words - 1)), F.lit(0), lambda n, word: n + in_word(word))
+
+    def added_to(self, counts: DataFrame, items: Sequence[str], count: str) -> DataFrame:
+        """Raise ``count`` by the number of giants that hold all of a row's ``items``."""
+        flagged, names = counts, [f"_{item}_flags" for item in items]
+        for item, name in zip(items, names):
+            flagged = lookup_join(flagged, self._flags.toDF(item, name), [item], "left")
+        raised = F.col(count) + F.coalesce(self._shared(*names), F.lit(0))
+        return flagged.withColumn(count, raised).select(*counts.columns)
+
+    def leading_partners(self, n: int) -> DataFrame:
+        """Each ``item`` with each ``partner`` among its best ``n`` by shared giants, itself included.
+
+        Items with the same flags form a class and have the same partners. Every class first meets the
+        tile of classes with the most giants, which sets the bar that any other partner has to reach. A
+        partner cannot share more giants than it has, so tiles below the bar are never compared.
+        """
+        classes = (
+            best_rows(self._flags, ["flags"], ["item"], n)
+            .groupBy("flags")
+            .agg(F.min("item").alias("class"), F.collect_list("item").alias("delegates"))
+            .withColumn("weight", self._shared("flags"))
+        )
+        classes = with_row_number(classes, "rank", [F.desc("weight"), "class"])
+        classes = snapshot(classes.withColumn("tile", floor_div(F.col("rank") - 1, TILE_ITEMS)))
+        entrants = classes.select("class", "flags")
+        open_bar = {"bar": F.lit(1), "bar_item": F.lit(2**63 - 1)}
+        leaders = snapshot(self._contest(entrants.withColumns({**open_bar, "tile": F.lit(0)}), classes, 1, n))
+
+        if (n_tiles := math.ceil(classes.count() / TILE_ITEMS)) > 1:
+            bars = leaders.where(F.col("place") == n).select("class", "shared", "partner").toDF("class", *open_bar)
+            last_tiles = (
+                classes.where("tile > 0")
+                .groupBy("weight")
+                .agg(F.max("tile").alias("tile"))
+                .select(F.explode(F.sequence(F.lit(1), "weight")).alias("bar"), "tile")
+                .groupBy("bar")
+                .agg(F.max("tile").alias("last_tile"))
+            )
+            barred = entrants.join(bars, "class", "left")
+            barred = barred.withColumns({name: F.coalesce(name, value) for name, value in open_bar.items()})
+            barred = lookup_join(barred, last_tiles, ["bar"])
+            tile = F.explode(F.sequence(F.lit(1), "last_tile"))
+            later = self._contest(barred.withColumn("tile", tile), classes, n_tiles, n)
+            leaders = best_rows(leaders.unionByName(later), ["class"], [F.desc("shared"), "partner"], n)
+        by_flags = leaders.join(entrants, "class").groupBy("flags").agg(F.collect_list("partner").alias("partners"))
+        return lookup_join(self._flags, by_flags, ["flags"]).select("item", F.explode("partners").alias("partner"))
+
+    def _contest(self, entrants: DataFrame, classes: DataFrame, n_tiles: int, n: int) -> DataFrame:
+        """Each entering class's best ``n`` partners in its ``tile`` that reach its bar."""
+        lanes = math.ceil(classes.sparkSession.sparkContext.defaultParallelism * 16 / n_tiles)
+        lane = F.pmod(F.xxhash64("class"), F.lit(lanes)).cast("int")
+        entrants = entrants.withColumns({"lane": lane, "tile": F.col("tile").cast("long")})
+        rivals = classes.where(F.col("tile") < n_tiles).select(
+            "tile",
+            F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
+            F.col("class").alias("rival"),
+            F.col("flags").alias("rival_flags"),
+            "delegates",
+        )
+        contest = (
+            _spread(entrants, "tile", "lane")
+            .join(_spread(rivals, "tile", "lane").hint("shuffle_hash"), ["tile", "lane"])
+            .withColumn("shared", self._shared("flags", "rival_flags"))
+            .where(F.col("shared") >= F.col("bar") + (F.col("rival") > F.col("bar_item")).cast("int"))
+            .select("class", "shared", F.explode("delegates").alias("partner"))
+        )
+        return best_rows(contest, ["class"], [F.desc("shared"), "partner"], n)
 
 
 def tiled_pairs(
@@ -81,10 +195,8 @@ def tiled_pairs(
             F.col("tile").alias("other_tile"),
             F.col("items").alias("other_items"),
         )
-        # Tile pairs are few bytes but much work, so Spark must not merge their partitions.
-        tasks = members.sparkSession.sparkContext.defaultParallelism * 4
         tile_pairs = tiles.where(F.col("tiles") > 1).join(partners, [*group, "tile"])
-        pairs = pairs.unionByName(expand(tile_pairs.repartition(tasks, *group, "tile", "other_tile")))
+        pairs = pairs.unionByName(expand(_spread(tile_pairs, *group, "tile", "other_tile")))
     return pairs.select(
         *group, F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import MINUTE, time_slot
-from clickmill.scaling.joins import may_be_hot
+from clickmill.scaling.joins import hot_keys, is_listed_hot, may_be_hot
 from clickmill.session import materialize
 
 _SERIAL_BLOCK_BITS = 17
@@ -31,7 +31,10 @@ def serial_block(serial: str) -> Column:
 
 
 def time_block(rows: DataFrame, keys: Sequence[str], instant: str) -> Column:
-    """The minute of ``instant`` for keys that are hot in ``rows``; other keys stay whole."""
+    """The minute of ``instant`` for keys that are hot in ``rows``; other keys stay whole.
+
+    Only for scans over one row per key and instant. Others need :func:`with_hot_block`.
+    """
     return F.when(may_be_hot(rows, keys), time_slot(instant, MINUTE))
 
 
@@ -79,6 +82,20 @@ def with_range_block(rows: DataFrame, order: Sequence[Column | str], name: str)
     return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
 
 
+def with_hot_block(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """:func:`with_range_block` for the hot keys alone; the rows of other keys get null.
+
+    Cuts can fall anywhere in ``order``, even between rows that tie in it but differ otherwise. So a
+    robot is spread over many tasks even if all its events carry the same instant.
+    """
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return rows.withColumn(name, F.lit(None).cast("int"))
+    is_hot = is_listed_hot(keys, hot)
+    blocked = with_range_block(rows.where(is_hot), [*keys, *order, F.xxhash64(*rows.columns)], name)
+    return rows.where(~is_hot).unionByName(blocked, allowMissingColumns=True)
+
+
 def with_row_number(
     rows: DataFrame, name: str, order: Sequence[Column | str], keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -92,3 +92,11 @@ def test_blockwise_percentiles_equal_sparks_own(skewed):
     own = (f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY value) AS {n}" for n, p in percents.items())
     expected = rows.groupBy("key").agg(*map(F.expr, own))
     assert_same_rows(exact_percentiles(rows, ["key"], "value", percents), expected)
+
+
+def test_a_key_that_is_hot_at_one_instant_is_cut_and_others_are_not(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
+    blocked = scans.with_hot_block(skewed.withColumn("instant", F.lit(0)), ["key"], ["instant"], "block")
+    sizes = tuples(blocked.dropna(subset="block").groupBy("key", "block").count(), "key", "count")
+    assert {key for key, _ in sizes} == {0}
+    assert sizes[-1][1] < skewed.where("key = 0").count() / 2

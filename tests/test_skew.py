@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from clickmill.analytics import affinity
 from clickmill.menu import all_queries
+from clickmill.scaling import pairs
 from tests.support.ahead import run_ahead
 from tests.support.awkward import awkward_folder
 from tests.support.rows import data_folder, event
@@ -35,6 +35,7 @@ WITH_HOT_KEYS = [
     "user_order_audit",
 ]
 CASES = [*((name, "giants") for name in WITH_GIANTS), *((name, "awkward") for name in WITH_HOT_KEYS)]
+CASES += [(name, "stuck clock") for name in ("abandoned_carts", "purchase_attribution", "purchase_chain_probability")]
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -52,7 +53,14 @@ def folders(tmp_path_factory):
         for product in rng.sample(range(50), size)
         for event_type in ("view", "cart")
     ]
+    stuck_clock = [
+        event(rng.choice([50, 50, rng.randrange(100)]), event_type, user_session=f"s{session}", product_id=product)
+        for session in range(12)
+        for product in range(8)
+        for event_type in rng.sample(["view", "cart", "purchase"], rng.randint(1, 2))
+    ]
     return {
+        "stuck clock": data_folder(tmp_path_factory.mktemp("stuck"), silver_events=stuck_clock),
         "awkward": awkward_folder(tmp_path_factory.mktemp("awkward"), seed=4),
         "giants": data_folder(tmp_path_factory.mktemp("giants"), silver_events=sessions_of_all_sizes),
     }
@@ -68,7 +76,22 @@ def test_results_stay_exact(result, folders, name, data):
     assert_right(name, result(name, data), folders[data])
 
 
-def test_giants_with_too_many_classes_of_products_still_count(spark, folders, monkeypatch):
-    monkeypatch.setattr(affinity, "MAX_CLASSES", 3)
-    partners = all_queries()["co_viewed_products"](spark, folders["giants"])
-    assert_right("co_viewed_products", partners.toArrow(), folders["giants"])
+@pytest.mark.parametrize(("n_giants", "unrolled_words"), [(150, 16), (70, 1), (3, 16)])
+def test_any_number_of_overlapping_giants_gives_the_same_partners(
+    spark, tmp_path, monkeypatch, n_giants, unrolled_words
+):
+    rng = random.Random(6)
+    views = [
+        event(0, user_session=f"s{session}", product_id=product)
+        for session in range(150)
+        for product in rng.sample(range(rng.choice([12, 90])), rng.randint(4, 12))
+    ]
+    monkeypatch.setattr(pairs, "cheapest_giant_count", lambda *_: n_giants)
+    monkeypatch.setattr(pairs, "_UNROLLED_WORDS", unrolled_words)
+    folder = data_folder(tmp_path, silver_events=views)
+    assert_right("co_viewed_products", all_queries()["co_viewed_products"](spark, folder).toArrow(), folder)
+
+
+def test_all_of_many_scrapers_are_spared_from_expansion(spark):
+    members = spark.range(100 * 4_000).selectExpr("id % 100 AS session", "id div 100 AS item").where("hash(id) > 0")
+    assert pairs.cheapest_giant_count(members, pairs.oversized_sets(members, ["session"]), ["session"], "item") == 100
