@@ -65,7 +65,8 @@ def sums(codes: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
 
 def positions_in(values: np.ndarray | pa.Array, known: np.ndarray | pa.Array) -> np.ndarray:
     """Where each value first stands in ``known``, or -1."""
-    return pc.index_in(values, pa.array(known)).fill_null(-1).to_numpy()
+    known = known if isinstance(known, pa.Array) else pa.array(known)
+    return pc.index_in(values, known).fill_null(-1).to_numpy()
 
 
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ import numpy as np
 # The search ends within this share of the proven lower bound, or within half a sequence of it.
 _GAP = 1e-4
 _EPSILON = 1e-9
+_FIRST_TRUST = 1 / 64
 
 
 class Plan(NamedTuple):
@@ -61,29 +62,39 @@ def relaxed_solution(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
     """The patterns and fractional uses that meet the demand with the fewest sequences.
 
     This is the revised simplex method, starting from patterns of one class each. Its dual values price
-    the classes, and a pattern that is worth more than one sequence enters the basis.
+    the classes, and a pattern that is worth more than one sequence enters the basis. The duals swing
+    wildly, so patterns are sought at a blend of them and of prices by length, for as long as that finds
+    any (Wentges, 1997).
     """
     basis = np.diag(capacity // widths)
+    inverse = np.diag(1 / np.diag(basis))
     # An irregular trace of extra demand breaks the ties on which the simplex method could cycle.
     demand = demand + np.random.default_rng(0).uniform(1e-7, 1e-6, len(widths))
-    amounts, bound = demand / np.diag(basis), demand @ widths / capacity
+    amounts, bound, trust = demand / np.diag(basis), demand @ widths / capacity, _FIRST_TRUST
     while amounts.sum() - bound > max(_GAP * bound, 0.5):
-        inverse = np.linalg.inv(basis.T)
-        prices = inverse.sum(axis=0)
+        prices = trust * inverse.sum(axis=0) + (1 - trust) * widths / capacity
         offers = priced_patterns(widths, prices, capacity)
-        bound = max(bound, amounts.sum() / (offers @ prices).max())
-        while (worth := offers @ inverse.sum(axis=0)).max() > 1 + _GAP / 10:
-            entering = offers[worth.argmax()]
-            direction = inverse @ entering
+        bound, pivots = max(bound, demand @ prices / _times(offers, prices).max()), 0
+        while (worth := _times(offers, inverse.sum(axis=0))).max() > 1 + _GAP / 10:
+            entering, pivots = offers[worth.argmax()], pivots + 1
+            direction = _times(inverse, entering)
             shrinking = np.flatnonzero(direction > 1e-7)
             leaving = shrinking[np.argmin(amounts[shrinking] / direction[shrinking])]
             step, row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
             amounts = np.maximum(amounts - step * direction, 0)
-            inverse -= np.outer(direction, row)
+            inverse -= direction[:, None] * row
             amounts[leaving], inverse[leaving], basis[leaving] = step, row, entering
+        if not pivots and trust == 1:
+            break
+        trust = trust if pivots else min(2 * trust, 1)
     return basis, amounts
 
 
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Without BLAS, whose threads make thousands of small products crawl on a busy machine."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
 def priced_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each class, the most valuable pattern that holds it, from one unbounded knapsack table."""
     best, last_added = np.zeros(capacity + 1), np.full(capacity + 1, -1)

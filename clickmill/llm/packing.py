@@ -6,6 +6,7 @@ each length class are then ranked, and a piece's rank says which pattern, sequen
 """
 
 import os
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickmill.llm.common.arrays import binary_array, binary_buffers, offsets_of, ranges
+from clickmill.llm.common.arrays import binary_array, binary_buffers, offsets_of, positions_in, ranges
 from clickmill.llm.common.batches import id_and_text, map_chunks
 from clickmill.llm.common.scratch import stored
 from clickmill.llm.common.words import Words
@@ -26,8 +27,9 @@ from clickmill.scaling.scans import with_row_number
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 400_000
-_STRINGS_AT_ONCE = 10_000
+_REMEMBERED_WORDS = 500_000
+_WORDS_PER_CALL = 256
+_MARKER = " ~ "
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -76,7 +78,8 @@ class _Encoder:
     """A task's tokenizer, with the ids of the words that it has met."""
 
     def __init__(self, definition: Broadcast, by_word: bool) -> None:
-        self._definition, self._by_word, self._known = definition, by_word, {}
+        self._definition, self._by_word = definition, by_word
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -85,31 +88,56 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _packed_ids(self, strings: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for start in range(0, len(strings), _STRINGS_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                strings[start : start + _STRINGS_AT_ONCE], add_special_tokens=False
-            )
-        ]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _one_by_one(self, strings: Sequence[str]) -> pa.Array:
+        return pa.array([self._ids(string).tobytes() for string in strings], pa.large_binary())
+
+    def _in_one_call(self, words: Sequence[str]) -> pa.Array:
+        """Each word's ids, told apart by a marker between the words unless that is ambiguous."""
+        marker, ids = self._ids(_MARKER), self._ids(_MARKER.join([*words, ""]))
+        if len(marker) != 1 or len(ends := np.flatnonzero(ids == marker)) != len(words):
+            return self._one_by_one(words)
+        offsets = np.append(0, ends - np.arange(len(ends))) * ID_TYPE.itemsize
+        return binary_array(np.delete(ids, ends).view(np.uint8), offsets)
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        known_words, known_ids = self._known_words[:_REMEMBERED_WORDS], self._known_ids[:_REMEMBERED_WORDS]
+        met, places = positions_in(known_words, words), np.full(len(words), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(known_words) + np.arange(len(new))
+        spelt = new.cast(pa.string()).to_numpy(zero_copy_only=False)
+        new_ids = (self._in_one_call(spelt[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL))
+        self._known_words = pa.concat_arrays([known_words, new])
+        self._known_ids = pa.concat_arrays([known_ids, *new_ids])
+        return self._known_ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and each text's offset among them."""
         if not self._by_word:
-            data, offsets = binary_buffers(pa.array(self._packed_ids(texts.to_pylist()), pa.large_binary()))
+            data, offsets = binary_buffers(self._one_by_one(texts.to_pylist()))
             return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
-        words = Words(texts)
-        spellings = words.vocabulary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in spellings if word not in self._known]
-        self._known.update(zip(new, self._packed_ids(new)))
-        by_code = pa.array([self._known[word] for word in spellings], pa.large_binary())
-        data, offsets = binary_buffers(by_code.take(words.codes))
+        is_lenient = np.array_equal(self._ids("Ab, Cd."), self._ids("ab , cd ."))
+        words = Words(_with_fewer_spellings(texts) if is_lenient else texts)
+        data, offsets = binary_buffers(self._ids_of_words(words.vocabulary).take(words.codes))
         return data.view(ID_TYPE), offsets[words.offsets] // ID_TYPE.itemsize
 
 
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Lower-case ASCII initials and set closing stops and commas apart, for a tokenizer that does so anyway."""
+    words = Words(texts)
+    data, marks = words.data.copy(), words.ends - 1
+
+    def is_letter(places: np.ndarray) -> np.ndarray:
+        return (data[places] | 0x20) - np.uint8(ord("a")) < 26
+
+    data[words.starts[is_letter(words.starts) & is_letter(words.starts + 1)]] |= 0x20
+    marks = marks[np.isin(data[marks], list(b".,")) & is_letter(marks - 1)]
+    return binary_array(np.insert(data, marks, 0x20), words.text_starts + np.searchsorted(marks, words.text_starts))
+
+
 def place_pieces(pieces: DataFrame, capacity: int = 2048, max_classes: int = 256) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; both are gapless from 0.
 

@@ -47,7 +47,7 @@ def test_little_padding_at_any_size(copies):
 
 @pytest.mark.parametrize("vocabulary", [WORD_BPE, Vocabulary("byte_bpe_50k.json", 50_256)], ids=["words", "bytes"])
 def test_every_document_can_be_read_back_from_the_sequences(spark, many_groups, vocabulary):
-    tricky = "It's  ΟΔΟΣ İ é ́x a<|endoftext|>b <|startoftext|> '\ts 12\x0b3 ~ a~"
+    tricky = "It's  ΟΔΟΣ İ é ́x a<|endoftext|>b <|startoftext|> '\ts 12\x0b3 ~ a~ J\u030c It'S. a., .a. Ab,"
     texts = [*patchwork(8, 30), tricky]
     placed = place_pieces(cut_pieces(documents(spark, enumerate(texts)), vocabulary, 100), 100, 20).cache()
     sequences = {row.sequence_id: row for row in build_sequences(placed, 100, pad_id=7).collect()}
