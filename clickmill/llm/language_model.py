@@ -244,7 +244,8 @@ def _seat_root(
         _, ids, more_in_context, more_customers = receive(parcels, 3)
         in_context += sums(layout.places(ids), more_in_context, len(counts))
         customers += sums(layout.places(ids), more_customers, len(counts))
-        at_root = sampler.root.draw_tables(customers, np.full(len(counts), weight), sampler.random(sweep, "seat", group))
+        random = sampler.random(sweep, "seat", group)
+        at_root = sampler.root.draw_tables(customers, np.full(len(counts), weight), random)
         mass = _draw_masses(sampler, sweep, group, customers, at_root).sum()
         state = pack([counts, in_context, customers, at_root])
         return _row(key, state=state, customers=customers.sum(), tables=at_root.sum(), mass=mass)

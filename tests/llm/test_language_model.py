@@ -81,7 +81,8 @@ def test_counts_and_scores_over_many_groups_equal_the_closed_form(spark, many_gr
     for row in found:
         own = [counts[token] for token in tokens_of(dict(rows)[row.doc_id])]
         assert row[1:5] == (bool((row.doc_id or 0) % 4), len(own), np.count_nonzero(own), total)
-        assert row.unigram_score == pytest.approx(sum(math.log10((c + 0.1) / (total + 0.1 * (len(counts) + 1))) for c in own))
+        smoothed = ((count + 0.1) / (total + 0.1 * (len(counts) + 1)) for count in own)
+        assert row.unigram_score == pytest.approx(sum(map(math.log10, smoothed)))
         assert row.score == pytest.approx(sum(math.log10((c + unseen) / total) for c in own), rel=1e-5)
 
 

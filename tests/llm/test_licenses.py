@@ -37,7 +37,7 @@ def test_the_alignment_is_as_good_as_plain_dynamic_programming():
 
 def test_every_template_is_told_from_its_look_alikes(spark, many_groups):
     rng = random.Random(11)
-    texts = [f"{prose(rng, n % 3 * 20)} {wording(template)} {prose(rng, n % 2 * 9)}" for n, template in enumerate(TEMPLATES)]
+    texts = [f"{prose(rng, n % 3 * 20)} {wording(own)} {prose(rng, n % 2 * 9)}" for n, own in enumerate(TEMPLATES)]
     found = by_id(scan_licenses(documents(spark, enumerate(texts))))
     for doc_id, template in enumerate(TEMPLATES):
         row = found[doc_id]

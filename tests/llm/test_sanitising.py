@@ -36,7 +36,8 @@ def plain_spans(text):
 
 def test_identifiers_equal_the_plain_patterns(spark, many_groups):
     rng = random.Random(6)
-    bits = [*"@.-+_ (é\n٣7", "a@example.org", "192.0.2.1", "1.2.3.256", "0001", "4111 1111 1111 1111", "+1 555 010 0199"]
+    identifiers = ["a@example.org", "192.0.2.1", "4111 1111 1111 1111", "+1 555 010 0199"]
+    bits = [*identifiers, *"@.-+_ (é\n٣7", "1.2.3.256", "0001"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(bits, k=rng.randrange(12))) for _ in range(1_500))]
     found = by_id(personal_spans(documents(spark, enumerate(texts)), Policy(min_witnesses=10_000)))
     for doc_id, text in enumerate(texts):
@@ -61,7 +62,8 @@ def test_disclosure_is_mutual_information_over_information_content(spark, town):
     found = dict(revealing_terms(documents(spark, town)).collect())
     partly = math.log((4 / 5) / (4 / 100)) / -math.log(4 / 100)
     assert found == pytest.approx({"quorvath": partly, "xandle": 1, "x*": 1, "at": 1, "a*": partly})
-    assert set(dict(revealing_terms(documents(spark, town), Policy(max_disclosure=1)).collect())) == {"xandle", "x*", "at"}
+    wholly = revealing_terms(documents(spark, town), Policy(max_disclosure=1))
+    assert set(dict(wholly.collect())) == {"xandle", "x*", "at"}
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1], ids=["broadcast", "shuffled"])
@@ -77,7 +79,8 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark, town, monk
 def test_protected_words_and_a_taxonomy(spark):
     texts = ["she takes zorbex for Gloomitis", "gloomitis for she takes zorbex", *["she takes medicine for"] * 20]
     policy = Policy(protected=("gloomitis",), broader={"zorbex": "medicine"})
-    assert by_id(sanitise(documents(spark, enumerate(texts)), policy))[0]["text"] == "she takes medicine for [PROTECTED]"
+    found = by_id(sanitise(documents(spark, enumerate(texts)), policy))
+    assert found[0]["text"] == "she takes medicine for [PROTECTED]"
 
 
 def test_copies_are_one_witness_and_rows_keep_their_columns(spark):
