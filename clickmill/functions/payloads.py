@@ -1,8 +1,9 @@
 """Strict reading of JSON message payloads.
 
 Left to itself ``from_json`` accepts single quotes and trailing garbage, takes the text "NaN" for
-a number, and keeps an earlier value when a repeated field has the wrong type. These expressions
-close those gaps, and can tell a wrongly typed field from a missing one.
+a number, accepts a bare Infinity, respells a number in a text field, and keeps an earlier value
+when a repeated field has the wrong type. These expressions close those gaps, and can tell a
+wrongly typed field from a missing one.
 """
 
 from collections.abc import Callable
@@ -27,9 +28,21 @@ _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _PLAIN_TEXT = r'(: ?")[^"\\\x00-\x1f]*+(")'
 _PLAIN_NUMBER = r"(: ?[1-9])\d*+(?:\.\d++)?(?=[,}])"
 
+# Outside strings, a capital I can only be part of Infinity or INF, which are not JSON.
+_BARE_INFINITY = rf'(?s)\A(?:"{_STRING_CONTENT}"|[^"I]++)*+I'
+
+# All up to the next number outside a string, and that number.
+_NEXT_BARE_NUMBER = rf'(?s)\G((?:"{_STRING_CONTENT}"|[^"\dN-]++)*+)(NaN|-?\d[\d.eE+-]*+)'
+
+# What the parser makes of a bare number in a text field.
+_RESPELT_NUMBER = r'\A(?:-?\d[\d.E-]*+|"(?:NaN|-?Infinity)")\z'
+
 
 def _text(payload: Column) -> Column:
-    return F.try_validate_utf8(payload.cast("string"))
+    """A payload as text, or null if it cannot be JSON because of its encoding or a bare infinity."""
+    text = payload.cast("string")
+    has_infinity = (text.contains("Inf") | text.contains("INF")) & text.rlike(_BARE_INFINITY)
+    return F.when(~has_infinity, F.try_validate_utf8(text))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -70,12 +83,29 @@ def is_given(value: Column) -> Column:
 
 
 NUMBER_READERS = {**dict.fromkeys(ID_FIELDS, json_integer), "price": json_number}
+_TEXTS = [name for name in PAYLOAD.names if name not in NUMBER_READERS]
+
+
+def _may_be_respelt(text: Column) -> Column:
+    # Such a text sorts before all letters, which spares most texts the pattern.
+    return F.coalesce((text < ":") & text.rlike(_RESPELT_NUMBER), F.lit(False))
 
 
 def as_sent(payload: Column) -> Column:
-    """The declared fields of a JSON object, with the numbers as variants of whatever was sent."""
+    """The declared fields of a JSON object, with the numbers as variants of whatever was sent.
+
+    A number in a text field is taken from a copy of the payload in which all numbers are quoted.
+    """
     fields = (f"{name}:{'variant' if name in NUMBER_READERS else 'string'}" for name in PAYLOAD.names)
-    return _parse_object(payload, f"struct<{','.join(fields)}>")
+    quoted = F.regexp_replace(_text(payload), _NEXT_BARE_NUMBER, '$1"$2"')
+
+    def choose(parsed: Column) -> Column:
+        sent, written = parsed[0], parsed[1]
+        texts = {name: F.when(_may_be_respelt(sent[name]), written[name]).otherwise(sent[name]) for name in _TEXTS}
+        return F.when(sent.isNotNull(), F.struct(*(texts.get(name, sent[name]).alias(name) for name in PAYLOAD.names)))
+
+    versions, object_type = F.array(payload.cast("string"), quoted), f"struct<{','.join(fields)}>"
+    return _once(F.transform(versions, lambda text: _parse_object(text, object_type)), choose)
 
 
 def _retyped(sent: Column) -> Column:
@@ -94,6 +124,7 @@ def decode_payload(payload: Column) -> Column:
 
     def decoded(event: Column) -> Column:
         is_sound = event.isNotNull() & (event["price"].isNull() | is_finite(event["price"]))
+        is_sound &= ~F.exists(F.array(*(event[name] for name in _TEXTS)), _may_be_respelt)
         second_look = _once(as_sent(payload), _retyped)
         return F.when(is_sound, event.withField("lost_number", F.lit(False))).otherwise(second_look)
 
