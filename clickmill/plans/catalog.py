@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StructType, TimestampType
 from clickmill.functions.validity import has_usable_price
 from clickmill.schemas import BRONZE, LOG_POSITION, extend
 from clickmill.session import materialize
-from clickmill.sources import parquet
+from clickmill.sources.deltas import DeltaTable
 
 ATTRIBUTES = ("price", "category_id", "category_code", "brand")
 
@@ -34,10 +34,15 @@ def _latest(sightings: DataFrame) -> DataFrame:
     return products.withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(_BUCKETS)))
 
 
+def _table(path: str) -> DeltaTable:
+    return DeltaTable(path, _STORED, "bucket", _latest)
+
+
 def upsert_products(bronze: DataFrame, path: str) -> None:
     """Fold a batch of landed rows into the product table, without rereading earlier events.
 
-    Only minima and maxima are kept, so batches may come in any order and more than once.
+    Only minima and maxima are kept, so batches may come in any order and more than once. A batch
+    writes one row for each of its own products.
     """
     usable = bronze.where(has_usable_price()).dropna(subset=["product_id", "event_ts"])
     sightings = usable.select(
@@ -46,14 +51,11 @@ def upsert_products(bronze: DataFrame, path: str) -> None:
         F.col("event_ts").alias("first_seen"),
         F.col("event_ts").alias("last_seen"),
     )
-    news = materialize(_latest(sightings))
-    stored = parquet.read_or_empty(bronze.sparkSession, path, _STORED)
-    touched = stored.where(parquet.is_among("bucket", parquet.partition_values(news, "bucket")))
-    parquet.replace_partitions(_latest(touched.unionByName(news)), path, by="bucket")
+    _table(path).append(materialize(_latest(sightings)))
 
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:
     """Each product's last known attributes, and when it was first and last seen."""
-    return parquet.read_parquet(spark, path, _STORED).select(
+    return _table(path).read(spark).select(
         "product_id", *(F.col(a)[a].alias(a) for a in ATTRIBUTES), "first_seen", "last_seen"
     )

@@ -12,7 +12,7 @@ from clickmill.operators.profiling import daily_volume
 from clickmill.scaling.joins import lookup_join
 from clickmill.session import materialize
 from clickmill.sources import filesystem
-from clickmill.sources.parquet import read_parquet
+from clickmill.sources.parquet import read_parquet, stored_schema
 
 log = logging.getLogger(__name__)
 
@@ -58,14 +58,14 @@ def compact_table(
 ) -> str:
     """Put a compacted copy in the table's place, and return where the old files now lie.
 
-    The copy takes over only if every date has as many rows as before. The old files are kept
-    for a rollback. No job may write to the table meanwhile. Landing can go on afterwards, but a
-    stream that reads the table would take the new files for new rows.
+    The copy has every stored column, declared in ``schema`` or not, and takes over only if every date
+    has as many rows as before. The old files are kept for a rollback. No job may write to the table
+    meanwhile, but landing can go on afterwards.
     """
     path = path.rstrip("/")
     run = uuid.uuid4().hex
     copy, retired = f"{path}.compacting-{run}", f"{path}.retired-{run}"
-    write_large_files(read_parquet(spark, path, schema), copy, rows_per_file)
+    write_large_files(read_parquet(spark, path, stored_schema(spark, path, schema)), copy, rows_per_file)
 
     before, after = (dict(daily_volume(read_parquet(spark, p, schema)).collect()) for p in (path, copy))
     if before != after:

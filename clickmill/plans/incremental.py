@@ -1,4 +1,4 @@
-"""Updating the silver table in place, at a cost that follows the change instead of the table."""
+"""Every way of writing the silver table: whole, by date, or at a cost that follows the change."""
 
 from collections.abc import Collection
 from datetime import date
@@ -16,9 +16,9 @@ from clickmill.session import materialize, snapshot
 from clickmill.sources import filesystem, parquet
 from clickmill.sources.upsert import REMOVED, upsert
 
-# A silver table that takes merges also records where each event stood in the log, how it got
-# into the table (kept, inserted or replaced), and whether it lies under another date than its
-# event_time states. Readers that declare the plain silver schema don't see these columns.
+# So that it can take merges, a stored silver table also records where each event stood in the log,
+# how it got into the table (kept, inserted or replaced), and whether it lies under another date than
+# its event_time states. Readers that declare the plain silver schema don't see these columns.
 TRACKED_SILVER = extend(
     SILVER,
     kafka_partition=IntegerType(),
@@ -28,6 +28,10 @@ TRACKED_SILVER = extend(
 )
 
 
+class UnknownPosition(RuntimeError):
+    """A stored event has no log position, so nothing says whether a new copy should displace it."""
+
+
 def _stated_date() -> Column:
     return utc_date(parse_event_time(F.col("event_time")))
 
@@ -51,8 +55,8 @@ def _possible_copies(events: DataFrame, path: str) -> DataFrame:
     return narrowed_to(suspects, events, EVENT_KEY)
 
 
-def start_tracked_silver(bronze: DataFrame, path: str) -> None:
-    """Replace ``path`` with a silver table into which later rows can be merged."""
+def rebuild_silver(bronze: DataFrame, path: str) -> None:
+    """Replace ``path`` with the clean events of ``bronze``."""
     parquet.replace_table(_tracked_events(bronze, "kept"), path)
 
 
@@ -60,18 +64,21 @@ def merge_events(bronze: DataFrame, path: str) -> None:
     """Merge newly landed rows, leaving the events that a full rebuild would give.
 
     New events are appended. A date is rewritten only if a copy from earlier in the log displaces
-    one of its rows.
+    one of its rows. Nothing is written if a copy meets a row that was stored without its position.
     """
     incoming = snapshot(_tracked_events(bronze, "inserted"))
     stored = _possible_copies(incoming, path).select(
         *EVENT_KEY, F.struct(*LOG_POSITION).alias("old_position"), F.col("event_date").alias("old_date")
     )
     is_new = F.col("old_position").isNull()
+    is_undecided = ~is_new & F.col("old_position.kafka_offset").isNull()
     winners = snapshot(
         join_null_safe(incoming, stored, EVENT_KEY, "left")
-        .where(is_new | (F.struct(*LOG_POSITION) < F.col("old_position")))
+        .where(is_new | is_undecided | (F.struct(*LOG_POSITION) < F.col("old_position")))
         .withColumn("outcome", F.when(is_new, "inserted").otherwise("replaced"))
     )
+    if not winners.where(is_undecided).isEmpty():
+        raise UnknownPosition(f"{path} holds events without a log position; rebuild or backfill it first")
     replacements = winners.where(~is_new).withColumn(REMOVED, F.lit(False))
     displaced = replacements.withColumns({"event_date": F.col("old_date"), REMOVED: F.lit(True)})
     upsert(replacements.union(displaced).select(*TRACKED_SILVER.names, REMOVED), path, EVENT_KEY)
@@ -95,4 +102,4 @@ def backfill_dates(bronze: DataFrame, path: str, dates: Collection[date | None])
     """
     landed = bronze.where(parquet.is_among("event_date", dates))
     barren = set(dates) - parquet.partition_values(landed.where(is_valid()))
-    parquet.replace_partitions(clean_events(landed), path, emptied=barren)
+    parquet.replace_partitions(_tracked_events(landed, "kept"), path, emptied=barren)

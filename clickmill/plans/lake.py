@@ -37,5 +37,5 @@ class Lake:
         return f"{self.root}/incremental/day_totals"
 
     def progress(self, stage: str) -> str:
-        """The landed rows per date that a stage of the incremental runs has caught up with."""
+        """The rows per date and layer that a stage of the incremental runs has caught up with."""
         return f"{self.root}/incremental/{stage}"

@@ -1,35 +1,32 @@
 """Jobs that rebuild the silver and gold tables. Each returns its table as stored."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from clickmill.operators import cleaning, metrics, profiling
+from clickmill.plans.incremental import rebuild_silver
 from clickmill.schemas import CATEGORY_FUNNEL, DAILY_METRICS, SILVER
 from clickmill.session import materialize
 from clickmill.sources import parquet
 
-log = logging.getLogger(__name__)
-
 
 def report_volume(bronze: DataFrame) -> DataFrame:
     """Show the landed rows of the first dates, and return those of all dates."""
     volume = materialize(profiling.volume_report(bronze))
-    metrics.first_days(volume).show(metrics.DAYS_SHOWN)
+    metrics.first_days(volume).show(metrics.DAYS_SHOWN, truncate=False)
     return volume
 
 
 def build_silver(bronze: DataFrame, path: str) -> DataFrame:
-    """Replace the silver table with the clean events of ``bronze``, and log what was dropped.
+    """Replace the silver table with the clean events of ``bronze``, and print what was dropped.
 
     The counts come from the stored tables, so the events are deduplicated only once.
     """
-    parquet.replace_table(cleaning.clean_events(bronze), path)
+    rebuild_silver(bronze, path)
     silver = parquet.read_parquet(bronze.sparkSession, path, SILVER)
     by_type = sorted(silver.groupBy("event_type").count().collect(), key=lambda row: -row["count"])
     read, kept = bronze.count(), sum(row["count"] for row in by_type)
-    log.info("Silver: %d rows read, %d kept, %d dropped", read, kept, read - kept)
-    log.info("Silver rows by type: %s", dict(by_type))
+    print(f"Silver: {read} rows read, {kept} kept, {read - kept} dropped")
+    print("Silver rows by type:", ", ".join(f"{name} {count}" for name, count in by_type))
     return silver
 
 
@@ -44,7 +41,7 @@ def publish_daily_metrics(silver: DataFrame, path: str) -> DataFrame:
     """Replace the daily table with one file in date order, and show its first days."""
     parquet.replace_report(metrics.daily_metrics(silver), path, *metrics.date_order())
     daily = parquet.read_parquet(silver.sparkSession, path, DAILY_METRICS)
-    daily.show(metrics.DAYS_SHOWN)
+    daily.show(metrics.DAYS_SHOWN, truncate=False)
     return daily
 
 
@@ -52,5 +49,5 @@ def publish_category_funnel(silver: DataFrame, path: str) -> DataFrame:
     """Replace the funnel table with one file in order of revenue, and show its leaders."""
     parquet.replace_report(metrics.category_funnel(silver), path, *metrics.revenue_order())
     funnel = parquet.read_parquet(silver.sparkSession, path, CATEGORY_FUNNEL)
-    funnel.show(metrics.CATEGORIES_SHOWN)
+    funnel.show(metrics.CATEGORIES_SHOWN, truncate=False)
     return funnel

@@ -5,18 +5,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from clickmill.functions.funnel import FUNNEL_TOTALS, conversion_rates, summed_funnel_totals
 from clickmill.operators import metrics
 from clickmill.operators.profiling import daily_volume
 from clickmill.plans.daily import DailyChain
 from clickmill.plans.incremental import backfill_dates
-from clickmill.schemas import DAILY_VOLUME
+from clickmill.schemas import DAILY_VOLUME, SILVER, extend
 from clickmill.session import materialize
 from clickmill.sources import parquet
 
 log = logging.getLogger(__name__)
 
+_PROGRESS = extend(DAILY_VOLUME, layer=StringType())
+
 
 def _day_totals(events: DataFrame) -> DataFrame:
     """For each date, a row per category and a row without one that covers the whole day."""
@@ -28,33 +31,40 @@ class IncrementalChain(DailyChain):
     """Leaves the same tables as :class:`DailyChain`, but cleans and sums only the changed dates.
 
     All copies of an event land under one date, and landing only appends. A date therefore needs
-    work exactly when its number of landed rows has changed. Each stage notes the numbers that it
-    has caught up with as its last step, so whatever a failed stage left undone is done again.
-    The quality checks still cover the whole lake.
+    work when its number of landed rows has changed, or when silver no longer holds as many rows as
+    cleaning left there. Each stage notes the numbers that it has caught up with as its last step,
+    so whatever a failed stage left undone is done again. The quality checks cover the whole lake.
     """
 
     def _caught_up_with(self, stage: str) -> DataFrame:
-        return parquet.read_or_empty(self.spark, self.lake.progress(stage), DAILY_VOLUME)
+        return parquet.read_or_empty(self.spark, self.lake.progress(stage), _PROGRESS)
 
-    def _stale_dates(self, stage: str, volume: DataFrame) -> set[date | None]:
-        stale = parquet.partition_values(volume.subtract(self._caught_up_with(stage)))
+    def _stale_dates(self, stage: str, volumes: DataFrame) -> set[date | None]:
+        noted = self._caught_up_with(stage)
+        stale = parquet.partition_values(volumes.subtract(noted).union(noted.subtract(volumes)))
         log.info("Stage %s has %d dates to redo", stage, len(stale))
         return stale
 
-    def _note_progress(self, stage: str, volume: DataFrame) -> None:
-        parquet.replace_report(volume, self.lake.progress(stage), *metrics.date_order())
+    def _note_progress(self, stage: str, volumes: DataFrame) -> None:
+        parquet.replace_report(volumes, self.lake.progress(stage), *metrics.date_order())
 
     def clean(self) -> None:
         bronze = self.bronze()
-        landed = materialize(daily_volume(bronze))
-        backfill_dates(bronze, self.lake.silver, self._stale_dates("clean", landed))
-        self._note_progress("clean", landed)
+        landed = materialize(daily_volume(bronze).withColumn("layer", F.lit("bronze")))
+
+        def volumes() -> DataFrame:
+            silver = parquet.read_or_empty(self.spark, self.lake.silver, SILVER)
+            return landed.union(daily_volume(silver).withColumn("layer", F.lit("silver")))
+
+        backfill_dates(bronze, self.lake.silver, self._stale_dates("clean", volumes()))
+        self._note_progress("clean", volumes())
 
     def summarise(self) -> None:
         cleaned = self._caught_up_with("clean")
-        stale = parquet.is_among("event_date", self._stale_dates("summarise", cleaned))
-        restated = _day_totals(self.silver().where(stale))
-        parquet.replace_partitions(restated, self.lake.day_totals)
+        stale = self._stale_dates("summarise", cleaned)
+        restated = _day_totals(self.silver().where(parquet.is_among("event_date", stale)))
+        emptied = stale - parquet.partition_values(cleaned.where(F.col("layer") == "silver"))
+        parquet.replace_partitions(restated, self.lake.day_totals, emptied=emptied)
 
         totals = parquet.read_parquet(self.spark, self.lake.day_totals, restated.schema)
         days = totals.where(F.col("category_l1").isNull())

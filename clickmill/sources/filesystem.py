@@ -36,6 +36,19 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def any_data_file(spark: SparkSession, path: str) -> str | None:
+    """One file at any depth below a folder that Spark would read, if there is one."""
+    filesystem, location = _locate(spark, path)
+    entries = filesystem.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if name[0] not in "._":
+            if found := any_data_file(spark, f"{path}/{name}") if entry.isDirectory() else f"{path}/{name}":
+                return found
+    return None
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds more than an earlier result: overwriting would remove that too."""
     for name in entry_names(spark, path):

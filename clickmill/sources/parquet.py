@@ -29,8 +29,18 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that its job may not have had a reason to create yet."""
-    if filesystem.exists(spark, path):
-        return read_parquet(spark, path, schema)
+    return read_parquet(spark, path, schema) if filesystem.exists(spark, path) else _no_rows(spark, schema)
+
+
+def stored_schema(spark: SparkSession, path: str, declared: StructType) -> StructType:
+    """The declared columns, followed by any others that some file of the table has."""
+    if not filesystem.any_data_file(spark, path):
+        return declared
+    found = spark.read.option("mergeSchema", True).parquet(path).schema
+    return StructType([*declared, *(field for field in found if field.name not in declared.names)])
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(1).select(*nulls).limit(0)
 
@@ -64,10 +74,27 @@ def _partitioned_writer(rows: DataFrame, by: str) -> DataFrameWriter:
 
 
 def replace_table(rows: DataFrame, path: str, by: str = "event_date") -> None:
-    """Replace a whole partitioned table."""
-    filesystem.require_replaceable(rows.sparkSession, path)
-    writer = _partitioned_writer(rows, by).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
+    """Replace a whole partitioned table. If any task fails, the old table stays as it was.
+
+    The new partitions are swapped in first, and only then are those that vanished emptied.
+    """
+    spark = rows.sparkSession
+    filesystem.require_replaceable(spark, path)
+    folders = [name for name in filesystem.entry_names(spark, path) if name[0] not in "._"]
+    if strays := [name for name in folders if not name.startswith(f"{by}=")]:
+        raise FileExistsError(f"{path} is not replaced, because {strays[0]} is no partition by {by}")
+    if not folders:
+        append_rows(rows, path, by)
+        return
+    witnesses = {name: filesystem.any_data_file(spark, f"{path}/{name}") for name in folders}
+    replace_partitions(rows, path, by)
+    for name, old_file in witnesses.items():
+        if old_file and filesystem.exists(spark, old_file):
+            _empty_partition(rows, f"{path}/{name}", by)
+
+
+def _empty_partition(rows: DataFrame, partition: str, by: str) -> None:
+    _no_rows(rows.sparkSession, rows.drop(by).schema).write.parquet(partition, mode="overwrite")
 
 
 def append_rows(rows: DataFrame, path: str, by: str = "event_date") -> None:
@@ -88,7 +115,7 @@ def replace_partitions(
     for value in emptied:
         partition = f"{path}/{by}={_NULL_PARTITION if value is None else value}"
         if filesystem.exists(rows.sparkSession, partition):
-            rows.drop(by).limit(0).write.parquet(partition, mode="overwrite")
+            _empty_partition(rows, partition, by)
 
 
 def replace_report(report: DataFrame, path: str, *order: Column) -> None:

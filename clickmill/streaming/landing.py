@@ -1,7 +1,5 @@
 """The jobs that read the message log: landing, dead letters and the smoke profile."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,8 +11,6 @@ from clickmill.session import work_folder
 from clickmill.sources import filesystem, parquet
 from clickmill.streaming.sinks import StreamTarget, append_by_date, append_sink, batch_sink, drain
 
-log = logging.getLogger(__name__)
-
 DEAD_LETTERS = (
     "msg_partition int, msg_offset bigint, msg_key binary, msg_value binary, reason string"
 )
@@ -60,11 +56,12 @@ def profile_batches(spark: SparkSession, messages: DataFrame) -> DataFrame:
         by_type = profiling.type_profile(events)
         by_type.write.parquet(folder, mode="overwrite")
         stored = events.sparkSession.read.schema(by_type.schema).parquet(folder)
-        rows, failures = stored.agg(F.sum("n_events"), F.sum("n_time_failures")).fillna(0).first()
-        log.info("Batch %d: %d rows, %d unreadable times", batch_id, rows, failures)
+        totals = stored.agg(F.count("*"), F.sum("n_events"), F.sum("n_time_failures"))
+        n_types, rows, failures = totals.fillna(0).first()
+        print(f"Batch {batch_id}: {rows} rows, {failures} unreadable times")
         events.printSchema()
-        events.show(profiling.PREVIEW_ROWS)
-        stored.orderBy(F.desc("n_events"), "event_type").show(truncate=False)
+        events.show(profiling.PREVIEW_ROWS, truncate=False)
+        stored.orderBy(F.desc("n_events"), "event_type").show(n_types, truncate=False)
 
     drain(batch_sink(decode_messages(messages), target, profile))
     return target.read(spark, BATCH_PROFILES)

@@ -6,10 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickmill.functions.validity import has_usable_price
 from clickmill.plans.incremental import append_new_events
-from clickmill.scaling.joins import hot_keys, lookup_join
+from clickmill.scaling.joins import fits_broadcast, salted_join
 from clickmill.scaling.quantiles import exact_percentiles
 from clickmill.schemas import LOG_POSITION
-from clickmill.streaming.sinks import StreamTarget, append_sink, batch_sink
+from clickmill.session import materialize
+from clickmill.streaming.rewrites import counting_sink
+from clickmill.streaming.sinks import StreamTarget, batch_sink
 
 PRICE_ALERTS = (
     "kafka_partition int, kafka_offset bigint, product_id bigint, "
@@ -32,17 +34,18 @@ def flag_unusual_prices(
 ) -> DataStreamWriter:
     """Append an alert for each row priced over ``factor`` times above or below the usual price.
 
-    The usual price is the product's lower median in ``history``, computed once at the start.
+    The usual price is the product's lower median in ``history``, computed once at the start. If those
+    are too many to broadcast, each batch salts the products that are hot in it.
     """
-    usual = exact_percentiles(history, ["product_id"], "price", {"usual_price": 50})
-    best_sellers = hot_keys(history, ["product_id"])
-    priced = bronze.where(has_usable_price() & F.col("product_id").isNotNull())
-    priced = priced.select(*LOG_POSITION, "product_id", "price")
+    usual = materialize(exact_percentiles(history, ["product_id"], "price", {"usual_price": 50}))
+    is_small = fits_broadcast(usual)
     price, usual_price = F.col("price"), F.col("usual_price")
     direction = F.when(price > usual_price * factor, "high").when(price < usual_price / factor, "low")
-    alerts = (
-        lookup_join(priced, usual, ["product_id"], hot=best_sellers)
-        .withColumn("direction", direction)
-        .where(F.col("direction").isNotNull())
-    )
-    return append_sink(alerts, target)
+
+    def flag(batch: DataFrame, batch_id: int) -> None:
+        known = batch.join(F.broadcast(usual), "product_id") if is_small else salted_join(batch, usual, ["product_id"])
+        alerts = known.withColumn("direction", direction).where(F.col("direction").isNotNull())
+        alerts.hint("rebalance").write.parquet(f"{target.table}/batch_id={batch_id}", mode="overwrite")
+
+    priced = bronze.where(has_usable_price() & F.col("product_id").isNotNull())
+    return counting_sink(priced.select(*LOG_POSITION, "product_id", "price"), target, flag)

@@ -6,19 +6,24 @@ Rows are combined before any shuffle, and only the partitions that a batch chang
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType
 
 from clickmill.functions import funnel, validity
-from clickmill.functions.times import DAY, HOUR, MINUTE, slot_start, utc_date, week_start, with_adjacent_days
+from clickmill.functions.times import DAY, HOUR, MINUTE, slot_start, time_slot, utc_date, week_start
 from clickmill.operators.metrics import categorised, with_daily_quotients
+from clickmill.scaling.joins import lookup_join
+from clickmill.scaling.pairs import best_rows
 from clickmill.schemas import DAILY_METRICS, extend
 from clickmill.session import materialize
 from clickmill.sources import parquet
-from clickmill.sources.upsert import fold_in, insert_missing, upsert
-from clickmill.streaming.sinks import StreamTarget, aggregate_sink, batch_sink, upsert_sink
+from clickmill.sources.deltas import VersionedTable
+from clickmill.sources.upsert import REMOVED, insert_missing, upsert
+from clickmill.streaming.aggregates import aggregate_sink, upsert_sink
+from clickmill.streaming.rewrites import counting_sink, rewritten_dates
+from clickmill.streaming.sinks import StreamTarget, batch_sink
 
 log = logging.getLogger(__name__)
 
@@ -41,26 +46,38 @@ def _with_week(rows: DataFrame, instant: str) -> DataFrame:
     return rows.withColumn("week", week_start(utc_date(instant)))
 
 
+def _note_visitors(visitors: DataFrame, table: str, rewritten: set[date | None]) -> None:
+    """Add a batch's visitors to their dates; on a rewritten date they replace the stored ones."""
+    if rewritten:
+        afresh = visitors.where(parquet.is_among("event_date", rewritten))
+        parquet.replace_partitions(afresh, table, emptied=rewritten - parquet.partition_values(afresh))
+    insert_missing(visitors, table)
+
+
 def _restate_days(events: DataFrame, batch_id: int, target: StreamTarget) -> None:
     spark, visitors_table = events.sparkSession, f"{target.root}/visitors"
     activity = materialize(events.groupBy("user_id", "event_date").agg(*funnel.funnel_totals()))
-    visitors = activity.select("user_id", "event_date")
-    insert_missing(visitors, visitors_table)
+    visitors, rewritten = activity.select("user_id", "event_date"), rewritten_dates(spark, target, batch_id)
+    _note_visitors(visitors, visitors_table, rewritten)
 
-    stored = target.read(spark, _LIVE_DAYS)
-    done = parquet.partition_values(stored.where(F.col("batch_id") == batch_id))
+    stored, active = target.read(spark, _LIVE_DAYS), parquet.partition_values(activity)
+    due = active - parquet.partition_values(stored.where(F.col("batch_id") == batch_id))
     all_visitors = parquet.read_parquet(spark, visitors_table, visitors.schema)
     # Stored days and the batch bring the funnel totals, and only the visitors bring a user id.
     totals = (
-        stored.unionByName(activity.drop("user_id"), allowMissingColumns=True)
+        stored.where(parquet.is_among("event_date", due - rewritten))
+        .unionByName(activity.drop("user_id"), allowMissingColumns=True)
         .unionByName(all_visitors, allowMissingColumns=True)
-        .where(parquet.is_among("event_date", parquet.partition_values(activity) - done))
+        .where(parquet.is_among("event_date", due))
         .groupBy("event_date")
         .agg(F.count("user_id").alias("unique_users"), *funnel.summed_funnel_totals())
     )
     days = with_daily_quotients(totals).withColumns(
         {"batch_id": F.lit(batch_id).cast("long"), "month": F.trunc("event_date", "month")}
     )
+    if vanished := rewritten - active:
+        removals = stored.where(parquet.is_among("event_date", vanished)).withColumn(REMOVED, F.lit(True))
+        days = days.withColumn(REMOVED, F.lit(False)).unionByName(removals)
     upsert(materialize(days), target.table, ["event_date"], by="month")
 
 
@@ -70,6 +87,7 @@ def keep_daily_metrics(events: DataFrame, target: StreamTarget) -> DataStreamWri
     Spark's streaming ``dropDuplicates`` would send all of a robot's events to one task and hold
     every user of every day in its state. Instead each day's users are kept in a table, of which
     a batch reads only its own dates. Days that already include a replayed batch are left alone.
+    A date whose files were rewritten starts afresh from the new ones, or is dropped if it has none.
     """
     needed = events.select("event_date", "user_id", "event_type", "price")
     return batch_sink(needed, target, lambda batch, batch_id: _restate_days(batch, batch_id, target))
@@ -88,49 +106,45 @@ def keep_hourly_funnel(events: DataFrame, target: StreamTarget) -> DataStreamWri
     return upsert_sink(_with_week(hours, "window_start"), target, keys, by="week")
 
 
-def _window_leaders(slots: DataFrame, dates: set[date], top: int, length: int, slide: int) -> DataFrame:
-    """The ``top`` products of each window that begins or ends on one of ``dates``."""
-    window = F.window("slot_start", f"{length} seconds", f"{slide} seconds")
-    ranking = Window.partitionBy("window_start").orderBy(F.desc("views"), "product_id")
-    return (
-        slots.where(parquet.is_among("day", with_adjacent_days(dates)))
-        .select(window, "product_id", "views")
-        .withColumns({"first_day": utc_date("window.start"), "last_day": utc_date("window.end")})
-        .where(parquet.is_among("first_day", dates) | parquet.is_among("last_day", dates))
-        .groupBy(F.col("window.start").alias("window_start"), "product_id")
-        .agg(F.sum("views").alias("views"))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= top)
-    )
-
-
 def keep_trending_products(
     events: DataFrame, target: StreamTarget, top: int = 5, length: int = HOUR, slide: int = 15 * MINUTE
 ) -> DataStreamWriter:
     """Maintain the most viewed products of windows of ``length`` seconds, one every ``slide``.
 
     A streaming aggregate would hold every product of every window in its state for ever. Instead
-    views are counted once per slide in a table, and the windows of a batch's dates ranked again.
+    views are counted once per slot of ``slide`` seconds in a table. A batch appends the counts that
+    it changes, and only the windows over its slots are ranked again.
     """
     if length % slide or length > DAY:
         raise ValueError("A window must last a whole number of slides, and a day at most")
-    slots_table = f"{target.root}/views"
-    slot = slot_start("event_ts", slide)
-    views = events.where(funnel.is_view() & F.col("event_ts").isNotNull()).select(
-        slot.alias("slot_start"),
-        "product_id",
-        F.lit(1).cast("long").alias("views"),
-        utc_date(slot).alias("day"),
-    )
+    keys, slot, reach = ["slot", "product_id"], F.col("slot"), length // slide - 1
+    counts = VersionedTable(f"{target.root}/views", "slot long, product_id long, views long, day date", keys, "day")
+    day, views = utc_date(F.timestamp_seconds(slot * slide)).alias("day"), F.sum("views").alias("views")
+    windows_over_slot = F.explode(F.sequence(slot - reach, slot)).alias("window")
 
     def rerank(batch: DataFrame, batch_id: int) -> None:
-        total = F.sum("views").alias("views")
-        dates = fold_in(batch, batch_id, slots_table, ["slot_start", "product_id"], "day", total)
-        slots = parquet.read_or_empty(batch.sparkSession, slots_table, batch.schema)
-        leaders = _with_week(_window_leaders(slots, dates, top, length, slide), "window_start")
-        upsert(materialize(leaders), target.table, ["window_start", "place"], by="week")
-
-    return batch_sink(views, target, rerank)
+        news = materialize(batch.groupBy(*keys).agg(F.count("*").alias("views"), F.lit(True).alias("is_new")))
+        slots = news.select("slot").distinct()
+        needed = slots.select(F.explode(F.sequence(slot - reach, slot + reach)).alias("slot")).distinct()
+        days = parquet.is_among("day", parquet.partition_values(needed, day))
+        stored = counts.read(
+            batch.sparkSession, batch_id, lambda rows: lookup_join(rows.where(days), needed, ["slot"], "semi")
+        )
+        current = stored.unionByName(news, allowMissingColumns=True).groupBy(*keys)
+        current = materialize(current.agg(views, F.bool_or("is_new").alias("is_new")))
+        counts.apply(current.where("is_new").select("*", day, F.lit(False).alias(REMOVED)), batch_id)
+
+        windows = slots.select(windows_over_slot).distinct()
+        leaders = (
+            lookup_join(current.select(windows_over_slot, "product_id", "views"), windows, ["window"], "semi")
+            .groupBy(F.timestamp_seconds(F.col("window") * slide).alias("window_start"), "product_id")
+            .agg(views)
+        )
+        leaders = best_rows(leaders, ["window_start"], [F.desc("views"), "product_id"], top)
+        upsert(materialize(_with_week(leaders, "window_start")), target.table, ["window_start", "place"], by="week")
+
+    timed_views = events.where(funnel.is_view() & F.col("event_ts").isNotNull())
+    return counting_sink(timed_views.select(time_slot("event_ts", slide).alias("slot"), "product_id"), target, rerank)
 
 
 def monitor_quality(

@@ -1,9 +1,8 @@
 """What each shopper is doing now: visits, open carts and carts that turn into purchases."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from clickmill.analytics import visits
 from clickmill.analytics.sessions import session_events
@@ -18,12 +17,14 @@ from clickmill.functions.times import (
     utc_date,
     with_adjacent_days,
 )
-from clickmill.scaling.joins import narrowed_to
+from clickmill.scaling.joins import lookup_join, narrowed_to
 from clickmill.schemas import SESSION_KEY
 from clickmill.session import materialize
-from clickmill.sources import filesystem, parquet
-from clickmill.sources.upsert import REMOVED, fold_in, insert_missing, upsert
-from clickmill.streaming.sinks import StreamTarget, batch_sink
+from clickmill.sources import parquet
+from clickmill.sources.deltas import DeltaTable, VersionedTable
+from clickmill.sources.upsert import REMOVED, insert_missing
+from clickmill.streaming.rewrites import counting_sink
+from clickmill.streaming.sinks import StreamTarget
 
 VISITS = (
     "user_id bigint, started_at timestamp, ended_at timestamp, "
@@ -36,24 +37,22 @@ CONVERSIONS = (
 OPEN_CARTS = "user_id bigint, open_products bigint, cart_value double, last_cart_ts timestamp"
 
 _ITEM = (*SESSION_KEY, "product_id")
-_STORED_VISITS = f"{VISITS}, end_date date"
-_VISIT_CHANGES = f"{_STORED_VISITS}, {REMOVED} boolean"
+_CART_BUCKETS = 8
 
 
-def _visits_within_reach(events: DataFrame, stored: DataFrame, pause: int) -> DataFrame:
-    """The stored visits of a batch's users that did not end long before those users' events."""
-    since = F.date_sub(utc_date(F.min("event_ts")), pause // DAY + 1).alias("since")
-    return (
-        stored.where(F.col("end_date") >= F.lit(events.agg(since).first()["since"]))
-        .join(events.groupBy("user_id").agg(since), "user_id")
-        .where(F.col("end_date") >= F.col("since"))
-    )
+def _visits_table(target: StreamTarget) -> VersionedTable:
+    """Visits lie under the date on which they ended, or under none if they lasted more than a day."""
+    return VersionedTable(target.table, f"{VISITS}, end_date date", ["user_id", "started_at"], "end_date")
+
+
+def read_visits(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """The ``VISITS`` that :func:`keep_visits` has stored."""
+    return _visits_table(target).read(spark).drop("end_date")
 
 
-def _visit_changes(events: DataFrame, stored: DataFrame, pause: int) -> DataFrame:
-    """The visits that ``events`` create or alter, and removals for the ones they supersede."""
-    pieces = visits.visit_pieces(events, pause, *funnel.funnel_totals())
-    nearby = _visits_within_reach(events, stored, pause).withColumn("stored_as", F.col("started_at"))
+def _visit_changes(pieces: DataFrame, stored: DataFrame, pause: int) -> DataFrame:
+    """The visits that new ``pieces`` create or alter, and removals for the ones they supersede."""
+    nearby = stored.withColumn("stored_as", F.col("started_at"))
     is_altered = F.bool_or(F.col("stored_as").isNull()).over(Window.partitionBy("user_id", "visit_no"))
     return (
         visits.with_visit_no(pieces.unionByName(nearby, allowMissingColumns=True), pause)
@@ -63,7 +62,7 @@ def _visit_changes(events: DataFrame, stored: DataFrame, pause: int) -> DataFram
         .withColumn("removes", F.explode(F.array_distinct(F.array(F.lit(None), "stored_as"))))
         .groupBy("user_id", "visit_no", "removes")
         .agg(*visits.span(), *funnel.summed_funnel_totals())
-        .withColumn("end_date", utc_date("ended_at"))
+        .withColumn("end_date", F.when(seconds_between("started_at", "ended_at") < DAY, utc_date("ended_at")))
         .select(*stored.columns, F.col("removes").isNotNull().alias(REMOVED))
     )
 
@@ -75,33 +74,34 @@ def keep_visits(
 
     Spark's session windows either drop late rows or resend all visits with every batch. Here the
     table is the state: a batch is stitched to its users' stored visits, read only from the dates
-    it can reach. Visits add up counts, so a batch's changes are written down before they are
-    applied, and a replay applies that record instead of adding the batch again.
+    around its own, and appends the visits that it changes. Read them with :func:`read_visits`.
     """
-    journal = target.last_changes
+    table = _visits_table(target)
 
     def stitch(batch: DataFrame, batch_id: int) -> None:
-        spark, record = batch.sparkSession, f"{journal}/batch_id={batch_id}"
-        if not (filesystem.exists(spark, record) and filesystem.exists(spark, f"{journal}/_SUCCESS")):
-            found = _visit_changes(batch, target.read(spark, _STORED_VISITS), pause)
-            writer = found.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
-            writer.option("partitionOverwriteMode", "static").parquet(journal, mode="overwrite")
-        changes = parquet.read_or_empty(spark, record, StructType.fromDDL(_VISIT_CHANGES))
-        upsert(changes, target.table, ["user_id", "started_at"], by="end_date")
+        pieces = materialize(visits.visit_pieces(batch, pause, *funnel.funnel_totals()))
+        days = parquet.partition_values(pieces, F.explode(F.array(utc_date("started_at"), utc_date("ended_at"))))
+        for _ in range(pause // DAY + 2):
+            days = with_adjacent_days(days)
+        in_reach = parquet.is_among("end_date", {*days, None})
+        stored = table.read(
+            batch.sparkSession, batch_id, lambda rows: narrowed_to(rows.where(in_reach), pieces, ["user_id"])
+        )
+        table.apply(materialize(_visit_changes(pieces, stored, pause)), batch_id)
 
-    return batch_sink(events.select("user_id", "event_ts", "event_type", "price"), target, stitch)
+    return counting_sink(events.select("user_id", "event_ts", "event_type", "price"), target, stitch)
 
 
-def _conversions(steps: DataFrame, within_seconds: int) -> DataFrame:
+def _conversions(carts: DataFrame, purchases: DataFrame, within_seconds: int) -> DataFrame:
     # The join key includes a time slot, so a step of an endless session meets only its neighbours.
     slot = time_slot("event_ts", within_seconds)
-    carts = steps.where(funnel.is_cart()).select(
+    carts = carts.select(
         *_ITEM,
         slot.alias("slot"),
         F.col("event_time").alias("cart_time"),
         F.col("event_ts").alias("cart_ts"),
     )
-    purchases = steps.where(funnel.is_purchase()).withColumn("slot", F.explode(F.array(slot - 1, slot)))
+    purchases = purchases.withColumn("slot", F.explode(F.array(slot - 1, slot)))
     delay = F.unix_micros("event_ts") - F.unix_micros("cart_ts")
     return (
         carts.join(purchases, [*_ITEM, "slot"])
@@ -135,40 +135,64 @@ def match_conversions(
         insert_missing(batch, steps_table, by="day")
         days = with_adjacent_days(parquet.partition_values(batch, "day"))
         stored = parquet.read_parquet(batch.sparkSession, steps_table, batch.schema)
-        nearby = narrowed_to(stored.where(parquet.is_among("day", days)), batch, _ITEM)
-        insert_missing(materialize(_conversions(nearby, within_seconds)), target.table, by="day")
+        carts, purchases = _by_type(stored.where(parquet.is_among("day", days)))
+        new_carts, new_purchases = _by_type(batch)
+        of_carts = _conversions(new_carts, narrowed_to(purchases, new_carts, _ITEM), within_seconds)
+        of_purchases = _conversions(narrowed_to(carts, new_purchases, _ITEM), new_purchases, within_seconds)
+        insert_missing(materialize(of_carts.union(of_purchases).distinct()), target.table, by="day")
+
+    return counting_sink(steps, target, match)
+
+
+def _by_type(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return steps.where(funnel.is_cart()), steps.where(funnel.is_purchase())
+
+
+def _carts_table(target: StreamTarget) -> VersionedTable:
+    return VersionedTable(target.table, f"{OPEN_CARTS}, bucket bigint", ["user_id"], "bucket")
+
+
+def read_open_carts(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """The ``OPEN_CARTS`` that :func:`keep_open_carts` has stored."""
+    return _carts_table(target).read(spark).drop("bucket")
+
 
-    return batch_sink(steps, target, match)
+def _latest_steps(lines: DataFrame) -> DataFrame:
+    latest = (F.max(name).alias(name) for name in ("cart", "bought_ts"))
+    return lines.groupBy("user_id", "product_id", "bucket").agg(*latest)
 
 
-def keep_open_carts(events: DataFrame, target: StreamTarget, buckets: int = 8) -> DataStreamWriter:
+def keep_open_carts(events: DataFrame, target: StreamTarget) -> DataStreamWriter:
     """Maintain one row per user who has carted something and not bought it since.
 
     A table holds the last cart and purchase per user and product, so no row grows with a user's
-    activity. From it the carts in the buckets that a batch touches are added up again.
-    ``buckets`` must not change once the table exists.
+    activity. A batch appends to it, adds up the carts of its own users again, and appends those.
+    Read them with :func:`read_open_carts`.
     """
-    lines_table = f"{target.root}/lines"
-    lines = _carts_and_purchases(events).select(
+    steps = _carts_and_purchases(events).select(
         "user_id",
         "product_id",
         F.when(funnel.is_cart(), F.struct("event_ts", "price")).alias("cart"),
         F.when(funnel.is_purchase(), F.col("event_ts")).alias("bought_ts"),
-        F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket"),
+        F.pmod(F.xxhash64("user_id"), F.lit(_CART_BUCKETS)).alias("bucket"),
     )
-    latest = [F.max(name).alias(name) for name in ("cart", "bought_ts")]
+    lines = DeltaTable(f"{target.root}/lines", steps.schema, "bucket", _latest_steps)
     is_open = F.coalesce(F.col("bought_ts") < F.col("cart.event_ts"), F.col("cart").isNotNull())
+    open_cart = F.when(is_open, F.col("cart"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = fold_in(batch, batch_id, lines_table, ["user_id", "product_id"], "bucket", *latest)
-        stored = parquet.read_or_empty(batch.sparkSession, lines_table, batch.schema)
-        still_open = stored.where(parquet.is_among("bucket", touched) & is_open)
-        carts = still_open.groupBy("user_id", "bucket").agg(
-            F.count("*").alias("open_products"),
-            exact_sum("cart.price").alias("cart_value"),
-            F.max("cart.event_ts").alias("last_cart_ts"),
+        news = materialize(_latest_steps(batch))
+        lines.append(news)
+        users = news.select("user_id").distinct()
+        carts = (
+            _latest_steps(lookup_join(lines.rows(batch.sparkSession), users, ["user_id"], "semi"))
+            .groupBy("user_id", "bucket")
+            .agg(
+                F.count(open_cart).alias("open_products"),
+                exact_sum(open_cart["price"]).alias("cart_value"),
+                F.max(open_cart["event_ts"]).alias("last_cart_ts"),
+            )
         )
-        emptied = touched - parquet.partition_values(still_open, "bucket")
-        parquet.replace_partitions(carts, target.table, "bucket", emptied)
+        _carts_table(target).apply(materialize(carts.withColumn(REMOVED, F.col("open_products") == 0)), batch_id)
 
-    return batch_sink(lines, target, refresh)
+    return counting_sink(steps, target, refresh)

@@ -20,11 +20,11 @@ def _drained(
     data_dir: str,
     source: str,
     job: Callable[[DataFrame, StreamTarget], DataStreamWriter],
-    schema: StructType | str,
+    reading: StructType | str | Callable[[SparkSession, StreamTarget], DataFrame],
 ) -> DataFrame:
     target = StreamTarget(work_folder(spark, job.__name__))
     drain(job(stream_table(spark, data_dir, source), target))
-    return target.read(spark, schema)
+    return reading(spark, target) if callable(reading) else target.read(spark, reading)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group live events into visits that end after half an hour of silence."""
     job = live_shoppers.keep_visits
-    return _drained(spark, data_dir, "silver_events", job, live_shoppers.VISITS)
+    return _drained(spark, data_dir, "silver_events", job, live_shoppers.read_visits)
 
 
 def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,4 +139,4 @@ def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's cart of products not yet bought, for reminders."""
     job = live_shoppers.keep_open_carts
-    return _drained(spark, data_dir, "silver_events", job, live_shoppers.OPEN_CARTS)
+    return _drained(spark, data_dir, "silver_events", job, live_shoppers.read_open_carts)

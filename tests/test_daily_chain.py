@@ -13,7 +13,7 @@ from clickmill.plans.daily import STAGES, DailyChain
 from clickmill.plans.restatement import IncrementalChain
 from clickmill.schemas import BRONZE, CATEGORY_FUNNEL, DAILY_METRICS, MESSAGES
 from clickmill.sources.message_log import FolderLog
-from clickmill.sources.parquet import read_parquet
+from clickmill.sources.parquet import read_parquet, replace_table
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import add_file, data_files, event, messages, tuples
 from tests.support.streams import forget_last_commit
@@ -97,6 +97,15 @@ def test_incremental_runs_equal_a_rebuild_and_leave_quiet_dates_alone(spark, tmp
         assert_same_rows(*(read_parquet(spark, getattr(c.lake, table), schema) for c in (chain, rebuilt)))
 
 
+def test_an_incremental_run_restores_a_date_that_silver_has_lost(spark, tmp_path):
+    chain = new_chain(IncrementalChain, spark, tmp_path)
+    deliver(tmp_path, FIRST)
+    chain.run(["land", "clean"])
+    replace_table(chain.silver().where("user_id = 1"), chain.lake.silver)
+    assert chain.run().succeeded
+    assert (chain.silver().count(), revenues(chain)) == (3, [1.0, 0.0])
+
+
 def test_landing_goes_on_after_compaction_and_survives_a_replay(spark, tmp_path):
     chain = new_chain(DailyChain, spark, tmp_path)
     deliver(tmp_path, FIRST)

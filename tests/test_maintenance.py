@@ -7,7 +7,7 @@ import pytest
 
 from clickmill.functions.times import DAY
 from clickmill.operators.cleaning import clean_events
-from clickmill.plans import catalog, compaction, incremental
+from clickmill.plans import catalog, compaction, incremental, layers
 from clickmill.scaling import joins
 from clickmill.schemas import BRONZE, SILVER
 from clickmill.sources import parquet
@@ -16,6 +16,7 @@ from clickmill.sources.upsert import upsert
 from tests.support.awkward import bronze_rows
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import at, data_files, event, frame, in_log_order, tuples
+from tests.support.sessions import settings
 
 
 def dates_of(files):
@@ -31,9 +32,43 @@ def test_merging_batches_in_any_order_equals_a_rebuild(spark, tmp_path, monkeypa
     assert_same_rows(parquet.read_parquet(spark, path, SILVER), clean_events(frame(spark, landed, BRONZE)))
 
 
+@pytest.mark.parametrize("steps", ["backfill compact merge", "compact merge backfill", "merge backfill compact"])
+def test_an_earlier_copy_wins_whatever_wrote_the_table(spark, tmp_path, steps):
+    path, landed = str(tmp_path / "silver"), [event(0, kafka_offset=10, price=9.0), event(DAY, kafka_offset=11)]
+    layers.build_silver(frame(spark, landed, BRONZE), path)
+    for step in [*steps.split(), "merge"]:
+        if step == "backfill":
+            incremental.backfill_dates(frame(spark, landed, BRONZE), path, [date(2019, 10, 1)])
+        elif step == "compact":
+            compaction.compact_table(spark, path, SILVER)
+        else:
+            landed.append(event(0, kafka_offset=10 - len(landed), price=float(len(landed))))
+            incremental.merge_events(frame(spark, landed[-1:], BRONZE), path)
+        assert_same_rows(parquet.read_parquet(spark, path, SILVER), clean_events(frame(spark, landed, BRONZE)))
+
+
+def test_a_merge_into_rows_without_a_position_is_refused(spark, tmp_path):
+    parquet.replace_table(frame(spark, [event(0)], SILVER), str(tmp_path))
+    before = data_files(tmp_path)
+    with pytest.raises(incremental.UnknownPosition):
+        incremental.merge_events(frame(spark, in_log_order([event(0), event(1)]), BRONZE), str(tmp_path))
+    assert data_files(tmp_path) == before
+
+
+def test_a_table_outlives_a_failed_write_and_loses_vanished_dates_to_a_sound_one(spark, tmp_path):
+    path, newer = str(tmp_path), frame(spark, [event(5)], SILVER)
+    parquet.replace_table(frame(spark, [event(0), event(DAY), event(None)], SILVER), path)
+    # The codec is not installed, so the job fails only once its tasks begin to write.
+    with settings(spark, {"spark.sql.parquet.compression.codec": "brotli"}), pytest.raises(Exception, match="Brotli"):
+        parquet.replace_table(newer, path)
+    assert parquet.read_parquet(spark, path, SILVER).count() == 3
+    parquet.replace_table(newer, path)
+    assert tuples(parquet.read_parquet(spark, path, SILVER), "event_ts") == [(at(5),)]
+
+
 def test_a_merge_rewrites_only_dates_that_lose_a_row(spark, tmp_path):
     stored = in_log_order([event(0), event(DAY), event(2 * DAY)], first_offset=10)
-    incremental.start_tracked_silver(frame(spark, stored, BRONZE), str(tmp_path))
+    incremental.rebuild_silver(frame(spark, stored, BRONZE), str(tmp_path))
     before = data_files(tmp_path)
 
     earlier_copy, later_copy = event(0, kafka_offset=1, price=2.0), event(DAY, kafka_offset=20, price=2.0)

@@ -35,9 +35,9 @@ JOBS = {
         live_reports.keep_trending_products,
         live_reports.TRENDING_PRODUCTS,
     ),
-    "stream_user_visits": ("silver_events", live_shoppers.keep_visits, live_shoppers.VISITS),
+    "stream_user_visits": ("silver_events", live_shoppers.keep_visits, live_shoppers.read_visits),
     "stream_cart_conversion": ("silver_events", live_shoppers.match_conversions, live_shoppers.CONVERSIONS),
-    "stream_open_carts": ("silver_events", live_shoppers.keep_open_carts, live_shoppers.OPEN_CARTS),
+    "stream_open_carts": ("silver_events", live_shoppers.keep_open_carts, live_shoppers.read_open_carts),
 }
 
 
@@ -62,8 +62,8 @@ class Feed:
         forget_last_commit(self.target)
         self.deliver(*rows[1::3])
 
-    def stored(self, schema):
-        return self.target.read(self.spark, schema)
+    def stored(self, reading):
+        return reading(self.spark, self.target) if callable(reading) else self.target.read(self.spark, reading)
 
 
 @pytest.fixture(scope="module")
@@ -123,9 +123,9 @@ def test_price_alerts_are_appended_once(spark, tmp_path, awkward):
 def test_a_late_event_joins_two_visits_across_midnight(spark, tmp_path):
     feed = Feed(spark, tmp_path, SILVER, live_shoppers.keep_visits)
     feed.deliver(event(-900), event(900, "purchase"))
-    assert feed.stored(live_shoppers.VISITS).count() == 2
+    assert feed.stored(live_shoppers.read_visits).count() == 2
     feed.deliver(event(0, "cart"))
-    assert tuples(feed.stored(live_shoppers.VISITS)) == [(1, at(-900), at(900), 1, 1, 1, 1.0)]
+    assert tuples(feed.stored(live_shoppers.read_visits)) == [(1, at(-900), at(900), 1, 1, 1, 1.0)]
 
 
 def test_a_late_cart_meets_a_purchase_of_the_next_day(spark, tmp_path):
@@ -146,9 +146,9 @@ def test_late_views_change_the_leader_of_a_window_that_began_the_day_before(spar
 def test_buying_everything_removes_the_cart(spark, tmp_path):
     feed = Feed(spark, tmp_path, SILVER, live_shoppers.keep_open_carts)
     feed.deliver(event(10, "cart", price=3.0))
-    assert tuples(feed.stored(live_shoppers.OPEN_CARTS)) == [(1, 1, 3.0, at(10))]
+    assert tuples(feed.stored(live_shoppers.read_open_carts)) == [(1, 1, 3.0, at(10))]
     feed.deliver(event(10, "purchase"), event(5, "cart"))
-    assert feed.stored(live_shoppers.OPEN_CARTS).isEmpty()
+    assert feed.stored(live_shoppers.read_open_carts).isEmpty()
 
 
 def test_the_monitor_warns_and_keeps_counting(spark, tmp_path, caplog):
