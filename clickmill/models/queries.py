@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.models import (
     anomalies,
     categories,
+    elasticity,
     forecast,
     propensity,
     recommendations,
@@ -52,3 +53,8 @@ def product_session_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every session by how unusual it is, to find scrapers and tracking faults."""
     return anomalies.score_sessions(read_silver(spark, data_dir))
+
+
+def category_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate for each top-level category how carts per view respond to a product's own price."""
+    return elasticity.price_elasticity(read_silver(spark, data_dir))
