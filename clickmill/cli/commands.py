@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickmill.functions.times import Period
@@ -12,10 +13,13 @@ from clickmill.operators import exports
 from clickmill.operators.quality import reconcile_layers, standard_checks
 from clickmill.plans import catalog, compaction, gates, incremental, intake, layers
 from clickmill.plans.daily import DailyChain
+from clickmill.plans.delivery import take_delivery
+from clickmill.plans.erasure import erase_users
 from clickmill.plans.lake import Lake
 from clickmill.plans.restatement import IncrementalChain
+from clickmill.plans.warehouse import Warehouse
 from clickmill.schemas import BRONZE, DAILY_METRICS, SILVER
-from clickmill.session import work_folder
+from clickmill.session import materialize, work_folder
 from clickmill.sources.csv_files import read_export_lines, skim_exports
 from clickmill.sources.message_log import MessageLog
 from clickmill.sources.parquet import read_parquet, stream_parquet
@@ -37,8 +41,8 @@ LIVE_JOBS = {
 }
 
 
-def _records(spark: SparkSession, export: str) -> DataFrame:
-    return exports.export_records(read_export_lines(spark, export))
+def _records(spark: SparkSession, export: str, multi_line: bool) -> DataFrame:
+    return exports.export_records(read_export_lines(spark, export, multi_line))
 
 
 def _follow(writer: DataStreamWriter, every: int | None) -> None:
@@ -48,24 +52,32 @@ def _follow(writer: DataStreamWriter, every: int | None) -> None:
         writer.trigger(processingTime=f"{every} seconds").start().awaitTermination()
 
 
-def sample(spark: SparkSession, export: str, target: str, modulus: int) -> None:
+def sample(spark: SparkSession, export: str, target: str, modulus: int, strict: bool, whole_records: bool) -> None:
     """Cut CSV exports down to the whole history of some users."""
-    intake.write_sample(exports.with_layout(*skim_exports(spark, export)), target, modulus)
-
-
-def validate(spark: SparkSession, export: str) -> None:
+    if whole_records:
+        take_delivery(spark, export, target, modulus, strict)
+        return
+    lines, headers = skim_exports(spark, export)
+    headers = materialize(headers)
+    exports.name_refused_files(headers, "file_id", ["user_id"], strict)
+    if headers.where(F.size(exports.lacking_columns(["user_id"])) == 0).isEmpty():
+        raise exports.FaultyExport(f"No file in {export} has a user_id, so nothing was replaced")
+    intake.write_sample(exports.with_layout(lines, headers), target, modulus)
+
+
+def validate(spark: SparkSession, export: str, multi_line: bool) -> None:
     """Fail if CSV exports hold an unreadable number or time."""
-    exports.require_well_typed(_records(spark, export))
+    exports.require_well_typed(_records(spark, export, multi_line))
 
 
-def publish(spark: SparkSession, export: str, log: MessageLog, limit: int, strict: bool) -> None:
+def publish(spark: SparkSession, export: str, log: MessageLog, limit: int, strict: bool, multi_line: bool) -> None:
     """Send CSV exports to the message log, keyed by user."""
-    intake.publish(_records(spark, export), log, limit, strict=strict)
+    intake.publish(_records(spark, export, multi_line), log, limit, strict=strict)
 
 
-def load(spark: SparkSession, export: str, target: str) -> None:
+def load(spark: SparkSession, export: str, target: str, multi_line: bool) -> None:
     """Load CSV exports straight into a typed table."""
-    intake.bulk_load(read_export_lines(spark, export), target)
+    intake.bulk_load(read_export_lines(spark, export, multi_line), target)
 
 
 def smoke(spark: SparkSession, log: MessageLog) -> None:
@@ -124,7 +136,7 @@ def quarantine(spark: SparkSession, bronze: str, target: str) -> None:
 
 
 def merge(spark: SparkSession, bronze: str, silver: str) -> None:
-    """Merge landed rows into a silver table that is maintained by merging."""
+    """Merge landed rows into a silver table."""
     incremental.merge_events(read_parquet(spark, bronze, BRONZE), silver)
 
 
@@ -143,6 +155,19 @@ def compact(spark: SparkSession, layer: str, table: str) -> None:
     compaction.compact_table(spark, table, LAYERS[layer])
 
 
+def erase(spark: SparkSession, requests: str, root: str) -> None:
+    """Erase some users from a lake's landed and cleaned layers, and restate its reports."""
+    erased = erase_users(Lake(root), spark.read.parquet(requests))
+    erased.groupBy("layer").agg(F.sum("n_events").alias("rows_erased")).orderBy("layer").show()
+
+
+def warehouse(spark: SparkSession, silver: str, target: str) -> None:
+    """Load cleaned events into a star schema, and check its references."""
+    star = Warehouse(spark, target)
+    star.load(read_parquet(spark, silver, SILVER))
+    star.check()
+
+
 def gate(
     spark: SparkSession, silver: str, first_day: date, last_day: date, expected_days: int | None
 ) -> None:

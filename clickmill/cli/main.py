@@ -14,7 +14,9 @@ from clickmill.menu import all_queries, public_functions, summary
 from clickmill.operators.exports import FaultyExport
 from clickmill.operators.sampling import DEFAULT_MODULUS
 from clickmill.plans.daily import STAGES
+from clickmill.plans.erasure import ErasureFailed
 from clickmill.plans.gates import QualityFailure
+from clickmill.plans.incremental import UnknownPosition
 from clickmill.session import session_builder
 from clickmill.sources.message_log import open_log
 
@@ -27,6 +29,7 @@ _POSITIONALS = {
     "export": {"help": "a CSV file, folder or pattern"},
     "log": {"type": open_log, "help": "kafka://HOST:PORT/TOPIC, or a folder of messages"},
     "letters": {"help": "a dead-letter table"},
+    "requests": {"help": "a table with the user_id of each user to erase"},
     "root": {"help": "the folder that holds the lake"},
     "bronze": {"help": "a table of landed rows"},
     "silver": {"help": "a table of cleaned events"},
@@ -43,7 +46,9 @@ _POSITIONALS = {
 _OPTIONS = {
     "modulus": {"type": int, "default": DEFAULT_MODULUS, "help": "keep one user in this many"},
     "limit": {"type": int, "default": 0, "help": "send only the first rows; 0 means all"},
-    "strict": {"action": "store_true", "help": "send nothing if any value is unreadable"},
+    "strict": {"action": "store_true", "help": "change nothing if any file or value is unusable"},
+    "whole_records": {"action": "store_true", "help": "sample each file with all its columns and line breaks"},
+    "multi_line": {"action": "store_true", "help": "let quoted fields hold line breaks"},
     "every": {"type": int, "metavar": "SECONDS", "help": "keep running instead of stopping when done"},
     "stages": {"nargs": "+", "choices": STAGES, "default": STAGES},
     "changed_only": {"action": "store_true", "help": "redo only the dates that received rows"},
@@ -84,7 +89,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         command(spark or session_builder(f"clickmill {command.__name__}").getOrCreate(), **arguments)
-    except (FaultyExport, QualityFailure) as refusal:
+    except (ErasureFailed, FaultyExport, QualityFailure, UnknownPosition) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # A comma and the field after it. Only a quote at the very start of a field opens a quoted part.
 _FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
 _QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
+_LAST_QUOTE_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def _unquote(field: Column) -> Column:
@@ -30,6 +31,11 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the last field of a line opens a quote and does not close it."""
+    return line.rlike(_LAST_QUOTE_OPEN)
+
+
 def null_if_empty(text: Column) -> Column:
     """Exports write a missing value as empty text."""
     return F.nullif(text, F.lit(""))

@@ -1,5 +1,8 @@
 """From the lines of CSV exports to records, and from text records to typed events."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from clickmill.functions.times import parse_event_time
 from clickmill.scaling.joins import lookup_join
 from clickmill.schemas import EVENT_FIELDS, ID_FIELDS
 
+log = logging.getLogger(__name__)
+
 NUMBER_PARSERS = {**dict.fromkeys(ID_FIELDS, parse_id), "price": parse_price}
 
 
@@ -16,6 +21,21 @@ class FaultyExport(ValueError):
     """An export holds values that a strict job does not accept."""
 
 
+def lacking_columns(needed: Sequence[str]) -> Column:
+    """Those of the ``needed`` columns that the header in ``line_text`` does not name."""
+    return F.array_except(F.lit(list(needed)), split_fields(F.col("line_text")))
+
+
+def name_refused_files(headers: DataFrame, file: str, needed: Sequence[str], strict: bool) -> None:
+    """Warn of each ``file`` whose header lacks a needed column, and if ``strict`` raise :class:`FaultyExport`."""
+    refused = headers.select(file, lacking_columns(needed).alias("lacking")).where(F.size("lacking") > 0)
+    n_refused = 0
+    for n_refused, (name, lacking) in enumerate(refused.toLocalIterator(), 1):
+        log.warning("Refused %s, which lacks %s", name, " and ".join(lacking))
+    if n_refused and strict:
+        raise FaultyExport(f"{n_refused} files lack a needed column, so nothing was replaced")
+
+
 def with_layout(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines that are records, each with the ``layout`` that its file's header gives it.
 

@@ -35,8 +35,8 @@ def with_ingest_stamp(events: DataFrame, now: Column | None = None) -> DataFrame
     return events.withColumn("ingested_at", format_iso_instant(instant))
 
 
-def encode_messages(records: DataFrame, key: Column | None = None) -> DataFrame:
-    """Turn text records into ``(row_no, msg_key, msg_value)``, both as UTF-8 bytes.
+def encode_messages(records: DataFrame, key: Column | None = None, *others: Column) -> DataFrame:
+    """Turn text records into ``(row_no, msg_key, msg_value)``, both as UTF-8 bytes, and any ``others``.
 
     The key is the user id as written unless ``key`` says otherwise, and empty without a user.
     The value is a JSON object of the typed fields and the publishing time, with explicit nulls.
@@ -45,7 +45,7 @@ def encode_messages(records: DataFrame, key: Column | None = None) -> DataFrame:
     keyed = records.withColumn("msg_key", F.coalesce(key_text, F.lit("")).cast("binary"))
     value = F.to_json(F.struct(*PAYLOAD.names), {"ignoreNullFields": "false"})
     events = with_ingest_stamp(typed_events(keyed))
-    return events.select("row_no", "msg_key", value.cast("binary").alias("msg_value"))
+    return events.select("row_no", "msg_key", value.cast("binary").alias("msg_value"), *others)
 
 
 def _with_payload(messages: DataFrame, parse: Callable[[Column], Column]) -> DataFrame:

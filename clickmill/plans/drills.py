@@ -1,17 +1,25 @@
-"""Recovery drills: rehearse stops, reruns and failures on a copy of a message log."""
+"""Drills: rehearse stops, reruns, failures and maintenance on a copy of the data."""
 
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions.funnel import FUNNEL_TOTALS
+from clickmill.functions.numbers import exact_sum
 from clickmill.functions.times import midnight
+from clickmill.plans import incremental
+from clickmill.plans.compaction import compact_table
 from clickmill.plans.daily import DailyChain
-from clickmill.schemas import BRONZE, CATEGORY_FUNNEL, DAILY_METRICS
+from clickmill.scaling.joins import join_null_safe
+from clickmill.schemas import BRONZE, CATEGORY_FUNNEL, DAILY_METRICS, SILVER
 from clickmill.session import materialize
 from clickmill.sources.message_log import FolderLog
-from clickmill.sources.parquet import read_parquet
+from clickmill.sources.parquet import read_parquet, stream_parquet
+from clickmill.streaming.live_reports import keep_daily_metrics
+from clickmill.streaming.sinks import StreamTarget, drain
 
 
 class DrillOutage(RuntimeError):
@@ -105,3 +113,31 @@ class Drill:
         self._chain.refresh()
         record_funnel()
         return self._recorded()
+
+
+def rehearse_maintenance(earlier: DataFrame, later: DataFrame, root: str, dates: Collection[date]) -> DataFrame:
+    """Build, backfill, compact, merge into and rebuild one silver table while a live report follows it.
+
+    The first three steps use the ``earlier`` landed rows, and the backfill covers ``dates``. Returns, by
+    ``step_no`` and date, what the table and the report held after each step.
+    """
+    spark, path, report = earlier.sparkSession, f"{root}/silver", StreamTarget(f"{root}/daily")
+    steps = [
+        lambda: incremental.rebuild_silver(earlier, path),
+        lambda: incremental.backfill_dates(earlier, path, dates),
+        lambda: compact_table(spark, path, SILVER),
+        lambda: incremental.merge_events(later, path),
+        lambda: incremental.rebuild_silver(earlier.union(later), path),
+    ]
+    findings = []
+    for step_no, step in enumerate(steps, 1):
+        step()
+        drain(keep_daily_metrics(stream_parquet(spark, path, SILVER), report))
+        stored = (
+            read_parquet(spark, path, SILVER)
+            .groupBy(F.lit(step_no).alias("step_no"), "event_date")
+            .agg(F.count("*").alias("silver_rows"), exact_sum("price").alias("price_sum"))
+        )
+        reported = report.read(spark, DAILY_METRICS).select("event_date", "unique_users", *FUNNEL_TOTALS)
+        findings.append(materialize(join_null_safe(stored, reported, ["event_date"], "left")))
+    return reduce(DataFrame.union, findings)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.numbers import parse_id
 from clickmill.functions.times import parse_event_time
+from clickmill.functions.validity import is_valid
 from clickmill.operators import exports, messages, sampling
 from clickmill.scaling.scans import with_row_number
 from clickmill.schemas import EVENT_FIELDS
 from clickmill.session import materialize
 from clickmill.sources import parquet
 from clickmill.sources.csv_files import replace_csv
-from clickmill.sources.message_log import MessageLog
+from clickmill.sources.message_log import MessageLog, Receipt
 
 log = logging.getLogger(__name__)
 
@@ -31,13 +32,19 @@ class SampleReport:
     first_time: str | None
     last_time: str | None
 
+    def __str__(self) -> str:
+        return (
+            f"One user in {self.sample_mod}: {self.rows_read} rows read, {self.rows_kept} kept, "
+            f"from {self.first_time} to {self.last_time}"
+        )
+
 
 @dataclass(frozen=True)
-class PublishReport:
-    """How many messages were sent, and the last readable event time among them."""
+class ReplayReport:
+    """How many repaired letters were sent, and how many of those will not change the silver table."""
 
     sent: int
-    last_event_time: str | None
+    without_effect: int
 
 
 def write_sample(
@@ -55,7 +62,7 @@ def write_sample(
     replace_csv(kept.orderBy(*_FILE_ORDER).select(*EVENT_FIELDS), path)
     extent = kept.agg(F.count("*"), *sampling.time_range(F.struct(*_FILE_ORDER))).first()
     report = SampleReport(modulus, seen.get["rows_read"], *extent)
-    log.info("Wrote %s: %s", path, report)
+    print(report)
     return report
 
 
@@ -74,7 +81,7 @@ def publish(
     limit: int = 0,
     key: Column | None = None,
     strict: bool = False,
-) -> PublishReport:
+) -> Receipt:
     """Send text records as JSON messages, keeping each user's in ``row_no`` order.
 
     A ``limit`` above 0 sends only the first rows. In ``strict`` mode nothing is sent if any
@@ -85,19 +92,25 @@ def publish(
         chosen = materialize(chosen)
     if strict:
         exports.require_well_typed(chosen)
-    target.append(messages.encode_messages(chosen, key))
-    report = PublishReport(*publish_summary(chosen).first())
-    log.info("Published: %s", report)
-    return report
+    readable_time = F.when(parse_event_time(F.col("event_time")).isNotNull(), F.col("event_time"))
+    receipt = target.append(messages.encode_messages(chosen, key, readable_time.alias("event_time")))
+    print(f"Published {receipt.sent} messages, up to {receipt.last_event_time}")
+    return receipt
 
 
-def replay_dead_letters(letters: DataFrame, target: MessageLog) -> PublishReport:
+def replay_dead_letters(letters: DataFrame, target: MessageLog) -> ReplayReport:
     """Send the dead letters that only quoted their numbers again, properly typed and in log order.
 
-    Replaying a letter twice is harmless, as cleaning drops the copy.
+    Replaying a letter twice is harmless, as cleaning drops the copy. For the same reason a repair has
+    no effect on silver if the letter, having lost only its category id, landed as a valid event.
     """
-    records = with_row_number(messages.repairable_records(letters), "row_no", ["msg_partition", "msg_offset"])
-    return publish(records, target, key=parse_id(F.col("user_id")))
+    repairable = messages.repairable_records(letters)
+    records = with_row_number(repairable, "row_no", ["msg_partition", "msg_offset"])
+    landed_valid = messages.with_payload_fields(letters).where(is_valid())
+    futile = landed_valid.join(repairable, ["msg_partition", "msg_offset"], "semi").count()
+    if futile:
+        log.warning("%d repairs cannot be relied on: silver keeps the first valid copy in the log", futile)
+    return ReplayReport(publish(records, target, key=parse_id(F.col("user_id"))).sent, futile)
 
 
 def bulk_load(lines: DataFrame, path: str) -> DataFrame:

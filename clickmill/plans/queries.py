@@ -1,21 +1,25 @@
 """The batch jobs run over a data folder. Each writes below a new work folder and reads back."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.funnel import is_purchase
 from clickmill.functions.numbers import parse_id
-from clickmill.functions.times import Period
+from clickmill.functions.times import REPORTING_MONTH, Period
 from clickmill.operators import quality
 from clickmill.operators.exports import export_records, record_lines
 from clickmill.operators.messages import TRIAL_ROWS, dead_letters, with_payload_fields
+from clickmill.operators.profiling import daily_volume
 from clickmill.plans import catalog, compaction, gates, incremental, intake, layers
 from clickmill.plans.daily import DailyChain
-from clickmill.plans.drills import Drill
+from clickmill.plans.drills import Drill, rehearse_maintenance
+from clickmill.plans.erasure import erase_users
 from clickmill.plans.lake import Lake
 from clickmill.plans.restatement import IncrementalChain
+from clickmill.plans.warehouse import Warehouse
 from clickmill.scaling.joins import join_null_safe
 from clickmill.scaling.scans import with_row_number
 from clickmill.schemas import BRONZE, DAILY_METRICS, EVENT_FIELDS, EVENT_KEY, LOG_POSITION, SILVER
@@ -161,9 +165,10 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver and the daily table, then check date by date that they hold every clean event."""
+    """Find the dates on which silver and the daily table, last built a week ago, lack clean events."""
     lake, bronze = Lake(work_folder(spark, "lake")), read_bronze(spark, data_dir)
-    silver = layers.build_silver(bronze, lake.silver)
+    earlier, _ = _landed_before_and_after(bronze, LAST_WEEK)
+    silver = layers.build_silver(earlier, lake.silver)
     return quality.reconcile_layers(bronze, silver, layers.publish_daily_metrics(silver, lake.daily))
 
 
@@ -210,7 +215,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last week's rows into a silver table of the earlier ones, twice as a retry would."""
     path = work_folder(spark, "silver")
     earlier, later = _landed_before_and_after(read_bronze(spark, data_dir), LAST_WEEK)
-    incremental.start_tracked_silver(earlier, path)
+    incremental.rebuild_silver(earlier, path)
     incremental.merge_events(later, path)
     incremental.merge_events(later, path)
     stored = parquet.read_parquet(spark, path, incremental.TRACKED_SILVER)
@@ -265,3 +270,43 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return join_null_safe(contents, files, ["event_date"])
+
+
+def lake_maintenance_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show that a live report stays right while its table is backfilled, compacted, merged and rebuilt."""
+    earlier, later = _landed_before_and_after(read_bronze(spark, data_dir), LAST_WEEK)
+    return rehearse_maintenance(earlier, later, work_folder(spark, "drill"), BACKFILL_PERIOD.days())
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users of the staged layer's last day from a lake, and count what went and what stayed."""
+    lake, bronze = Lake(work_folder(spark, "lake")), read_bronze(spark, data_dir)
+    parquet.replace_table(bronze, lake.bronze.table)
+    silver = layers.build_silver(bronze, lake.silver)
+    layers.publish_daily_metrics(silver, lake.daily)
+    layers.publish_category_funnel(silver, lake.funnel)
+
+    requests = read_table(spark, data_dir, "silver_staged").where(F.col("event_date") == REPORTING_MONTH.last)
+    erased = erase_users(lake, requests)
+    volumes = {
+        "bronze_erased": erased.where("layer = 'bronze'"),
+        "bronze_rows": daily_volume(parquet.read_parquet(spark, lake.bronze.table, BRONZE)),
+        "silver_erased": erased.where("layer = 'silver'"),
+        "silver_rows": daily_volume(parquet.read_parquet(spark, lake.silver, SILVER)),
+    }
+    entries = (rows.select("event_date", "n_events", F.lit(name).alias("name")) for name, rows in volumes.items())
+    dates = reduce(DataFrame.union, entries).groupBy("event_date").pivot("name", list(volumes)).sum("n_events")
+    daily = parquet.read_parquet(spark, lake.daily, DAILY_METRICS)
+    reported = daily.select("event_date", "unique_users", "purchases", "revenue")
+    return join_null_safe(dates.fillna(0), reported, ["event_date"], "left")
+
+
+def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the cleaned events into a star schema in two batches, and join them back together."""
+    warehouse, silver = Warehouse(spark, work_folder(spark, "warehouse")), read_silver(spark, data_dir)
+    is_early = F.coalesce(F.col("event_date") < LAST_WEEK, F.lit(False))
+    for batch in (silver.where(is_early), silver.where(~is_early)):
+        warehouse.load(batch)
+    warehouse.check()
+    members = ["date_key", "week_start", "product_key", "user_key", "user_first_date", "user_last_date"]
+    return warehouse.events().select(*EVENT_FIELDS, *members)

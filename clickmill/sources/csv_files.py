@@ -5,10 +5,15 @@ Exports differ in their columns, and publishing depends on their order, so they
 and split by :mod:`clickmill.operators.exports`.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from clickmill.functions.csv_text import ends_inside_quotes
 from clickmill.scaling.joins import lookup_join
+from clickmill.scaling.scans import Fold, serial_block, with_preceding
 from clickmill.session import snapshot
 from clickmill.sources import filesystem
 
@@ -28,33 +33,38 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     Spark cuts files by the number of cores that it has at the time. A second scan may cut them
     elsewhere after an executor was lost or added, so positions from two scans never go together.
     """
-    text = F.col("value")
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
-        F.when(text.endswith("\r"), F.rtrim(text, F.lit("\r"))).otherwise(text).alias("line_text"),
+        F.col("value").alias("line_text"),
     )
 
 
+def _without_carriage_returns(lines: DataFrame) -> DataFrame:
+    text = F.col("line_text")
+    return lines.withColumn("line_text", F.when(text.endswith("\r"), F.rtrim(text, F.lit("\r"))).otherwise(text))
+
+
 def skim_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The lines and the headers of a file, folder or pattern, for a job that reads the lines once.
 
     This saves the copy that numbering needs: ``file_id`` is the file's path, and ``line_no`` only
     tells the order within the file.
     """
-    scanned = _scan(spark, path).withColumnRenamed("file", "file_id")
+    scanned = _without_carriage_returns(_scan(spark, path)).withColumnRenamed("file", "file_id")
     lines = scanned.select("file_id", F.struct("split_start", "serial").alias("line_no"), "line_text")
     openings = scanned.where(F.col("split_start") == 0).groupBy("file_id")
     return lines, openings.agg(F.min_by("line_text", "serial").alias("line_text"))
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, folder or pattern as ``(file_id, line_no, row_no, line_text)``.
+def read_export_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a file, folder or pattern as ``(file, file_id, line_no, row_no, line_text)``.
 
     Files are numbered from 1 in name order. ``line_no`` counts within a file and ``row_no``
     through all files. The lines are copied to the shared folder, large files in parallel, and a
-    table of one row per split says how many lines come before it.
+    table of one row per split says how many lines come before it. With ``multi_line``, a quoted
+    field may hold line breaks, and a record's lines become one under the numbers of its first.
     """
     split = ["file", "split_start"]
     lines = snapshot(_scan(spark, path))
@@ -70,15 +80,63 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
             (F.sum("n_lines").over(overall) - F.col("last_serial")).alias("to_row_no"),
         )
     )
-    return lookup_join(lines, splits, split).select(
+    numbered = lookup_join(lines, splits, split).select(
+        "file",
         "file_id",
         (F.col("serial") + F.col("to_line_no")).alias("line_no"),
         (F.col("serial") + F.col("to_row_no")).alias("row_no"),
         "line_text",
     )
+    return _without_carriage_returns(_joined_records(numbered) if multi_line else numbered)
+
+
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted field spans, in parallel even within one huge file.
+
+    Whether a line ends inside quotes is either settled by the line alone, or is the same as at its
+    start, or the opposite. So it follows from the last settling line and the number of flips since.
+    """
+    text, line_no = F.col("line_text"), F.col("line_no")
+
+    def scan(rows: DataFrame, **folds: Fold) -> DataFrame:
+        return with_preceding(rows, ["file_id"], serial_block("line_no"), ["line_no"], **folds)
+
+    def latest(condition: Column, value: Column) -> Fold:
+        return Fold(F.max, F.when(condition, F.struct(line_no, value.alias("value"))))
+
+    if_fresh, if_continued = F.col("if_fresh"), F.col("if_continued")
+    quoting = lines.where(text.contains('"')).withColumns(
+        {"if_fresh": ends_inside_quotes(text), "if_continued": ends_inside_quotes(F.concat(F.lit('"'), text))}
+    )
+    quoting = scan(quoting, flips=Fold(F.sum, (if_fresh & ~if_continued).cast("int")))
+    is_flipped = F.coalesce("flips", F.lit(0)) % 2 == 1
+    quoting = scan(snapshot(quoting), settled=latest(if_fresh == if_continued, if_fresh != is_flipped))
+    starts_inside = F.coalesce("settled.value", F.lit(False)) != is_flipped
+    ends_inside = F.when(starts_inside, if_continued).otherwise(if_fresh)
+    quoting = quoting.select(*lines.columns, starts_inside.alias("starts_inside"), ends_inside.alias("ends_inside"))
+
+    marked = scan(
+        snapshot(quoting).unionByName(lines.where(~text.contains('"')), allowMissingColumns=True),
+        before=latest(F.col("ends_inside").isNotNull(), F.col("ends_inside")),
+        opening=Fold(F.max, F.when(~F.col("starts_inside"), line_no)),
+    )
+    record = F.when(F.col("before.value"), F.col("opening")).when(F.col("ends_inside"), line_no)
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct(line_no, text)))["line_text"], "\n")
+    joined = (
+        marked.where(record.isNotNull())
+        .groupBy("file", "file_id", record.alias("first_line"))
+        .agg(F.min("row_no"), whole)
+    )
+    return marked.where(record.isNull()).select(*lines.columns).union(joined)
 
 
 def replace_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` with a folder of CSV files, each with a header, all values unchanged."""
     filesystem.require_replaceable(rows.sparkSession, path)
     rows.write.options(**_DIALECT).csv(path, mode="overwrite")
+
+
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """What :func:`replace_csv` wrote, as text with any line breaks. An empty value is null."""
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(path)

@@ -2,30 +2,43 @@
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from clickmill.functions.numbers import floor_div
-from clickmill.scaling.scans import Fold, serial_block, with_preceding, with_row_number
+from clickmill.scaling.scans import Fold, serial_block, with_preceding
 from clickmill.schemas import MESSAGES, extend
-from clickmill.session import work_folder
+from clickmill.session import snapshot
 from clickmill.sources import parquet
 
 KAFKA_FORMAT = "kafka"
 
 
+class Receipt(NamedTuple):
+    """How many messages were sent, and the last non-null ``event_time`` among them."""
+
+    sent: int
+    last_event_time: str | None
+
+
+def _observed(messages: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same messages, and their receipt, which is filled in while they are written."""
+    receipt = Observation()
+    last = F.max(F.when(F.col("event_time").isNotNull(), F.struct("row_no", "event_time")))["event_time"]
+    return messages.observe(receipt, F.count("*").alias("sent"), last.alias("last_event_time")), receipt
+
+
 class MessageLog(Protocol):
     """What the jobs need of a log, wherever it is kept."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on, as a stream with the ``MESSAGES`` schema."""
 
-    def append(self, messages: DataFrame) -> None:
-        """Send ``(row_no, msg_key, msg_value)`` rows, each key's in ``row_no`` order.
+    def append(self, messages: DataFrame) -> Receipt:
+        """Send ``(row_no, msg_key, msg_value, event_time)`` rows, each key's in ``row_no`` order.
 
         Raises unless every message was delivered.
         """
@@ -51,7 +64,7 @@ class FolderLog:
         last = dict(self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset")).collect())
         return [last.get(partition, -1) + 1 for partition in range(self.partitions)]
 
-    def append(self, messages: DataFrame) -> None:
+    def append(self, messages: DataFrame) -> Receipt:
         partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).cast("int")
         numbered = with_preceding(
             messages.withColumn("msg_partition", partition),
@@ -61,6 +74,7 @@ class FolderLog:
             sent_before=Fold(F.sum, F.lit(1)),
         ).fillna(0, ["sent_before"])
         first_offset = F.get(F.lit(self.next_offsets(messages.sparkSession)), "msg_partition")
+        numbered, receipt = _observed(numbered)
         numbered.select(
             "msg_key",
             "msg_value",
@@ -69,6 +83,7 @@ class FolderLog:
             F.current_timestamp().alias("msg_timestamp"),
             "row_no",
         ).write.parquet(self.path, mode="append")
+        return Receipt(**receipt.get)
 
 
 @dataclass(frozen=True)
@@ -107,9 +122,11 @@ class KafkaTopic:
         records = spark.readStream.format(KAFKA_FORMAT).options(**options).load()
         return records.select([F.col(n.removeprefix("msg_")).alias(n) for n in MESSAGES.names])
 
-    def append(self, messages: DataFrame) -> None:
+    def append(self, messages: DataFrame) -> Receipt:
+        messages, receipt = _observed(messages)
         for wave in ordered_waves(messages, self.wave_rows):
             wave.write.format(KAFKA_FORMAT).options(**self.writer_options()).save(mode="append")
+        return Receipt(**receipt.get)
 
 
 def open_log(address: str) -> MessageLog:
@@ -126,18 +143,20 @@ def open_log(address: str) -> MessageLog:
 def ordered_waves(messages: DataFrame, wave_rows: int) -> Iterator[DataFrame]:
     """Cut messages into ``(key, value)`` frames that keep each key's order if sent in turn.
 
-    A broker keeps order only for a single sender, so a key must be sent by one task at a time.
-    Waves bound what that task has to sort, and to send again if it is lost.
+    A broker keeps order only for a single sender, so a user must be sent by one task at a time.
+    Waves of about ``wave_rows`` bound what that task has to sort, and to send again if it is lost.
+    Messages without a user have no order to keep, and are spread over all tasks.
     """
-    numbered = with_row_number(messages, "place", ["row_no"])
-    waves = numbered.withColumn("wave", floor_div(F.col("place") - 1, wave_rows))
-    staging = work_folder(messages.sparkSession, "waves")
-    parquet.replace_table(waves, staging, by="wave")
-    staged = parquet.read_parquet(messages.sparkSession, staging, waves.schema)
-    for first_row in range(0, staged.count(), wave_rows):
+    staged, row_no = snapshot(messages.select("row_no", "msg_key", "msg_value")), F.col("row_no")
+    total = staged.count()
+    shares = [rows / total for rows in range(wave_rows, total, wave_rows)]
+    accuracy = max(10_000, 10 * len(shares))
+    cuts = staged.agg(F.percentile_approx(row_no, shares, accuracy)).first()[0] if shares else []
+    sender = F.xxhash64("msg_key", F.when(F.coalesce(F.length("msg_key"), F.lit(0)) == 0, row_no))
+    for first, last in zip([-(2**63), *(cut + 1 for cut in cuts)], [*cuts, 2**63 - 1]):
         yield (
-            staged.where(F.col("wave") == first_row // wave_rows)
-            .repartition("msg_key")
+            staged.where(row_no.between(first, last))
+            .repartition(sender)
             .sortWithinPartitions("row_no")
             .select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         )

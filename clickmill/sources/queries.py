@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.operators import exports, metrics, profiling
+from clickmill.operators import metrics, profiling
 from clickmill.schemas import EVENT_FIELDS, SILVER
 from clickmill.session import work_folder
 from clickmill.sources import csv_files, parquet
@@ -18,7 +18,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export rows as CSV with their text unchanged."""
     path = work_folder(spark, "csv")
     csv_files.replace_csv(read_table(spark, data_dir, "export_rows").select(*EVENT_FIELDS), path)
-    return exports.export_records(csv_files.read_export_lines(spark, path)).select(*EVENT_FIELDS)
+    return csv_files.read_csv(spark, path, EVENT_FIELDS)
 
 
 def partitioned_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,48 @@ def _assert_none(data_dir: str, sql: str, result: pa.Table) -> None:
     assert len(offenders) == 0, offenders.slice(0, 3).to_pylist()
 
 
+def warehouse_star_load(result: pa.Table, data_dir: str) -> None:
+    facts = f"""
+        SELECT
+            {", ".join(EVENT_FIELDS)},
+            coalesce(strftime(event_date, '%Y%m%d')::INT, 0) AS date_key,
+            date_trunc('week', event_date)::DATE AS week_start,
+            min(event_date) OVER (PARTITION BY user_id) AS user_first_date,
+            max(event_date) OVER (PARTITION BY user_id) AS user_last_date
+        FROM silver_events"""
+    _assert_exact_part(result, data_dir, facts)
+    for key, member in (("user_key", "user_id"), ("product_key", "product_id, category_id, category_code, brand")):
+        listed = f"SELECT {key}, {member}, bool_or(date_key BETWEEN 1 AND 20191024) AS early FROM result"
+        members = _ask(data_dir, f"{listed} GROUP BY ALL ORDER BY {key}", result)
+        distinct = run_sql(data_dir, f"SELECT DISTINCT {member} FROM silver_events")
+        assert list(members[key]) == list(range(1, len(distinct) + 1))
+        assert members.early.is_monotonic_decreasing
+
+
+def category_price_elasticity(result: pa.Table, data_dir: str) -> None:
+    sql = """
+        WITH usual AS (SELECT product_id, quantile_disc(price, 0.5) AS usual FROM silver_events GROUP BY ALL)
+        SELECT
+            category_l1, product_id, price,
+            count(*) FILTER (event_type = 'view') AS v, count(*) FILTER (event_type = 'cart') AS c
+        FROM silver_events JOIN usual USING (product_id)
+        WHERE category_l1 IS NOT NULL AND price BETWEEN usual / 2 AND usual * 2
+        GROUP BY category_l1, product_id, price HAVING v > 0
+        WINDOW product AS (PARTITION BY category_l1, product_id)
+        QUALIFY count(*) OVER product > 1 AND sum(c) OVER product > 0"""
+    expected = []
+    for category, cells in _ask(data_dir, sql, result).groupby("category_l1"):
+        low, high, products = -30.0, 30.0, pd.factorize(cells.product_id)[0]
+        for _ in range(50):
+            weights = cells.v * cells.price ** (guess := (low + high) / 2)
+            carts = weights * (np.bincount(products, cells.c) / np.bincount(products, weights))[products]
+            low, high = (guess, high) if (cells.c - carts) @ np.log(cells.price) > guess else (low, guess)
+        expected.append((category, products.max() + 1, cells.c.sum(), guess, 0.9**guess))
+    found = sorted(tuple(row.values()) for row in result.to_pylist())
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert np.allclose([row[3:] for row in found], [row[3:] for row in expected], rtol=0, atol=1e-7)
+
+
 def area_under_curve(scores, outcomes) -> float:
     outcomes = np.asarray(outcomes, dtype=bool)
     hits, misses = outcomes.sum(), (~outcomes).sum()

@@ -71,6 +71,7 @@ def test_refused_data_gives_status_one_and_says_why(call, caplog, line, complain
         ("merge ~/lake/bronze/table ~/merged", "merged", 3),
         ("backfill ~/lake/bronze/table ~/refilled 2019-10-02 2019-10-05", "refilled", 1),
         ("products ~/lake/bronze/table ~/products", "products", 1),
+        ("warehouse ~/lake/silver ~/star", "star/facts", 3),
         ("compact silver ~/lake/silver", "lake/silver", 3),
         ("release ~/lake/silver ~/sound ~/held --last-day 2019-10-01", "sound", 2),
         ("live silver ~/lake/bronze/table ~/live", "live/table", 3),
@@ -84,13 +85,50 @@ def test_jobs_write_their_tables(call, stored, line, table, n_rows):
 
 
 @pytest.mark.parametrize(
-    ("line", "text"), [("smoke ~/log", "purchase"), ("volume ~/lake/bronze/table", "2019-10-02")]
+    ("line", "text"),
+    [
+        ("smoke ~/log", "purchase"),
+        ("smoke ~/log", "2019-10-01 09:01:00 UTC"),
+        ("volume ~/lake/bronze/table", "2019-10-02"),
+        ("sample ~/export.csv ~/again", "6 rows read, 4 kept, from 2019-10-01 09:00:00 UTC to 2019-10-02 09:00:00 UTC"),
+        ("publish ~/export.csv ~/echo", "Published 6 messages, up to 2019-10-02 09:05:00 UTC"),
+        ("run ~/log ~/counted --stages land clean", "4 rows read, 3 kept, 1 dropped"),
+    ],
 )
 def test_reports_are_shown(call, capsys, line, text):
     assert call(line) == 0
     assert text in capsys.readouterr().out
 
 
+def test_a_file_without_users_is_named_and_never_empties_a_sample(call, home, caplog):
+    (home / "mixed").mkdir()
+    (home / "mixed" / "sound.csv").write_text(EXPORT)
+    (home / "mixed" / "odd.csv").write_text("event_time,uid\nx,70\n")
+    assert call("sample ~/mixed ~/guarded") == 0
+    assert "odd.csv, which lacks user_id" in caplog.text
+    before = sorted((home / "guarded").iterdir())
+    for line in ("~/mixed --strict", "~/mixed --strict --whole-records", "~/mixed/odd.csv"):
+        assert call(f"sample {line} ~/guarded") == 1
+    assert sorted((home / "guarded").iterdir()) == before
+
+
+def test_extra_columns_and_line_breaks_survive_sampling_and_loading(call, home, stored):
+    header, wanted = "channel,brand,user_id,event_time\n", 'web,"two\n\nlines, ""70""",70,t\n'
+    (home / "wide.csv").write_text(f'{header}app,"x\n,,70",71,t\n{wanted}')
+    assert call("sample ~/wide.csv ~/wide --whole-records") == 0
+    assert [file.read_text() for file in (home / "wide").rglob("part-*")] == [header + wanted]
+    assert call("load ~/wide ~/wide-history --multi-line") == 0
+    assert stored("wide-history", "brand", "user_id") == [('two\n\nlines, "70"', 70)]
+
+
+def test_erasing_needs_a_compacted_landing_table(spark, call, home, stored):
+    spark.createDataFrame([(70,)], "user_id long").write.parquet(str(home / "requests"))
+    assert call("run ~/log ~/private --last-day 2019-10-02") == 0
+    assert call("erase ~/requests ~/private") == 1
+    assert call("compact bronze ~/private/bronze/table") == call("erase ~/requests ~/private") == 0
+    assert stored("private/bronze/table", "user_id") == stored("private/silver", "user_id") == [(140,)]
+
+
 def test_reconciling_names_the_dates_that_cleaning_has_not_caught_up_with(call, caplog):
     assert call("reconcile ~/lake") == 0
     assert call("publish ~/sample ~/growing --limit 3") == 0

@@ -2,14 +2,18 @@
 
 import csv
 import gzip
+import io
 import math
+import random
 
 import pytest
 
+from clickmill.functions.csv_text import split_fields
 from clickmill.operators import exports, messages, sampling
-from clickmill.plans import intake
+from clickmill.plans import delivery, intake
+from clickmill.scaling import scans
 from clickmill.schemas import EVENT_FIELDS, EXPORT_ROWS, MESSAGES
-from clickmill.sources.csv_files import read_export_lines, skim_exports
+from clickmill.sources.csv_files import read_csv, read_export_lines, replace_csv, skim_exports
 from clickmill.sources.message_log import FolderLog
 from tests.support import rows
 from tests.support.rows import frame, tuples
@@ -131,6 +135,9 @@ PAYLOADS = [
     (b"{'user_id': 1}", None, None, "malformed"),
     (b'{"user_id": 1, "price": 2', None, None, "malformed"),
     (b'{"user_id": 1, "brand": "\xff"}', None, None, "malformed"),
+    (b'{"user_id": 1, "price": Infinity}', None, None, "malformed"),
+    (b'{"user_id": 1, "price": +INF}', None, None, "malformed"),
+    (b'{"user_id": 1, "brand": "\\"Infinity"}', 1, None, "bad_time"),
     (b"", None, None, "empty"),
     (None, None, None, "empty"),
 ]
@@ -148,6 +155,47 @@ def test_a_bare_nan_is_a_price(spark):
     assert math.isnan(messages.decode_messages(log).first()["price"])
 
 
+def test_a_number_in_a_text_field_stays_as_written(spark):
+    tokens = ["1.50", "1e3", "-0", "12345678901234567890.123", "1E999", "NaN", "true", "7"]
+    quoted = {'"1.50"': "1.50", '"\\"NaN\\""': '"NaN"'}
+    sent = (b'{"price": 2.50, "user_session": "a-1", "brand": %s}' % token.encode() for token in [*tokens, *quoted])
+    decoded = messages.decode_messages(frame(spark, rows.messages(sent), MESSAGES))
+    expected = [(n, text, 2.5, "a-1") for n, text in enumerate([*tokens, *quoted.values()])]
+    assert tuples(decoded, "kafka_offset", "brand", "price", "user_session") == expected
+
+
+def test_written_csv_reads_back_with_its_line_breaks(spark, tmp_path):
+    written = [("1", "a\nb"), ("2", '"\r\n,'), ("3", None), ("4", "c\rd"), ("5", " \\")]
+    replace_csv(spark.createDataFrame(written, "user_id string, brand string"), str(tmp_path))
+    assert tuples(read_csv(spark, str(tmp_path), ["user_id", "brand"])) == written
+
+
+def test_records_span_lines_as_in_pythons_csv_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scans, "_SERIAL_BLOCK_BITS", 4)
+    text = "".join(random.Random(1).choices(["a", ",", ",", '"', '"', "\n", "\r\n"], k=6_000)) + "z"
+    (tmp_path / "tangled.csv").write_text(text, newline="")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        records = read_export_lines(spark, str(tmp_path), multi_line=True).where("line_text != ''")
+    found = [fields for (fields,) in records.orderBy("line_no").select(split_fields(records["line_text"])).collect()]
+    assert found == [fields for fields in csv.reader(io.StringIO(text, newline="")) if fields]
+
+
+def test_a_delivered_file_is_sampled_in_parts_that_each_have_its_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delivery, "LINES_PER_PART", 10)
+    (tmp_path / "export.csv").write_text("\nuser_id,event_time\n" + "".join(f'{n},"t\n{n}",x\n' for n in range(30)))
+    delivery.take_delivery(spark, str(tmp_path / "export.csv"), str(tmp_path / "sample"), modulus=2)
+    assert [file.read_text().split()[0] for file in tmp_path.rglob("part-*")] == ["user_id,event_time"] * 6
+    records = [["user_id", "event_time"], *([str(n), f"t\n{n}", "x"] for n in range(0, 30, 2))]
+    read_back = delivery.read_samples(spark, str(tmp_path / "sample"))
+    assert tuples(read_back, "record_no", "fields") == list(enumerate(records))
+
+
+def test_a_repair_that_silver_will_drop_as_a_copy_is_reported(spark, tmp_path):
+    sent = [rows.event(0, category_id="55"), rows.event(1, price="2.50")]
+    letters = messages.dead_letters(frame(spark, rows.messages(sent), MESSAGES))
+    assert intake.replay_dead_letters(letters, FolderLog(str(tmp_path))) == intake.ReplayReport(2, 1)
+
+
 def test_only_letters_whose_numbers_are_all_readable_are_replayed(spark, tmp_path):
     quoted = rows.event(0, user_id=" 07", price="2.50")
     hopeless = rows.event(1, user_id="7", product_id="sku-7")

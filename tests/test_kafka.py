@@ -4,6 +4,7 @@ import json
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from clickmill.operators.messages import encode_messages
 from clickmill.plans.intake import publish
@@ -14,6 +15,7 @@ from clickmill.streaming.landing import land_messages
 from clickmill.streaming.sinks import StreamTarget
 from tests.support import connector
 from tests.support.rows import frame, tuples
+from tests.support.sessions import settings
 
 
 @pytest.fixture
@@ -41,6 +43,13 @@ def test_waves_send_each_key_in_order_from_one_task(records):
         assert [json.loads(value)["product_id"] for value in values] == list(range(user, 25, 4))
 
 
+def test_messages_without_a_user_are_sent_by_many_tasks(spark):
+    keyless = encode_messages(frame(spark, ({"row_no": n} for n in range(90)), EXPORT_ROWS))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        (wave,) = ordered_waves(keyless, wave_rows=100)
+        assert max(n for _, n in wave.groupBy(F.spark_partition_id()).count().collect()) < 45
+
+
 def test_what_is_published_to_a_topic_lands_in_each_users_order(spark, records, tmp_path, monkeypatch):
     cloudpickle.register_pickle_by_value(connector)
     spark.dataSource.register(connector.StandInConnector)
