@@ -75,7 +75,8 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     repeats = _repeats(stored(_excerpts(rows, window), "excerpts"), window)
     by_document = repeats.groupBy(*_PLACE).agg(F.collect_list(F.struct("start", "n_words")).alias("repeats"))
     cleaned = per_text(_without, _CLEANED, "text", F.col("repeats"))
-    marked = rows.join(by_document, _PLACE, "left")
+    # The repeats grow with the corpus, so they are never broadcast; a hash join spares sorting the texts.
+    marked = rows.join(by_document.hint("shuffle_hash"), _PLACE, "left")
     return marked.select("doc_id", cleaned.alias("cleaned")).select("doc_id", "cleaned.*")
 
 
