@@ -100,6 +100,7 @@ class Receivers:
 
     def holding(self, rows: DataFrame) -> GroupedData:
         """Group rows by the receiver in their ``address``."""
+        # Fresh columns let a table be cogrouped with parcels that derive from it.
         return spread(rows.toDF(*rows.columns), "address", self.count)
 
     def gather(self, parcels: DataFrame) -> GroupedData:

@@ -1,5 +1,7 @@
 """Intermediate tables in the cluster's shared folder."""
 
+import threading
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -17,14 +19,25 @@ WIDE_ROW_OPTIONS = {
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+class _ShuffleCleanup:
+    """Keeps the setting on while any thread of a session needs it, and then restores it."""
+
+    def __init__(self) -> None:
+        self._lock, self._earlier_values = threading.Lock(), defaultdict(list)
+
+    @contextmanager
+    def enabled(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            self._earlier_values[id(spark)].append(spark.conf.get(_SHUFFLE_CLEANUP))
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            yield
+        finally:
+            with self._lock:
+                spark.conf.set(_SHUFFLE_CLEANUP, self._earlier_values[id(spark)].pop())
+
+
+_shuffle_cleanup = _ShuffleCleanup()
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -34,6 +47,6 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = work_folder(spark, purpose)
-    with _releasing_shuffles(spark):
+    with _shuffle_cleanup.enabled(spark):
         frame.write.options(**WIDE_ROW_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from clickmill.llm import queries
+from clickmill.llm.__main__ import main
 from clickmill.llm.common.scratch import stored
 from clickmill.menu import public_functions
 from clickmill.specification import load_sql
@@ -122,6 +123,11 @@ def test_shards_list_every_document(spark, folder, texts):
     assert sorted(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) <= 1
 
 
+def test_a_query_can_be_run_from_the_command_line(spark, folder, texts, tmp_path):
+    main(["benchmark_contamination", folder, str(tmp_path / "leaks")], spark)
+    assert len(pq.read_table(tmp_path / "leaks")) == len(texts)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The insult and the address are made up for the test.
     question = "which of these ten short words comes first in the list"
