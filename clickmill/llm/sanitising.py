@@ -85,7 +85,9 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     terms = counts.groupBy("term").agg(F.sum("count").alias("with_term"))
 
     prior = F.col("with_entity") / max(texts.count(), 1)
-    posterior = F.col("witnesses") / (F.col("with_term") - F.col("documents") + F.col("witnesses"))
+    # The first witness is what put the term under suspicion, so only the others count as evidence.
+    further = F.col("witnesses") - 1
+    posterior = F.try_divide(further, further + F.col("with_term") - F.col("documents"))
     return (
         lookup_join(salted_join(pairs, terms, ["term"]), entities, ["entity"])
         .groupBy("term")

@@ -60,7 +60,7 @@ def town():
 
 def test_disclosure_is_mutual_information_over_information_content(spark, town):
     found = dict(revealing_terms(documents(spark, town)).collect())
-    partly = math.log((4 / 5) / (4 / 100)) / -math.log(4 / 100)
+    partly = math.log((3 / 4) / (4 / 100)) / -math.log(4 / 100)
     assert found == pytest.approx({"quorvath": partly, "xandle": 1, "x*": 1, "at": 1, "a*": partly})
     wholly = revealing_terms(documents(spark, town), Policy(max_disclosure=1))
     assert set(dict(wholly.collect())) == {"xandle", "x*", "at"}
