@@ -97,7 +97,7 @@ def nearest_neighbours(
     embeddings: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    target_recall: float = 0.98,
+    target_recall: float = 0.99,
     fit_rows: int = 8_192,
     calibration_rows: int = 200,
     seed: int = 0,
