@@ -123,6 +123,11 @@ def answers(parcels: pa.Table, asked: np.ndarray, width: int) -> np.ndarray:
     return receive(parcels, width)[1:].take(places, axis=1)
 
 
+def group_row(key: tuple, **values: bytes | float) -> pa.Table:
+    """The one row in which a group keeps its packed records and their totals."""
+    return pa.table({"address": [key[0].as_py()], **{name: [value] for name, value in values.items()}})
+
+
 def map_rows(table: DataFrame, function: Callable[..., pa.Table], schema: str = PARCELS) -> DataFrame:
     """Call ``function`` with each row's address and its other, packed columns."""
 

@@ -8,69 +8,13 @@ Nothing is pruned or broadcast. Texts, dishes and words each live in groups of b
 groups exchange counts in parcels. Dishes are dealt by both of their words, so no word is hot.
 """
 
-from functools import partial, reduce
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.common.arrays import factorize, mix, offsets_of, positions_in, sums
-from clickmill.llm.common.batches import id_and_text, in_blocks, parts_for
-from clickmill.llm.common.parcels import PARCELS, Receivers, answers, map_rows, pack, receive, unpack
-from clickmill.llm.common.scratch import stored
-from clickmill.llm.common.words import Words, hash_strings
-from clickmill.llm.seating import Prior
-
-# The token that ends a text is also the context of its first word.
-END = 0
-
-_BLOCKS_PER_DISH_GROUP = 2
-_BLOCKS_PER_WORD_GROUP = 4
-_SMOOTHING = 0.1
-_SCORES = "doc_id long, is_training boolean, n_tokens long, n_known long, log_counts double, score double"
-
-
-class Sampler(NamedTuple):
-    """The priors of both levels, the sweeps to discard, and the seatings to average after those."""
-
-    context: Prior = Prior(discount=0.8, strength=100.0)
-    root: Prior = Prior(discount=0.6, strength=100.0)
-    burn_in: int = 4
-    samples: int = 3
-    seed: int = 0
-
-    def random(self, sweep: int, step: str, group: int = 0) -> np.random.Generator:
-        """The same draws for the same work, whichever executor does or repeats it."""
-        return np.random.default_rng([self.seed, sweep, group, *step.encode()])
-
-
-class _Layout(NamedTuple):
-    """The three kinds of groups. A word's id is its place in its group, and its group, in one number."""
-
-    blocks: Receivers
-    words: Receivers
-    dishes: Receivers
-
-    def word_groups(self, ids: np.ndarray) -> np.ndarray:
-        return ids % self.words.count
-
-    def places(self, ids: np.ndarray) -> np.ndarray:
-        return ids // self.words.count
-
-    def dish_groups(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return mix(mix(words) + contexts) % self.dishes.count
-
-
-class _Seating(NamedTuple):
-    """One state of the sampler: tables per repeated dish, counts per word, and the root's totals."""
-
-    dishes: DataFrame
-    words: DataFrame
-    root_customers: int
-    root_tables: int
-    root_mass: float
+from clickmill.llm.common.batches import id_and_text
+from clickmill.llm.pitman_yor.counts import count_dishes, count_words, encode
+from clickmill.llm.pitman_yor.gibbs import Sampler, sample_seatings
+from clickmill.llm.pitman_yor.scoring import SMOOTHING, score_blocks
 
 
 def score_documents(documents: DataFrame, training: Column | None = None, sampler: Sampler = Sampler()) -> DataFrame:
@@ -87,13 +31,13 @@ def score_documents(documents: DataFrame, training: Column | None = None, sample
     if sampler.samples < 1 or not all(0 < p.discount < 1 and p.strength > 0 for p in (sampler.context, sampler.root)):
         raise ValueError("The sampler needs a sample, discounts between 0 and 1, and positive strengths")
     training = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
-    blocks, layout = _encode(id_and_text(documents, training.alias("is_training")))
-    dishes = _count_dishes(blocks, layout, sampler.context)
-    words = _count_words(dishes, layout)
+    blocks, layout = encode(id_and_text(documents, training.alias("is_training")))
+    dishes = count_dishes(blocks, layout, sampler.context)
+    words = count_words(dishes, layout)
     n_tokens, n_words = (total or 0 for total in words.agg(F.sum("n_tokens"), F.sum("n_words")).first())
-    seatings = _sample_seatings(dishes, words, n_words, layout, sampler)
-    unigram_total = F.log10(F.lit(n_tokens + _SMOOTHING * (n_words + 1)))
-    return _score(blocks, dishes, seatings, n_words, layout, sampler).select(
+    seatings = sample_seatings(dishes, words, n_words, layout, sampler)
+    unigram_total = F.log10(F.lit(n_tokens + SMOOTHING * (n_words + 1)))
+    return score_blocks(blocks, dishes, seatings, n_words, layout, sampler).select(
         "doc_id",
         "is_training",
         "n_tokens",
@@ -103,299 +47,3 @@ def score_documents(documents: DataFrame, training: Column | None = None, sample
         "score",
         F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
-
-
-def _row(key: tuple, **values: bytes | float) -> pa.Table:
-    return pa.table({"address": [key[0].as_py()], **{name: [value] for name, value in values.items()}})
-
-
-def _encode(rows: DataFrame) -> tuple[DataFrame, _Layout]:
-    """Store each block of documents as word ids. Frequent words get small ids, which pack well."""
-    texts, count = in_blocks(rows)
-    layout = _Layout(*(Receivers(parts_for(count, n)) for n in (1, _BLOCKS_PER_WORD_GROUP, _BLOCKS_PER_DISH_GROUP)))
-
-    def vocabulary_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words = Words(block["text"].combine_chunks(), lower=True)
-        hashes, codes = np.unique(hash_strings(words.vocabulary), return_inverse=True)
-        return hashes, codes[words.codes], words.offsets
-
-    def ask(key: tuple, block: pa.Table) -> pa.Table:
-        hashes, codes, _ = vocabulary_of(block)
-        return layout.words.send(key[0].as_py(), layout.word_groups(hashes), hashes, np.bincount(codes))
-
-    def number(key: tuple, parcels: pa.Table) -> pa.Table:
-        senders, hashes, counts = receive(parcels, 2)
-        firsts, codes = factorize(hashes)
-        ranks = np.argsort(np.argsort(-sums(codes, counts, len(firsts)), kind="stable"))
-        return layout.blocks.send(key[0].as_py(), senders, (ranks[codes] + 1) * layout.words.count + key[0].as_py())
-
-    def rewrite(key: tuple, block: pa.Table, parcels: pa.Table) -> pa.Table:
-        hashes, codes, offsets = vocabulary_of(block)
-        (ids,) = answers(parcels, layout.word_groups(hashes), 1)
-        facts = [block["doc_id"].fill_null(0), block["doc_id"].is_null(), block["is_training"]]
-        documents = pack([*(fact.to_numpy() for fact in facts), np.diff(offsets) + 1])
-        return _row(key, documents=documents, tokens=pack([np.insert(ids[codes], offsets[1:], END)]))
-
-    ids = layout.words.gather(texts.applyInArrow(ask, PARCELS)).applyInArrow(number, PARCELS)
-    schema = "address long, documents binary, tokens binary"
-    return stored(texts.cogroup(layout.blocks.gather(ids)).applyInArrow(rewrite, schema), "tokens"), layout
-
-
-def _bigrams(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's sorted word ids, its sorted distinct bigrams as places in those, and each token's bigram."""
-    ids, codes = np.unique(tokens, return_inverse=True)
-    bigrams, of_token = np.unique(np.roll(codes, 1) * len(ids) + codes, return_inverse=True)
-    return ids, *np.divmod(bigrams, len(ids)), of_token
-
-
-def _dish_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(contexts) + words
-
-
-def _count_dishes(blocks: DataFrame, layout: _Layout, prior: Prior) -> DataFrame:
-    """Each group's ``singles``, which always have one table, and ``repeated`` dishes with first ``tables``."""
-
-    def report(block: int, documents: pa.Scalar, tokens: pa.Scalar) -> pa.Table:
-        *_, is_training, sizes = unpack(documents)
-        ids, contexts, words, of_token = _bigrams(unpack(tokens)[0])
-        counts = sums(of_token, np.repeat(is_training, sizes), len(words))
-        contexts, words, counts = ids[contexts[counts > 0]], ids[words[counts > 0]], counts[counts > 0]
-        return layout.dishes.send(block, layout.dish_groups(contexts, words), contexts, words, counts)
-
-    def add_up(key: tuple, parcels: pa.Table) -> pa.Table:
-        _, contexts, words, counts = receive(parcels, 3)
-        firsts, codes = factorize(_dish_keys(contexts, words))
-        dishes = np.stack([contexts[firsts], words[firsts], sums(codes, counts, len(firsts))])
-        dishes = dishes.take(np.argsort(dishes[0], kind="stable"), axis=1)
-        singles, repeated = dishes[:2, dishes[2] == 1], dishes[:, dishes[2] > 1]
-        tables = np.rint(repeated[2] ** prior.discount)
-        return _row(key, singles=pack(singles), repeated=pack(repeated), tables=pack([tables]))
-
-    schema = "address long, singles binary, repeated binary, tables binary"
-    return stored(layout.dishes.gather(map_rows(blocks, report)).applyInArrow(add_up, schema), "dishes")
-
-
-def _words_of(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted ids that some dishes name, and each dish's context and word as places in those."""
-    ids, codes = np.unique(np.concatenate([contexts, words]), return_inverse=True)
-    return ids, *codes.reshape(2, -1)
-
-
-def _count_words(dishes: DataFrame, layout: _Layout) -> DataFrame:
-    """By each word's place: its count, and the single dishes in its restaurant and of the word itself."""
-
-    def report(group: int, singles: pa.Scalar, repeated: pa.Scalar) -> pa.Table:
-        contexts, words, counts = _all_dishes(singles, repeated)
-        ids, contexts, words = _words_of(contexts, words)
-        tallies = (contexts, counts), (contexts, counts == 1), (words, counts == 1)
-        return layout.words.send(group, layout.word_groups(ids), ids, *(sums(*tally, len(ids)) for tally in tallies))
-
-    def add_up(key: tuple, parcels: pa.Table) -> pa.Table:
-        _, ids, *tallies = receive(parcels, 4)
-        counts = [sums(layout.places(ids), tally, 0) for tally in tallies]
-        return _row(key, counts=pack(counts), n_tokens=counts[0].sum(), n_words=np.count_nonzero(counts[0]))
-
-    reports = layout.words.gather(map_rows(dishes.select("address", "singles", "repeated"), report))
-    return stored(reports.applyInArrow(add_up, "address long, counts binary, n_tokens long, n_words long"), "words")
-
-
-def _all_dishes(singles: pa.Scalar, repeated: pa.Scalar) -> np.ndarray:
-    """Context, word and count of a group's dishes, the repeated ones first."""
-    return np.hstack([unpack(repeated), np.insert(unpack(singles), 2, 1, axis=0)])
-
-
-def _sample_seatings(
-    dishes: DataFrame, words: DataFrame, n_words: int, layout: _Layout, sampler: Sampler
-) -> list[_Seating]:
-    """Alternate between the root and the context restaurants, and keep the last seatings."""
-    repeated, tables = dishes.select("address", "repeated"), dishes.select("address", "tables")
-    seatings = [_seat_root(repeated, tables, words, n_words, n_words, layout, sampler, 0)]
-    for sweep in range(1, sampler.burn_in + sampler.samples + 1):
-        tables = _seat_contexts(repeated, seatings[-1], n_words, layout, sampler, sweep)
-        before = seatings[-1].root_tables
-        seatings.append(_seat_root(repeated, tables, words, n_words, before, layout, sampler, sweep))
-    return seatings[-sampler.samples :]
-
-
-def _draw_masses(sampler: Sampler, sweep: int, group: int, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-    """The root's distribution given its seating, before it is normalised."""
-    return sampler.random(sweep, "masses", group).gamma(customers - sampler.root.discount * tables)
-
-
-def _seat_root(
-    repeated: DataFrame,
-    tables: DataFrame,
-    words: DataFrame,
-    n_words: int,
-    tables_before: int,
-    layout: _Layout,
-    sampler: Sampler,
-    sweep: int,
-) -> _Seating:
-    """Send a customer to the root for every table of a context, and draw the root's tables."""
-    weight = sampler.root.draw_appetite(tables_before, sampler.random(sweep, "root")) / (n_words + 1)
-
-    def report(group: int, dishes: pa.Scalar, tables: pa.Scalar) -> pa.Table:
-        (ids, *roles), (tables,) = _words_of(*unpack(dishes)[:2]), unpack(tables)
-        return layout.words.send(group, layout.word_groups(ids), ids, *(sums(role, tables, len(ids)) for role in roles))
-
-    def seat(key: tuple, own: pa.Table, parcels: pa.Table) -> pa.Table:
-        group, (counts, in_context, customers) = key[0].as_py(), unpack(own["counts"][0])
-        _, ids, more_in_context, more_customers = receive(parcels, 3)
-        in_context += sums(layout.places(ids), more_in_context, len(counts))
-        customers += sums(layout.places(ids), more_customers, len(counts))
-        random = sampler.random(sweep, "seat", group)
-        at_root = sampler.root.draw_tables(customers, np.full(len(counts), weight), random)
-        mass = _draw_masses(sampler, sweep, group, customers, at_root).sum()
-        state = pack([counts, in_context, customers, at_root])
-        return _row(key, state=state, customers=customers.sum(), tables=at_root.sum(), mass=mass)
-
-    reports = layout.words.gather(map_rows(repeated.join(tables, "address"), report))
-    schema = "address long, state binary, customers long, tables long, mass double"
-    seated = stored(layout.words.holding(words).cogroup(reports).applyInArrow(seat, schema), "root-seating")
-    totals = seated.agg(*map(F.sum, ("customers", "tables", "mass"))).first()
-    return _Seating(tables, seated.select("address", "state"), *(total or 0 for total in totals))
-
-
-def _seat_contexts(
-    repeated: DataFrame, before: _Seating, n_words: int, layout: _Layout, sampler: Sampler, sweep: int
-) -> DataFrame:
-    """Draw the root's distribution and every restaurant's appetite, and then the tables of all dishes."""
-    unseated = sampler.random(sweep, "rest").gamma(sampler.root.strength + sampler.root.discount * before.root_tables)
-    total_mass = before.root_mass + unseated
-
-    def ask(group: int, dishes: pa.Scalar) -> pa.Table:
-        ids, *_ = _words_of(*unpack(dishes)[:2])
-        return layout.words.send(group, layout.word_groups(ids), ids)
-
-    def tell(key: tuple, own: pa.Table, parcels: pa.Table) -> pa.Table:
-        group, (_, in_context, customers, at_root) = key[0].as_py(), unpack(own["state"][0])
-        masses = _draw_masses(sampler, sweep - 1, group, customers, at_root)
-        chances = (masses + unseated / (n_words + 1)) / total_mass
-        appetites = sampler.context.draw_appetite(in_context, sampler.random(sweep, "appetite", group))
-        senders, ids = receive(parcels, 1)
-        factors = np.stack([appetites, chances]).astype(np.float32).view(np.int32)
-        return layout.dishes.send(group, senders, *factors.take(layout.places(ids), axis=1))
-
-    def seat(key: tuple, own: pa.Table, parcels: pa.Table) -> pa.Table:
-        contexts, words, counts = unpack(own["repeated"][0])
-        ids, contexts, words = _words_of(contexts, words)
-        appetites, chances = answers(parcels, layout.word_groups(ids), 2).astype(np.int32).view(np.float32)
-        weights = appetites[contexts].astype(float) * chances[words]
-        random = sampler.random(sweep, "dishes", key[0].as_py())
-        return _row(key, tables=pack([sampler.context.draw_tables(counts, weights, random)]))
-
-    questions = layout.words.gather(map_rows(repeated, ask))
-    factors = layout.dishes.gather(layout.words.holding(before.words).cogroup(questions).applyInArrow(tell, PARCELS))
-    seated = layout.dishes.holding(repeated).cogroup(factors).applyInArrow(seat, "address long, tables binary")
-    return stored(seated, "context-seating")
-
-
-def _side_by_side(tables: list[DataFrame], name: str) -> DataFrame:
-    """Each address's packed column from all the tables, as one array in their order."""
-    numbered = (table.select("address", F.struct(F.lit(n), name).alias("one")) for n, table in enumerate(tables))
-    gathered = reduce(DataFrame.union, numbered).groupBy("address")
-    return gathered.agg(F.sort_array(F.collect_list("one"))[name].alias(name))
-
-
-def _score(
-    blocks: DataFrame, dishes: DataFrame, seatings: list[_Seating], n_words: int, layout: _Layout, sampler: Sampler
-) -> DataFrame:
-    """Let each block fetch the counts of its bigrams and words under every seating, and add up its texts."""
-
-    def ask_dishes(block: int, tokens: pa.Scalar) -> pa.Table:
-        ids, contexts, words, _ = _bigrams(unpack(tokens)[0])
-        return layout.dishes.send(block, layout.dish_groups(ids[contexts], ids[words]), ids[contexts], ids[words])
-
-    def ask_words(block: int, tokens: pa.Scalar) -> pa.Table:
-        ids, _ = np.unique(unpack(tokens)[0], return_counts=True)
-        return layout.words.send(block, layout.word_groups(ids), ids)
-
-    tokens = blocks.select("address", "tokens")
-    tables = _side_by_side([seating.dishes for seating in seatings], "tables")
-    from_dishes = (
-        layout.dishes.holding(dishes.drop("tables").unionByName(tables, allowMissingColumns=True))
-        .cogroup(layout.dishes.gather(map_rows(tokens, ask_dishes)))
-        .applyInArrow(partial(_tell_dishes, layout, len(seatings)), PARCELS)
-    )
-    from_words = (
-        layout.words.holding(_side_by_side([seating.words for seating in seatings], "state"))
-        .cogroup(layout.words.gather(map_rows(tokens, ask_words)))
-        .applyInArrow(partial(_tell_words, layout, len(seatings)), PARCELS)
-    )
-    of_dishes, of_words = (
-        layout.blocks.relayed(parcels).withColumn("of_dishes", F.lit(parcels is from_dishes))
-        for parcels in (from_dishes, from_words)
-    )
-    root_totals = [(seating.root_customers, seating.root_tables) for seating in seatings]
-    return (
-        layout.blocks.holding(blocks)
-        .cogroup(layout.blocks.holding(of_dishes.union(of_words)))
-        .applyInArrow(partial(_score_block, layout, sampler, root_totals, n_words), _SCORES)
-    )
-
-
-# Most dishes and words have as many tables as customers, so replies state how many fewer there are.
-
-
-def _tell_dishes(layout: _Layout, samples: int, key: tuple, own: pa.Table, parcels: pa.Table) -> pa.Table:
-    senders, *asked = receive(parcels, 2)
-    told = np.zeros((1 + samples, len(senders)), np.int64)
-    if len(own):
-        singles, repeated, seatings = (own[name].drop_null()[0] for name in ("singles", "repeated", "tables"))
-        *dishes, counts = _all_dishes(singles, repeated)
-        places = positions_in(_dish_keys(*asked), _dish_keys(*dishes))
-        told[0] = counts[places] * (places >= 0)
-        shared = told[0] > 1
-        for row, tables in zip(told[1:], seatings):
-            row[shared] = told[0, shared] - unpack(tables)[0, places[shared]]
-    return layout.blocks.send(key[0].as_py(), senders, *told)
-
-
-def _tell_words(layout: _Layout, samples: int, key: tuple, own: pa.Table, parcels: pa.Table) -> pa.Table:
-    senders, ids = receive(parcels, 1)
-    states = [unpack(state) for state in own["state"][0]] if len(own) else np.zeros((samples, 4, 0), np.int64)
-    rows = [states[0][0]]
-    for counts, in_context, customers, at_root in states:
-        rows += [counts - in_context, counts - customers, at_root]
-    # Words that were never trained on may lie beyond the last place, and get zeros.
-    told = np.pad(rows, ((0, 0), (0, 1))).take(layout.places(ids), axis=1, mode="clip")
-    return layout.blocks.send(key[0].as_py(), senders, *told)
-
-
-def _score_block(
-    layout: _Layout,
-    sampler: Sampler,
-    root_totals: list[tuple[int, int]],
-    n_words: int,
-    own: pa.Table,
-    parcels: pa.Table,
-) -> pa.Table:
-    ids, contexts, words, of_token = _bigrams(unpack(own["tokens"][0])[0])
-    of_dishes, samples = parcels["of_dishes"].to_numpy(), len(root_totals)
-    dish_groups = layout.dish_groups(ids[contexts], ids[words])
-    at_dish, *fewer_at_dish = answers(parcels.filter(of_dishes), dish_groups, 1 + samples)
-    counts, *by_word = answers(parcels.filter(~of_dishes), layout.word_groups(ids), 1 + 3 * samples)
-
-    chances = np.zeros(len(words))
-    for sample, totals in enumerate(root_totals):
-        fewer_in_context, fewer_customers, at_root = by_word[3 * sample : 3 * sample + 3]
-        parent = sampler.root.probability(counts - fewer_customers, at_root, *totals, 1 / (n_words + 1))
-        restaurant = counts[contexts], (counts - fewer_in_context)[contexts]
-        chances += sampler.context.probability(at_dish, at_dish - fewer_at_dish[sample], *restaurant, parent[words])
-
-    doc_ids, lacks_id, is_training, sizes = unpack(own["documents"][0])
-
-    def by_document(by_bigram: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(by_bigram[of_token], offsets_of(sizes)[:-1])
-
-    return pa.table(
-        {
-            "doc_id": pa.array(doc_ids, mask=lacks_id == 1),
-            "is_training": is_training == 1,
-            "n_tokens": sizes,
-            "n_known": by_document(np.sign(counts)[words]),
-            "log_counts": by_document(np.log10(counts + _SMOOTHING)[words]),
-            "score": by_document(np.log10(chances / samples)),
-        }
-    )

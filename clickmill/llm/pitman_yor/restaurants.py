@@ -62,7 +62,7 @@ def log_stirling(discount: float, most: int) -> np.ndarray:
 def _draw_further_tables(
     discount: float, customers: np.ndarray, weights: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
-    """The tables after the first: a binomial draw with the mean and variance that the saddle point gives.
+    """The tables after the first, drawn with the mean and variance that the saddle point gives.
 
     The seatings have the generating function ``exp(weight * (1 - (1 - x) ** discount) / discount)``.
     """
@@ -76,4 +76,9 @@ def _draw_further_tables(
     mean = -weights * np.expm1(-discount * np.log1p(odds)) / discount
     spread = seated * (1 + (1 - discount) * odds) + (1 - discount) * odds * (1 + odds)
     trials = np.clip(np.ceil((mean / seated) ** 2 * spread), 1, 1e15)
-    return np.minimum(random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1)), customers - 1)
+    opened = random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    # Where most customers open a table, it is the few who join one that must be drawn.
+    joining = np.maximum(customers - 1 - mean, 1e-12)
+    excess = np.maximum((mean - seated**2 / spread) / joining - 1, 1e-9)
+    joined = random.poisson(random.gamma(joining / excess, excess))
+    return np.clip(np.where(joining < mean, customers - 1 - joined, opened), 0, customers - 1)

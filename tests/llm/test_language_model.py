@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.llm.language_model import Sampler, score_documents
-from clickmill.llm.seating import Prior, log_stirling
+from clickmill.llm.language_model import score_documents
+from clickmill.llm.pitman_yor.gibbs import Sampler
+from clickmill.llm.pitman_yor.restaurants import Prior, log_stirling
 from tests.llm.corpora import by_id, documents, lower, patchwork, split
 
 END = " "
