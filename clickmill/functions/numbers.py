@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _DECIMAL_NUMBER = r"\A *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
 
-# Amounts below this size, with at most nine decimal places, are added exactly.
-_LARGEST_AMOUNT = 1e12
-_PARTS_PER_CENT = 1e7
-_PARTS_PER_UNIT = 100 * _PARTS_PER_CENT
+# Whole cents below this amount are added as integers, which is much faster than adding decimals.
+_EVERYDAY_AMOUNT = 1e6
+
+# This type holds every digit of any double from 0.1 up to 1e15, beyond which doubles have no cents.
+_AMOUNT, _TOTAL = "decimal(32,17)", "decimal(37,17)"
 
 
 def is_finite(number: Column) -> Column:
@@ -32,24 +33,24 @@ def exact_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
     """Add amounts as the decimals they stand for and return a double, 0 if there are none.
 
     A plain sum of doubles depends on the order of the rows, so that equal revenues would rank
-    differently from run to run. Doubles add whole numbers exactly, and much faster than Spark's
-    decimals, so each amount is split into whole cents and whole parts of a cent. Other values
-    (finer, absurdly large, infinite or NaN) are added as they are and never fail the job.
+    differently from run to run. Only what no decimal holds (from 1e15, with digits beyond the 17th
+    place, infinite or NaN) is added as a double. A total too large to be exact fails the job.
     """
     value = F.col(amount) if isinstance(amount, str) else amount
     cents = F.rint(value * 100)
-    rest = value - cents / 100
-    is_short = (rest == 0) | (F.rint(value * _PARTS_PER_UNIT) / _PARTS_PER_UNIT == value)
-    fits = (F.abs(value) < _LARGEST_AMOUNT) & is_short
+    is_everyday = (F.abs(value) < _EVERYDAY_AMOUNT) & (cents / 100 == value)
+    decimal = F.when(~is_everyday, value.try_cast(_AMOUNT))
+    is_decimal = decimal.cast("double").eqNullSafe(value)
 
-    def total(part: Column) -> Column:
-        summed = F.sum(part) if over is None else F.sum(part).over(over)
-        return F.coalesce(summed, F.lit(0.0))
+    def total(condition: Column, part: Column) -> Column:
+        summed = F.sum(F.when(condition, part))
+        return F.coalesce(summed if over is None else summed.over(over), F.lit(0))
 
-    parts = total(F.when(fits, F.rint(rest * _PARTS_PER_UNIT)))
-    odd_parts = F.pmod(parts, F.lit(_PARTS_PER_CENT))
-    whole_cents = total(F.when(fits, cents)) + (parts - odd_parts) / _PARTS_PER_CENT
-    return (whole_cents + odd_parts / _PARTS_PER_CENT) / 100 + total(F.when(~fits, value))
+    all_cents, decimals = total(is_everyday, cents.cast("long")), total(is_decimal, decimal)
+    exact = F.when((decimals == 0) & (F.abs(all_cents) < 2**53), all_cents / 100).otherwise(
+        (all_cents.cast("decimal(19,0)") / 100 + decimals.cast(_TOTAL)).cast("double")
+    )
+    return exact + total(~is_everyday & ~is_decimal, value)
 
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
@@ -64,7 +65,7 @@ def rounded_quotient(amount: Column, count: Column) -> Column:
     """
     divisor = F.nullif(count, F.lit(0))
     hundredths = floor_div(F.abs(amount).try_cast("decimal(31,15)") * 200 + divisor, divisor * 2)
-    return F.coalesce(F.signum(amount) * hundredths / 100, amount / divisor)
+    return F.coalesce(F.signum(amount) * hundredths / 100, F.round(amount / divisor, 2))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

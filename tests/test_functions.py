@@ -61,6 +61,12 @@ def test_equal_totals_of_fractions_of_a_cent_are_equal_doubles(spark):
     assert {total for amounts in ways for total in evaluate(spark, numbers.exact_sum, amounts)} == {0.006}
 
 
+def test_very_large_and_very_fine_amounts_add_up_exactly_too(spark):
+    for amounts in ([2e13 + 0.25, 0.01, -2e13], [0.1234567890123, 0.2, -0.1234567890122], [9e11 + 0.01] * 1_001):
+        expected = float(sum(Decimal(repr(amount)) for amount in amounts))
+        assert evaluate(spark, numbers.exact_sum, amounts) == [expected]
+
+
 def test_amounts_beyond_decimals_show_in_the_sum(spark):
     assert evaluate(spark, numbers.exact_sum, [1.0, 1e300]) == [1e300]
     assert evaluate(spark, numbers.exact_sum, [1e-20, 1e-20]) == [2e-20]
