@@ -11,6 +11,9 @@ from clickmill.functions.validity import first_fault, is_valid
 from clickmill.scaling.joins import lookup_join
 from clickmill.schemas import CATEGORY_LEVELS, EVENT_KEY, LOG_POSITION, SESSION_KEY
 
+# With this many repeated hashes, all rows are compared instead.
+_LISTED_HASHES = 2_000
+
 
 def first_copies(
     rows: DataFrame, keys: Sequence[str] = EVENT_KEY, order: Sequence[str] = LOG_POSITION
@@ -88,6 +91,17 @@ def duplicate_groups(rows: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFr
     return rows.groupBy(*keys).agg(F.count("*").alias("n_copies")).where(F.col("n_copies") > 1)
 
 
+def rare_duplicate_groups(rows: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFrame:
+    """:func:`duplicate_groups` for a table that should have none.
+
+    The keys' 64-bit hashes are counted at once, and only rows whose hash repeats are compared exactly.
+    """
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    repeated = duplicate_groups(rows.select(key_hash), ["key_hash"]).orderBy("key_hash").limit(_LISTED_HASHES)
+    suspects = [row["key_hash"] for row in repeated.collect()]
+    return duplicate_groups(rows.where(key_hash.isin(suspects)) if len(suspects) < _LISTED_HASHES else rows, keys)
+
+
 def resent_events(bronze: DataFrame) -> DataFrame:
     """Events that landed more than once, and how many partitions and prices their copies have."""
     # Distinct counts multiply the rows they see, so they run on the few resent events only.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.funnel import STAGE_COUNTS, is_purchase
 from clickmill.functions.times import REPORTING_MONTH, Period
 from clickmill.functions.validity import has_required_keys
-from clickmill.operators.cleaning import clean_events, duplicate_groups
+from clickmill.operators.cleaning import clean_events, rare_duplicate_groups
 from clickmill.schemas import EVENT_KEY, EVENT_TYPES
 
 
@@ -74,17 +74,17 @@ def standard_checks(
     ]
 
 
-def checked_tables(silver: DataFrame, daily: DataFrame, funnel: DataFrame) -> dict[str, DataFrame]:
-    """The tables of a run under the names that the standard checks use."""
+def checked_tables(silver: DataFrame, daily: DataFrame, funnel: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The tables of a run under the names that the standard checks use, each made only if needed."""
     return {
-        "silver": silver,
-        "duplicates": duplicate_groups(silver),
-        "daily": daily,
-        "funnel": funnel,
+        "silver": lambda: silver,
+        "duplicates": lambda: rare_duplicate_groups(silver),
+        "daily": lambda: daily,
+        "funnel": lambda: funnel,
     }
 
 
-def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def evaluate(tables: Mapping[str, Callable[[], DataFrame]], checks: Sequence[Check]) -> DataFrame:
     """One ``(check_name, layer, observed, passed)`` per check, whatever the others find."""
 
     def measure(table: str) -> DataFrame:
@@ -97,7 +97,7 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
             for check in checks
             if table in check.terms
         ]
-        return tables[table].agg(F.array(*terms).alias("terms")).select(F.inline("terms"))
+        return tables[table]().agg(F.array(*terms).alias("terms")).select(F.inline("terms"))
 
     used = sorted({table for check in checks for table in check.terms})
     observed = F.when(F.every(F.col("term").isNotNull()), F.sum("term"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import DAY, Period
-from clickmill.operators import metrics, quality
+from clickmill.operators import cleaning, metrics, quality
 from clickmill.plans import gates
 from clickmill.schemas import SILVER
 from clickmill.session import materialize
@@ -54,6 +54,15 @@ def test_faults_in_silver(spark, sound_tables, extra_rows, failures):
     assert gates.failed_checks(report(sound_tables | {"silver": silver})) == failures
 
 
+@pytest.mark.parametrize("listed", [2, 100])
+def test_duplicates_are_all_found_whether_or_not_their_hashes_can_be_listed(spark, monkeypatch, listed):
+    monkeypatch.setattr(cleaning, "_LISTED_HASHES", listed)
+    # Spark hashes the last two rows alike, because it skips nulls.
+    lookalikes = [event(9, user_id=None, user_session=None, product_id=1), event(9, user_session=None, product_id=None)]
+    silver = frame(spark, SOUND * 2 + lookalikes, SILVER)
+    assert tuples(cleaning.rare_duplicate_groups(silver), "n_copies") == [(2,)] * 3
+
+
 @pytest.mark.parametrize(
     ("table", "column", "value", "failure"),
     [
