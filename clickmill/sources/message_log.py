@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType
 from clickmill.scaling.scans import Fold, serial_block, with_preceding
 from clickmill.schemas import MESSAGES, extend
 from clickmill.session import snapshot
-from clickmill.sources import parquet
+from clickmill.sources import filesystem, parquet
 
 KAFKA_FORMAT = "kafka"
 
@@ -60,8 +60,18 @@ class FolderLog:
         return parquet.read_or_empty(spark, self.path, extend(MESSAGES, row_no=LongType()))
 
     def next_offsets(self, spark: SparkSession) -> list[int]:
-        """For each partition, the offset that its next message will get."""
-        last = dict(self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset")).collect())
+        """For each partition, the offset that its next message will get.
+
+        The last offsets are noted beside the messages, so that the next call can skip all older ones.
+        """
+        if not filesystem.exists(spark, self.path):
+            return [0] * self.partitions
+        notes, positions = f"{self.path}/_offsets/last", self.read(spark).select("msg_partition", "msg_offset")
+        for partition, offset in parquet.read_or_empty(spark, notes, positions.schema).collect():
+            positions = positions.where((F.col("msg_partition") != partition) | (F.col("msg_offset") >= offset))
+        ends = positions.groupBy("msg_partition").agg(F.max("msg_offset").alias("msg_offset"))
+        parquet.replace_report(ends, notes, F.col("msg_partition"))
+        last = dict(parquet.read_parquet(spark, notes, positions.schema).collect())
         return [last.get(partition, -1) + 1 for partition in range(self.partitions)]
 
     def append(self, messages: DataFrame) -> Receipt:

@@ -101,6 +101,13 @@ def test_publishing_again_continues_the_offsets(spark, tmp_path):
     assert [row_no // 50_000 for _, _, row_no in stored if row_no % 7 == 0] == [0, 7, 0, 7, 14, 21, 28]
 
 
+def test_noted_offsets_only_say_where_to_begin_looking(spark, tmp_path):
+    log, records = FolderLog(str(tmp_path), partitions=1), export(spark, {"user_id": "1"}, {"user_id": "2"})
+    for _ in range(3):
+        intake.publish(records, log)
+    assert tuples(log.read(spark), "msg_offset") == [(offset,) for offset in range(6)]
+
+
 def test_strict_publishing_sends_nothing_if_a_value_is_faulty(spark, tmp_path):
     log = FolderLog(str(tmp_path))
     sound = {"event_time": "2019-10-01 00:00:00 UTC", "price": ""}
