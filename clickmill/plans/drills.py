@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from clickmill.functions.funnel import FUNNEL_TOTALS
 from clickmill.functions.numbers import exact_sum
 from clickmill.functions.times import midnight
+from clickmill.functions.validity import is_valid
+from clickmill.operators.cleaning import first_copies
 from clickmill.plans import incremental
 from clickmill.plans.compaction import compact_table
 from clickmill.plans.daily import DailyChain
@@ -118,13 +120,13 @@ class Drill:
 def rehearse_maintenance(earlier: DataFrame, later: DataFrame, root: str, dates: Collection[date]) -> DataFrame:
     """Build, backfill, compact, merge into and rebuild one silver table while a live report follows it.
 
-    The first three steps use the ``earlier`` landed rows, and the backfill covers ``dates``. Returns, by
-    ``step_no`` and date, what the table and the report held after each step.
+    The table is built from the ``earlier`` landed rows, and ``dates`` are backfilled with the copies that
+    won then. Returns, by ``step_no`` and date, what the table and the report held after each step.
     """
     spark, path, report = earlier.sparkSession, f"{root}/silver", StreamTarget(f"{root}/daily")
     steps = [
         lambda: incremental.rebuild_silver(earlier, path),
-        lambda: incremental.backfill_dates(earlier, path, dates),
+        lambda: incremental.backfill_dates(first_copies(earlier.where(is_valid())), path, dates),
         lambda: compact_table(spark, path, SILVER),
         lambda: incremental.merge_events(later, path),
         lambda: incremental.rebuild_silver(earlier.union(later), path),
