@@ -63,9 +63,7 @@ class DailyChain:
         layers.build_silver(self.bronze(), self.lake.silver)
 
     def summarise(self) -> None:
-        silver = self.silver()
-        layers.publish_daily_metrics(silver, self.lake.daily)
-        layers.publish_category_funnel(silver, self.lake.funnel)
+        layers.publish_gold(self.silver(), self.lake)
 
     def check(self) -> None:
         gates.enforce(gates.check_lake(self.silver(), self.lake, self.checks))

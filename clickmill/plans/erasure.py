@@ -33,8 +33,7 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
     landed = _erase(users, lake.bronze.table, BRONZE).withColumn("layer", F.lit("bronze"))
     cleaned = _erase(users, lake.silver, SILVER).withColumn("layer", F.lit("silver"))
     silver = parquet.read_parquet(spark, lake.silver, SILVER)
-    layers.publish_daily_metrics(silver, lake.daily)
-    layers.publish_category_funnel(silver, lake.funnel)
+    layers.publish_gold(silver, lake)
     return landed.union(cleaned)
 
 

@@ -62,8 +62,7 @@ def check_lake(silver: DataFrame, lake: Lake, checks: Sequence[quality.Check]) -
 def check_candidate(silver: DataFrame, root: str, checks: Sequence[quality.Check]) -> DataFrame:
     """Build trial gold tables from a cleaned layer below ``root``, and check all three."""
     lake = Lake(root)
-    layers.publish_daily_metrics(silver, lake.daily)
-    layers.publish_category_funnel(silver, lake.funnel)
+    layers.publish_gold(silver, lake)
     report = check_lake(silver, lake, checks)
     if failed := failed_checks(report):
         log.warning("Failed quality checks: %s", ", ".join(failed))

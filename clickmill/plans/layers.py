@@ -1,9 +1,13 @@
 """Jobs that rebuild the silver and gold tables. Each returns its table as stored."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from clickmill.operators import cleaning, metrics, profiling
 from clickmill.plans.incremental import rebuild_silver
+from clickmill.plans.lake import Lake
 from clickmill.schemas import CATEGORY_FUNNEL, DAILY_METRICS, SILVER
 from clickmill.session import materialize
 from clickmill.sources import parquet
@@ -51,3 +55,12 @@ def publish_category_funnel(silver: DataFrame, path: str) -> DataFrame:
     funnel = parquet.read_parquet(silver.sparkSession, path, CATEGORY_FUNNEL)
     funnel.show(metrics.CATEGORIES_SHOWN, truncate=False)
     return funnel
+
+
+def publish_gold(silver: DataFrame, lake: Lake) -> None:
+    """Publish both gold tables. Neither needs the other, so their jobs run side by side."""
+    jobs = {publish_daily_metrics: lake.daily, publish_category_funnel: lake.funnel}
+    inheriting = inheritable_thread_target(silver.sparkSession)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for run in [pool.submit(inheriting(publish), silver, path) for publish, path in jobs.items()]:
+            run.result()

@@ -283,8 +283,7 @@ def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, bronze = Lake(work_folder(spark, "lake")), read_bronze(spark, data_dir)
     parquet.replace_table(bronze, lake.bronze.table)
     silver = layers.build_silver(bronze, lake.silver)
-    layers.publish_daily_metrics(silver, lake.daily)
-    layers.publish_category_funnel(silver, lake.funnel)
+    layers.publish_gold(silver, lake)
 
     requests = read_table(spark, data_dir, "silver_staged").where(F.col("event_date") == REPORTING_MONTH.last)
     erased = erase_users(lake, requests)

@@ -7,12 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings. They split skewed joins even where that costs a shuffle,
-# spare loops and streams from compiling the same code again, let Spark remove checkpoints that
-# are no longer used, and turn off the aids that an unattended job has no use for.
+# spare loops and streams from compiling the same code again, list a few months of dates without
+# starting a job, let Spark remove checkpoints that are no longer used, and turn off the aids that
+# an unattended job has no use for.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

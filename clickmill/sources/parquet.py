@@ -124,4 +124,6 @@ def replace_report(report: DataFrame, path: str, *order: Column) -> None:
     The old file stays until the new rows have been computed, so a failed job leaves it intact.
     """
     filesystem.require_replaceable(report.sparkSession, path)
-    materialize(report).coalesce(1).sortWithinPartitions(*order).write.parquet(path, mode="overwrite")
+    has_old_file = filesystem.exists(report.sparkSession, path)
+    gathered = materialize(report).coalesce(1) if has_old_file else report.repartition(1)
+    gathered.sortWithinPartitions(*order).write.parquet(path, mode="overwrite")
