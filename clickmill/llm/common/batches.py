@@ -15,6 +15,10 @@ from clickmill.llm.common.arrays import bounded_slices
 CHUNK_BYTES = 2 << 20
 BLOCK_BYTES = 4 << 20
 
+# A document is known by its place in the corpus: its id, and its text's hash to break ties.
+PLACE = ["rank", "version"]
+
+_AFTER_ALL_IDS = 2**63 - 1
 _BYTES_PER_ROW = 32
 
 
@@ -40,6 +44,12 @@ def id_and_text(documents: DataFrame, *others: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *others)
 
 
+def place() -> list[Column]:
+    """The ``PLACE`` columns, which are never null. Rows without an id come last."""
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_AFTER_ALL_IDS))
+    return [rank.alias("rank"), F.xxhash64(whole_text()).alias("version")]
+
+
 def _chunks(texts: pa.Array) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, CHUNK_BYTES)
 

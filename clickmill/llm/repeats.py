@@ -34,7 +34,7 @@ from clickmill.llm.common.arrays import (
     struct_of,
     sums,
 )
-from clickmill.llm.common.batches import id_and_text, in_blocks, parts_for, per_text, spread
+from clickmill.llm.common.batches import PLACE, id_and_text, in_blocks, parts_for, per_text, place, spread
 from clickmill.llm.common.parcels import PARCELS, Receivers, answers, receive
 from clickmill.llm.common.scratch import stored
 from clickmill.llm.common.words import Words, gram_hashes, winnow
@@ -48,10 +48,6 @@ RUN_WINDOWS = 1_000
 
 _ANCHOR_WORDS = 8
 _BLOCKS_PER_ANCHOR_GROUP = 8
-_AFTER_ALL_IDS = 2**63 - 1
-
-# A document is known by its place in the corpus: its id, and its text's hash to break ties.
-_PLACE = ["rank", "version"]
 _EXCERPTS = "rank long, version long, start long, n_words long, text binary"
 _CLEANED = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
@@ -69,14 +65,12 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    rows = id_and_text(documents).withColumns(
-        {"rank": F.coalesce("doc_id", F.lit(_AFTER_ALL_IDS)), "version": F.xxhash64("text")}
-    )
+    rows = id_and_text(documents, *place())
     repeats = _repeats(stored(_excerpts(rows, window), "excerpts"), window)
-    by_document = repeats.groupBy(*_PLACE).agg(F.collect_list(F.struct("start", "n_words")).alias("repeats"))
+    by_document = repeats.groupBy(*PLACE).agg(F.collect_list(F.struct("start", "n_words")).alias("repeats"))
     cleaned = per_text(_without, _CLEANED, "text", F.col("repeats"))
     # The repeats grow with the corpus, so they are never broadcast; a hash join spares sorting the texts.
-    marked = rows.join(by_document.hint("shuffle_hash"), _PLACE, "left")
+    marked = rows.join(by_document.hint("shuffle_hash"), PLACE, "left")
     return marked.select("doc_id", cleaned.alias("cleaned")).select("doc_id", "cleaned.*")
 
 
@@ -84,8 +78,8 @@ class _AnchoredBlock:
     """A block of documents in corpus order, with its sorted distinct anchors."""
 
     def __init__(self, block: pa.Table, window: int) -> None:
-        block = block.sort_by([(name, "ascending") for name in _PLACE])
-        self.documents = block.filter(changes(*(block[name].to_numpy() for name in _PLACE)))
+        block = block.sort_by([(name, "ascending") for name in PLACE])
+        self.documents = block.filter(changes(*(block[name].to_numpy() for name in PLACE)))
         self.words = Words(self.documents["text"].combine_chunks())
         self.windows, picks, hashes = winnow(self.words, min(_ANCHOR_WORDS, window), window)
         picked, self._windows_per_pick = runs(picks)
@@ -143,7 +137,7 @@ def _passages(
         texts = [spaced[start:end] for start, end in zip(at[firsts].tolist(), at[stops].tolist())]
     return pa.table(
         {
-            **{name: sources[name].take(rows) for name in _PLACE},
+            **{name: sources[name].take(rows) for name in PLACE},
             "start": origins + firsts - words.offsets[rows],
             "n_words": stops - firsts,
             "text": pa.array(texts, pa.binary()),
@@ -159,7 +153,7 @@ def _repeats(excerpts: DataFrame, window: int) -> DataFrame:
         .where(F.col("salts") > 1)
     )
     salted = lookup_join(excerpts, large_owners, ["owner"], "left")
-    salt = F.pmod(F.xxhash64(*_PLACE, "start"), "salts")
+    salt = F.pmod(F.xxhash64(*PLACE, "start"), "salts")
     found = _scan_shards(salted, F.xxhash64("owner", salt), F.col("salts").isNotNull(), window)
     undecided = found.where(F.col("text").isNotNull())
     found_later = _scan_shards(undecided, F.xxhash64("text"), F.lit(False), window)
@@ -169,7 +163,7 @@ def _repeats(excerpts: DataFrame, window: int) -> DataFrame:
 def _scan_shards(excerpts: DataFrame, route: Column, is_partial: Column, window: int) -> DataFrame:
     shards = parts_for(excerpts.agg(F.sum("n_words")).first()[0] or 0, SHARD_WORDS)
     routed = excerpts.select(
-        *_PLACE, "start", "text", is_partial.alias("is_partial"), F.pmod(route, F.lit(shards)).alias("shard")
+        *PLACE, "start", "text", is_partial.alias("is_partial"), F.pmod(route, F.lit(shards)).alias("shard")
     )
     found = spread(routed, "shard", shards).applyInArrow(lambda shard: _scan(shard, window), _EXCERPTS)
     return stored(found, "repeats")
@@ -177,7 +171,7 @@ def _scan_shards(excerpts: DataFrame, route: Column, is_partial: Column, window:
 
 def _scan(excerpts: pa.Table, window: int) -> pa.Table:
     """One shard's repeats without their text, and with it the windows that other shards may precede."""
-    excerpts = excerpts.sort_by([(name, "ascending") for name in (*_PLACE, "start")])
+    excerpts = excerpts.sort_by([(name, "ascending") for name in (*PLACE, "start")])
     words = Words(excerpts["text"].combine_chunks())
     repeated = np.zeros(len(words), bool)
     for firsts, stops in _later_occurrences(words, *_recurring_passages(words, window)):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clickmill.graphs.components import connected_components
 from clickmill.llm.common.arrays import bounded_slices, offsets_of, ranges, runs
-from clickmill.llm.common.batches import id_and_text, per_text, whole_text
+from clickmill.llm.common.batches import PLACE, per_text, place
 from clickmill.llm.common.scratch import stored
 from clickmill.llm.common.words import Words
 from clickmill.scaling.joins import lookup_join, salted_join
@@ -174,10 +174,8 @@ def _united(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarr
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``doc_id``, text hash and ``fingerprint``, and the least fingerprint that it reaches."""
-    prints = id_and_text(documents).select(
-        "doc_id", F.xxhash64("text").alias("version"), fingerprint("text", shingle_words).alias("fingerprint")
-    )
+    """Each row's ``doc_id``, place and ``fingerprint``, and the least fingerprint that it reaches."""
+    prints = documents.select("doc_id", *place(), fingerprint("text", shingle_words).alias("fingerprint"))
     prints = stored(prints, "fingerprints")
     links = near_links(prints.select("fingerprint").distinct(), max_distance)
     roots = connected_components(links).toDF("fingerprint", "root")
@@ -202,19 +200,13 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
 
     The smallest id stays, and a null id only if the group has no other. Ties go by the row's content.
     """
-    best = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "version"))
-    keepers = (
-        _grouped(documents, shingle_words, max_distance)
-        .groupBy("root")
-        .agg(best.alias("best"))
-        .select(F.struct("best.doc_id", "best.version").alias("key"))
-    )
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("version"))
-    copies = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
+    groups = _grouped(documents, shingle_words, max_distance).groupBy("root")
+    keepers = groups.agg(F.min(F.struct(*PLACE)).alias("first")).select("first.*")
+    copies = Window.partitionBy(*PLACE).orderBy(F.xxhash64(F.col("row").cast("string")))
     return (
-        documents.select(key.alias("key"), F.struct("*").alias("row"))
+        documents.select(*place(), F.struct("*").alias("row"))
         .withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") == 1)
-        .join(keepers, "key", "semi")
+        .join(keepers.hint("shuffle_hash"), PLACE, "semi")
         .select("row.*")
     )
