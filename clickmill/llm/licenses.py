@@ -133,10 +133,13 @@ class _TemplateIndex:
         templates = self._owners[there]
         diagonals = here - (there - self._offsets[templates])
         order = np.lexsort((diagonals, templates))
+        is_present = np.bincount(text[text >= 0], minlength=len(self._vocabulary)) > 0
         for first, count in zip(*runs(templates[order])):
             number, own = templates[order[first]], diagonals[order[first : first + count]]
             places = slice(*self._offsets[number : number + 2])
             template, required = self._codes[places], self._required[places]
+            if not self._suffices(is_present[template], required):
+                continue
             drift = min(len(template) // 3, _MAX_DRIFT)
             support = np.searchsorted(own, own + drift, "right") - np.searchsorted(own, own - drift)
             # Matched words are struck out, so that the next diagonal finds only further copies.
