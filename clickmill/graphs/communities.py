@@ -18,6 +18,7 @@ _MOVING_SHARE = 0.65
 
 # Modularity that rises by less than this has stopped rising on its level.
 _TOLERANCE = 1e-3
+_ROUNDING = 1e-12
 
 
 class _Labelling(NamedTuple):
@@ -60,19 +61,19 @@ def _weigh(graph: Edges, labels: DataFrame, total_degree: int) -> _Labelling:
             F.max(F.when(is_own, F.col("ties") + F.col("loop") - share * F.col("volume"))).alias("surplus"),
         )
     )
-    keenest = F.max(F.when(F.col("gain") > 1e-9 * total_degree, F.struct("gain", "node")))["node"]
-    surplus, keenest = nodes.agg(F.sum("surplus"), keenest).first()
-    return _Labelling(nodes, (surplus or 0) / total_degree, keenest)
+    totals = nodes.agg(F.sum("surplus"), F.sum("gain"), F.max(F.struct("gain", "node"))["node"].alias("keenest"))
+    surplus, gain, keenest = totals.fillna(0).first()
+    return _Labelling(nodes, surplus / total_degree, keenest if gain / total_degree > _ROUNDING else None)
 
 
 def _cluster(graph: Edges, total_degree: int) -> DataFrame | None:
     """One level: start with every node alone and move until modularity stops rising.
 
     Moves that together do harm are undone and tried again with fewer nodes. The keenest node always
-    moves, and on its own it is sure to help. Returns None if no node wants to move at all.
+    moves, and on its own it is sure to help. Returns None if no move helps at all.
     """
     degrees = graph.table.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("degree"))
-    best = _weigh(graph, degrees.withColumn("community", F.col("node")), total_degree)
+    alone = best = _weigh(graph, degrees.withColumn("community", F.col("node")), total_degree)
     if best.keenest is None:
         return None
     share = _MOVING_SHARE
@@ -82,12 +83,12 @@ def _cluster(graph: Edges, total_degree: int) -> DataFrame | None:
         moved = best.nodes.withColumn("community", F.when(moves, F.col("rather")).otherwise(F.col("community")))
         trial = _weigh(graph, moved, total_degree)
         rise = trial.modularity - best.modularity
-        if rise <= 1e-12:
-            share /= 2
-        elif rise < _TOLERANCE or trial.keenest is None:
-            return trial.nodes.select("node", "community")
-        else:
+        if rise > _ROUNDING:
             best = trial
+        else:
+            share /= 2
+        if _ROUNDING < rise < _TOLERANCE or best.keenest is None or share < _ROUNDING:
+            return None if best is alone else best.nodes.select("node", "community")
 
 
 def _relabel(graph: Edges, labels: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
