@@ -40,6 +40,20 @@ LIVE_JOBS = {
     "open-carts": (SILVER, live_shoppers.keep_open_carts),
 }
 
+# The tables that take their changes as further rows, and how to read each from its job's target.
+DELTA_READERS = {
+    "visits": lambda spark, target: live_shoppers.read_visits(spark, StreamTarget(target)),
+    "open-carts": lambda spark, target: live_shoppers.read_open_carts(spark, StreamTarget(target)),
+    "products": catalog.read_products,
+}
+
+
+def _hand_over(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
 
 def _records(spark: SparkSession, export: str, multi_line: bool) -> DataFrame:
     return exports.export_records(read_export_lines(spark, export, multi_line))
@@ -192,6 +206,11 @@ def live(spark: SparkSession, job: str, table: str, target: str, every: int | No
     _follow(keep_current(stream_parquet(spark, table, schema), StreamTarget(target)), every)
 
 
+def current(spark: SparkSession, kind: str, target: str, output: str | None) -> None:
+    """Show or store the visits, open carts or products that a job keeps, with all changes applied."""
+    _hand_over(DELTA_READERS[kind](spark, target), output)
+
+
 def price_check(spark: SparkSession, bronze: str, silver: str, target: str, every: int | None) -> None:
     """Flag landing rows whose price is far from the product's usual one."""
     rows, history = stream_parquet(spark, bronze, BRONZE), read_parquet(spark, silver, SILVER)
@@ -200,8 +219,4 @@ def price_check(spark: SparkSession, bronze: str, silver: str, target: str, ever
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
     """Run a ready-made query, and show its first rows or store all of them."""
-    result = all_queries()[name](spark, data_dir)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
+    _hand_over(all_queries()[name](spark, data_dir), output)

@@ -39,6 +39,7 @@ _POSITIONALS = {
     "first": {"type": date.fromisoformat, "help": "the first date, as YYYY-MM-DD"},
     "last": {"type": date.fromisoformat, "help": "the last date, included"},
     "layer": {"choices": list(commands.LAYERS)},
+    "kind": {"choices": list(commands.DELTA_READERS)},
     "job": {"choices": list(commands.LIVE_JOBS)},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "see the list command"},
     "data_dir": {"help": "a folder with the input tables"},

@@ -100,6 +100,13 @@ def test_reports_are_shown(call, capsys, line, text):
     assert text in capsys.readouterr().out
 
 
+def test_a_table_of_changes_is_read_with_all_of_them_applied(call, stored):
+    for _ in range(2):
+        assert call("products ~/lake/bronze/table ~/catalog") == 0
+    assert call("current products ~/catalog --output ~/catalog-now") == 0
+    assert stored("catalog-now", "product_id", "price") == [(10, 40.0)]
+
+
 def test_a_file_without_users_is_named_and_never_empties_a_sample(call, home, caplog):
     (home / "mixed").mkdir()
     (home / "mixed" / "sound.csv").write_text(EXPORT)
