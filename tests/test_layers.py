@@ -1,6 +1,5 @@
 """Cleaning and the gold tables, on rows few enough to work out by hand."""
 
-import logging
 import math
 from datetime import date
 
@@ -71,11 +70,11 @@ def test_category_levels(spark, code, levels):
     assert tuples(cleaning.with_category_levels(paths)) == [(code, *levels)]
 
 
-def test_rebuilding_silver_replaces_all_dates_and_reports_the_losses(bronze, tmp_path, caplog):
-    with caplog.at_level(logging.INFO, "clickmill"):
-        layers.build_silver(bronze, str(tmp_path))
-    assert "15 rows read, 8 kept, 7 dropped" in caplog.text
-    assert "{'view': 4, 'purchase': 3, 'cart': 1}" in caplog.text
+def test_rebuilding_silver_replaces_all_dates_and_reports_the_losses(bronze, tmp_path, capsys):
+    layers.build_silver(bronze, str(tmp_path))
+    printed = capsys.readouterr().out
+    assert "15 rows read, 8 kept, 7 dropped" in printed
+    assert "view 4, purchase 3, cart 1" in printed
     assert layers.build_silver(bronze.where("kafka_offset = 0"), str(tmp_path)).count() == 1
 
 
