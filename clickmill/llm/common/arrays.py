@@ -14,10 +14,13 @@ _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one."""
-    values = values.view(np.uint64)
-    values = (values ^ (values >> 30)) * _MIX_FIRST
-    values = (values ^ (values >> 27)) * _MIX_SECOND
-    return (values ^ (values >> 31)).view(np.int64)
+    values = values.astype(np.uint64)
+    values ^= values >> 30
+    values *= _MIX_FIRST
+    values ^= values >> 27
+    values *= _MIX_SECOND
+    values ^= values >> 31
+    return values.view(np.int64)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -52,6 +55,23 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[changes(values)]
 
 
+def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of some non-negative integers, and every row's place among them.
+
+    Where there is room, positions ride in the low bits, as a plain sort is much the faster one.
+    """
+    bits = len(values).bit_length()
+    if values.max(initial=0) >> 63 - bits:
+        return np.unique(values, return_inverse=True)
+    tagged = values << bits
+    tagged |= np.arange(len(values))
+    tagged.sort()
+    starts, sizes = runs(tagged >> bits)
+    ranks = np.empty_like(tagged)
+    ranks[tagged & (1 << bits) - 1] = np.repeat(np.arange(len(starts)), sizes)
+    return tagged[starts] >> bits, ranks
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct values as they appear: each one's first position, and every row's number."""
     codes = pc.dictionary_encode(pa.array(values)).indices.to_numpy()

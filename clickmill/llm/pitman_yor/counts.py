@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickmill.llm.common.arrays import factorize, mix, sums
+from clickmill.llm.common.arrays import dense_ranks, factorize, mix, sums
 from clickmill.llm.common.batches import in_blocks, parts_for
 from clickmill.llm.common.parcels import PARCELS, Receivers, answers, group_row, map_rows, pack, receive, unpack
 from clickmill.llm.common.scratch import stored
@@ -71,9 +71,10 @@ def encode(rows: DataFrame) -> tuple[DataFrame, Layout]:
 
 def bigrams_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A block's sorted word ids, its sorted distinct bigrams as places in those, and each token's bigram."""
-    ids, codes = np.unique(tokens, return_inverse=True)
-    bigrams, of_token = np.unique(np.roll(codes, 1) * len(ids) + codes, return_inverse=True)
-    return ids, *np.divmod(bigrams, len(ids)), of_token
+    ids, codes = dense_ranks(tokens)
+    bigrams, of_token = dense_ranks(np.roll(codes, 1) * len(ids) + codes)
+    contexts = bigrams // len(ids)
+    return ids, contexts, bigrams - contexts * len(ids), of_token
 
 
 def dish_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -105,7 +106,7 @@ def count_dishes(blocks: DataFrame, layout: Layout, prior: Prior) -> DataFrame:
 
 def words_of(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted ids that some dishes name, and each dish's context and word as places in those."""
-    ids, codes = np.unique(np.concatenate([contexts, words]), return_inverse=True)
+    ids, codes = dense_ranks(np.concatenate([contexts, words]))
     return ids, *codes.reshape(2, -1)
 
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickmill.llm.common import parcels
-from clickmill.llm.common.arrays import bounded_slices, covered
+from clickmill.llm.common.arrays import bounded_slices, covered, dense_ranks
 from clickmill.llm.common.words import Words, alphanumeric, non_space, unpunctuated, winnow
 
 TEXTS = st.lists(st.text(st.sampled_from("aB1 \n\t.é漢🙂 \x00"), max_size=30), min_size=1, max_size=6)
@@ -49,6 +49,13 @@ def test_covered_positions(spans):
     assert set(np.flatnonzero(covered(starts, starts + sizes, 30))) == expected
 
 
+@settings(max_examples=100)
+@given(st.lists(st.integers(0, 5) | st.integers(0, 2**63 - 1)))
+def test_dense_ranks_of_small_and_huge_values(values):
+    distinct, ranks = dense_ranks(np.array(values, np.int64))
+    assert (distinct.tolist(), distinct[ranks].tolist()) == (sorted(set(values)), values)
+
+
 def test_an_oversized_item_is_a_slice_of_its_own():
     assert list(bounded_slices(np.array([2, 2, 9, 1]), 4)) == [slice(0, 2), slice(2, 3), slice(3, 4)]
 
