@@ -2,8 +2,9 @@
 
 Each distinct word is matched to the lexicon's trie by its Levenshtein automaton. A hit counts with
 its term's weight, times a score for its context: much less in quotation marks or in reported speech,
-and more when it is aimed at the reader. A text's score is the chance that at least one of its hits is
-abuse, ``1 - exp(-total)``. Labelled documents add terms in any language, and set all the weights.
+and more when it is aimed at the reader. A passage's score is the chance that at least one of its hits is
+abuse, ``1 - exp(-total)``. A text scores as its worst passage, wherever that lies, so that stray hits do
+not add up against a long text. Labelled documents add terms in any language, and set all the weights.
 """
 
 import math
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.common.arrays import covered, distinct
+from clickmill.llm.common.arrays import covered, distinct, offsets_of
 from clickmill.llm.common.batches import map_chunks, per_text, whole_text
 from clickmill.llm.common.scratch import stored
 from clickmill.llm.common.words import Words, least_shingles, unpunctuated
@@ -41,6 +42,7 @@ REPORTING = "called calling means quote quoted quoting said says slur term word
 ADDRESSING = "you your yourself u ur bist dein deine dich toi tu vous eres tú usted".split()
 
 CONTEXT_WORDS = 6
+PASSAGE_WORDS = 500
 QUOTED, REPORTED, ADDRESSED = 0.1, 0.4, 2.0
 
 _QUOTATION = re.compile(r'"[^"\n]{1,600}"|“.{1,600}?”|„.{1,600}?“|«.{1,600}?»|(?m:^)>.*'.encode())
@@ -52,6 +54,9 @@ _EXPECTED_TERMS = 100
 _TERM_PRECISION = 0.9
 _NEAR_COPY_HASHES = 3
 
+# Evidence is added in whole units, so that no rounding depends on the other texts of a chunk.
+_EVIDENCE_UNIT = 2.0**-30
+
 
 class Lexicon(NamedTuple):
     """Terms with the ``weights`` of an exact and of a misspelt hit, and words that never count."""
@@ -67,14 +72,24 @@ def plain_lexicon(terms: Sequence[str] = INSULTS, harmless: Sequence[str] = LOOK
     return Lexicon(terms, np.tile([_PRIOR_WEIGHT, _PRIOR_MISSPELT_WEIGHT], (len(terms), 1)), harmless)
 
 
-def toxicity(text: Column | str, lexicon: Lexicon) -> Column:
-    """A score from 0 to 1 that depends on the text alone. A null or empty text gets the background's."""
+def toxicity(text: Column | str, lexicon: Lexicon, passage_words: int = PASSAGE_WORDS) -> Column:
+    """The highest score, from 0 to 1, of any ``passage_words`` consecutive words of the text.
+
+    It depends on the text alone. A null or empty text gets the background's score.
+    """
+    if passage_words < 1:
+        raise ValueError("A passage needs at least one word")
     matcher = _Matcher(lexicon.terms, lexicon.harmless)
 
     def scores(texts: pa.Array) -> pa.Array:
         hits = matcher.hits(texts)
         evidence = hits["context"].to_numpy() * lexicon.weights.ravel()[hits["feature"].to_numpy()]
-        return pa.array(-np.expm1(-lexicon.background - np.bincount(hits["text"].to_numpy(), evidence, len(texts))))
+        before = offsets_of(np.rint(evidence / _EVIDENCE_UNIT).astype(np.int64))
+        owners, worst = hits["text"].to_numpy(), np.zeros(len(texts), np.int64)
+        # Texts are set a passage apart, so that none reaches into the next.
+        places = hits["place"].to_numpy() + owners * passage_words
+        np.maximum.at(worst, owners, before[np.searchsorted(places, places + passage_words)] - before[:-1])
+        return pa.array(-np.expm1(-lexicon.background - worst * _EVIDENCE_UNIT))
 
     return per_text(scores, "double", text)
 
@@ -102,7 +117,10 @@ class _Matcher:
         self._trie, self._harmless = LexiconTrie(terms), pa.array(harmless, pa.string())
 
     def hits(self, texts: pa.Array) -> pa.RecordBatch:
-        """Each hit's ``text``, ``word`` and ``context`` score; ``feature`` is its place among the weights."""
+        """In order, each hit's ``text``, ``place`` among all words, ``word``, ``context`` score and ``feature``.
+
+        The feature is the number of its weight in the flattened weights of the lexicon.
+        """
         words, spellings = _lower_words(texts)
         terms, edits = self._trie.nearest(spellings)
         counts = (terms >= 0) & ((edits == 0) | ~np.asarray(pc.is_in(spellings, self._harmless)))
@@ -117,7 +135,9 @@ class _Matcher:
 
         context = np.select([_quoted(words, hits), near(ADDRESSING), near(REPORTING)], [QUOTED, ADDRESSED, REPORTED], 1)
         features = 2 * terms[codes] + (edits[codes] > 0)
-        return pa.record_batch({"text": owners, "word": spellings.take(codes), "feature": features, "context": context})
+        return pa.record_batch(
+            {"text": owners, "place": hits, "word": spellings.take(codes), "feature": features, "context": context}
+        )
 
 
 def _quoted(words: Words, hits: np.ndarray) -> np.ndarray:
@@ -145,7 +165,7 @@ def fit_lexicon(
     It is fitted on a fixed random sample of at most ``max_examples`` labelled texts, in which copies and
     near copies count once. It gains at most ``max_terms`` terms, and ``max_harmless`` words that resemble
     a term but are common in clean texts. Labels can be wrong, so a new term never weighs enough to
-    condemn a text by one plain mention.
+    condemn a text by one plain mention. A label names no passage, so the fit counts all hits of its text.
 
     Labels that are null or name no document are ignored, and a text is toxic if any of its labels says
     so. Without labels the weights stay as they are.
@@ -162,7 +182,8 @@ def fit_lexicon(
     def labelled_hits(batch: pa.RecordBatch) -> pa.RecordBatch:
         hits = matcher.hits(batch["text"])
         labelled = batch.select(["example", "toxic"]).take(hits["text"])
-        return pa.record_batch([*labelled.columns, *hits.columns[1:]], [*labelled.column_names, *hits.column_names[1:]])
+        hits = hits.select(["word", "feature", "context"])
+        return pa.record_batch([*labelled.columns, *hits.columns], [*labelled.column_names, *hits.column_names])
 
     schema = "example long, toxic boolean, word string, feature long, context double"
     hits = stored(map_chunks(examples, labelled_hits, schema), "hits")

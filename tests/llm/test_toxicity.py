@@ -69,6 +69,21 @@ def test_abuse_is_told_from_quotation_and_from_innocent_words(spark):
     assert ((found > 0) & (found <= 1)).all()
 
 
+def test_a_text_scores_as_its_worst_passage_however_long_it_is(spark):
+    def apart(distance, *words):
+        return (" ka" * (distance - 1) + " ").join(words)
+
+    texts = [
+        "trash",
+        apart(500, *["trash", "clown"] * 100),
+        "trash clown",
+        apart(499, "trash", "clown"),
+        apart(2_000, "trash", "clown", "trash clown"),
+    ]
+    one_hit, stray_hits, *two_hits = scores(spark, texts, plain_lexicon())
+    assert one_hit == stray_hits < 0.5 < min(two_hits) == max(two_hits)
+
+
 def test_new_terms_are_learnt_and_held_out_texts_judged_rightly(spark):
     rng, slurs = random.Random(14), ["grubnak", "flerbish", "kalémiq", "snorgle", "vexwort"]
     texts = [" ".join([prose(rng, 60), *rng.choices(slurs, k=3 * (n % 8 == 0))]) for n in range(900)]
