@@ -50,6 +50,11 @@ def place() -> list[Column]:
     return [rank.alias("rank"), F.xxhash64(whole_text()).alias("version")]
 
 
+def row_hash(row: str = "row") -> Column:
+    """A hash of all fields of a struct, of any type. Copies of a text scatter by their other columns."""
+    return F.xxhash64(F.col(row).cast("string"))
+
+
 def _chunks(texts: pa.Array) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, CHUNK_BYTES)
 

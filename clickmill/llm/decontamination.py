@@ -28,9 +28,11 @@ from clickmill.llm.common.arrays import (
     struct_of,
     sums,
 )
-from clickmill.llm.common.batches import Shipped, per_text, text_bytes, whole_text
+from clickmill.llm.common.batches import Shipped, per_text, row_hash, text_bytes, whole_text
 from clickmill.llm.common.scratch import stored
+from clickmill.llm.common.sieve import Sieve
 from clickmill.llm.common.words import FingerprintIndex, Words, alphanumeric, gram_hashes, winnow
+from clickmill.scaling.joins import salted_join
 
 # A benchmark within this size is indexed once and broadcast; a larger one is joined by shuffle.
 BROADCAST_TEXT_BYTES = 8 << 20
@@ -73,29 +75,29 @@ def _with_overlap(documents: DataFrame, benchmark: DataFrame, window: int) -> Da
         met = pa.Table.from_struct_array(candidates.flatten())
         return _ItemIndex(met.group_by(met.column_names, use_threads=False).aggregate([]), window).overlaps(texts)
 
-    keyed = rows.withColumn("text_hash", F.xxhash64(whole_text("row.text")))
-    paired = keyed.join(_candidate_items(keyed, items, window), "text_hash", "left")
+    keyed = rows.withColumn("row_hash", row_hash())
+    paired = keyed.join(_candidate_items(keyed, items, window), "row_hash", "left")
     return paired.select("row", per_text(against_candidates, _OVERLAP, "row.text", F.col("items")).alias("overlap"))
 
 
 def _candidate_items(keyed: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """For each ``text_hash``, the ``items`` that share a fingerprint with that text."""
+    """For each ``row_hash``, the ``items`` that share a fingerprint with the row's text.
+
+    Only fingerprints that pass a sieve of the benchmark's are shuffled. Both joins are salted, because a
+    single leaked item may stand in a large part of the corpus.
+    """
     span = per_text(lambda texts: pa.array(np.minimum(_words(texts).counts, window)), "long", "text")
     items = stored(items.distinct().withColumns({"span": span, "item": F.xxhash64("item_id", "text")}), "items")
     spans = [row.span for row in items.where("span > 0").select("span").distinct().collect()]
 
-    def prints(text: str) -> Column:
-        return F.explode(per_text(partial(_fingerprint_lists, spans), "array<long>", text)).alias("fingerprint")
+    def prints(text: str, sieve: Sieve | None = None) -> Column:
+        return F.explode(per_text(partial(_fingerprint_lists, spans, sieve), "array<long>", text)).alias("fingerprint")
 
-    return (
-        keyed.select("text_hash", prints("row.text"))
-        .join(items.select("item", prints("text")), "fingerprint")
-        .select("text_hash", "item")
-        .distinct()
-        .join(items, "item")
-        .groupBy("text_hash")
-        .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
-    )
+    of_items = stored(items.select("item", prints("text")), "item-fingerprints")
+    of_rows = stored(keyed.select("row_hash", prints("row.text", Sieve(of_items, "fingerprint"))), "fingerprints")
+    pairs = stored(salted_join(of_rows, of_items, ["fingerprint"]).select("row_hash", "item").distinct(), "candidates")
+    met = salted_join(pairs, items, ["item"])
+    return met.groupBy("row_hash").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -109,10 +111,12 @@ def _fingerprints(words: Words, span: int) -> tuple[np.ndarray, np.ndarray]:
     return picks[fresh], hashes[fresh]
 
 
-def _fingerprint_lists(spans: list[int], texts: pa.Array) -> pa.ListArray:
+def _fingerprint_lists(spans: list[int], sieve: Sieve | None, texts: pa.Array) -> pa.ListArray:
     words = _words(texts)
     positions, hashes = np.hstack([np.empty((2, 0), np.int64), *(_fingerprints(words, span) for span in spans)])
     once, _ = factorize(hashes ^ mix(words.owners[positions]))
+    if sieve is not None:
+        once = once[sieve.passes(hashes[once])]
     once = once[np.argsort(positions[once])]
     return lists_of(words.owners[positions[once]], hashes[once], len(texts))
 

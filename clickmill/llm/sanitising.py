@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.common.arrays import covered, distinct, factorize, lists_of, mix, ranges, struct_of
-from clickmill.llm.common.batches import map_chunks, per_text, whole_text
+from clickmill.llm.common.batches import map_chunks, per_text, row_hash, whole_text
 from clickmill.llm.common.scratch import stored
+from clickmill.llm.common.sieve import Sieve
 from clickmill.llm.common.words import Words, hash_strings, least_shingles, unpunctuated
 from clickmill.llm.identifiers import FORMS, find
 from clickmill.scaling.joins import lookup_join, measured_bytes, salted_join
@@ -103,10 +104,7 @@ def _marked(documents: DataFrame, policy: Policy) -> DataFrame:
         terms = documents.sparkSession.sparkContext.broadcast(revealing.toArrow()["term"].combine_chunks())
         result = per_text(lambda texts: _Chunk(texts, policy).sanitised(terms.value), _SANITISED, "row.text")
     else:
-        rows = rows.withColumn("text_hash", F.xxhash64("row.text"))
-        own_terms = per_text(lambda texts: _Chunk(texts, policy).term_lists(), "array<string>", "row.text")
-        held = rows.select("text_hash", F.explode(own_terms).alias("term")).join(revealing, "term", "semi")
-        rows = rows.join(held.groupBy("text_hash").agg(F.collect_set("term").alias("terms")), "text_hash", "left")
+        rows = _with_own_terms(rows, revealing, policy)
         result = per_text(
             lambda texts, terms: _Chunk(texts, policy).sanitised(terms.flatten()),
             _SANITISED,
@@ -117,6 +115,17 @@ def _marked(documents: DataFrame, policy: Policy) -> DataFrame:
     return rows.withColumn("result", result).select(F.col("row").withField("text", text).alias("row"), "result.spans")
 
 
+def _with_own_terms(rows: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
+    """Add the revealing ``terms`` that each row holds. Only terms that pass a sieve are shuffled."""
+    term_hash = per_text(lambda terms: pa.array(hash_strings(terms)), "long", "term")
+    sieve = Sieve(revealing.select(term_hash.alias("hash")), "hash")
+    suspects = per_text(lambda texts: _Chunk(texts, policy).term_lists(sieve), "array<string>", "row.text")
+    rows = rows.withColumn("row_hash", row_hash())
+    suspected = stored(rows.select("row_hash", F.explode(suspects).alias("term")), "suspected-terms")
+    held = salted_join(suspected, revealing, ["term"], "semi")
+    return rows.join(held.groupBy("row_hash").agg(F.collect_set("term").alias("terms")), "row_hash", "left")
+
+
 def _generalisations(terms: pa.Array, broader: Mapping[str, str]) -> pa.Array:
     is_number = pc.and_(pc.ascii_is_decimal(terms), pc.greater(pc.binary_length(terms), 3))
     stems = pc.if_else(is_number, pc.utf8_slice_codeunits(terms, 0, 2), pc.utf8_slice_codeunits(terms, 0, 1))
@@ -167,9 +176,10 @@ class _Chunk:
         keys = self.words.owners * len(self.terms) + self.terms_of[:, self.words.codes]
         return np.divmod(distinct(keys[:, self.is_term].ravel()), max(len(self.terms), 1))
 
-    def term_lists(self) -> pa.ListArray:
+    def term_lists(self, sieve: Sieve) -> pa.ListArray:
         texts, terms = self.held_terms()
-        return lists_of(texts, self.terms.take(terms), len(self.texts))
+        passed = sieve.passes(hash_strings(self.terms))[terms]
+        return lists_of(texts[passed], self.terms.take(terms[passed]), len(self.texts))
 
     def _edits(self, revealing: pa.Array) -> list[_Edit]:
         edits = [

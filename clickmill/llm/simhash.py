@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clickmill.graphs.components import connected_components
 from clickmill.llm.common.arrays import bounded_slices, offsets_of, ranges, runs
-from clickmill.llm.common.batches import PLACE, per_text, place
+from clickmill.llm.common.batches import PLACE, per_text, place, row_hash
 from clickmill.llm.common.scratch import stored
 from clickmill.llm.common.words import Words
 from clickmill.scaling.joins import lookup_join, salted_join
@@ -202,7 +202,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """
     groups = _grouped(documents, shingle_words, max_distance).groupBy("root")
     keepers = groups.agg(F.min(F.struct(*PLACE)).alias("first")).select("first.*")
-    copies = Window.partitionBy(*PLACE).orderBy(F.xxhash64(F.col("row").cast("string")))
+    copies = Window.partitionBy(*PLACE).orderBy(row_hash())
     return (
         documents.select(*place(), F.struct("*").alias("row"))
         .withColumn("copy", F.row_number().over(copies))

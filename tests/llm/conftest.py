@@ -1,6 +1,7 @@
 import pytest
 
 from clickmill.llm.common import batches, parcels
+from tests.support.thresholds import tiny_thresholds
 
 
 @pytest.fixture
@@ -9,3 +10,10 @@ def many_groups(monkeypatch):
     monkeypatch.setattr(batches, "CHUNK_BYTES", 2_000)
     monkeypatch.setattr(batches, "BLOCK_BYTES", 5_000)
     monkeypatch.setattr(parcels, "FAN_OUT", 4)
+
+
+@pytest.fixture
+def as_if_huge(spark):
+    """Nothing fits a broadcast, a few rows make a key hot, and small partitions stay apart."""
+    with tiny_thresholds(spark):
+        yield

@@ -3,9 +3,11 @@
 import random
 import re
 import string
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
 CLASHING = ("row", "key", "block", "rank", "version", "copy", "result", "spans", "score", "overlap", "start")
@@ -68,3 +70,9 @@ def by_id(result: DataFrame) -> dict[int | None, dict]:
     found = {row["doc_id"]: row for row in rows}
     assert len(found) == len(rows)
     return found
+
+
+def heaviest_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage makes."""
+    tasks = Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from clickmill.llm import decontamination
-from tests.llm.corpora import by_id, documents, lower, patchwork, prose
+from tests.llm.corpora import by_id, documents, heaviest_share, lower, patchwork, prose
 
 ITEMS = "item_id long, text string"
 
@@ -61,3 +61,11 @@ def test_a_window_never_spans_two_texts_and_clean_rows_stay_whole(spark, either_
 def test_an_empty_benchmark_hits_nothing(spark, either_join):
     found = decontamination.benchmark_overlaps(documents(spark, [(1, "a b")]), spark.createDataFrame([], ITEMS))
     assert found.collect() == [(1, 2, 0, [], [])]
+
+
+def test_copies_of_one_leak_are_spread_over_tasks(spark, monkeypatch, as_if_huge):
+    monkeypatch.setattr(decontamination, "BROADCAST_TEXT_BYTES", -1)
+    benchmark = spark.createDataFrame([(1, "a b c d e f g h i j"), (2, "a b c d e f g h i j k")], ITEMS)
+    found = decontamination.benchmark_overlaps(documents(spark, enumerate(["z a b c d e f g h i j"] * 300)), benchmark)
+    assert [(row["n_hit"], row["item_ids"]) for row in by_id(found).values()] == [(10, ["1", "2"])] * 300
+    assert heaviest_share(found) < 0.5

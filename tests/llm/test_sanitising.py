@@ -8,7 +8,7 @@ import pytest
 
 from clickmill.llm import sanitising
 from clickmill.llm.sanitising import Policy, personal_spans, revealing_terms, sanitise
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, heaviest_share, prose
 
 
 def passes_luhn(digits):
@@ -76,6 +76,15 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark, town, monk
     assert all((found[doc_id]["text"], found[doc_id]["spans"]) == (text, []) for doc_id, text in town[:95])
 
 
+def test_copies_with_a_revealing_term_are_spread_over_tasks(spark, town, monkeypatch, as_if_huge):
+    monkeypatch.setattr(sanitising, "BROADCAST_TERM_BYTES", -1)
+    copies = list(enumerate([town[95][1]] * 300, 100))
+    found = personal_spans(documents(spark, town + copies))
+    (text,) = {row["text"] for doc_id, row in by_id(found).items() if doc_id >= 100}
+    assert "Xandle" not in text and "[EMAIL]" in text
+    assert heaviest_share(found) < 0.5
+
+
 def test_protected_words_and_a_taxonomy(spark):
     texts = ["she takes zorbex for Gloomitis", "gloomitis for she takes zorbex", *["she takes medicine for"] * 20]
     policy = Policy(protected=("gloomitis",), broader={"zorbex": "medicine"})
