@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from clickmill.llm.common.batches import parts_for
+from clickmill.llm.common.batches import parts_for, row_hash
 from clickmill.llm.common.scratch import WIDE_ROW_OPTIONS, stored
 from clickmill.scaling.scans import Fold, serial_block, with_preceding
 
@@ -39,7 +40,7 @@ def write_shuffled_shards(
     n_rows, n_bytes, n_keys = _measure(documents)
     buckets = parts_for(n_bytes or 0, bucket_bytes)
     rows = documents.select(F.struct("*").alias("row"))
-    copies = rows.withColumn("copy", F.lit(0).cast("long")) if n_keys == n_rows else _numbered_copies(rows)
+    copies = rows.withColumn("copy", F.lit(0).cast("long")) if n_keys == n_rows else _tagged_copies(rows)
     scattered = copies.select(
         "row", F.xxhash64(F.lit(seed), "row.doc_id", "row.text", "copy").alias("draw")
     ).withColumn("bucket", F.pmod("draw", F.lit(buckets)).cast("int"))
@@ -47,11 +48,11 @@ def write_shuffled_shards(
     def by_bucket(frame: DataFrame):
         return frame.repartitionById(buckets, "bucket").groupBy("bucket")
 
-    placed = StructType([rows.schema["row"], StructField("shard", LongType()), StructField("slot", LongType())])
+    placed = StructType([copies.schema["row"], StructField("shard", LongType()), StructField("slot", LongType())])
     shuffled = (
         by_bucket(scattered)
         .cogroup(by_bucket(_bucket_starts(scattered)))
-        .applyInArrow(partial(_shuffle_bucket, seed, n_rows, shards), placed)
+        .applyInArrow(partial(_shuffle_bucket, seed, n_rows, shards, to_arrow_schema(placed)), placed)
         .select("row.*", F.col("shard").cast("int"), "slot")
         .sortWithinPartitions("shard", "slot")
     )
@@ -66,16 +67,17 @@ def _measure(documents: DataFrame) -> tuple[int, int | None, int]:
     return tuple(sized.agg(F.count("*"), F.sum("width"), F.count_distinct("key")).first())
 
 
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """Number equal rows from 0, so that they scatter like any others."""
+def _tagged_copies(rows: DataFrame) -> DataFrame:
+    """Give each row a ``copy`` tag of its own, so that rows equal in id and text scatter like any others."""
     last = F.least(F.col("first") + _COPIES_PER_TASK, F.col("count")) - 1
     batches = (
         rows.groupBy("row")
         .count()
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_TASK))))
-        .repartition(F.xxhash64("row.doc_id", "row.text", "first"))
+        .repartition(row_hash(), "first")
     )
-    return stored(batches.select("row", F.explode(F.sequence("first", last)).alias("copy")), "copies")
+    numbered = batches.select("row", F.explode(F.sequence("first", last)).alias("number"))
+    return stored(numbered.select("row", F.xxhash64(row_hash(), "number").alias("copy")), "copies")
 
 
 def _bucket_starts(scattered: DataFrame) -> DataFrame:
@@ -93,11 +95,15 @@ def fisher_yates(size: int, random: np.random.Generator) -> list[int]:
     return order
 
 
-def _shuffle_bucket(seed: int, n_rows: int, shards: int, key: tuple, bucket: pa.Table, start: pa.Table) -> pa.Table:
+def _shuffle_bucket(
+    seed: int, n_rows: int, shards: int, schema: pa.Schema, key: tuple, bucket: pa.Table, start: pa.Table
+) -> pa.Table:
     # Rows arrive in any order. Sorting them first makes a retried task write the same file.
     arrived = np.argsort(bucket["draw"].to_numpy())
     order = arrived[fisher_yates(len(arrived), np.random.default_rng([seed % 2**64, key[0].as_py()]))]
     positions = start["start"][0].as_py() + np.arange(len(order))
     shard_starts = -(np.arange(shards) * -n_rows // shards)
     shard = np.searchsorted(shard_starts, positions, "right") - 1
-    return pa.table({"row": bucket["row"].take(order), "shard": shard, "slot": positions - shard_starts[shard]})
+    placed = pa.table({"row": bucket["row"].take(order), "shard": shard, "slot": positions - shard_starts[shard]})
+    # Spark sends timestamps in the session's zone, but takes them back only in UTC.
+    return placed.cast(schema)

@@ -37,6 +37,18 @@ def test_the_order_follows_the_seed_and_not_the_input(spark, tmp_path):
     assert abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.1
 
 
+def test_rows_that_differ_only_beyond_id_and_text_are_scattered_too(spark, tmp_path):
+    frame = spark.range(900).selectExpr("IF(id < 300, NULL, id) AS doc_id", "'same' AS text", "id AS page")
+
+    def order(rows, name):
+        shuffled = write_shuffled_shards(rows, str(tmp_path / name), 3, bucket_bytes=6_000)
+        return np.array([row.page for row in shuffled.orderBy("shard", "slot").collect()])
+
+    pages = order(frame, "first")
+    assert all(70 < nameless < 130 for nameless in (pages < 300).reshape(3, -1).sum(axis=1))
+    assert (pages == order(frame.orderBy(F.desc("page")), "again")).all()
+
+
 def test_fewer_rows_than_shards_and_an_existing_folder(spark, tmp_path):
     frame, path = documents(spark, [(1, "a"), (2, "b" * 3_000_000)]), str(tmp_path / "shards")
     assert [row.slot for row in write_shuffled_shards(frame, path, bucket_bytes=1 << 20).collect()] == [0, 0]
