@@ -134,4 +134,5 @@ TEMPLATES = (
     Template("Unlicense", "header", _UNLICENSE_HEADER),
     Template("LicenseRef-All-Rights-Reserved", "notice", "{All rights reserved}"),
     *(Template(license, "notice", f"{opening} {name}") for license, name in _NAMES for opening in _OPENINGS),
+    *(Template(license, "tag", f"{{SPDX-License-Identifier: {license}}}") for license in dict(_NAMES)),
 )

@@ -73,3 +73,10 @@ def test_texts_without_a_license_keep_a_row_and_templates_can_be_given(spark):
     own = [Template("LicenseRef-Internal", "notice", "for {internal} use only")]
     found = by_id(scan_licenses(documents(spark, enumerate(texts)), own))
     assert [found[n]["license"] for n in range(len(texts))] == [None] * (len(texts) - 1) + ["LicenseRef-Internal"]
+
+
+def test_source_files_are_known_by_their_spdx_tags(spark):
+    tags = ["MIT", "GPL-2.0-or-later", "LGPL-2.1-only", "CC-BY-NC-SA-4.0", "Apache-1.1"]
+    files = [f"// SPDX-License-Identifier: {tag}\nint main() {{}}" for tag in tags]
+    found = by_id(scan_licenses(documents(spark, enumerate(files))))
+    assert [found[n]["license"] for n in range(5)] == ["MIT", "GPL-2.0", "LGPL-2.1", "CC-BY-NC-SA-4.0", None]
