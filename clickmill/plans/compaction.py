@@ -1,6 +1,7 @@
 """Rewriting a date-partitioned table's many small files as few large ones."""
 
 import logging
+import posixpath
 import uuid
 from collections.abc import Sequence
 
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 # Events take about 30 bytes each in Parquet, which makes files of 150 to 300 MB.
 ROWS_PER_FILE = 10_000_000
 
+_COPY, _RETIRED = ".compacting-", ".retired-"
+
 
 class CompactionMismatch(RuntimeError):
     """The compacted copy differs from the table, which is therefore left as it was."""
@@ -53,6 +56,13 @@ def write_large_files(
     placed.select(*table.columns).write.partitionBy("event_date").parquet(path)
 
 
+def leftover_copies(spark: SparkSession, path: str) -> list[str]:
+    """The folders beside a table with files that compaction retired, or with a copy that never took over."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    entries = sorted(filesystem.entry_names(spark, parent or "."))
+    return [posixpath.join(parent, entry) for entry in entries if entry.startswith((name + _COPY, name + _RETIRED))]
+
+
 def compact_table(
     spark: SparkSession, path: str, schema: StructType, rows_per_file: int = ROWS_PER_FILE
 ) -> str:
@@ -64,7 +74,7 @@ def compact_table(
     """
     path = path.rstrip("/")
     run = uuid.uuid4().hex
-    copy, retired = f"{path}.compacting-{run}", f"{path}.retired-{run}"
+    copy, retired = path + _COPY + run, path + _RETIRED + run
     write_large_files(read_parquet(spark, path, stored_schema(spark, path, schema)), copy, rows_per_file)
 
     before, after = (dict(daily_volume(read_parquet(spark, p, schema)).collect()) for p in (path, copy))

@@ -8,11 +8,12 @@ from pyspark.sql.types import StructType
 
 from clickmill.operators.profiling import daily_volume
 from clickmill.plans import layers
+from clickmill.plans.compaction import leftover_copies
 from clickmill.plans.lake import Lake
 from clickmill.scaling.joins import lookup_join
 from clickmill.schemas import BRONZE, SILVER
 from clickmill.session import materialize, snapshot
-from clickmill.sources import parquet
+from clickmill.sources import filesystem, parquet
 
 
 class ErasureFailed(RuntimeError):
@@ -23,8 +24,11 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
     """Remove every landed and cleaned row of the users in ``requests``, and restate both reports.
 
     Only the dates that hold such rows are rewritten, so repeating the job changes nothing. Returns
-    ``n_events`` erased by ``layer`` and ``event_date``. The message log, dead letters, live tables and
-    files that compaction retired are not part of the lake, and need a retention rule of their own.
+    ``n_events`` erased by ``layer`` and ``event_date``. The message log, dead letters and live tables are
+    not part of the lake, and need a retention rule of their own.
+
+    Copies that compaction left for a rollback are never changed. If one holds a requested user, the job
+    still erases the tables, and then fails with the names of the folders that must go.
     """
     spark = requests.sparkSession
     if lake.bronze.has_commit_log(spark):
@@ -34,9 +38,21 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
     cleaned = _erase(users, lake.silver, SILVER).withColumn("layer", F.lit("silver"))
     silver = parquet.read_parquet(spark, lake.silver, SILVER)
     layers.publish_gold(silver, lake)
+    copies = [*leftover_copies(spark, lake.bronze.table), *leftover_copies(spark, lake.silver)]
+    if holding := [copy for copy in copies if _holds_any(users, copy)]:
+        raise ErasureFailed(f"The tables are erased, but remove these old copies of them too: {', '.join(holding)}")
     return landed.union(cleaned)
 
 
+def _holds_any(users: DataFrame, copy: str) -> bool:
+    spark = users.sparkSession
+    if not filesystem.any_data_file(spark, copy):
+        return False
+    # The pattern reaches the files themselves; a retired commit log still lists them at their old place.
+    stored = spark.read.schema(users.schema).parquet(f"{copy}/event_date=*")
+    return not stored.distinct().join(users, "user_id", "semi").isEmpty()
+
+
 def _erase(users: DataFrame, path: str, declared: StructType) -> DataFrame:
     spark = users.sparkSession
     schema = parquet.stored_schema(spark, path, declared)

@@ -8,11 +8,12 @@ from clickmill.functions.times import DAY
 from clickmill.operators import metrics
 from clickmill.operators.cleaning import clean_events
 from clickmill.plans import incremental
-from clickmill.plans.erasure import erase_users
+from clickmill.plans.compaction import compact_table
+from clickmill.plans.erasure import ErasureFailed, erase_users
 from clickmill.plans.lake import Lake
 from clickmill.plans.warehouse import BrokenReference, Warehouse
 from clickmill.schemas import BRONZE, CATEGORY_FUNNEL, DAILY_METRICS, SILVER
-from clickmill.sources.parquet import read_parquet, replace_table
+from clickmill.sources.parquet import read_parquet, replace_table, stream_parquet
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import data_files, event, frame, in_log_order, tuples
 from tests.support.thresholds import tiny_thresholds
@@ -41,6 +42,25 @@ def test_the_lake_is_as_if_it_had_never_held_the_users(spark, tmp_path):
     assert data_files(lake.silver) | data_files(lake.bronze.table) == settled
 
 
+def test_erasure_fails_while_retired_files_hold_a_user(spark, tmp_path):
+    lake, arrivals = Lake(str(tmp_path / "lake")), str(tmp_path / "arrivals")
+    landed = frame(spark, in_log_order([event(0, user_id=1, price=0.0), event(0, user_id=2)]), BRONZE)
+    landed.write.parquet(arrivals)
+    landing = stream_parquet(spark, arrivals, BRONZE).writeStream.partitionBy("event_date").trigger(availableNow=True)
+    landing.start(lake.bronze.table, checkpointLocation=lake.bronze.checkpoint).awaitTermination()
+    incremental.rebuild_silver(landed, lake.silver)
+    known, unknown = (spark.createDataFrame([(user,)], "user_id long") for user in (1, 9))
+    with pytest.raises(ErasureFailed, match="Compact"):
+        erase_users(lake, known)
+
+    old_bronze, old_silver = compact_table(spark, lake.bronze.table, BRONZE), compact_table(spark, lake.silver, SILVER)
+    with pytest.raises(ErasureFailed) as failure:
+        erase_users(lake, known)
+    assert old_bronze in str(failure.value) and old_silver not in str(failure.value)
+    assert tuples(read_parquet(spark, lake.bronze.table, BRONZE), "user_id") == [(2,)]
+    assert erase_users(lake, unknown).isEmpty()
+
+
 def test_keys_and_facts_stay_when_batches_are_added_or_repeated(spark, tmp_path):
     warehouse, shown = Warehouse(spark, str(tmp_path)), ("date_key", "user_id", "user_key", "brand", "product_key")
     first = frame(spark, [event(DAY, user_id=5, brand=None), event(DAY, user_id=7)], SILVER)
