@@ -3,8 +3,9 @@
 Blanking an e-mail address is of little use if the rare surname beside it stays. Naming an entity
 ``c`` gives away its information content, ``-log p(c)``. A term ``t`` gives away their pointwise mutual
 information, ``log p(c | t) / p(c)``. Both are estimated from the whole corpus, and a term that gives
-away too large a share of any protected entity is generalised wherever it stands, or removed if its
-generalisation gives away too much as well.
+away too large a share of a protected entity is generalised, or removed if its generalisation gives
+away too much as well. One witness is enough for that in the texts that hold the entity. Other texts
+lose the term only if the witnesses after the first bear it out.
 """
 
 from collections.abc import Mapping
@@ -17,10 +18,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.common.arrays import covered, distinct, factorize, lists_of, mix, ranges, struct_of
+from clickmill.llm.common.arrays import covered, distinct, factorize, lists_of, mix, positions_in, ranges, struct_of
 from clickmill.llm.common.batches import map_chunks, per_text, row_hash, whole_text
 from clickmill.llm.common.scratch import stored
 from clickmill.llm.common.sieve import Sieve
@@ -50,7 +51,7 @@ class Policy:
     protected: tuple[str, ...] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     max_disclosure: float = 0.9
-    min_witnesses: int = 2
+    min_witnesses: int = 1
     context_words: int = 12
 
 
@@ -70,59 +71,84 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ``term`` or generalisation that reveals an entity, with its highest ``disclosure``."""
-    texts = documents.select(whole_text().alias("text"))
-    mentioning = texts if policy.protected else texts.where(F.col("text").rlike("[0-9@]"))
-    sightings = map_chunks(mentioning, partial(_sightings, policy), "entity long, term string, witness long")
-    together = stored(
-        sightings.groupBy("entity", "term")
-        .agg(F.count("*").alias("documents"), F.count_distinct("witness").alias("witnesses"))
-        .where(F.col("witnesses") >= policy.min_witnesses),
-        "co-occurrences",
+    """Each ``term`` or generalisation that reveals an entity wherever it stands, with its highest ``disclosure``."""
+    return _revelations(documents, policy)[0]
+
+
+def _version(text: str) -> Column:
+    return F.xxhash64(whole_text(text)).alias("version")
+
+
+def _disclosure(together: Column, with_term: Column, total: int) -> Column:
+    """The share of an entity's information that a term gives away. ``with_entity`` counts the entity."""
+    prior = F.col("with_entity") / max(total, 1)
+    return F.round(F.try_divide(F.log(F.try_divide(together, with_term) / prior), -F.log(prior)), 12)
+
+
+def _revelations(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The :func:`revealing_terms`, and each ``version`` of a text with each ``term`` that reveals its own entities."""
+    sightings, pairs, total = _co_occurrences(documents.select(whole_text().alias("text"), _version("text")), policy)
+    witnesses, with_term = F.col("witnesses"), F.col("with_term")
+    reveals = (witnesses >= policy.min_witnesses) & (_disclosure(witnesses, with_term, total) >= policy.max_disclosure)
+    pairs = stored(pairs.where(reveals), "revealing-pairs")
+    # The first witness is what put the term under suspicion, so only the others count against other texts.
+    everywhere = (
+        pairs.groupBy("term")
+        .agg(F.max(_disclosure(witnesses - 1, with_term - 1, total)).alias("disclosure"))
+        .where(F.col("disclosure") >= policy.max_disclosure)
     )
+    beside_entity = salted_join(sightings, pairs.select("entity", "term"), ["entity", "term"], "semi")
+    return everywhere, beside_entity.select("version", "term").distinct()
+
+
+def _co_occurrences(texts: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, int]:
+    """The sightings of entities with terms, the counts of each such pair, and the size of the corpus."""
+    mentioning = texts if policy.protected else texts.where(F.col("text").rlike("[0-9@]"))
+    schema = "entity long, term string, witness long, version long"
+    sightings = stored(map_chunks(mentioning, partial(_sightings, policy), schema), "sightings")
+    together = sightings.groupBy("entity", "term")
+    together = together.agg(F.count("*").alias("documents"), F.count_distinct("witness").alias("witnesses"))
+    together = stored(together, "co-occurrences")
     entities = together.where(F.col("term").isNull()).select("entity", F.col("witnesses").alias("with_entity"))
     pairs = together.where(F.col("term").isNotNull())
     counts = map_chunks(texts, partial(_document_counts, policy), "term string, count long")
     terms = counts.groupBy("term").agg(F.sum("count").alias("with_term"))
-
-    prior = F.col("with_entity") / max(texts.count(), 1)
-    # The first witness is what put the term under suspicion, so only the others count as evidence.
-    further = F.col("witnesses") - 1
-    posterior = F.try_divide(further, further + F.col("with_term") - F.col("documents"))
-    return (
-        lookup_join(salted_join(pairs, terms, ["term"]), entities, ["entity"])
-        .groupBy("term")
-        .agg(F.max(F.try_divide(F.log(posterior / prior), -F.log(prior))).alias("disclosure"))
-        .where(F.round("disclosure", 12) >= policy.max_disclosure)
-    )
+    pairs = lookup_join(salted_join(pairs, terms, ["term"]), entities, ["entity"])
+    with_term = F.col("with_term") - F.col("documents") + F.col("witnesses")
+    return sightings.distinct(), pairs.withColumn("with_term", with_term), texts.count()
 
 
 def _marked(documents: DataFrame, policy: Policy) -> DataFrame:
-    revealing = stored(revealing_terms(documents, policy).select("term"), "revealing-terms")
-    rows = documents.select(F.struct("*").alias("row"))
-    if measured_bytes(revealing) <= BROADCAST_TERM_BYTES:
-        terms = documents.sparkSession.sparkContext.broadcast(revealing.toArrow()["term"].combine_chunks())
-        result = per_text(lambda texts: _Chunk(texts, policy).sanitised(terms.value), _SANITISED, "row.text")
+    everywhere, local = _revelations(documents, policy)
+    everywhere, local = stored(everywhere.select("term"), "revealing-terms"), stored(local, "local-terms")
+    rows = documents.select(F.struct("*").alias("row"), _version("text"))
+    if measured_bytes(everywhere) + measured_bytes(local) <= BROADCAST_TERM_BYTES:
+        common = everywhere.toArrow()["term"].combine_chunks()
+        own = local.groupBy("version").agg(F.collect_set("term").alias("terms"))
+        rows = rows.join(F.broadcast(own), "version", "left")
     else:
-        rows = _with_own_terms(rows, revealing, policy)
-        result = per_text(
-            lambda texts, terms: _Chunk(texts, policy).sanitised(terms.flatten()),
-            _SANITISED,
-            "row.text",
-            F.col("terms"),
-        )
+        common, rows = pa.array([], pa.string()), _with_own_terms(rows, everywhere, local, policy)
+    shared = documents.sparkSession.sparkContext.broadcast(common)
+    result = per_text(
+        lambda texts, terms: _Chunk(texts, policy).sanitised(shared.value, terms),
+        _SANITISED,
+        "row.text",
+        F.col("terms"),
+    )
     text = F.when(F.col("row.text").isNotNull(), F.col("result.text"))
     return rows.withColumn("result", result).select(F.col("row").withField("text", text).alias("row"), "result.spans")
 
 
-def _with_own_terms(rows: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
+def _with_own_terms(rows: DataFrame, everywhere: DataFrame, local: DataFrame, policy: Policy) -> DataFrame:
     """Add the revealing ``terms`` that each row holds. Only terms that pass a sieve are shuffled."""
     term_hash = per_text(lambda terms: pa.array(hash_strings(terms)), "long", "term")
-    sieve = Sieve(revealing.select(term_hash.alias("hash")), "hash")
+    sieve = Sieve(everywhere.select(term_hash.alias("hash")), "hash")
     suspects = per_text(lambda texts: _Chunk(texts, policy).term_lists(sieve), "array<string>", "row.text")
     rows = rows.withColumn("row_hash", row_hash())
     suspected = stored(rows.select("row_hash", F.explode(suspects).alias("term")), "suspected-terms")
-    held = salted_join(suspected, revealing, ["term"], "semi")
+    versions = stored(rows.select("row_hash", "version").distinct(), "versions")
+    held = salted_join(suspected, everywhere, ["term"], "semi")
+    held = held.unionByName(salted_join(versions, local, ["version"]).drop("version"))
     return rows.join(held.groupBy("row_hash").agg(F.collect_set("term").alias("terms")), "row_hash", "left")
 
 
@@ -181,23 +207,34 @@ class _Chunk:
         passed = sieve.passes(hash_strings(self.terms))[terms]
         return lists_of(texts[passed], self.terms.take(terms[passed]), len(self.texts))
 
-    def _edits(self, revealing: pa.Array) -> list[_Edit]:
+    def _revealing(self, common: pa.Array, own: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The words among the ``common`` terms or their text's ``own``, and whether their generalisations are too."""
+        words, listed = self.words, positions_in(own.flatten(), self.terms)
+        owners = np.repeat(np.arange(len(own)), pc.list_value_length(own).fill_null(0).to_numpy())
+        own_keys = (owners * len(self.terms) + listed)[listed >= 0]
+        is_common = np.asarray(pc.is_in(self.terms, common))
+        is_suspect = is_common | (np.bincount(listed[listed >= 0], minlength=len(self.terms)) > 0)
+        suspects = np.flatnonzero(is_suspect[self.terms_of[0]][words.codes] & self.is_term)
+        terms = self.terms_of[:, words.codes[suspects]]
+        reveals, still_reveals = is_common[terms] | np.isin(words.owners[suspects] * len(self.terms) + terms, own_keys)
+        return suspects[reveals], still_reveals[reveals]
+
+    def _edits(self, common: pa.Array, own: pa.ListArray) -> list[_Edit]:
         edits = [
             _Edit(text, start, kind, end, f"[{KINDS[kind].upper()}]".encode())
             for text, (start, end, kind) in zip(self.mentioned_in.tolist(), self._mentions.tolist())
         ]
         words = self.words
-        reveals, still_reveals = np.asarray(pc.is_in(self.terms, revealing))[self.terms_of]
-        for word in np.flatnonzero(reveals[words.codes] & self.is_term):
+        for word, still_reveals in zip(*self._revealing(common, own)):
             kind, replacement = "generalised", self.terms[self.terms_of[1, words.codes[word]]].as_py()
-            if still_reveals[words.codes[word]]:
+            if still_reveals:
                 kind, replacement = "removed", "[REMOVED]"
             start, end = words.starts[word], words.ends[word]
             edits.append(_Edit(words.owners[word], start, KINDS.index(kind), end, replacement.encode()))
         return sorted(edits)
 
-    def sanitised(self, revealing: pa.Array) -> pa.StructArray:
-        edits, text_starts, rewritten = self._edits(revealing), self.words.text_starts, []
+    def sanitised(self, common: pa.Array, own: pa.ListArray) -> pa.StructArray:
+        edits, text_starts, rewritten = self._edits(common, own), self.words.text_starts, []
         for text, own in groupby(edits, attrgetter("text")):
             parts, done = [], text_starts[text]
             for edit in own:
@@ -233,6 +270,7 @@ def _sightings(policy: Policy, batch: pa.RecordBatch) -> pa.RecordBatch:
             "entity": chunk.entities[mentions],
             "term": chunk.terms.take(pa.array(terms, mask=terms < 0)),
             "witness": least_shingles(words)[texts[mentions]],
+            "version": batch["version"].take(texts[mentions]),
         }
     )
 

@@ -85,6 +85,22 @@ def test_copies_with_a_revealing_term_are_spread_over_tasks(spark, town, monkeyp
     assert heaviest_share(found) < 0.5
 
 
+@pytest.mark.parametrize("copies", [1, 40])
+def test_a_surname_beside_one_address_is_generalised(spark, town, copies):
+    letters = list(enumerate(["the Quorvath qv@example.org"] * copies, 95))
+    found = by_id(personal_spans(documents(spark, town[:95] + letters)))
+    assert {found[doc_id]["text"] for doc_id, _ in letters} == {"the q* [EMAIL]"}
+    assert all((found[doc_id]["text"], found[doc_id]["spans"]) == (text, []) for doc_id, text in town[:95])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1], ids=["broadcast", "shuffled"])
+def test_one_witness_changes_only_the_texts_that_hold_the_entity(spark, town, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(sanitising, "BROADCAST_TERM_BYTES", broadcast_bytes)
+    rows = [*town[:95], (95, "the Quorvath qv@example.org"), (96, "ask Quorvath")]
+    found = by_id(personal_spans(documents(spark, rows), Policy(max_disclosure=0.8)))
+    assert [found[doc_id]["text"] for doc_id in (95, 96)] == ["the q* [EMAIL]", "ask Quorvath"]
+
+
 def test_protected_words_and_a_taxonomy(spark):
     texts = ["she takes zorbex for Gloomitis", "gloomitis for she takes zorbex", *["she takes medicine for"] * 20]
     policy = Policy(protected=("gloomitis",), broader={"zorbex": "medicine"})
@@ -94,5 +110,5 @@ def test_protected_words_and_a_taxonomy(spark):
 
 def test_copies_are_one_witness_and_rows_keep_their_columns(spark):
     rows = [*[(1, "rare word 192.0.2.1")] * 5, (None, None), (None, "other")]
-    expected = [*[(1, "rare word [IP]")] * 5, (None, None), (None, "other")]
+    expected = [*[(1, "[REMOVED] [REMOVED] [IP]")] * 5, (None, None), (None, "other")]
     assert sanitise(documents(spark, rows)).collect() == documents(spark, expected).collect()
