@@ -21,13 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.common.arrays import covered, distinct, factorize, lists_of, mix, positions_in, ranges, struct_of
+from clickmill.llm.common.arrays import covered, distinct, lists_of, positions_in, struct_of
 from clickmill.llm.common.batches import map_chunks, per_text, row_hash, whole_text
 from clickmill.llm.common.scratch import stored
 from clickmill.llm.common.sieve import Sieve
 from clickmill.llm.common.words import Words, hash_strings, least_shingles, unpunctuated
 from clickmill.llm.identifiers import FORMS, find
-from clickmill.scaling.joins import lookup_join, measured_bytes, salted_join
+from clickmill.scaling.joins import measured_bytes, salted_join
 
 # Revealing terms within this size are broadcast; more of them are joined to the texts by shuffle.
 BROADCAST_TERM_BYTES = 16 << 20
@@ -43,16 +43,15 @@ class Policy:
 
     ``protected`` lists words in lower case, and ``broader`` maps such words to more general ones. Any
     other word is generalised to its initial, and a number to its first two digits. A term co-occurs
-    with an entity within ``context_words`` of it. It reveals the entity if it gives away
-    ``max_disclosure`` or more of its information, as seen in at least ``min_witnesses`` documents.
-    Copies and near copies of a document are one witness.
+    with an entity if one document holds both, however far apart. It reveals the entity if it gives
+    away ``max_disclosure`` or more of its information, as seen in at least ``min_witnesses`` witnesses.
+    Copies and near copies of a document are one witness, for terms, entities and their pairs alike.
     """
 
     protected: tuple[str, ...] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     max_disclosure: float = 0.9
     min_witnesses: int = 1
-    context_words: int = 12
 
 
 def personal_spans(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -102,20 +101,43 @@ def _revelations(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataF
 
 
 def _co_occurrences(texts: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, int]:
-    """The sightings of entities with terms, the counts of each such pair, and the size of the corpus."""
+    """The sightings of entities with terms that could reveal them, each pair's counts, and the corpus's size."""
+    schema = "version long, witness long, entities array<long>"
+    profiles = stored(map_chunks(texts, partial(_profiles, policy), schema), "profiles")
+    # A stock phrase can make unrelated texts one witness, so witnesses would understate the corpus.
+    total = profiles.select("version").distinct().count()
+    copied = Sieve(profiles.groupBy("witness").count().where(F.col("count") > 1), "witness")
+    terms = (
+        map_chunks(texts, partial(_witness_counts, policy, copied), "term string, witness long, count long")
+        .groupBy("term", "witness")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("term")
+        .agg(F.sum(F.when(F.col("witness").isNull(), F.col("count")).otherwise(1)).alias("with_term"))
+    )
     mentioning = texts if policy.protected else texts.where(F.col("text").rlike("[0-9@]"))
-    schema = "entity long, term string, witness long, version long"
-    sightings = stored(map_chunks(mentioning, partial(_sightings, policy), schema), "sightings")
-    together = sightings.groupBy("entity", "term")
-    together = together.agg(F.count("*").alias("documents"), F.count_distinct("witness").alias("witnesses"))
-    together = stored(together, "co-occurrences")
-    entities = together.where(F.col("term").isNull()).select("entity", F.col("witnesses").alias("with_entity"))
-    pairs = together.where(F.col("term").isNotNull())
-    counts = map_chunks(texts, partial(_document_counts, policy), "term string, count long")
-    terms = counts.groupBy("term").agg(F.sum("count").alias("with_term"))
-    pairs = lookup_join(salted_join(pairs, terms, ["term"]), entities, ["entity"])
-    with_term = F.col("with_term") - F.col("documents") + F.col("witnesses")
-    return sightings.distinct(), pairs.withColumn("with_term", with_term), texts.count()
+    held = stored(map_chunks(mentioning, partial(_terms_beside_entities, policy), "version long, term string"), "held")
+    # A pair has no more witnesses than its rarer half, so this drops only what cannot reach the threshold.
+    at_most = _disclosure(F.least("with_entity", "with_term"), F.col("with_term"), total)
+    sightings = salted_join(held, terms, ["term"]).join(_distinct_mentions(profiles), "version")
+    sightings = stored(sightings.where(at_most >= policy.max_disclosure), "sightings")
+    pairs = sightings.groupBy("entity", "term", "with_entity", "with_term")
+    return sightings, pairs.agg(F.count_distinct("witness").alias("witnesses")), total
+
+
+def _distinct_mentions(profiles: DataFrame) -> DataFrame:
+    """Each ``version`` of a text with its ``witness``, each ``entity`` in it, and the witnesses ``with_entity``.
+
+    Entities that stand in the very same texts are revealed by the same terms, so one stands for them
+    all. Otherwise a directory would pair each of its addresses with each of its names.
+    """
+    mentions = profiles.select("version", "witness", F.explode("entities").alias("entity")).distinct()
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.count_distinct("witness").alias("with_entity"), F.bit_xor("version").alias("texts"))
+        .groupBy("texts", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return salted_join(mentions, entities.drop("texts"), ["entity"])
 
 
 def _marked(documents: DataFrame, policy: Policy) -> DataFrame:
@@ -253,29 +275,35 @@ class _Chunk:
         )
 
 
-def _sightings(policy: Policy, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Once per text, each entity with each term near it, and with a null term for itself."""
+def _profiles(policy: Policy, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each text's version, witness and entities."""
+    chunk = _Chunk(batch["text"], policy)
+    order = np.argsort(chunk.mentioned_in)
+    entities = lists_of(chunk.mentioned_in[order], chunk.entities[order], len(batch))
+    return pa.record_batch({"version": batch["version"], "witness": least_shingles(chunk.words), "entities": entities})
+
+
+def _witness_counts(policy: Policy, copied: Sieve, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each term's count of texts without copies, under a null witness, and each other witness that holds it."""
     chunk = _Chunk(batch["text"], policy)
-    words, texts = chunk.words, chunk.mentioned_in
-    firsts = np.maximum(chunk.firsts - policy.context_words, words.offsets[texts])
-    stops = np.minimum(chunk.stops + policy.context_words, words.offsets[texts + 1])
-    mentions, near = ranges(firsts, stops - firsts)
-    mentions, near = mentions[chunk.is_term[near]], near[chunk.is_term[near]]
-    mentions = np.concatenate([mentions, mentions, np.arange(len(texts))])
-    terms = np.concatenate([*chunk.terms_of[:, words.codes[near]], np.full(len(texts), -1)])
-    once, _ = factorize(mix(chunk.entities + texts)[mentions] + terms)
-    mentions, terms = mentions[once], terms[once]
+    (texts, terms), size = chunk.held_terms(), max(len(chunk.terms), 1)
+    witnesses, of_text = np.unique(least_shingles(chunk.words), return_inverse=True)
+    may_recur = copied.passes(witnesses)[of_text][texts]
+    counts = np.bincount(terms[~may_recur])
+    counted = np.flatnonzero(counts)
+    owners, listed = np.divmod(distinct(of_text[texts[may_recur]] * size + terms[may_recur]), size)
     return pa.record_batch(
         {
-            "entity": chunk.entities[mentions],
-            "term": chunk.terms.take(pa.array(terms, mask=terms < 0)),
-            "witness": least_shingles(words)[texts[mentions]],
-            "version": batch["version"].take(texts[mentions]),
+            "term": chunk.terms.take(np.concatenate([counted, listed])),
+            "witness": pa.concat_arrays([pa.nulls(len(counted), pa.int64()), pa.array(witnesses[owners])]),
+            "count": np.concatenate([counts[counted], np.ones_like(listed)]),
         }
     )
 
 
-def _document_counts(policy: Policy, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _terms_beside_entities(policy: Policy, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The distinct terms of each text that holds an entity."""
     chunk = _Chunk(batch["text"], policy)
-    counts = np.bincount(chunk.held_terms()[1], minlength=len(chunk.terms))
-    return pa.record_batch({"term": chunk.terms, "count": counts})
+    texts, terms = chunk.held_terms()
+    kept = np.isin(texts, chunk.mentioned_in)
+    return pa.record_batch({"version": batch["version"].take(texts[kept]), "term": chunk.terms.take(terms[kept])})

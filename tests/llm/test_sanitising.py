@@ -101,6 +101,38 @@ def test_one_witness_changes_only_the_texts_that_hold_the_entity(spark, town, mo
     assert [found[doc_id]["text"] for doc_id in (95, 96)] == ["the q* [EMAIL]", "ask Quorvath"]
 
 
+def test_a_name_far_from_its_address_is_found_and_copies_count_once(spark, town):
+    rng = random.Random(8)
+    letters = [f"Quorvath {prose(rng, 300, 30)} qv@example.org" for _ in range(4)]
+    rows = town[:95] + list(enumerate([*letters, *["ask quorvath"] * 30], 95))
+    found = dict(revealing_terms(documents(spark, rows)).collect())
+    assert found == pytest.approx({"quorvath": math.log((3 / 4) / (4 / 100)) / -math.log(4 / 100)})
+
+
+def test_the_changed_words_equal_those_from_counting_all_pairs(spark, many_groups):
+    rng, addresses = random.Random(9), [f"{name}@example.org" for name in "abcdefghijkl"]
+    texts = []
+    for _ in range(80):
+        own = rng.sample(addresses, rng.choice([0, 0, 0, 0, 1, 2]))
+        names = [name for address in own for name in (address[0] * 3, address[0] * 4) if rng.random() < 0.8]
+        texts.append([*names, *(f"w{rng.randrange(600)}x" for _ in range(30)), *own])
+    texts += [["aaa", "bbbb"], ["lone", "w1x", "y@example.org", "z@example.org"]]
+    holders = {word: {n for n, text in enumerate(texts) if word in text} for text in texts for word in text}
+
+    def reveals(word, entity, doc_id):
+        first = doc_id not in holders[entity]
+        together, prior = len(holders[word] & holders[entity]) - first, len(holders[entity]) / len(texts)
+        return together > 0 and math.log(together / (len(holders[word]) - first) / prior) / -math.log(prior) >= 0.8
+
+    rows = list(enumerate(" ".join(text) for text in texts + texts[:40]))
+    found = by_id(personal_spans(documents(spark, rows), Policy(max_disclosure=0.8)))
+    entities = {word for word in holders if "@" in word}
+    for doc_id, text in rows:
+        changed = {text[span["start"] : span["end"]] for span in found[doc_id]["spans"]} - entities
+        words = set(text.split()) - entities
+        assert changed == {word for word in words if any(reveals(word, e, doc_id % len(texts)) for e in entities)}
+
+
 def test_protected_words_and_a_taxonomy(spark):
     texts = ["she takes zorbex for Gloomitis", "gloomitis for she takes zorbex", *["she takes medicine for"] * 20]
     policy = Policy(protected=("gloomitis",), broader={"zorbex": "medicine"})
