@@ -3,6 +3,8 @@
 Words in braces tell a license from its look-alikes, so a match must include them.
 """
 
+from importlib.resources import files
+from string import punctuation, whitespace
 from typing import NamedTuple
 
 
@@ -119,11 +121,29 @@ def _gnu_header(name: str, version: str) -> str:
     """
 
 
+def _whole_text(license: str, *telling: str) -> Template:
+    """A text from ``license_texts``, with the braces of the ``telling`` phrases put in."""
+    text = (files("clickmill.llm") / "license_texts" / f"{license}.txt").read_text(encoding="utf-8")
+    for phrase in telling:
+        before, after = text.split(phrase.replace("{", "").replace("}", ""), 1)
+        text = before + phrase + after
+    return Template(license, "text", text.rstrip(punctuation + whitespace))
+
+
 TEMPLATES = (
     Template("BSD-2-Clause", "text", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     Template("BSD-3-Clause", "text", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
     Template("ISC", "text", _ISC),
     Template("MIT", "text", _MIT),
+    _whole_text("Apache-2.0"),
+    _whole_text("CC-BY-SA-4.0", '{Attribution-ShareAlike 4}.0 International Public License ("Public'),
+    _whole_text("CC0-1.0"),
+    _whole_text("GPL-2.0"),
+    _whole_text("GPL-3.0", "Use with the {GNU Affero} General Public License"),
+    _whole_text("LGPL-2.1", "Use a {suitable shared} library mechanism"),
+    _whole_text("LGPL-3.0"),
+    _whole_text("MPL-2.0"),
+    _whole_text("Unlicense", "free and {unencumbered} software"),
     Template("AGPL-3.0", "header", _gnu_header("GNU Affero", "3")),
     Template("Apache-2.0", "header", _APACHE_HEADER),
     Template("GPL-2.0", "header", _gnu_header("GNU", "2")),

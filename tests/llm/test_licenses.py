@@ -2,6 +2,7 @@
 
 import random
 import re
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -62,6 +63,17 @@ def test_coverage_counts_the_words_that_survive(spark):
     assert [found[n]["license"] for n in range(6)] == ["MIT"] * 3 + [None] * 3
 
 
+def test_long_licenses_are_found_whole_with_or_without_their_appendix(spark):
+    names = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    whole = [(files("clickmill.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8") for name in names]
+    texts = [*whole, *(text.split("END OF TERMS AND CONDITIONS")[0] for text in whole)]
+    found = by_id(scan_licenses(documents(spark, enumerate(texts))))
+    for doc_id, name in enumerate(names * 2):
+        row = found[doc_id]
+        assert (row["license"], row["form"]) == (name, "text")
+        assert row["end"] - row["start"] > 0.99 * len(texts[doc_id].strip())
+
+
 def test_every_copy_is_reported_to_the_end_of_a_long_text(spark):
     text = f"Licensed under CC BY-NC 4.0. {prose(random.Random(1), 200_000)} {'All rights reserved. ' * 50}"
     counts = scan_licenses(documents(spark, [(None, text)] * 2)).groupBy("doc_id", "license").count()
