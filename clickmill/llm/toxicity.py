@@ -9,7 +9,7 @@ not add up against a long text. Labelled documents add terms in any language, an
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -45,7 +45,8 @@ CONTEXT_WORDS = 6
 PASSAGE_WORDS = 500
 QUOTED, REPORTED, ADDRESSED = 0.1, 0.4, 2.0
 
-_QUOTATION = re.compile(r'"[^"\n]{1,600}"|“.{1,600}?”|„.{1,600}?“|«.{1,600}?»|(?m:^)>.*'.encode())
+_OPENING_MARK = re.compile('"|“|„|«|(?m:^)>'.encode())
+_CLOSING_MARKS = {opening.encode(): closing.encode() for opening, closing in ('""', "“”", "„“", "«»", ">\n")}
 _MASKING_SIGNS = np.frombuffer(b"!$*@", np.uint8)
 
 # Before any labels, one plain hit falls just short of a score of 0.5, and two are well above it.
@@ -144,14 +145,29 @@ def _quoted(words: Words, hits: np.ndarray) -> np.ndarray:
     """Whether each hit lies between quotation marks within a line, or in a line that begins with ">"."""
     data = words.data.tobytes()
     quotations = [
-        match.span()
-        for text in distinct(words.owners[hits])
-        for match in _QUOTATION.finditer(data, *words.text_starts[text : text + 2])
+        span for text in distinct(words.owners[hits]) for span in _quotations(data, *words.text_starts[text : text + 2])
     ]
     starts, ends = np.array(quotations, np.int64).reshape(-1, 2).T
     return covered(starts, ends, len(data))[words.starts[hits]]
 
 
+def _quotations(data: bytes, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The quotations, of any length, in a text that ends with a line feed.
+
+    A closing mark that a line lacks is sought only once there, so that the time is linear.
+    """
+    next_line, lacking = start, set()
+    while mark := _OPENING_MARK.search(data, start, end):
+        if mark.start() >= next_line:
+            next_line, lacking = data.index(b"\n", mark.start()) + 1, set()
+        start, closing = mark.end(), _CLOSING_MARKS[mark[0]]
+        if closing not in lacking and (found := data.find(closing, start, next_line)) >= 0:
+            start = found + len(closing)
+            yield mark.start(), start
+        else:
+            lacking.add(closing)
+
+
 def fit_lexicon(
     documents: DataFrame,
     labels: DataFrame,

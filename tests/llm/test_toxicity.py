@@ -69,6 +69,16 @@ def test_abuse_is_told_from_quotation_and_from_innocent_words(spark):
     assert ((found > 0) & (found <= 1)).all()
 
 
+def test_quotations_of_any_length_are_paired(spark):
+    # The insults and the stray marks are made up for the test.
+    filler, insult = "ka " * 1_000, "you stupid idiot"
+    quoted = [f"{opening}{filler}{insult}{closing}" for opening, closing in ('""', "“”", "„“", "«»")]
+    unquoted = [f'"{filler}" {insult} "bye"', f'"" {insult} "bye"', f"{'«' * 200_000} {insult}\n»"]
+    short, plain, *found = scores(spark, [f'"{insult}"', insult, *quoted, *unquoted], plain_lexicon())
+    assert short < 0.5 < plain
+    assert found == [short] * len(quoted) + [plain] * len(unquoted)
+
+
 def test_a_text_scores_as_its_worst_passage_however_long_it_is(spark):
     def apart(distance, *words):
         return (" ka" * (distance - 1) + " ").join(words)
