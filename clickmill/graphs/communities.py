@@ -41,8 +41,10 @@ def _weigh(graph: Edges, labels: DataFrame, total_degree: int) -> _Labelling:
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
     offers = graph.attach(labels.select("node", "community"), volumes, "community")
     is_loop = F.col("source") == F.col("target")
+    arrivals = graph.carry(offers)
+    # Unless a hub would swamp its task, one shuffle by target serves both sums and the join between them.
     options = (
-        graph.carry(offers)
+        (arrivals if graph.hubs else arrivals.repartition("target"))
         .groupBy(F.col("target").alias("node"), "community", "volume")
         .agg(
             F.sum(F.when(~is_loop, F.col("weight")).otherwise(0)).alias("ties"),
@@ -52,7 +54,7 @@ def _weigh(graph: Edges, labels: DataFrame, total_degree: int) -> _Labelling:
     is_own, share = F.col("loop").isNotNull(), F.col("degree") / total_degree
     appeal = F.col("ties") - share * (F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0))
     nodes = snapshot(
-        graph.attach(options, labels.select("node", "degree"), "node")
+        graph.attach(options, labels.select("node", "degree"), "node", graph.hubs)
         .groupBy("node", "degree")
         .agg(
             F.max(F.when(is_own, F.col("community"))).alias("community"),

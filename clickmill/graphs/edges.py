@@ -1,5 +1,7 @@
 """An edge table that is joined with changing node values again and again."""
 
+import math
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,31 +14,35 @@ from clickmill.session import snapshot
 class Edges:
     """Stored edges from ``source`` to ``target``.
 
-    While the nodes are few enough, their values are broadcast and the edges never move. Edges lie
-    together by target, so what arrives at a node is then added up within one task. Beyond that
-    size both sides are shuffled, and hubs are found once and salted in each join.
+    Values reach the edges by shuffle, and hubs are found once and salted in each join. A broadcast
+    would gather the values of all nodes in one process, once more with every step of a loop.
     """
 
     def __init__(self, edges: DataFrame):
-        self.table = snapshot(edges.hint("rebalance", "target").sortWithinPartitions("target"))
+        # In this order the edges compress well when they are shuffled to their sources.
+        self.table = snapshot(edges.hint("rebalance", "source").sortWithinPartitions("source", "target"))
         self._n_nodes = self.table.select(F.explode(F.array("source", "target"))).distinct().count()
 
     @cached_property
-    def _hubs(self) -> dict[int, int]:
+    def hubs(self) -> dict[int, int]:
+        """The sources with too many edges for one task, as ``hot_keys`` lists them."""
         return hot_keys(self.table, ["source"])
 
-    def attach(self, rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
-        """``rows`` joined with ``values``, a table that has no more rows than there are nodes."""
-        if numbers_fit_broadcast(values, self._n_nodes):
-            return rows.join(F.broadcast(values), key)
-        return salted_join(rows, values, [key])
+    def attach(self, rows: DataFrame, values: DataFrame, key: str, hot: Mapping[int, int] | None = None) -> DataFrame:
+        """``rows`` joined with ``values``, a table that has no more rows than there are nodes.
+
+        The keys of ``rows`` are counted at once unless the ``hot`` ones are given.
+        """
+        n_tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Hashing spares the rows a sort, but only a sort can spill if a task's values outgrow its memory.
+        fits_task = numbers_fit_broadcast(values, math.ceil(self._n_nodes / n_tasks))
+        values = values.hint("shuffle_hash" if fits_task else "merge")
+        hot = hot_keys(rows, [key]) if hot is None else hot
+        if hot:
+            return salted_join(rows, values, [key], hot=hot)
+        # Unlike a null-safe join, this one reuses the partitioning that either side comes with.
+        return rows.join(values, key)
 
     def carry(self, values: DataFrame) -> DataFrame:
         """Each edge with the columns of the row of ``values`` whose ``node`` is its source."""
-        at_source = values.withColumnRenamed("node", "source")
-        if numbers_fit_broadcast(values, self._n_nodes):
-            return self.table.join(F.broadcast(at_source), "source")
-        if self._hubs:
-            return salted_join(self.table, at_source, ["source"], hot=self._hubs)
-        # Unlike a null-safe join, this one reuses the partitioning that the values come with.
-        return self.table.join(at_source, "source")
+        return self.attach(self.table, values.withColumnRenamed("node", "source"), "source", self.hubs)

@@ -31,6 +31,15 @@ def test_edges_carry_the_values_of_their_sources(spark, monkeypatch, limits):
     assert tuples(graph.carry(values), "target", "value") == [(0, 12), (1, 10), (2, 10)]
 
 
+def test_node_values_are_never_gathered_for_a_broadcast(spark, capsys):
+    graph = Edges(spark.createDataFrame([(0, 1, 1), (0, 2, 1), (2, 0, 1)], EDGES))
+    values = spark.range(3).selectExpr("id AS node", "10 + id AS value")
+    for joined in (graph.carry(values), graph.attach(graph.table, values.toDF("target", "value"), "target")):
+        assert len(joined.collect()) == 3
+        joined.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(1, 20_000).selectExpr("id AS node", "id - 1 AS parent")
     assert connected_components(chain).groupBy("parent").count().collect() == [(0, 19_999)]
