@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.funnel import is_purchase
 from clickmill.functions.numbers import exact_sum
 from clickmill.functions.validity import first_fault, is_valid
-from clickmill.scaling.joins import lookup_join
+from clickmill.scaling.joins import hot_keys, is_listed_hot, lookup_join
 from clickmill.schemas import CATEGORY_LEVELS, EVENT_KEY, LOG_POSITION, SESSION_KEY
 
 # With this many repeated hashes, all rows are compared instead.
@@ -28,6 +28,20 @@ def first_copies(
     return rows.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1).drop("_copy_no")
 
 
+def gathered_by_time(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` out by ranges of their key, the time first. Some later copies may be dropped on the way.
+
+    Copies then share a task, and a task holds few dates, so this one shuffle serves both
+    :func:`first_copies` and a write by date. No cut can part the copies of one event, however many
+    they are; so a minute with too many rows for one task loses its copies beforehand.
+    """
+    rows = rows.withColumn("_minute", F.substring("event_time", 1, len("yyyy-MM-dd HH:mm")))
+    if crowded := hot_keys(rows, ["_minute"]):
+        is_crowded = is_listed_hot(["_minute"], crowded)
+        rows = rows.where(~is_crowded).union(first_copies(rows.where(is_crowded)))
+    return rows.drop("_minute").repartitionByRange(*dict.fromkeys(["event_time", *EVENT_KEY]))
+
+
 def with_category_levels(events: DataFrame) -> DataFrame:
     """Add the first three pieces of the dotted ``category_code``; missing ones are null."""
     pieces = F.split("category_code", r"\.", len(CATEGORY_LEVELS) + 1)

@@ -124,9 +124,10 @@ def rehearse_maintenance(earlier: DataFrame, later: DataFrame, root: str, dates:
     won then. Returns, by ``step_no`` and date, what the table and the report held after each step.
     """
     spark, path, report = earlier.sparkSession, f"{root}/silver", StreamTarget(f"{root}/daily")
+    contenders = incremental.rows_bearing_on(earlier.where(is_valid()), dates)
     steps = [
         lambda: incremental.rebuild_silver(earlier, path),
-        lambda: incremental.backfill_dates(first_copies(earlier.where(is_valid())), path, dates),
+        lambda: incremental.backfill_dates(first_copies(contenders), path, dates),
         lambda: compact_table(spark, path, SILVER),
         lambda: incremental.merge_events(later, path),
         lambda: incremental.rebuild_silver(earlier.union(later), path),

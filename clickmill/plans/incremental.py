@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 
 from clickmill.functions.times import parse_event_time, utc_date
 from clickmill.functions.validity import is_valid
-from clickmill.operators.cleaning import clean_events
+from clickmill.operators.cleaning import clean_events, gathered_by_time
 from clickmill.scaling.joins import join_null_safe, narrowed_to
 from clickmill.schemas import EVENT_KEY, LOG_POSITION, SILVER, extend
 from clickmill.session import materialize, snapshot
@@ -36,12 +36,22 @@ def _stated_date() -> Column:
     return utc_date(parse_event_time(F.col("event_time")))
 
 
+def _may_copy(rows: DataFrame) -> Column:
+    """True for every event that states the same date as one of ``rows``, as all their copies do."""
+    day = F.unix_date(_stated_date())
+    return F.coalesce(parquet.is_among(day, parquet.partition_values(rows, day)), F.lit(False))
+
+
 def _tracked_events(bronze: DataFrame, outcome: str) -> DataFrame:
     return clean_events(bronze, keep=LOG_POSITION).withColumns(
         {"outcome": F.lit(outcome), "misdated": ~F.col("event_date").eqNullSafe(_stated_date())}
     )
 
 
+def _gathered_events(bronze: DataFrame, outcome: str) -> DataFrame:
+    return _tracked_events(gathered_by_time(bronze.where(is_valid())), outcome)
+
+
 def _possible_copies(events: DataFrame, path: str) -> DataFrame:
     """The stored rows that could share a key with ``events``.
 
@@ -51,13 +61,17 @@ def _possible_copies(events: DataFrame, path: str) -> DataFrame:
     stored = parquet.read_or_empty(events.sparkSession, path, TRACKED_SILVER)
     stated = parquet.is_among("event_date", parquet.partition_values(events, _stated_date()))
     elsewhere = ~F.coalesce(stated, F.lit(False))
-    suspects = stored.where(stated).unionByName(stored.where(elsewhere & F.col("misdated")))
-    return narrowed_to(suspects, events, EVENT_KEY)
+    return stored.where(stated).unionByName(stored.where(elsewhere & F.col("misdated")))
+
+
+def rows_bearing_on(bronze: DataFrame, dates: Collection[date | None]) -> DataFrame:
+    """The landed rows of ``dates`` with all their copies, under whichever date those lie, and perhaps others."""
+    return bronze.where(_may_copy(bronze.where(parquet.is_among("event_date", dates))))
 
 
 def rebuild_silver(bronze: DataFrame, path: str) -> None:
     """Replace ``path`` with the clean events of ``bronze``."""
-    parquet.replace_table(_tracked_events(bronze, "kept"), path)
+    parquet.replace_table(_gathered_events(bronze, "kept"), path, gathered=True)
 
 
 def merge_events(bronze: DataFrame, path: str) -> None:
@@ -65,15 +79,19 @@ def merge_events(bronze: DataFrame, path: str) -> None:
 
     New events are appended. A date is rewritten only if a copy from earlier in the log displaces
     one of its rows. Nothing is written if a copy meets a row that was stored without its position.
+    Events of dates that are new to the table have no stored copy, and so take no part in the join.
     """
-    incoming = snapshot(_tracked_events(bronze, "inserted"))
-    stored = _possible_copies(incoming, path).select(
+    incoming = snapshot(_gathered_events(bronze, "inserted"))
+    suspects = _possible_copies(incoming, path)
+    is_contested = _may_copy(suspects)
+    contested = incoming.where(is_contested)
+    stored = narrowed_to(suspects, contested, EVENT_KEY).select(
         *EVENT_KEY, F.struct(*LOG_POSITION).alias("old_position"), F.col("event_date").alias("old_date")
     )
     is_new = F.col("old_position").isNull()
     is_undecided = ~is_new & F.col("old_position.kafka_offset").isNull()
     winners = snapshot(
-        join_null_safe(incoming, stored, EVENT_KEY, "left")
+        join_null_safe(contested, stored, EVENT_KEY, "left")
         .where(is_new | is_undecided | (F.struct(*LOG_POSITION) < F.col("old_position")))
         .withColumn("outcome", F.when(is_new, "inserted").otherwise("replaced"))
     )
@@ -81,8 +99,9 @@ def merge_events(bronze: DataFrame, path: str) -> None:
         raise UnknownPosition(f"{path} holds events without a log position; rebuild or backfill it first")
     replacements = winners.where(~is_new).withColumn(REMOVED, F.lit(False))
     displaced = replacements.withColumns({"event_date": F.col("old_date"), REMOVED: F.lit(True)})
-    upsert(replacements.union(displaced).select(*TRACKED_SILVER.names, REMOVED), path, EVENT_KEY)
-    parquet.append_rows(winners.where(is_new).select(*TRACKED_SILVER.names), path)
+    upsert(replacements.union(displaced).select(*TRACKED_SILVER.names, REMOVED), path, EVENT_KEY, compact=False)
+    late = winners.where(is_new).select(*TRACKED_SILVER.names).hint("rebalance", "event_date")
+    parquet.append_rows(incoming.where(~is_contested).select(*TRACKED_SILVER.names).union(late), path, gathered=True)
 
 
 def append_new_events(bronze: DataFrame, path: str) -> None:
@@ -90,7 +109,7 @@ def append_new_events(bronze: DataFrame, path: str) -> None:
     events = _tracked_events(bronze, "inserted")
     if filesystem.exists(bronze.sparkSession, path):
         events = materialize(events)
-        stored_keys = _possible_copies(events, path).select(*EVENT_KEY)
+        stored_keys = narrowed_to(_possible_copies(events, path), events, EVENT_KEY).select(*EVENT_KEY)
         events = join_null_safe(events, stored_keys, EVENT_KEY, "anti")
     parquet.append_rows(events, path)
 
@@ -101,5 +120,4 @@ def backfill_dates(bronze: DataFrame, path: str, dates: Collection[date | None])
     A date for which no valid row has landed ends up empty.
     """
     landed = bronze.where(parquet.is_among("event_date", dates))
-    barren = set(dates) - parquet.partition_values(landed.where(is_valid()))
-    parquet.replace_partitions(_tracked_events(landed, "kept"), path, emptied=barren)
+    parquet.rebuild_partitions(_tracked_events(landed, "kept"), path, dates)

@@ -11,12 +11,14 @@ from clickmill.sources import filesystem, parquet
 REMOVED = "removed"
 
 
-def upsert(changes: DataFrame, path: str, keys: Sequence[str], by: str = "event_date") -> None:
+def upsert(changes: DataFrame, path: str, keys: Sequence[str], by: str = "event_date", compact: bool = True) -> None:
     """Store ``changes``, each displacing the row with its key in its partition.
 
     A change whose optional ``removed`` column is true only displaces. Just the partitions named
     in ``changes`` are read and rewritten, and applying the same changes again alters nothing.
     ``changes`` is read several times, so it should be cached or checkpointed.
+
+    Without ``compact``, a few changes get files of their own, and the rows that stay are not shuffled.
     """
     spark = changes.sparkSession
     has_removals = REMOVED in changes.columns
@@ -31,14 +33,16 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], by: str = "event_
     stored = parquet.read_parquet(spark, path, additions.schema).where(parquet.is_among(by, touched))
     identity = list(dict.fromkeys([*keys, by]))
     displaced = changes.select(*identity)
-    if fits_broadcast(displaced):
+    if are_few := fits_broadcast(displaced):
         displaced = F.broadcast(displaced)
     survivors = join_null_safe(stored, displaced, identity, "anti")
 
     emptied = touched - parquet.partition_values(additions, by) if has_removals else set()
     if emptied:
         emptied -= parquet.partition_values(survivors.where(parquet.is_among(by, emptied)), by)
-    parquet.replace_partitions(survivors.unionByName(additions), path, by, emptied)
+    if gathered := are_few and not compact:
+        additions = additions.hint("rebalance", by)
+    parquet.replace_partitions(survivors.unionByName(additions), path, by, emptied, gathered)
 
 
 def insert_missing(rows: DataFrame, path: str, by: str = "event_date") -> None:

@@ -4,9 +4,10 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickmill.functions.times import DAY
-from clickmill.operators.cleaning import clean_events
+from clickmill.operators.cleaning import clean_events, gathered_by_time
 from clickmill.plans import catalog, compaction, incremental, layers
 from clickmill.scaling import joins
 from clickmill.schemas import BRONZE, SILVER
@@ -47,6 +48,38 @@ def test_an_earlier_copy_wins_whatever_wrote_the_table(spark, tmp_path, steps):
         assert_same_rows(parquet.read_parquet(spark, path, SILVER), clean_events(frame(spark, landed, BRONZE)))
 
 
+def test_a_rebuild_shuffles_its_events_once(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, *_, **__: writer._df.explain())
+    incremental.rebuild_silver(frame(spark, bronze_rows(seed=3, n=200), BRONZE), str(tmp_path))
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_an_event_resent_very_often_loses_its_copies_before_it_is_gathered(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    landed = frame(spark, in_log_order([*[event(0)] * 20, *[event(None)] * 20, event(1), event(DAY)]), BRONZE)
+    assert tuples(gathered_by_time(landed), "kafka_offset") == [(0,), (20,), (40,), (41,)]
+
+
+def test_a_merge_joins_only_events_of_dates_that_are_stored(spark, tmp_path, monkeypatch):
+    landed, joined = in_log_order([event(0), event(0), event(1), event(DAY), event(None)]), []
+
+    def watched_join(left, *others):
+        joined.extend(tuples(left, "kafka_offset"))
+        return joins.join_null_safe(left, *others)
+
+    monkeypatch.setattr(incremental, "join_null_safe", watched_join)
+    incremental.rebuild_silver(frame(spark, landed[:1], BRONZE), str(tmp_path))
+    incremental.merge_events(frame(spark, landed[1:], BRONZE), str(tmp_path))
+    assert joined == [(1,), (2,)]
+    assert_same_rows(parquet.read_parquet(spark, str(tmp_path), SILVER), clean_events(frame(spark, landed, BRONZE)))
+
+
+def test_copies_under_another_date_bear_on_a_backfill(spark):
+    landed = in_log_order([event(0, event_date=date(2019, 10, 9)), event(0), event(DAY)])
+    bearing = incremental.rows_bearing_on(frame(spark, landed, BRONZE), [date(2019, 10, 1)])
+    assert tuples(bearing, "kafka_offset") == [(0,), (1,)]
+
+
 def test_a_merge_into_rows_without_a_position_is_refused(spark, tmp_path):
     parquet.replace_table(frame(spark, [event(0)], SILVER), str(tmp_path))
     before = data_files(tmp_path)
